@@ -23,15 +23,21 @@ from skylag.session import map_concurrently, materialize, summary_frame
 
 log = logging.getLogger(__name__)
 
+# Steps in °C, km/h and mm, about as fine as the 32 bins that the trees split on anyway. They leave some thousands
+# of distinct weathers, into which any number of flights is pooled before the first tree is grown.
+WEATHER_STEPS = {"temperature_2m": 1.0, "wind_speed_10m": 1.0, "precipitation": 0.1}
+
 
 def train_on_known_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """Fit boosted trees and a forest to the raw departure delay, on the weather last reported before departure.
 
     Returns each flight with a delay, its ``label``, ``is_test`` and both predictions, in minutes.
     """
-    features = [f"dep_{name}" for name in BASIC_VARIABLES]
+    features = [f"dep_{name}" for name in WEATHER_STEPS]
+    stepped = {name: F.rint(F.col(name) / step) * step for name, step in WEATHER_STEPS.items()}
+    readings = stored_readings(weather, list(WEATHER_STEPS)).withColumns(stepped)
     delayed = without_reloads(flights).where(F.isnotnull("dep_delay"))
-    rows = _delay_examples(with_last_known_weather(delayed, stored_readings(weather, BASIC_VARIABLES), "dep"), features)
+    rows = _delay_examples(with_last_known_weather(delayed, readings, "dep"), features)
     learners = [Boosted(trees=100, rate=0.1), Forest(trees=100, depth=10, features_per_split="all")]
     boosted, forest = map_concurrently(
         rows.sparkSession, lambda learner: fit(learner, rows.where("NOT is_test"), features), learners

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
@@ -16,21 +14,16 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
     RegressionModel,
-    Regressor,
 )
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylag.errors import ModelNotFoundError, NoDataError
+from skylag.errors import ModelNotFoundError
+from skylag.models.examples import Examples, feature_vector
 from skylag.operators.encoding import align_features
 from skylag.operators.splits import DEFAULT_SEED, in_random_share
-from skylag.session import shared_folder
 from skylag.sources.journal import Folder
 
-# Feature values per training task. Every tree level is a Spark job, so tiny tasks cost more than they compute;
-# the upper bound keeps a task's cached rows to some tens of megabytes.
-MIN_VALUES_PER_TASK, MAX_VALUES_PER_TASK = 500_000, 10_000_000
-
 
 @dataclass(frozen=True)
 class Boosted:
@@ -40,20 +33,18 @@ class Boosted:
     trees: int = 10
     depth: int = 6
     rate: float = 0.3
-    min_leaf_rows: int = 1
+    min_leaf_rows: int = 20
     validation_share: float = 0.0
 
-    def estimator(self, seed: int, label_std: float) -> Regressor:
+    def fit(self, examples: Examples, seed: int) -> RegressionModel:
         # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
-        boosting = GBTRegressor(
-            maxIter=self.trees,
-            maxDepth=self.depth,
-            stepSize=self.rate / 2,
-            minInstancesPerNode=self.min_leaf_rows,
-            validationTol=0.0,
-            seed=seed,
-        )
-        return boosting.setValidationIndicatorCol("is_validation") if self.validation_share else boosting
+        boosting = GBTRegressor(maxIter=self.trees, maxDepth=self.depth, stepSize=self.rate / 2, seed=seed)
+        boosting.setWeightCol("weight").setMinWeightFractionPerNode(examples.share_of(self.min_leaf_rows))
+        if self.validation_share * examples.n_rows < self.min_leaf_rows:
+            return boosting.fit(examples.for_trees())
+        # The same key decides the hold-out, so the slice is drawn from the hash and not from the key itself.
+        vectors = examples.for_trees(in_random_share(["example"], self.validation_share, seed), n_groups=2)
+        return boosting.setValidationIndicatorCol("group").setParams(validationTol=0.0).fit(vectors)
 
 
 @dataclass(frozen=True)
@@ -62,18 +53,20 @@ class Forest:
 
     kind: ClassVar[str] = "forest"
     trees: int = 100
-    depth: int = 8
-    features_per_split: str = "onethird"
+    depth: int = 7
+    features_per_split: str = "sqrt"
     min_leaf_rows: int = 5
 
-    def estimator(self, seed: int, label_std: float) -> Regressor:
-        return RandomForestRegressor(
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            featureSubsetStrategy=self.features_per_split,
-            minInstancesPerNode=self.min_leaf_rows,
-            seed=seed,
+    def fit(self, examples: Examples, seed: int) -> RegressionModel:
+        forest = RandomForestRegressor(
+            numTrees=self.trees, maxDepth=self.depth, featureSubsetStrategy=self.features_per_split, seed=seed
         )
+        forest.setWeightCol("weight").setMinWeightFractionPerNode(examples.share_of(self.min_leaf_rows))
+        # With a handful of examples a bootstrap sample can come out empty, and its tree would predict 0.
+        forest.setBootstrap(examples.n_rows >= 30 and examples.n_distinct >= 4)
+        # Equal rows are pooled into eight random buckets, so a tree's bootstrap sample hardly ever misses them all.
+        bucket = F.shiftrightunsigned("example", 61)
+        return forest.fit(examples.for_trees(bucket, n_groups=8, trees_per_pass=self.trees))
 
 
 @dataclass(frozen=True)
@@ -82,9 +75,9 @@ class Linear:
 
     kind: ClassVar[str] = "linear"
 
-    def estimator(self, seed: int, label_std: float) -> Regressor:
+    def fit(self, examples: Examples, seed: int) -> RegressionModel:
         # A vanishing ridge keeps the equations solvable with collinear features without moving the fit.
-        return LinearRegression(solver="normal", regParam=1e-9 * label_std)
+        return LinearRegression(solver="normal", regParam=1e-9 * examples.label_std).fit(examples.vectors())
 
 
 Learner = Boosted | Forest | Linear
@@ -108,7 +101,7 @@ class FittedModel:
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """Add the ``features`` vector. A null or absent feature takes its training mean."""
-        return align_features(rows, self.features).select(*rows.columns, _vector(self.means).alias("features"))
+        return align_features(rows, self.features).select(*rows.columns, feature_vector(self.means).alias("features"))
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the model's prediction to every row."""
@@ -150,51 +143,7 @@ def fit(
     """Fit on the ``rows`` that have a label. They are scanned twice, so they should be materialized.
 
     MLlib takes no missing values, so each is replaced by the feature's mean over these rows. A feature without any
-    value is a constant 0, or is left out with ``drop_empty_features``.
-
-    Rows are laid out by a hash of their unique ``key``. That evens out the tasks, and makes MLlib's sampling, and
-    so the model, independent of how the input happens to be partitioned.
+    value is a constant 0, or is left out with ``drop_empty_features``. ``key`` identifies a row.
     """
-    labelled = rows.where(F.isnotnull(label))
-    profile = labelled.selectExpr(
-        "count(*)", f"avg(`{label}`)", f"stddev_pop(`{label}`)", *[f"avg({_finite(name)})" for name in features]
-    )
-    n_train, label_mean, label_std, *averages = profile.first()
-    if not n_train:
-        raise NoDataError(f"No training row has a value for {label}.")
-    # Twelve digits hide the order in which the tasks' sums were added.
-    means = {
-        name: float(f"{mean or 0.0:.12g}")
-        for name, mean in zip(features, averages)
-        if mean is not None or not drop_empty_features
-    }
-    if not means:
-        raise NoDataError("No feature has a value in any training row.")
-
-    spark = rows.sparkSession
-    shared_folder(spark)
-    examples = (
-        labelled.select(F.xxhash64(*key).alias("example"), F.col(label).cast("double").alias("label"), *means)
-        .repartition(_task_count(spark, learner, n_train * len(means)), "example")
-        .sortWithinPartitions("example")
-    )
-    is_validation = in_random_share(["example"], getattr(learner, "validation_share", 0.0), seed)
-    vectors = examples.select("label", _vector(means).alias("features"), is_validation.alias("is_validation"))
-    regressor = learner.estimator(seed, label_std).fit(vectors)
-    return FittedModel(learner.kind, means, n_train, label_mean, regressor)
-
-
-def _task_count(spark: SparkSession, learner: Learner, n_values: int) -> int:
-    # A forest grows all its trees in the same passes, which gives a task that much more to do per value.
-    work = n_values * (learner.trees // 10 + 1 if isinstance(learner, Forest) else 1)
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(work / MIN_VALUES_PER_TASK))
-    return max(worthwhile, math.ceil(n_values / MAX_VALUES_PER_TASK))
-
-
-def _finite(name: str) -> str:
-    return f"CASE WHEN abs(double(`{name}`)) < double('Infinity') THEN double(`{name}`) END"
-
-
-def _vector(means: Mapping[str, float]) -> Column:
-    filled = ", ".join(f"coalesce({_finite(name)}, double('{mean!r}'))" for name, mean in means.items())
-    return array_to_vector(F.expr(f"array({filled})"))
+    examples = Examples.profile(rows, features, label, key, drop_empty_features)
+    return FittedModel(learner.kind, examples.means, examples.n_rows, examples.label_mean, learner.fit(examples, seed))

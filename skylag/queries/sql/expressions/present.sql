@@ -1 +1,2 @@
-CASE WHEN NOT isnan($1) THEN $1 END
+/* Compared as text, because DuckDB can fold isnan() to false from Parquet statistics. */
+CASE WHEN CAST($1 AS VARCHAR) NOT LIKE '%nan' THEN $1 END

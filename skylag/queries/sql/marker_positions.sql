@@ -9,4 +9,4 @@ FROM (SELECT *, ('0x' || left(md5(flight_iata), 8))::BIGINT AS s FROM departure_
 JOIN (
     SELECT * FROM airports QUALIFY row_number() OVER (PARTITION BY upper(trim(iata_code)) ORDER BY airport_id) = 1
 ) ON upper(trim(iata_code)) = dep_airport
-WHERE NOT isnan(latitude_deg) AND NOT isnan(longitude_deg)
+WHERE @present(latitude_deg) IS NOT NULL AND @present(longitude_deg) IS NOT NULL

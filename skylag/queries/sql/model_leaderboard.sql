@@ -11,7 +11,7 @@ WITH last_words AS (
            sqrt(avg((predicted - dep_delay) ** 2)) AS rmse,
            CASE WHEN count(DISTINCT dep_delay) > 1 THEN 1 - avg((predicted - dep_delay) ** 2) / var_pop(dep_delay) END AS r2
     FROM last_words JOIN sold_departures USING (flight_iata, dep_airport, dep_time_sched)
-    WHERE NOT isnan(predicted) AND dep_delay IS NOT NULL
+    WHERE @present(predicted) IS NOT NULL AND dep_delay IS NOT NULL
     GROUP BY model_path
 )
 SELECT *, (row_number() OVER (ORDER BY round(mae, 9), model_path))::INT AS mae_rank,

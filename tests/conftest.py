@@ -7,6 +7,9 @@ from pathlib import Path
 import pytest
 
 from skylag.session import build_session
+from tests.builders import data_folder
+from tests.odd_tables import OddTables
+from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +41,21 @@ def medium_data(data_root):
 @pytest.fixture
 def store(tmp_path):
     return str(tmp_path / "store")
+
+
+@pytest.fixture(scope="session")
+def odd_data(spark, tmp_path_factory):
+    return data_folder(spark, tmp_path_factory.mktemp("odd"), **OddTables(seed=7).build()).folder
+
+
+@pytest.fixture
+def make_inputs(spark, tmp_path):
+    """Builds a data folder from rows given by table name."""
+    return lambda **tables: data_folder(spark, tmp_path / "data", **tables)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keeps small shuffles spread over all partitions, as large ones would be."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

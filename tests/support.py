@@ -1,11 +1,14 @@
-"""Building small tables, and comparing results with their SQL definitions."""
+"""Comparing results with each other and with their SQL definitions, and putting jobs under strain."""
 
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from skylag.queries.definitions import sql_definition
@@ -28,6 +31,26 @@ def column_of(frame, column, order):
     return [row[0] for row in frame.orderBy(order).select(column).collect()]
 
 
+@contextmanager
+def session_settings(spark, settings):
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping(owner, method):
+    """Expects the enclosed job to be stopped at the moment when it calls ``method``."""
+    with mock.patch.object(owner, method, side_effect=RuntimeError("stopped by the test")):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def run_sql(data_dir, statement):
     """Run DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as connection:
@@ -66,3 +89,12 @@ def assert_same_rows(actual, expected):
         elif not left.equals(right):
             pairs = [pair for pair in zip(left.to_pylist(), right.to_pylist()) if pair[0] != pair[1]]
             raise AssertionError(f"{len(pairs)} values differ in {name}, such as {pairs[:3]}")
+
+
+def assert_fits_training_rows(scored, test_share, prediction="prediction"):
+    """The hold-out has about its share, predictions are finite, and they beat the mean on the training rows."""
+    rows = scored.toArrow().to_pandas()
+    assert abs(rows["is_test"].mean() - test_share) <= 5 * np.sqrt(test_share * (1 - test_share) / len(rows))
+    assert np.isfinite(rows[prediction]).all()
+    training = rows[~rows["is_test"]]
+    assert np.mean((training[prediction] - training["label"]) ** 2) < np.var(training["label"])
