@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from skylag.functions import ColumnLike, as_column
 
-ISO_TIME = r"\A\d{4}-\d\d-\d\d[Tt ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)?\z"
-NUMBER = r"\A *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})? *\z"
+_TO_MINUTES, _SECONDS, _OFFSET = r"\d{4}-\d\d-\d\d[Tt ]\d\d:\d\d", r":\d\d(?:\.\d+)?", r"(?:Z|[+-]\d\d:\d\d)"
+_INTEGER = r"\A-?\d{1,18}\z"
+_NUMBER = r"\A *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})? *\z"
 
 
 def lower_code(code: ColumnLike) -> Column:
@@ -24,24 +25,24 @@ def upper_code(code: ColumnLike) -> Column:
 def iso_timestamp(text: ColumnLike) -> Column:
     """Read an ISO date with a time of day after ``T``, ``t`` or a space. An offset is applied; none means UTC."""
     text = as_column(text)
-    after_minutes = F.substr(text, F.lit(17))
     # Spark's cast rejects a lower-case "t", and accepts an offset only after the seconds.
-    seconds = F.when(after_minutes.startswith(":"), "").otherwise(":00")
-    canonical = F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 5), seconds, after_minutes)
-    return F.when(text.rlike(ISO_TIME), canonical.try_cast("timestamp"))
+    castable = F.when(text.rlike(rf"\A{_TO_MINUTES}(?:{_SECONDS}{_OFFSET}?)?\z"), text)
+    completed = castable.when(text.rlike(rf"\A{_TO_MINUTES}{_OFFSET}\z"), F.overlay(text, F.lit(":00"), 17, 0))
+    return F.upper(completed).try_cast("timestamp")
 
 
 def number(text: ColumnLike, data_type: str = "double") -> Column:
     """Read a decimal number; words such as ``NaN`` are not numbers."""
     text = as_column(text)
-    return F.when(text.rlike(NUMBER), text.try_cast(data_type))
+    return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
 
 
 def whole_number(text: ColumnLike) -> Column:
     """Read ``12``, ``-3`` or ``12.0`` as a bigint; ``12.5`` is null."""
+    text = as_column(text)
     exact = number(text, "decimal(38,19)")
     whole = exact.try_cast("bigint")
-    return F.when(exact == whole, whole)
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint")).when(exact == whole, whole)
 
 
 def reported_delay(text: ColumnLike) -> Column:

@@ -44,8 +44,9 @@ def day_start_epoch(day: ColumnLike) -> Column:
 
 
 def hour_floor(time: ColumnLike) -> Column:
-    """The start of the hour."""
-    return F.date_trunc("hour", time)
+    """The start of the hour. In UTC that is plain arithmetic, which spares ``date_trunc``'s calendar lookups."""
+    micros = F.unix_micros(time)
+    return F.timestamp_micros(micros - F.pmod(micros, HOUR_SECONDS * 1_000_000))
 
 
 def hour_vector(time: ColumnLike) -> tuple[Column, Column]:

@@ -47,8 +47,8 @@ def backfill_weather(inputs: Inputs, store: str, start: date, end: date) -> Data
 
     Returns the weather table after the load, with what the load did to each row as its ``outcome``.
     """
-    hours = load_feed_hours(inputs.read("weather_responses"), "archive").drop("fetched_at")
-    batch = last_per_key(hours.where(F.to_date("weather_timestamp").between(start, end)), READING_KEY, RECORD_ORDER)
+    hours = load_feed_hours(inputs.read("weather_responses"), "archive", start, end)
+    batch = last_per_key(hours.drop("fetched_at"), READING_KEY, RECORD_ORDER)
     export = f"{store}/exports/weather_backfill"
     export_parquet(batch, export)
     table = tables.weather_history(inputs, store)
@@ -99,8 +99,8 @@ def backfill_weather_gaps(inputs: Inputs, store: str) -> DataFrame:
     weather = tables.weather_history(inputs, store)
     lacking = without_keys(located, weather.read(), ["airport_iata"])
     start, end = departure_dates(tables.flight_history(inputs, store).read()).first()
-    hours = load_feed_hours(inputs.read("weather_responses"), "archive")
-    wanted = lookup(hours.where(F.to_date("weather_timestamp").between(start, end)), lacking, ["airport_iata"], "left_semi")
+    hours = load_feed_hours(inputs.read("weather_responses"), "archive", start, end)
+    wanted = lookup(hours if start else hours.limit(0), lacking, ["airport_iata"], "left_semi")
     added = weather.insert_new(tables.as_load(wanted.select(*RECORD_ORDER, *READING_KEY, *BASIC_VARIABLES)))
     return lookup(added.select(*READING_KEY, *BASIC_VARIABLES), located, ["airport_iata"])
 

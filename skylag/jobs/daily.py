@@ -18,7 +18,7 @@ from skylag.operators.dedup import first_per_key
 from skylag.operators.joins import with_keys
 from skylag.operators.splits import in_random_share
 from skylag.plans.features import departure_features, training_matrix
-from skylag.plans.flights import HORIZON_HOURS, physical_flights, upcoming_departures
+from skylag.plans.flights import HORIZON_HOURS, physical_flights, sold_departures, upcoming_departures
 from skylag.plans.scoring import score_departures, with_current_forecast
 from skylag.plans.weather import at_end, stored_readings, with_hourly_weather
 from skylag.session import map_concurrently, materialize
@@ -49,9 +49,9 @@ def append_due_flights(inputs: Inputs, store: str, run_date: date, lag_days: int
 
 def append_due_weather(inputs: Inputs, store: str, run_date: date, lag_days: int = LAG_DAYS) -> DataFrame:
     """Append the due day's readings that the weather table lacks, and return them. Stored readings win."""
-    hours = load_feed_hours(inputs.read("weather_responses"), "archive")
-    due = hours.where(F.to_date("weather_timestamp") == run_date - timedelta(lag_days))
-    added = tables.weather_history(inputs, store).insert_new(tables.as_load(due))
+    day = run_date - timedelta(lag_days)
+    hours = load_feed_hours(inputs.read("weather_responses"), "archive", day, day)
+    added = tables.weather_history(inputs, store).insert_new(tables.as_load(hours))
     log.info("Appended %d weather readings.", added.count())
     return added
 
@@ -142,7 +142,7 @@ class DailyCycle:
         """
         before = self.predictions.last_commit()
         departures = upcoming_departures(self.inputs.read("timetable"), run_time, horizon_hours)
-        departures = materialize(physical_flights(departures.select("ingest_seq", *FLIGHT_COLUMNS)))
+        departures = materialize(sold_departures(physical_flights(departures.select("ingest_seq", *FLIGHT_COLUMNS))))
         responses = self.inputs.read("weather_responses").where(F.col("fetched_at") <= instant(run_time))
         if departures.isEmpty() or feed_hours(responses, "forecast").isEmpty():
             log.warning("No departures or no forecasts are known at %s; nothing is published.", run_time)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from skylag.session import summary_frame
+from skylag.session import summary_frame, zoneless
 from skylag.sources.inputs import Inputs
 from skylag.sources.journal import Folder
 from skylag.sources.landing import LANDING_READERS
@@ -27,5 +27,5 @@ def import_landed_files(landing: str, inputs: Inputs) -> list[str]:
         else:
             log.warning("Nothing has landed for %s; it starts empty.", table)
             rows = summary_frame(spark, [], INPUT_SCHEMAS[table])
-        rows.write.parquet(inputs.path(table))
+        zoneless(rows).write.parquet(inputs.path(table))
     return lacking

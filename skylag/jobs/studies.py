@@ -17,8 +17,8 @@ from skylag.models.regressors import Boosted, FittedModel, Forest, fit
 from skylag.models.trials import staged_rmse
 from skylag.operators.encoding import one_hot
 from skylag.operators.splits import in_leading_percent, in_random_share
-from skylag.plans.flights import in_time_order, without_reloads
-from skylag.plans.weather import BASIC_VARIABLES, stored_readings, with_hour_slot, with_last_known_weather
+from skylag.plans.flights import in_time_order
+from skylag.plans.weather import BASIC_VARIABLES, point_in_time_view, stored_readings, with_hour_slot
 from skylag.session import map_concurrently, materialize, summary_frame
 
 log = logging.getLogger(__name__)
@@ -36,8 +36,7 @@ def train_on_known_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
     features = [f"dep_{name}" for name in WEATHER_STEPS]
     stepped = {name: F.rint(F.col(name) / step) * step for name, step in WEATHER_STEPS.items()}
     readings = stored_readings(weather, list(WEATHER_STEPS)).withColumns(stepped)
-    delayed = without_reloads(flights).where(F.isnotnull("dep_delay"))
-    rows = _delay_examples(with_last_known_weather(delayed, readings, "dep"), features)
+    rows = _delay_examples(point_in_time_view(flights, readings).where(F.isnotnull("dep_delay")), features)
     learners = [Boosted(trees=100, rate=0.1), Forest(trees=100, depth=10, features_per_split="all")]
     boosted, forest = map_concurrently(
         rows.sparkSession, lambda learner: fit(learner, rows.where("NOT is_test"), features), learners

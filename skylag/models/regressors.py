@@ -123,7 +123,7 @@ class FittedModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FittedModel:
         folder = Folder(spark, path)
-        if not folder.has("card.json"):
+        if not folder.has_file("card.json"):
             raise ModelNotFoundError(f"There is no saved model at {path}.")
         card = folder.read_json("card.json")
         means = {name: card["means"][name] for name in card["features"]}

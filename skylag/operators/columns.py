@@ -20,6 +20,27 @@ def nan_as_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.expr(f"nanvl(`{name}`, NULL)") for name in doubles})
 
 
+def with_values(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The rows without a null in ``columns``. Unlike ``dropna``, this filter reaches the Parquet reader."""
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+
+
+def with_computed_once(rows: DataFrame, **costly: Column) -> DataFrame:
+    """Like ``withColumns``, but a later filter on these columns does not evaluate them again.
+
+    Spark pushes a filter below a projection by repeating the projection's expressions in it, but not below a
+    generator.
+    """
+    kept = [name for name in rows.columns if name not in costly]
+    return rows.select(*kept, F.inline(F.array(F.struct(*[value.alias(name) for name, value in costly.items()]))))
+
+
+def times_first(rows: DataFrame, keys: Iterable[str]) -> list[str]:
+    """``keys`` with the timestamps in front. Spark sorts fastest when the first key alone tells most rows apart."""
+    types = dict(rows.dtypes)
+    return sorted(keys, key=lambda name: types[name] != "timestamp")
+
+
 def in_role(rows: DataFrame, columns: Iterable[str], prefix: str = "", suffix: str = "") -> DataFrame:
     """Rename ``columns`` for the role they play in a join, such as the departure end."""
     return rows.withColumnsRenamed({name: f"{prefix}{name}{suffix}" for name in columns})

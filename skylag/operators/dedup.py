@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylag.functions import ColumnLike
+from skylag.operators.columns import times_first
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], **totals: Column) -> DataFrame:
@@ -30,11 +31,12 @@ def _one_per_key(
 ) -> DataFrame:
     values = [name for name in rows.columns if name not in keys]
     extras = [total.alias(name) for name, total in totals.items()]
+    groups = rows.groupBy(*times_first(rows, keys))
     if len(order) == 1:
         # Picking column by column lets unused ones be pruned, and numeric ones be aggregated without a sort.
-        picked = rows.groupBy(*keys).agg(*[pick(name, order[0]).alias(name) for name in values], *extras)
+        picked = groups.agg(*[pick(name, order[0]).alias(name) for name in values], *extras)
         return picked.select(*rows.columns, *totals)
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*values), F.struct(*order)).alias("_row"), *extras)
+    picked = groups.agg(pick(F.struct(*values), F.struct(*order)).alias("_row"), *extras)
     return picked.select(*[name if name in keys else f"_row.{name}" for name in rows.columns], *totals)
 
 

@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylag.functions import ColumnLike
+from skylag.functions import ColumnLike, as_column
+from skylag.operators.columns import times_first, with_values
 
 JoinKeys = Mapping[str, ColumnLike] | Sequence[str]
 
@@ -36,12 +37,13 @@ def lookup(
     different expressions than the aggregation did, and so always gives the join that shape.
     """
     keys = key_mapping(on)
-    private = {name: f"_key_{name}" for name in keys}
-    partners = (table if match_nulls else table.dropna(subset=list(keys))).withColumnsRenamed(private)
-    conditions = [F.equal_null(value, private[name]) for name, value in keys.items()]
-    if condition is not None:
-        conditions.append(condition)
-    return rows.join(partners, conditions, how).drop(*private.values())
+    # A key that is a column is computed once per row; as part of the condition it would be, once per comparison.
+    sought = {f"_sought_{name}": as_column(value) for name, value in keys.items()}
+    held = {name: f"_held_{name}" for name in keys}
+    partners = (table if match_nulls else with_values(table, keys)).withColumnsRenamed(held)
+    equal = F.expr(" AND ".join(f"`_sought_{name}` <=> `_held_{name}`" for name in times_first(table, keys)))
+    joined = rows.withColumns(sought).join(partners, equal if condition is None else equal & condition, how)
+    return joined.drop(*sought, *held.values())
 
 
 def without_keys(rows: DataFrame, table: DataFrame, on: JoinKeys, match_nulls: bool = False) -> DataFrame:

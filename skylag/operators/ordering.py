@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylag.functions import ColumnLike
+from skylag.operators.columns import union_all
 from skylag.operators.joins import lookup
 from skylag.session import materialize
 
@@ -74,33 +75,40 @@ def with_trailing(
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], block: Column, points: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnLike],
+    block: Column,
+    points: Sequence[str],
+    local_points: Sequence[str] = (),
 ) -> DataFrame:
     """Find, for each row, the nearest non-null values of the ``points`` columns within its key.
 
     ``<point>_before`` is the nearest one at or before the row, and ``<point>_after`` the nearest one after it.
-    A point is a struct whose first field rises with ``order``, and so does ``block``. Keys must not be null.
+    A point is a struct whose first field rises with ``order``, and so does ``block``. ``local_points`` may be of
+    any type, and are looked for only within the row's block.
 
-    Rows are windowed block by block. Only each block's first and last point travel along the whole key, and they
-    stand in where a block has no point of its own, however many empty blocks lie between.
+    Rows are windowed block by block. Only each block's first and last point travel along the whole key. They become
+    a guard row at either end of the other blocks, however many blocks without a point lie between.
     """
-    blocked = rows.withColumn("_block", block)
-    edges = blocked.groupBy(*keys, "_block").agg(
-        *[F.min(point).alias(f"{point}_first") for point in points],
-        *[F.max(point).alias(f"{point}_last") for point in points],
-    )
+    blocked = rows.withColumns({"_block": block, "_side": F.lit(0)})
     across = Window.partitionBy(*keys).orderBy("_block")
-    within = Window.partitionBy(*keys, "_block").orderBy(*order)
-    carried, nearest = {}, {}
-    for point in points:
-        earlier_blocks = F.last(f"{point}_last", True).over(across.rowsBetween(Window.unboundedPreceding, -1))
-        earlier_rows = F.last(point, True).over(within.rowsBetween(Window.unboundedPreceding, 0))
-        carried[f"{point}_before"] = earlier_blocks
-        carried[f"{point}_after"] = _next_present(f"{point}_first").over(across)
-        nearest[f"{point}_before"] = F.coalesce(earlier_rows, f"{point}_before")
-        nearest[f"{point}_after"] = F.coalesce(_next_present(point).over(within), f"{point}_after")
-    outside = edges.select(*keys, "_block", *[value.alias(name) for name, value in carried.items()])
-    return blocked.join(outside, [*keys, "_block"]).withColumns(nearest)
+    earlier_blocks = across.rowsBetween(Window.unboundedPreceding, -1)
+    opening = [F.last(f"{point}_last", True).over(earlier_blocks).alias(point) for point in points]
+    closing = [_next_present(f"{point}_first").over(across).alias(point) for point in points]
+    guards = (
+        blocked.groupBy(*keys, "_block")
+        .agg(*[F.min(p).alias(f"{p}_first") for p in points], *[F.max(p).alias(f"{p}_last") for p in points])
+        .withColumn("_opening", F.struct(F.lit(-1).alias("_side"), *opening))
+        .withColumn("_closing", F.struct(F.lit(1).alias("_side"), *closing))
+        .select(*keys, "_block", F.inline(F.array("_opening", "_closing")))
+    )
+    within = Window.partitionBy("_block", *keys).orderBy("_side", *order)
+    nearest = {}
+    for point in (*points, *local_points):
+        nearest[f"{point}_before"] = F.last(point, True).over(within.rowsBetween(Window.unboundedPreceding, 0))
+        nearest[f"{point}_after"] = _next_present(point).over(within)
+    return union_all(blocked, guards).withColumns(nearest).where("_side = 0").drop("_block", "_side")
 
 
 def _next_present(name: str) -> Column:

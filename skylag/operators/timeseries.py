@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skylag.functions import ColumnLike, as_column
 from skylag.functions.times import hour_floor
+from skylag.operators.columns import union_all, with_values
 from skylag.operators.joins import JoinKeys, key_mapping, lookup
 from skylag.operators.ordering import POSITION, with_neighbours, with_position
 
@@ -28,21 +29,14 @@ def reading_spans(series: DataFrame, keys: Sequence[str], time: str, instants: D
     """
     located = [*keys, time]
     values = [name for name in series.columns if name not in located]
-    readings = series.dropna(subset=located).select(
+    readings = with_values(series, located).select(
         *keys, F.col(time).alias("_from"), F.struct(time, *values).alias("_reading")
     )
-    hours = instants.dropna(subset=located).select(*keys, hour_floor(time).alias("_from")).distinct()
-    cuts = readings.unionByName(hours.withColumn("_asked", F.col("_from")), allowMissingColumns=True)
-    order = ["_from", F.isnull("_asked")]
-    day = Window.partitionBy(*keys, "_block").orderBy(*order)
-    spans = with_neighbours(cuts, keys, order, F.to_date("_from"), ["_reading"]).select(
-        *keys,
-        F.last("_asked", True).over(day.rowsBetween(Window.unboundedPreceding, 0)).alias("_hour"),
-        "_from",
-        F.lead("_from").over(day).alias("_until"),
-        BEFORE,
-        AFTER,
-    )
+    hours = with_values(instants, located).select(*keys, hour_floor(time).alias("_from")).distinct()
+    cuts = union_all(readings, hours.withColumn("_asked", F.col("_from")))
+    order = ["_from", F.asc_nulls_last("_asked")]
+    surrounded = with_neighbours(cuts, keys, order, F.to_date("_from"), ["_reading"], ["_asked", "_from"])
+    spans = surrounded.selectExpr(*keys, "_asked_before AS _hour", "_from", "_from_after AS _until", BEFORE, AFTER)
     return spans.where((F.col("_hour") == hour_floor("_from")) & ~F.equal_null("_from", "_until"))
 
 
@@ -53,22 +47,30 @@ def with_span(rows: DataFrame, spans: DataFrame, on: JoinKeys, at: ColumnLike) -
     return lookup(rows, spans, {**key_mapping(on), "_hour": hour_floor(at)}, condition=inside).drop("_from", "_until")
 
 
-def with_surrounding(rows: DataFrame, series: DataFrame, on: JoinKeys, at: ColumnLike, time: str) -> DataFrame:
-    """:func:`with_span` for a series that only ``rows`` read. ``time`` names the series' time column."""
+def spans_for(rows: DataFrame, series: DataFrame, on: JoinKeys, at: ColumnLike, time: str) -> DataFrame:
+    """The :func:`reading_spans` that ``rows`` need. ``time`` names the series' time column."""
     located = {**key_mapping(on), time: at}
     instants = rows.select(*[as_column(value).alias(name) for name, value in located.items()])
-    return with_span(rows, reading_spans(series, list(on), time, instants), on, at)
+    return reading_spans(series, list(on), time, instants)
 
 
 def asof_join(
-    rows: DataFrame, series: DataFrame, on: JoinKeys, at: ColumnLike, time: str, prefix: str = ""
+    rows: DataFrame,
+    series: DataFrame,
+    on: JoinKeys,
+    at: ColumnLike,
+    time: str,
+    prefix: str = "",
+    superset: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the latest reading of its key at or before ``at``, however old; nulls if there is none.
 
-    The reading is taken whole, so its nulls are not filled from earlier ones.
+    The reading is taken whole, so its nulls are not filled from earlier ones. The hours that are asked for take a
+    pass of their own; where ``rows`` are costly, name a ``superset`` of them that is a plain scan.
     """
     taken = [f"{BEFORE}.`{name}` AS `{prefix}{name}`" for name in series.columns if name not in on]
-    return with_surrounding(rows, series, on, at, time).selectExpr("*", *taken).drop(BEFORE, AFTER)
+    spans = spans_for(rows if superset is None else superset, series, on, at, time)
+    return with_span(rows, spans, on, at).selectExpr("*", *taken).drop(BEFORE, AFTER)
 
 
 def interpolate(
@@ -90,7 +92,7 @@ def interpolate(
     ``within`` hides, per row, the readings outside a half-open period that contains ``at``.
     """
     earlier, later = F.col(BEFORE), F.col(AFTER)
-    surrounded = with_surrounding(rows, series, on, at, time)
+    surrounded = with_span(rows, spans_for(rows, series, on, at, time), on, at)
     if within is not None:
         start, end = within
         surrounded = surrounded.withColumns(

@@ -12,6 +12,7 @@ from skylag.functions.delays import LONG_DELAY, NO_DELAY, SHORT_DELAY, delay_sev
 from skylag.functions.geo import marker_position
 from skylag.functions.times import as_utc, epoch_day, instant
 from skylag.functions.weather import clock_stamp, condition_description, condition_icon, outlook_line, wind_compass
+from skylag.operators.columns import with_values
 from skylag.operators.dedup import last_per_key, top_per_key
 from skylag.operators.joins import lookup, without_keys
 from skylag.operators.ordering import with_rank
@@ -24,7 +25,7 @@ OUTLOOK_VARIABLES = ("temperature_2m", "wind_speed_10m", "precipitation", "weath
 
 def current_predictions(predictions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The newest run's prediction for each departure, and for each value of the ``per`` columns."""
-    keyed = predictions.dropna(subset=list(DEPARTURE_KEY))
+    keyed = with_values(predictions, DEPARTURE_KEY)
     return last_per_key(keyed, [*per, *DEPARTURE_KEY], ["inference_timestamp", "ingest_seq"])
 
 

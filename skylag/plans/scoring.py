@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.functions.delays import deviation_bucket
-from skylag.functions.times import hour_floor, instant
+from skylag.functions.times import as_utc, hour_floor
 from skylag.models.regressors import FittedModel
 from skylag.operators.columns import in_role
 from skylag.operators.timeseries import asof_join
@@ -20,8 +20,7 @@ from skylag.sources.schemas import READING_KEY, WEATHER_VARIABLES
 
 def with_current_forecast(departures: DataFrame, responses: DataFrame, now: datetime) -> DataFrame:
     """Give departures from ``now`` on the newest forecast for their hour that is known at ``now``."""
-    ahead = forecast_known_at(responses, now).where(F.col("weather_timestamp") >= hour_floor(instant(now)))
-    return with_departure_weather(departures, ahead)
+    return with_departure_weather(departures, forecast_known_at(responses, now, first_day=as_utc(now).date()))
 
 
 def with_forecast_as_fetched(departures: DataFrame, forecast_hours: DataFrame) -> DataFrame:

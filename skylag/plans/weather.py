@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from skylag.operators.columns import in_role, nan_as_null
 from skylag.operators.dedup import first_per_key, last_per_key
 from skylag.operators.joins import lookup
 from skylag.operators.timeseries import AFTER, BEFORE, asof_join, fill_gaps, interpolate, reading_spans, with_span
+from skylag.plans.flights import without_reloads
 from skylag.session import materialize
 from skylag.sources.schemas import READING_KEY, WEATHER_VARIABLES
 from skylag.sources.weather_feed import feed_hours
@@ -40,9 +41,9 @@ def newest_forecasts(hours: DataFrame, key: Sequence[str] = READING_KEY) -> Data
     return last_per_key(hours, key, ["fetched_at", "response_id", -F.col("position")])
 
 
-def forecast_known_at(responses: DataFrame, now: datetime) -> DataFrame:
-    """The newest forecast for every airport and hour among the responses fetched up to ``now``."""
-    hours = feed_hours(responses.where(F.col("fetched_at") <= instant(now)), "forecast")
+def forecast_known_at(responses: DataFrame, now: datetime, first_day: date | None = None) -> DataFrame:
+    """The newest forecast for every airport and hour from ``first_day`` on, among those fetched up to ``now``."""
+    hours = feed_hours(responses.where(F.col("fetched_at") <= instant(now)), "forecast", first_day)
     return newest_forecasts(hours).select(*READING_KEY, *WEATHER_VARIABLES, "fetched_at")
 
 
@@ -74,10 +75,15 @@ def in_extreme_weather(flights: DataFrame, readings: DataFrame) -> DataFrame:
     return with_departure_weather(flights, extreme).where("has_weather")
 
 
-def with_last_known_weather(flights: DataFrame, readings: DataFrame, end: str) -> DataFrame:
-    """Add the latest reading at or before that end's scheduled time, with the end as a prefix."""
-    on = {"airport_iata": f"{end}_airport"}
-    return asof_join(flights, readings, on, f"{end}_time_sched", "weather_timestamp", prefix=f"{end}_")
+def with_weather_known_at_arrival(flights: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add the destination's latest reading at or before the scheduled arrival, prefixed ``arr_``."""
+    return asof_join(flights, readings, {"airport_iata": "arr_airport"}, "arr_time_sched", "weather_timestamp", "arr_")
+
+
+def point_in_time_view(flights: DataFrame, readings: DataFrame) -> DataFrame:
+    """Flights without reloads, with the origin's latest reading at or before departure, prefixed ``dep_``."""
+    on = {"airport_iata": "dep_airport"}
+    return asof_join(without_reloads(flights), readings, on, "dep_time_sched", "weather_timestamp", "dep_", flights)
 
 
 def with_interpolated_weather(flights: DataFrame, readings: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skylag.plans import dashboard, delay_reports
-from skylag.plans.weather import stored_readings
-from skylag.queries.feeds import latest_forecast_hours, track_weather_hours
-from skylag.queries.settings import RUN_TIME
+from skylag.plans.weather import forecast_known_at, stored_readings
+from skylag.queries.feeds import track_weather_hours
+from skylag.queries.settings import RUN_DATE, RUN_TIME
 from skylag.sources.airports import iata_positions
 from skylag.sources.inputs import Inputs
 from skylag.sources.schemas import DEPARTURE_KEY, READING_KEY
@@ -39,7 +39,8 @@ def marker_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airport's next 24 forecast hours with readable conditions and wind direction."""
     shown = ("card_rank", "stamp", "description", "temperature_2m", "wind_speed_10m", "wind_compass", "precipitation")
-    return dashboard.forecast_cards(latest_forecast_hours(spark, data_dir), RUN_TIME).select(*READING_KEY, *shown)
+    forecast = forecast_known_at(Inputs(spark, data_dir).read("weather_responses"), RUN_TIME, first_day=RUN_DATE)
+    return dashboard.forecast_cards(forecast, RUN_TIME).select(*READING_KEY, *shown)
 
 
 def weather_conditions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skylag.plans import weather
 from skylag.plans.coverage import airports_without_stations
-from skylag.plans.flights import physical_flights, without_reloads
+from skylag.plans.flights import physical_flights
 from skylag.plans.weather import at_end, stored_readings
 from skylag.queries.settings import HOME_AIRPORT
 from skylag.reporting import report_rows
@@ -37,14 +37,14 @@ def asof_arrival_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     arrivals = inputs.flights.where(F.col("arr_airport") == HOME_AIRPORT)
     readings = stored_readings(inputs.weather.where(F.col("airport_iata") == HOME_AIRPORT))
-    joined = weather.with_last_known_weather(arrivals, readings, "arr")
+    joined = weather.with_weather_known_at_arrival(arrivals, readings)
     return joined.select("ingest_seq", "arr_time_sched", *[f"arr_{name}" for name in _READING])
 
 
 def point_in_time_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight and its delays with the latest weather known at departure; nothing later leaks in."""
     inputs = Inputs(spark, data_dir)
-    joined = weather.with_last_known_weather(without_reloads(inputs.flights), stored_readings(inputs.weather), "dep")
+    joined = weather.point_in_time_view(inputs.flights, stored_readings(inputs.weather))
     return joined.select("ingest_seq", *DEPARTURE_KEY, "dep_delay", "arr_delay", *[f"dep_{name}" for name in _READING])
 
 

@@ -16,12 +16,19 @@ from pyspark.sql import functions as F
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Settings that change no result. They are applied to any session that has not set them itself.
+TUNING_DEFAULTS = {
+    # HotSpot leaves longer methods to its interpreter, and the feature tables are wide enough to generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A shuffled join needs no sorting if every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+}
 SESSION_DEFAULTS = {
+    **TUNING_DEFAULTS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -34,9 +41,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Put the session on UTC, in which every date, hour and zoneless time of this library is meant."""
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Put the session on UTC, in which every date, hour and zoneless time is meant, and add ``TUNING_DEFAULTS``."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name, value in TUNING_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
@@ -61,6 +71,15 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/skylag/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def zoneless(rows: DataFrame) -> DataFrame:
+    """``rows`` as they are written to Parquet: with timestamps in zoneless UTC microseconds, like the inputs.
+
+    Spark's default, INT96, is slower and has no statistics for a filter to skip row groups by.
+    """
+    times = [name for name, data_type in rows.dtypes if data_type == "timestamp"]
+    return rows.withColumns({name: F.expr(f"CAST(`{name}` AS timestamp_ntz)") for name in times})
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a scan of the result.
 
@@ -69,10 +88,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_workspace(spark, "rows")
-    rows.write.parquet(path)
+    zoneless(rows).write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def across_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has too few splits to occupy half the cores, ahead of work that is heavy per row.
+
+    JSON bodies compress so well that one split can hold minutes of parsing. A large scan is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def summary_frame(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A DataFrame of a few summary rows, such as one per model. A field that a row lacks is null."""
     literal = F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{schema}>>", {"mode": "FAILFAST"})

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from skylag.errors import NoDataError
+from skylag.session import zoneless
 from skylag.sources.journal import Journal, attempt_name
 
 # RFC 4180 quoting. Text is kept exactly: null is an empty field and the empty string is a pair of quotes.
@@ -37,7 +38,7 @@ def export_csv(rows: DataFrame, folder: str) -> str:
 
 def export_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> str:
     """Publish ``rows`` as Parquet, and return the folder that holds the files."""
-    clustered = rows.hint("rebalance", *partition_by) if partition_by else rows
+    clustered = zoneless(rows.hint("rebalance", *partition_by) if partition_by else rows)
     return _publish(rows.sparkSession, clustered.write.format("parquet").partitionBy(*partition_by), folder)
 
 

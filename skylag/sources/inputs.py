@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skylag.session import use_utc
+from skylag.session import prepare_session
 from skylag.sources.cleaning import clean_flights, clean_predictions, clean_readings, clean_tracks
+from skylag.sources.journal import Folder
 from skylag.sources.schemas import INPUT_SCHEMAS
 
 
@@ -16,7 +17,7 @@ class Inputs:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = use_utc(spark)
+        self.spark = prepare_session(spark)
         self.folder = str(folder).rstrip("/")
 
     def path(self, table: str) -> str:
@@ -30,8 +31,10 @@ class Inputs:
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[table])
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file stream takes a folder or a pattern, and only a pattern also matches a single file.
-        return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
+        if Folder(self.spark, self.folder).has_file(f"{table}.parquet"):
+            # A file stream takes a folder or a pattern, so a single file has to be named by a pattern.
+            return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
+        return reader.parquet(self.path(table))
 
     @property
     def flights(self) -> DataFrame:

@@ -30,8 +30,8 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(here))
 
-    def has(self, name: str) -> bool:
-        return self._files.exists(self._child(name))
+    def has_file(self, name: str) -> bool:
+        return self._files.isFile(self._child(name))
 
     def read_json(self, name: str) -> dict:
         with closing(self._files.open(self._child(name))) as stream:
@@ -42,7 +42,7 @@ class Folder:
         draft = self._child(f"_draft-{uuid.uuid4().hex}")
         with closing(self._files.create(draft, False)) as stream:
             stream.write(json.dumps(document, default=str).encode())
-        if self.has(name) or not self._files.rename(draft, self._child(name)):
+        if self.has_file(name) or not self._files.rename(draft, self._child(name)):
             raise ConcurrentWriteError(f"{self.path}/{name} was published by another writer.")
 
     def _child(self, name: str):

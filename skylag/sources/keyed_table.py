@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skylag.operators.columns import conform
 from skylag.operators.dedup import last_per_key
 from skylag.operators.joins import without_keys
-from skylag.session import materialize, summary_frame, use_utc
+from skylag.session import materialize, prepare_session, summary_frame, zoneless
 from skylag.sources.journal import Folder, Journal, attempt_name
 
 DAILY, MONTHLY = "yyyy-MM-dd", "yyyy-MM"
@@ -69,7 +69,7 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
-        self.spark = use_utc(spark)
+        self.spark = prepare_session(spark)
         self.spec = spec
         self.path = f"{root}/{spec.name}/v{spec.version}"
         self._journal = Journal(spark, f"{self.path}/_journal")
@@ -197,10 +197,12 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, state: _State) -> dict[str, list[str]]:
         attempt = attempt_name(state.commit + 1)
-        rows = rows.withColumn("period", self._period())
+        rows = zoneless(rows.withColumn("period", self._period()))
+        if self.spec.period == DAILY:
+            # Every task would write a small file per day. This gives a quiet day one file and splits a busy one.
+            rows = rows.hint("rebalance", "period")
         if self.spec.event_time is not None:
-            # Rebalancing gives a quiet period one file and splits a busy one over many tasks.
-            rows = rows.hint("rebalance", "period").sortWithinPartitions("period", self.spec.event_time)
+            rows = rows.sortWithinPartitions("period", self.spec.event_time)
         rows.write.partitionBy("period").parquet(f"{self.path}/{attempt}")
         partitions = [name for name in Folder(self.spark, f"{self.path}/{attempt}").names() if name.startswith("period=")]
         return {name.removeprefix("period="): [f"{attempt}/{name}"] for name in partitions}

@@ -15,7 +15,7 @@ from skylag.operators.columns import conform
 from skylag.operators.joins import lookup
 from skylag.operators.ordering import with_rank
 from skylag.reporting import report_rows
-from skylag.session import use_utc
+from skylag.session import prepare_session
 from skylag.sources.schemas import (
     INPUT_SCHEMAS,
     SCENARIO_FIELDS,
@@ -86,14 +86,14 @@ def read_airport_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_station_csv(spark: SparkSession, folder: str) -> DataFrame:
     """``station_readings`` from ``airport_iata=/station_id=`` folders of CSV with the header ``time,temp,wspd``."""
     schema = "time string, temp string, wspd string, airport_iata string, station_id string"
-    text = use_utc(spark).read.csv(folder, schema=schema, header=True, enforceSchema=False)
+    text = prepare_session(spark).read.csv(folder, schema=schema, header=True, enforceSchema=False)
     return conform(text.withColumnRenamed("time", "reading_time"), INPUT_SCHEMAS["station_readings"])
 
 
 def _landed(spark: SparkSession, path: str, *request_fields: str) -> DataFrame:
     """One row per file: its request, ``file``, ``file_id`` in load order, ``fetched_at`` and ``body``."""
     schema = ", ".join(["path string, modificationTime timestamp, length bigint, content binary", *request_fields])
-    scan = use_utc(spark).read.format("binaryFile").schema(schema).load(path)
+    scan = prepare_session(spark).read.format("binaryFile").schema(schema).load(path)
     # Without the content, this source reads nothing but the listing.
     order = ["modificationTime", "path"]
     numbers = with_rank(scan.select(order), [], order, "file_id").drop("modificationTime")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from skylag.functions.json import complete_json, json_objects
 from skylag.functions.text import iso_timestamp, lower_code, reported_delay, upper_code
+from skylag.operators.columns import with_computed_once
 from skylag.reporting import report_rows
-from skylag.session import materialize
+from skylag.session import across_cores, materialize
 
 _END = "struct<iataCode string, scheduledTime string, actualTime string, delay string>"
 # The fields that are used. Delays are read as text because the feed sends them both quoted and bare.
@@ -46,7 +47,7 @@ def load_flight_records(responses: DataFrame) -> DataFrame:
 
 
 def _parsed(responses: DataFrame, record_schema: str) -> DataFrame:
-    return responses.withColumns(
+    return across_cores(responses).withColumns(
         {"airport_iata": lower_code("airport_iata"), "records": json_objects("body", record_schema)}
     )
 
@@ -89,11 +90,8 @@ def timetable_text(timetable: DataFrame) -> DataFrame:
 
 def timetable_flights(timetable: DataFrame) -> DataFrame:
     """Timetable rows as typed flights with cleaned codes."""
-    typed = [upper_code("flight_iata").alias("flight_iata"), F.col("airline")]
+    typed = {"airport_iata": lower_code("airport_iata"), "flight_iata": upper_code("flight_iata")}
     for end in ENDS:
         for name, parse in (("airport", lower_code), ("time_sched", iso_timestamp), ("delay", reported_delay)):
-            typed.append(parse(f"{end}_{name}").alias(f"{end}_{name}"))
-    # Filters are not pushed through a generator, so a filter on a parsed time does not parse it once more.
-    return timetable_text(timetable).select(
-        "ingest_seq", lower_code("airport_iata").alias("airport_iata"), "fetched_at", F.inline(F.array(F.struct(*typed)))
-    )
+            typed[f"{end}_{name}"] = parse(f"{end}_{name}")
+    return with_computed_once(timetable_text(timetable), **typed)

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylag.functions.text import iso_timestamp, upper_code
-from skylag.operators.columns import nan_as_null
+from skylag.functions.text import iso_timestamp, lower_code, upper_code
+from skylag.operators.columns import nan_as_null, with_computed_once
 from skylag.operators.dedup import first_per_key
 from skylag.reporting import report_rows
-from skylag.sources.cleaning import clean_readings
 from skylag.sources.schemas import READING_KEY, TRACK_WEATHER_VARIABLES, WEATHER_VARIABLES
 
 
@@ -30,31 +30,42 @@ def explode_hourly(payloads: DataFrame, variables: Sequence[str]) -> DataFrame:
     """One row per element of each sound payload, with its ``position``, ``time`` and variables."""
     lists = [F.expr(f"coalesce(hourly.{name}, array()) AS {name}") for name in ("time", *variables)]
     request = [name for name in payloads.columns if name != "hourly"]
-    return (
+    return nan_as_null(
         payloads.where(payload_state(variables) == "ok")
         .select(*request, F.posexplode(F.arrays_zip(*lists)).alias("position", "element"))
         .select(*request, "position", "element.*")
     )
 
 
-def feed_hours(responses: DataFrame, feed: str) -> DataFrame:
-    """The readings of the ``archive`` or ``forecast`` feed that have a readable time. Repeated hours all stay."""
-    hours = clean_readings(explode_hourly(responses.where(F.col("feed") == feed), WEATHER_VARIABLES))
-    timed = hours.withColumn("weather_timestamp", iso_timestamp("time")).where(F.isnotnull("weather_timestamp"))
+def feed_hours(responses: DataFrame, feed: str, first: date | None = None, last: date | None = None) -> DataFrame:
+    """The ``archive`` or ``forecast`` readings with a readable time from day ``first`` to ``last``, repeats included.
+
+    Payloads outside that period are passed over before they are exploded. Their times decide this, not the dates
+    that were requested: ISO text sorts by date, and an offset moves a time by less than a day.
+    """
+    payloads, wanted = responses.where(F.col("feed") == feed), F.isnotnull("weather_timestamp")
+    if first is not None:
+        payloads = payloads.where(F.array_max("hourly.time") >= str(first - timedelta(1)))
+        wanted &= F.to_date("weather_timestamp") >= first
+    if last is not None:
+        payloads = payloads.where(F.array_min("hourly.time") < str(last + timedelta(2)))
+        wanted &= F.to_date("weather_timestamp") <= last
+    hours = explode_hourly(payloads.withColumn("airport_iata", lower_code("airport_iata")), WEATHER_VARIABLES)
+    timed = with_computed_once(hours, weather_timestamp=iso_timestamp("time")).where(wanted)
     return timed.select("response_id", "position", "fetched_at", *READING_KEY, *WEATHER_VARIABLES)
 
 
-def load_feed_hours(responses: DataFrame, feed: str) -> DataFrame:
+def load_feed_hours(responses: DataFrame, feed: str, first: date | None = None, last: date | None = None) -> DataFrame:
     """:func:`feed_hours` for a job: failed and ragged responses are reported."""
     states = responses.where(F.col("feed") == feed).withColumn("state", payload_state(WEATHER_VARIABLES))
     skipped = states.where("state != 'ok'").select("response_id", "airport_iata", "state")
     report_rows(skipped, f"Skipped weather {feed} responses")
-    return feed_hours(responses, feed)
+    return feed_hours(responses, feed, first, last)
 
 
 def track_weather_hours(payloads: DataFrame, variables: Sequence[str] = TRACK_WEATHER_VARIABLES) -> DataFrame:
     """One series per ``icao`` from cached day payloads. Of readings at one ``epoch_sec`` the first cached counts."""
-    hours = nan_as_null(explode_hourly(payloads.withColumn("icao", upper_code("icao")), variables))
+    hours = explode_hourly(payloads.withColumn("icao", upper_code("icao")), variables)
     timed = hours.withColumnRenamed("time", "epoch_sec").where(F.isnotnull("epoch_sec")).drop("day_utc")
     key = ["icao", "epoch_sec"]
     return first_per_key(timed, key, ["payload_id", "position"]).select(*key, *variables)

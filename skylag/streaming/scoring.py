@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skylag.functions.times import hour_floor
 from skylag.jobs.daily import DailyCycle
-from skylag.operators.dedup import first_per_key
+from skylag.operators.dedup import first_per_key, last_per_key
 from skylag.operators.joins import with_keys
 from skylag.plans.flights import HORIZON_HOURS, departing_within
 from skylag.plans.scoring import score_departures, with_forecast_as_fetched
@@ -57,7 +57,8 @@ class SnapshotScoring:
             return
         self.scored.insert_new(self._score(departures))
         rivals = with_keys(self.scored.read_around(departures), departures, ["dep_airport", "dep_time_sched"])
-        chosen = first_per_key(rivals, ["airport_iata", "inference_timestamp", *PHYSICAL_FLIGHT_KEY], ["ingest_seq"])
+        physical = first_per_key(rivals, ["airport_iata", "inference_timestamp", *PHYSICAL_FLIGHT_KEY], ["ingest_seq"])
+        chosen = last_per_key(physical, DEPARTURE_KEY, ["inference_timestamp", F.bitwise_not("ingest_seq")])
         earlier_choices = rivals.select(*DEPARTURE_KEY, "inference_timestamp", "ingest_seq")
         self.cycle.predictions.merge(chosen, withdrawn=earlier_choices)
 
