@@ -14,7 +14,7 @@ from skylag.jobs import backfill, daily, track_models
 from skylag.jobs.landing import import_landed_files
 from skylag.queries import settings
 from skylag.queries.catalog import all_queries
-from skylag.session import build_session
+from skylag.session import build_session, scratch_scope
 from skylag.sources import tables
 from skylag.sources.exports import export_csv, export_parquet
 from skylag.sources.inputs import Inputs
@@ -54,8 +54,8 @@ def run_daily(inputs: Inputs, args: Arguments) -> DataFrame:
 def run_track_training(inputs: Inputs, args: Arguments) -> DataFrame:
     """Train and register a model of flight-time deviation."""
     dataset = track_models.build_track_dataset(inputs, args.airports, args.days, not args.departures_only)
-    run_date = args.run_time.date()
-    return track_models.train_track_model(dataset, f"{args.store}/models", run_date, args.kind, args.test_share, args.seed)
+    models, run_date = f"{args.store}/models", args.run_time.date()
+    return track_models.train_track_model(dataset, models, run_date, args.kind, args.test_share, args.seed)
 
 
 def run_scenarios(inputs: Inputs, args: Arguments) -> DataFrame:
@@ -69,9 +69,11 @@ def run_stream(inputs: Inputs, args: Arguments) -> None:
     spark, store, interval = inputs.spark, args.store, args.interval
     match args.table:
         case "flights":
-            query = ingest.ingest_flights(inputs.stream("history_responses"), tables.flight_history(inputs, store), interval)
+            flights = tables.flight_history(inputs, store)
+            query = ingest.ingest_flights(inputs.stream("history_responses"), flights, interval)
         case "weather":
-            query = ingest.ingest_weather(inputs.stream("weather_responses"), tables.weather_history(inputs, store), interval)
+            weather = tables.weather_history(inputs, store)
+            query = ingest.ingest_weather(inputs.stream("weather_responses"), weather, interval)
         case "forecasts":
             forecasts = KeyedTable(spark, store, tables.FORECASTS)
             query = ingest.upsert_forecasts(inputs.stream("weather_responses"), forecasts, interval)
@@ -144,10 +146,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skylag").setLevel(logging.INFO)
-    result = args.action(Inputs(build_session(), args.data), args)
-    if result is None:
-        return
-    if args.output:
-        print((export_csv if args.format == "csv" else export_parquet)(result, args.output))
-    else:
-        result.show()
+    spark = build_session()
+    with scratch_scope(spark):
+        result = args.action(Inputs(spark, args.data), args)
+        if result is not None and args.output:
+            print((export_csv if args.format == "csv" else export_parquet)(result, args.output))
+        elif result is not None:
+            result.show()

@@ -172,10 +172,8 @@ class DailyCycle:
         model = fit(DEPARTURE_LEARNER, rows.where("NOT is_test"), self.features, key=PHYSICAL_FLIGHT_KEY)
         scored = model.predict(rows)
         errors = evaluate(scored.where("is_test"), mae_minutes=mae_in_minutes("label", "prediction"))
-        log.info(
-            "Hold-out errors of ln(1 + minutes): MAE %(mae)s, RMSE %(rmse)s, R² %(r2)s. MAE in minutes: %(mae_minutes)s.",
-            errors,
-        )
+        log.info("Hold-out errors of ln(1 + minutes): MAE %(mae)s, RMSE %(rmse)s, R² %(r2)s.", errors)
+        log.info("Hold-out MAE in minutes: %(mae_minutes)s.", errors)
         saved = self.registry.register(self.model_name, model, run_date, errors, trained_on)
         log.info("Registered %s.", saved.path)
         return scored.select(*PHYSICAL_FLIGHT_KEY, "label", "is_test", "prediction")

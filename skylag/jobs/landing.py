@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import logging
 
+from skylag.files import Folder
 from skylag.session import summary_frame, zoneless
 from skylag.sources.inputs import Inputs
-from skylag.sources.journal import Folder
 from skylag.sources.landing import LANDING_READERS
 from skylag.sources.schemas import INPUT_SCHEMAS
 

@@ -71,7 +71,7 @@ def train_on_hour_slots(flights: DataFrame, responses: DataFrame, origins: Seque
 
 def _delay_examples(flights: DataFrame, features: Sequence[str]) -> DataFrame:
     is_test = in_random_share(["ingest_seq"], 0.2).alias("is_test")
-    return materialize(flights.select("ingest_seq", F.col("dep_delay").cast("double").alias("label"), is_test, *features))
+    return materialize(flights.select("ingest_seq", F.expr("double(dep_delay) AS label"), is_test, *features))
 
 
 def top_features(matrix: DataFrame, features: Sequence[str], n: int = 10) -> DataFrame:
@@ -94,7 +94,14 @@ def boosting_curve(matrix: DataFrame, features: Sequence[str], trees: int = 100)
     (n_train, train), (n_test, test) = map_concurrently(spark, lambda side: staged_rmse(model, side), sides)
     best = test.index(min(test))
     curve = [
-        {"n_rounds": n, "n_train": n_train, "n_test": n_test, "train_rmse": seen, "test_rmse": unseen, "is_best": n == best}
+        {
+            "n_rounds": n,
+            "n_train": n_train,
+            "n_test": n_test,
+            "train_rmse": seen,
+            "test_rmse": unseen,
+            "is_best": n == best,
+        }
         for n, (seen, unseen) in enumerate(zip(train, test))
     ]
     schema = "n_rounds int, n_train bigint, n_test bigint, train_rmse double, test_rmse double, is_best boolean"
@@ -144,7 +151,8 @@ def register_model_history(
         return {"model_path": model.path, "is_latest": model.path == latest["model_path"], "max_abs_diff": difference}
 
     schema = "model_path string, is_latest boolean, max_abs_diff double"
-    return registry.versions(name).join(summary_frame(spark, map_concurrently(spark, verify, saved), schema), "model_path")
+    checks = summary_frame(spark, map_concurrently(spark, verify, saved), schema)
+    return registry.versions(name).join(checks, "model_path")
 
 
 def _fit_until(rows: DataFrame, features: Sequence[str], last_day: date) -> FittedModel | None:

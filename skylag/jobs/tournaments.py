@@ -73,7 +73,9 @@ def sequence_tournament(inputs: Inputs, store: str, airport: str) -> DataFrame:
     )
     with_weather = [*features.SEQUENCE_WEATHER_FEATURES, *features.MOMENTUM_FEATURES]
     trials = [
-        Trial("departure", "time_prev10", Forest(trees=300, features_per_split="all"), plain, features.MOMENTUM_FEATURES),
+        Trial(
+            "departure", "time_prev10", Forest(trees=300, features_per_split="all"), plain, features.MOMENTUM_FEATURES
+        ),
         Trial("departure", "time_prev10", Boosted(), plain, features.MOMENTUM_FEATURES),
         Trial("departure", "weather_time_prev10", Forest(trees=300), weathered, with_weather),
         Trial("departure", "weather_time_prev10", Boosted(trees=100, depth=5), weathered, with_weather),

@@ -90,7 +90,9 @@ class Examples:
         if 2 * n_groups * self.n_distinct <= self.n_rows:
             n_examples = n_groups * self.n_distinct
             rows = rows.groupBy("group", *features).agg(
-                F.min("example").alias("example"), F.round(F.avg("label"), 9).alias("label"), F.count("*").alias("weight")
+                F.min("example").alias("example"),
+                F.round(F.avg("label"), 9).alias("label"),
+                F.count("*").alias("weight"),
             )
         n_values = n_examples * len(features)
         worthwhile = math.ceil(n_values * math.ceil(trees_per_pass / 10) / MIN_VALUES_PER_TASK)

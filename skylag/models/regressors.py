@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.errors import ModelNotFoundError
+from skylag.files import Folder
 from skylag.models.examples import Examples, feature_vector
 from skylag.operators.encoding import align_features
 from skylag.operators.splits import DEFAULT_SEED, in_random_share
-from skylag.sources.journal import Folder
 
 
 @dataclass(frozen=True)

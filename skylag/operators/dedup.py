@@ -1,4 +1,9 @@
-"""Choosing rows per key. Tables have no row order in Spark, so the choice is always by explicit columns."""
+"""Choosing rows per key. Tables have no row order in Spark, so the choice is always by explicit columns.
+
+Every task reduces its own rows before the shuffle, so the many copies of a hot key never meet in one place. For a
+rank filter Spark does that with a partial ``WindowGroupLimit``, for limits up to
+``spark.sql.optimizer.windowGroupLimitThreshold``; for totals it is a partial aggregate.
+"""
 
 from __future__ import annotations
 
@@ -12,41 +17,33 @@ from skylag.operators.columns import times_first
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], **totals: Column) -> DataFrame:
-    """Keep each key's row with the lowest ``order``, whole. Null keys equal each other.
+    """Keep each key's row with the lowest ``order``, whole. Null keys equal each other, and null sorts lowest.
 
-    ``order`` must tell a key's rows apart, and must not be null if it is a single column. ``totals`` are further
-    aggregates over all rows of the key. Every task reduces its own rows before the shuffle, so a key's many copies
-    never meet in one place.
+    ``order`` must tell a key's rows apart. ``totals`` are further aggregates over all rows of the key.
     """
-    return _one_per_key(rows, keys, order, F.min_by, totals)
+    if totals:
+        return _pick_with_totals(rows, keys, order, F.min_by, totals)
+    return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], **totals: Column) -> DataFrame:
     """Like :func:`first_per_key`, for the highest ``order``."""
-    return _one_per_key(rows, keys, order, F.max_by, totals)
-
-
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], pick: Callable, totals: dict[str, Column]
-) -> DataFrame:
-    values = [name for name in rows.columns if name not in keys]
-    extras = [total.alias(name) for name, total in totals.items()]
-    groups = rows.groupBy(*times_first(rows, keys))
-    if len(order) == 1:
-        # Picking column by column lets unused ones be pruned, and numeric ones be aggregated without a sort.
-        picked = groups.agg(*[pick(name, order[0]).alias(name) for name in values], *extras)
-        return picked.select(*rows.columns, *totals)
-    picked = groups.agg(pick(F.struct(*values), F.struct(*order)).alias("_row"), *extras)
-    return picked.select(*[name if name in keys else f"_row.{name}" for name in rows.columns], *totals)
+    if totals:
+        return _pick_with_totals(rows, keys, order, F.max_by, totals)
+    return first_per_key(rows, keys, [F.desc(term) for term in order])
 
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], n: int, rank: str = "rank"
 ) -> DataFrame:
-    """Keep each key's first ``n`` rows by ``order``, with their ``rank`` from 1. Rows tied with the last one stay.
+    """Keep each key's first ``n`` rows by ``order``, with their ``rank`` from 1."""
+    window = Window.partitionBy(*times_first(rows, keys)).orderBy(*order)
+    return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= n)
 
-    For ``n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` Spark applies the limit in every task before
-    the shuffle, so only the contenders of a large key are brought together.
-    """
-    ranked = rows.withColumn(rank, F.rank().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col(rank) <= n)
+
+def _pick_with_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], pick: Callable, totals: dict[str, Column]
+) -> DataFrame:
+    chosen = pick(F.struct(*[name for name in rows.columns if name not in keys]), F.struct(*order)).alias("_row")
+    picked = rows.groupBy(*times_first(rows, keys)).agg(chosen, *[total.alias(name) for name, total in totals.items()])
+    return picked.select(*[name if name in keys else f"_row.{name}" for name in rows.columns], *totals)

@@ -88,7 +88,9 @@ def weather_demand(flights: DataFrame, weather: DataFrame) -> DataFrame:
         F.expr("count(hour) FILTER (WHERE needed AND NOT held) AS n_hours_missing"),
     )
     dated = airports.withColumn("dates", departure_dates(flights).select(F.struct("*")).scalar())
-    return dated.where("has_flights").select("dep_airport", "dates.*", "has_weather", "n_hours_needed", "n_hours_missing")
+    return dated.where("has_flights").select(
+        "dep_airport", "dates.*", "has_weather", "n_hours_needed", "n_hours_missing"
+    )
 
 
 def missing_weather_days(valid: DataFrame, catalog: DataFrame, payloads: DataFrame) -> DataFrame:

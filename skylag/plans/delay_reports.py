@@ -111,10 +111,8 @@ def model_leaderboard(predictions: DataFrame, flights: DataFrame) -> DataFrame:
     by_mae = Window.orderBy(F.round("mae", 9), "model_path")
     by_r2 = Window.orderBy(F.round("r2", 9).desc_nulls_last(), "model_path")
     ranked = models.withColumns({"mae_rank": F.row_number().over(by_mae), "r2_rank": F.row_number().over(by_r2)})
-    return ranked.selectExpr(
-        "model_path", "n AS n_pairs", "mae", "rmse", "r2", "mae_rank", "r2_rank",
-        "r2_rank = 1 AND r2 IS NOT NULL AS is_winner",
-    )
+    is_winner = "r2_rank = 1 AND r2 IS NOT NULL AS is_winner"
+    return ranked.selectExpr("model_path", "n AS n_pairs", "mae", "rmse", "r2", "mae_rank", "r2_rank", is_winner)
 
 
 def severity_outcome_matrix(predictions: DataFrame, flights: DataFrame) -> DataFrame:

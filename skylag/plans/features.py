@@ -76,7 +76,9 @@ def training_matrix(
     ``order`` is the load order that picks among a flight's rows. Missing values stay null.
     """
     physical = physical_flights(flights.select(*order, *PHYSICAL_FLIGHT_KEY, "dep_delay"), order)
-    columns = {**_departure_columns(features, F.col("wind_direction_10m_dep")), "label": log_delay(clipped_delay("dep_delay"))}
+    columns = {
+        **_departure_columns(features, F.col("wind_direction_10m_dep")), "label": log_delay(clipped_delay("dep_delay"))
+    }
     matrix = with_departure_weather(physical, readings).withColumns(columns)
     return matrix.select("ingest_seq", *PHYSICAL_FLIGHT_KEY, *features, "label")
 

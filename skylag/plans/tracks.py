@@ -112,7 +112,8 @@ def with_airport_details(tracks: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the name and position of the origin and of the destination; null for an airport outside the catalog."""
     details = catalog.select("icao", "name", "latitude_deg", "longitude_deg")
     for end, airport in zip(("origin", "dest"), ROUTE):
-        tracks = lookup(tracks, details.toDF("icao", f"{end}_airport_name", f"{end}_lat", f"{end}_lon"), {"icao": airport})
+        named = details.toDF("icao", f"{end}_airport_name", f"{end}_lat", f"{end}_lon")
+        tracks = lookup(tracks, named, {"icao": airport})
     return tracks
 
 

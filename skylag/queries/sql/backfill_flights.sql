@@ -13,6 +13,7 @@ SELECT * FROM (
     SELECT batch.*, CASE WHEN ingest_seq IS NULL THEN 'inserted' ELSE 'replaced' END AS outcome
     FROM batch LEFT JOIN sold_departures USING (flight_iata, dep_airport, dep_time_sched)
     UNION ALL
-    SELECT * EXCLUDE (ingest_seq), 'kept' FROM sold_departures ANTI JOIN batch USING (flight_iata, dep_airport, dep_time_sched)
+    SELECT * EXCLUDE (ingest_seq), 'kept'
+    FROM sold_departures ANTI JOIN batch USING (flight_iata, dep_airport, dep_time_sched)
 )
 WHERE flight_iata IS NOT NULL AND dep_airport IS NOT NULL AND dep_time_sched IS NOT NULL

@@ -6,4 +6,5 @@ FROM (
 )
 WINDOW airport AS (PARTITION BY dep_airport)
 QUALIFY is_ahead
-     OR NOT bool_or(is_ahead) OVER airport AND row_number() OVER (airport ORDER BY dep_time_sched DESC, flight_iata) <= 200
+     OR NOT bool_or(is_ahead) OVER airport
+         AND row_number() OVER (airport ORDER BY dep_time_sched DESC, flight_iata) <= 200

@@ -9,7 +9,8 @@ WITH last_words AS (
 ), measured AS (
     SELECT model_path, count(*) AS n_pairs, avg(abs(predicted - dep_delay)) AS mae,
            sqrt(avg((predicted - dep_delay) ** 2)) AS rmse,
-           CASE WHEN count(DISTINCT dep_delay) > 1 THEN 1 - avg((predicted - dep_delay) ** 2) / var_pop(dep_delay) END AS r2
+           CASE WHEN count(DISTINCT dep_delay) > 1
+                THEN 1 - avg((predicted - dep_delay) ** 2) / var_pop(dep_delay) END AS r2
     FROM last_words JOIN sold_departures USING (flight_iata, dep_airport, dep_time_sched)
     WHERE @present(predicted) IS NOT NULL AND dep_delay IS NOT NULL
     GROUP BY model_path

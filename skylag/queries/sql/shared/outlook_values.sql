@@ -3,7 +3,8 @@ WITH recent AS (
     SELECT * FROM track_weather_hours
     WHERE epoch_sec >= epoch(DATE '2026-01-10') AND epoch_sec < epoch(DATE '2026-01-12')
 ), instants AS (
-    SELECT *, TIMESTAMP '2026-01-11 06:00:00' + to_minutes(offset_min) AS outlook_time, epoch(outlook_time)::BIGINT AS sec
+    SELECT *, TIMESTAMP '2026-01-11 06:00:00' + to_minutes(offset_min) AS outlook_time,
+           epoch(outlook_time)::BIGINT AS sec
     FROM (SELECT icao, unnest([0, 30, 60, 120, 180]) AS offset_min FROM (SELECT DISTINCT icao FROM recent))
 )
 SELECT *, @description(weather_code) AS description FROM (

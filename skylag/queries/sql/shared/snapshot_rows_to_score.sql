@@ -12,4 +12,5 @@ FROM (
         ORDER BY ingest_seq) = 1
 ) f
 WHERE flight_iata IS NOT NULL AND dep_airport IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY flight_iata, dep_airport, dep_time_sched ORDER BY fetched_at DESC, ingest_seq) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY flight_iata, dep_airport, dep_time_sched ORDER BY fetched_at DESC, ingest_seq) = 1

@@ -8,4 +8,5 @@ SELECT f.* EXCLUDE (fetched_at),
 FROM upcoming_departures f
 LEFT JOIN latest_forecast_hours w
        ON w.airport_iata = f.dep_airport AND w.weather_timestamp = date_trunc('hour', f.dep_time_sched)
-QUALIFY row_number() OVER (PARTITION BY dep_airport, dep_time_sched, arr_airport, arr_time_sched ORDER BY ingest_seq) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY dep_airport, dep_time_sched, arr_airport, arr_time_sched ORDER BY ingest_seq) = 1

@@ -11,6 +11,7 @@ SELECT ingest_seq, f.dep_time_sched,
        (f.dep_airport IS NOT DISTINCT FROM 'qxj')::INT AS dep_airport_qxj,
        temperature_2m_dep, precipitation_dep, wind_speed_10m_dep, wind_gusts_10m_dep, pressure_msl_dep,
        relative_humidity_2m_dep, cloudcover_dep, weather_code_dep,
-       sin(radians(wind_direction_10m_dep)) AS wind_dir_sin_dep, cos(radians(wind_direction_10m_dep)) AS wind_dir_cos_dep,
+       sin(radians(wind_direction_10m_dep)) AS wind_dir_sin_dep,
+           cos(radians(wind_direction_10m_dep)) AS wind_dir_cos_dep,
        dep_hour_sin, dep_hour_cos, arr_hour_sin, arr_hour_cos, ln(1 + @clipped(f.dep_delay)) AS label
 FROM physical_flights f JOIN join_departure_weather USING (ingest_seq) JOIN time_features USING (ingest_seq)

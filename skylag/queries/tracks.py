@@ -79,10 +79,14 @@ def destination_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return track_models.train_track_model(track_dataset(spark, data_dir), new_workspace(spark, "models"), RUN_DATE, kind)
+    return track_models.train_track_model(
+        track_dataset(spark, data_dir), new_workspace(spark, "models"), RUN_DATE, kind
+    )
 
 
 def _score(spark: SparkSession, data_dir: str, require_any: bool) -> DataFrame:
     inputs, model_folder = Inputs(spark, data_dir), new_workspace(spark, "models")
     track_models.ensure_track_model(inputs, model_folder, RUN_DATE)
-    return track_models.score_scenarios(inputs.read("scenarios"), inputs.read("track_weather"), model_folder, require_any)
+    return track_models.score_scenarios(
+        inputs.read("scenarios"), inputs.read("track_weather"), model_folder, require_any
+    )

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 log = logging.getLogger(__name__)
 
 
 def report_rows(rows: DataFrame, what: str, examples: int = 10) -> int:
     """Log how many ``rows`` there are and the first few by their leading columns; return the count."""
-    seen = Observation()
-    first = rows.observe(seen, F.count("*").alias("n")).orderBy(*rows.columns[:2]).limit(examples).collect()
-    if not first:
-        return 0
-    total = seen.get["n"]
-    log.warning("%s: %d, starting with %s", what, total, [tuple(row) for row in first])
+    rows = rows.persist()
+    try:
+        first = rows.orderBy(*rows.columns[:2]).take(examples)
+        total = rows.count() if len(first) == examples else len(first)
+    finally:
+        rows.unpersist()
+    if total:
+        log.warning("%s: %d, starting with %s", what, total, [tuple(row) for row in first])
     return total

@@ -5,14 +5,18 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skylag.files import locate
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -30,10 +34,13 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_scratch_paths: ContextVar[list[str] | None] = ContextVar("scratch_paths", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings; ``settings`` overrides them."""
@@ -89,9 +96,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_workspace(spark, "rows")
     zoneless(rows).write.parquet(path)
+    if (made := _scratch_paths.get()) is not None:
+        made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the copies that :func:`materialize` itself wrote inside, and nothing else.
+
+    Results have to be written or collected inside the scope, because they may read those copies.
+    """
+    made: list[str] = []
+    token = _scratch_paths.set(made)
+    try:
+        yield
+    finally:
+        _scratch_paths.reset(token)
+        for path in made:
+            files, copy = locate(spark, path)
+            files.delete(copy, True)
+
+
 def across_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has too few splits to occupy half the cores, ahead of work that is heavy per row.
 
@@ -115,5 +141,5 @@ def map_concurrently(
     Tree fits alternate between short stages, so one at a time would leave most executors idle.
     """
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]

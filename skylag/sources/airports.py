@@ -63,7 +63,9 @@ def cached_coordinates(files: DataFrame) -> DataFrame:
     report_rows(caches.where(F.isnull("map")).select("file_id"), "Malformed coordinate caches")
     members = caches.select("file_id", F.explode_outer("map"))
     entries = members.select(
-        lower_code("key").alias("airport_iata"), json_object(F.col("value"), "lat double, lon double").alias("at"), "file_id"
+        lower_code("key").alias("airport_iata"),
+        json_object(F.col("value"), "lat double, lon double").alias("at"),
+        "file_id",
     )
     located = entries.select("airport_iata", "at.*", "file_id").dropna()
     return first_per_key(located, ["airport_iata"], ["file_id", "lat", "lon"])

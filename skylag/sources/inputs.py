@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skylag.files import Folder
 from skylag.session import prepare_session
 from skylag.sources.cleaning import clean_flights, clean_predictions, clean_readings, clean_tracks
-from skylag.sources.journal import Folder
 from skylag.sources.schemas import INPUT_SCHEMAS
 
 

@@ -1,52 +1,16 @@
-"""Small JSON documents beside the data, on any file system that Spark can write to.
+"""Publishing what a job has written.
 
-Data is always written to a fresh folder and then published by one numbered entry. A job that stops half way has
-published nothing, readers never see partial output, and nothing is ever overwritten or deleted.
+Data always goes to a fresh folder and is then published by one numbered entry. A job that stops half way has
+published nothing, readers never see partial output, and nothing published is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-from skylag.errors import ConcurrentWriteError
-
-
-class Folder:
-    """A folder reached through the session's Hadoop file system."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def names(self) -> list[str]:
-        """The names directly inside, sorted; none if the folder does not exist."""
-        here = self._hadoop_path(self.path)
-        if not self._files.exists(here):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(here))
-
-    def has_file(self, name: str) -> bool:
-        return self._files.isFile(self._child(name))
-
-    def read_json(self, name: str) -> dict:
-        with closing(self._files.open(self._child(name))) as stream:
-            return json.loads(stream.readAllBytes())
-
-    def create_json(self, name: str, document: dict) -> None:
-        """Make the document appear in one step, under a name that must still be free."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        with closing(self._files.create(draft, False)) as stream:
-            stream.write(json.dumps(document, default=str).encode())
-        if self.has_file(name) or not self._files.rename(draft, self._child(name)):
-            raise ConcurrentWriteError(f"{self.path}/{name} was published by another writer.")
-
-    def _child(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+from skylag.files import Folder
 
 
 class Journal:

@@ -13,11 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skylag.files import Folder
 from skylag.operators.columns import conform
 from skylag.operators.dedup import last_per_key
 from skylag.operators.joins import without_keys
 from skylag.session import materialize, prepare_session, summary_frame, zoneless
-from skylag.sources.journal import Folder, Journal, attempt_name
+from skylag.sources.journal import Journal, attempt_name
 
 DAILY, MONTHLY = "yyyy-MM-dd", "yyyy-MM"
 
@@ -145,8 +146,11 @@ class KeyedTable:
         stored = self._scan(state, touched, adopted_need_key=True)
         if withdrawn is not None:
             stored = without_keys(stored, withdrawn, withdrawn.columns)
-        rows = stored.unionByName(incoming).drop("replaced")
-        merged = self._settle(rows, order, replaced=F.min("commit_no") < F.max("commit_no"))
+        if state.adopted or touched & set(state.folders):
+            rivals = stored.unionByName(incoming).drop("replaced")
+            merged = self._settle(rivals, order, replaced=F.min("commit_no") < F.max("commit_no"))
+        else:
+            merged = self._settle(incoming, order)
         untouched = {period: names for period, names in state.folders.items() if period not in touched}
         return self._publish(_State(state.commit + 1, None, {**untouched, **self._write(merged, state)}))
 
@@ -203,8 +207,9 @@ class KeyedTable:
             rows = rows.hint("rebalance", "period")
         if self.spec.event_time is not None:
             rows = rows.sortWithinPartitions("period", self.spec.event_time)
-        rows.write.partitionBy("period").parquet(f"{self.path}/{attempt}")
-        partitions = [name for name in Folder(self.spark, f"{self.path}/{attempt}").names() if name.startswith("period=")]
+        target = Folder(self.spark, f"{self.path}/{attempt}")
+        rows.write.partitionBy("period").parquet(target.path)
+        partitions = [name for name in target.names() if name.startswith("period=")]
         return {name.removeprefix("period="): [f"{attempt}/{name}"] for name in partitions}
 
     def _state(self) -> _State:

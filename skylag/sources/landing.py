@@ -34,8 +34,9 @@ def read_schedule_responses(spark: SparkSession, folder: str) -> DataFrame:
 def read_timetable_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """``timetable`` from ``airport_iata=`` folders. A snapshot counts as fetched when its file landed."""
     end = "struct<iataCode string, scheduledTime string, delay string, terminal string, gate string>"
-    fields = f"status string, flight struct<iataNumber string>, airline struct<name string>, departure {end}, arrival {end}"
-    return _as_table(_elements(_landed(spark, folder, "airport_iata string"), fields), "timetable")
+    flight = "status string, flight struct<iataNumber string>, airline struct<name string>"
+    rows = _elements(_landed(spark, folder, "airport_iata string"), f"{flight}, departure {end}, arrival {end}")
+    return _as_table(rows, "timetable")
 
 
 def read_weather_responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,7 +84,12 @@ def timetable_text(timetable: DataFrame) -> DataFrame:
     fields = {"airport": "iata_code", "time_sched": "scheduled_time", "delay": "delay"}
     ends = [f"{child}.{field} AS {end}_{name}" for end, child in ENDS.items() for name, field in fields.items()]
     return timetable.selectExpr(
-        "ingest_seq", "airport_iata", "fetched_at", "flight.iata_number AS flight_iata", "airline.name AS airline", *ends
+        "ingest_seq",
+        "airport_iata",
+        "fetched_at",
+        "flight.iata_number AS flight_iata",
+        "airline.name AS airline",
+        *ends,
     )
 
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skylag.operators.dedup import top_per_key
+from skylag.operators.joins import lookup
 from skylag.operators.statistics import moments, pool_moments
 from skylag.plans.delay_reports import AIRPORT_HOUR, with_departure_hour
 from skylag.plans.flights import MOMENTUM_FLIGHTS, TIME_ORDER, physical_flights, with_known_departure
+from skylag.session import materialize
 from skylag.sources.cleaning import clean_flights
 from skylag.sources.keyed_table import KeyedTable, TableSpec
 from skylag.sources.schemas import DEPARTURE_KEY, PHYSICAL_FLIGHT_KEY
@@ -95,19 +97,23 @@ class DelayMomentum:
 
     def follow(self, flights: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Keep the figures current from a stream of raw flight rows."""
-        departures = with_known_departure(clean_flights(flights)).select("ingest_seq", *PHYSICAL_FLIGHT_KEY, "dep_delay")
-        return run_stream(departures, self.update, self.momentum, interval)
+        departures = clean_flights(flights).select("ingest_seq", *PHYSICAL_FLIGHT_KEY, "dep_delay")
+        return run_stream(with_known_departure(departures), self.update, self.momentum, interval)
 
     def update(self, departures: DataFrame) -> None:
         known = physical_flights(departures.unionByName(self.recent.read().select(*departures.columns)))
-        # All flights that tie with the tenth in time stay, because a late copy of one can change their order.
-        self.recent.replace(top_per_key(known, ["dep_airport"], [F.desc("dep_time_sched")], MOMENTUM_FLIGHTS))
-        latest = top_per_key(self.recent.read(), ["dep_airport"], [F.desc(name) for name in TIME_ORDER], MOMENTUM_FLIGHTS)
-        figures = latest.groupBy("dep_airport").agg(
-            F.count("*").alias("n_recent"),
-            F.max("dep_time_sched").alias("last_departure"),
-            F.when(F.count("dep_delay") == MOMENTUM_FLIGHTS, F.avg("dep_delay")).alias("prev_10_avg_delay"),
+        latest = top_per_key(known, ["dep_airport"], [F.desc(name) for name in TIME_ORDER], MOMENTUM_FLIGHTS)
+        figures = materialize(
+            latest.groupBy("dep_airport").agg(
+                F.count("*").alias("n_recent"),
+                F.min("dep_time_sched").alias("cutoff"),
+                F.max("dep_time_sched").alias("last_departure"),
+                F.when(F.count("dep_delay") == MOMENTUM_FLIGHTS, F.avg("dep_delay")).alias("prev_10_avg_delay"),
+            )
         )
+        # All flights that tie with the tenth in time stay, because a late copy of one can change their order.
+        cutoffs, is_recent = figures.select("dep_airport", "cutoff"), F.expr("dep_time_sched >= cutoff")
+        self.recent.replace(lookup(known, cutoffs, ["dep_airport"], "left_semi", is_recent))
         self.momentum.replace(figures)
 
     def read(self) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from skylag.session import scratch_scope
 from skylag.sources.keyed_table import KeyedTable
 
 
@@ -18,8 +19,12 @@ def run_stream(
     Without an ``interval`` this works off what has landed and returns when it is done; call it again for what lands
     later. With one, such as ``"1 minute"``, it returns at once and the query keeps running.
     """
-    writer = stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
-    writer = writer.option("checkpointLocation", f"{target.path}/_progress")
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch)
+
+    writer = stream.writeStream.foreachBatch(handle_and_tidy).option("checkpointLocation", f"{target.path}/_progress")
     if interval is not None:
         return writer.trigger(processingTime=interval).start()
     query = writer.trigger(availableNow=True).start()

@@ -59,7 +59,9 @@ def flight(seq, number="ab1", origin="qxa", departs="08:00", delay=0, destinatio
 
 def reading(seq, airport="qxa", time="08:00", temperature=1.0, **others):
     moment = at(time) if isinstance(time, str) else time
-    return {"ingest_seq": seq, "airport_iata": airport, "weather_timestamp": moment, "temperature_2m": temperature, **others}
+    return {
+        "ingest_seq": seq, "airport_iata": airport, "weather_timestamp": moment, "temperature_2m": temperature, **others
+    }
 
 
 def record(number="ab1", origin="qxa", departs="08:00", delay=0, destination="qxd", arrives="10:00", day=DAY):
@@ -85,7 +87,9 @@ def response(response_id, body, airport="QXA", direction="departure", first=DAY,
     }
 
 
-def weather_response(response_id, times, temperatures, airport="QXA", feed="archive", fetched="2026-01-11 04:00", **lists):
+def weather_response(
+    response_id, times, temperatures, airport="QXA", feed="archive", fetched="2026-01-11 04:00", **lists
+):
     return {
         "response_id": response_id,
         "airport_iata": airport,
@@ -97,7 +101,9 @@ def weather_response(response_id, times, temperatures, airport="QXA", feed="arch
     }
 
 
-def timetable_row(seq, number, departs, fetched="2026-01-11 06:00", airport="QXA", arrives="2026-01-15T10:00", delay=None):
+def timetable_row(
+    seq, number, departs, fetched="2026-01-11 06:00", airport="QXA", arrives="2026-01-15T10:00", delay=None
+):
     return {
         "ingest_seq": seq,
         "airport_iata": airport,
@@ -149,7 +155,9 @@ def day_payload(payload_id, icao, temperatures, day=DAY, **lists):
     return {"payload_id": payload_id, "icao": icao, "day_utc": day, "hourly": hourly}
 
 
-def scenario(seq, origin="XQXA", destination="XQXD", takeoff="2026-01-07T08:00Z", landing="2026-01-07T09:00Z", **others):
+def scenario(
+    seq, origin="XQXA", destination="XQXD", takeoff="2026-01-07T08:00Z", landing="2026-01-07T09:00Z", **others
+):
     return {
         "ingest_seq": seq,
         "origin": {"icao": origin, "lat": 50.0, "lon": 10.0},

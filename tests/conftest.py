@@ -2,10 +2,12 @@
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from skylag.queries.catalog import all_queries
 from skylag.session import build_session
 from tests.builders import data_folder
 from tests.odd_tables import OddTables
@@ -17,7 +19,13 @@ def spark():
     # PySpark converts datetimes without a zone by the process's own zone.
     os.environ["TZ"] = "UTC"
     time.tzset()
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # The test jobs are too short for the JVM's optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -48,6 +56,33 @@ def odd_data(spark, tmp_path_factory):
     return data_folder(spark, tmp_path_factory.mktemp("odd"), **OddTables(seed=7).build()).folder
 
 
+@pytest.fixture(scope="module")
+def running_queries(request, spark, small_data, medium_data, odd_data):
+    """Starts the queries that the module's selected tests are marked with. Side by side they finish much sooner."""
+    folders = {"small_data": small_data, "medium_data": medium_data, "odd_data": odd_data}
+    selected = [test for test in request.session.items if test.path == request.path]
+    wanted = dict.fromkeys(mark.args for test in selected for mark in test.iter_markers("query"))
+
+    def run(name, data):
+        return all_queries()[name](spark, folders[data]).toArrow()
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {arguments: pool.submit(run, *arguments) for arguments in wanted}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def folder(request):
+    """The data folder that the test's ``query`` mark names."""
+    return request.getfixturevalue(request.node.get_closest_marker("query").args[1])
+
+
+@pytest.fixture
+def result(request, spark, running_queries):
+    """The rows of the query that the test's ``query`` mark names."""
+    return spark.createDataFrame(running_queries[request.node.get_closest_marker("query").args].result())
+
+
 @pytest.fixture
 def make_inputs(spark, tmp_path):
     """Builds a data folder from rows given by table name."""

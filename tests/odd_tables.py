@@ -15,18 +15,26 @@ NAN = float("nan")
 IATA = ["qxa", "qxa", "QXA", " qxb ", "qxb", "qxd", "QXD ", "zzz", "yyy", ""]
 ICAO = ["XQXA", "xqxa", " XQXB", "XQXD", "XQXD", "NOPOS", "SMALL", "NONE"]
 NUMBERS = ["ab1", "AB1 ", "ab2", "cd3", "ef4", "gh5", "", None]
-AIRLINES = ["Test Air", "", " padded ", 'a "b", c', "two\nlines", "cr\r\nlf\r", "back\\slash\\", "null", "nan", "škå", None]
+AIRLINES = [
+    "Test Air", "", " padded ", 'a "b", c', "two\nlines", "cr\r\nlf\r", "back\\slash\\", "null", "nan", "škå", None
+]
 DELAYS = [-7, -1, 0, 0, 4, 5, 6, 14, 15, 180, 181, 900, 2, 3, 30, 45, 60, 9, 11, None]
 DELAY_TEXTS = ["12", "-3", "12.0", "12.5", "", "n/a", None]
 PAST = ["2025-01-10 23:59", "2025-01-11 00:00", "2025-12-31 23:30", "2026-01-03 05:59", "2026-01-08 00:00"]
-PAST += [f"2026-01-07 {clock}" for clock in ("00:00", "06:00", "08:00", "08:30", "08:59:59.5", "09:00", "21:00", "23:00")]
+PAST += [
+    f"2026-01-07 {clock}" for clock in ("00:00", "06:00", "08:00", "08:30", "08:59:59.5", "09:00", "21:00", "23:00")
+]
 AHEAD = ["2026-01-11 05:59:59", "2026-01-11 06:00", "2026-01-11 07:00", "2026-01-11 07:45", "2026-01-12 06:00"]
 AHEAD += ["2026-01-12 06:00:01", "2026-01-14 06:00", "2026-01-14 06:00:01"]
 FETCHES = ["2026-01-10 06:00", "2026-01-11 03:00", "2026-01-11 06:00", "2026-01-11 06:00", "2026-01-11 06:00:01"]
 BAD_TIMES = [None, "", "tbd", "2026-02-30T08:00", "2026-01-07", "2026-01-07T24:00", "2026-01-07T08:00 x"]
-BAD_BODIES = [None, "", " \n", "[]", "[null, 3]", '{"error": null}', '{"ok": 1}', "<html>", '[{"status": "lan', "null", "[{}] x"]
+BAD_BODIES = [
+    None, "", " \n", "[]", "[null, 3]", '{"error": null}', '{"ok": 1}', "<html>", '[{"status": "lan', "null", "[{}] x"
+]
 DAYS = [date(2025, 1, 10), date(2026, 1, 6), date(2026, 1, 7), date(2026, 1, 7), date(2026, 1, 8), date(2026, 1, 10)]
-VALUES = [-30.0, 0.0, 2.5, 2.6, 10.0, 15.0, 15.1, 22.4, 22.5, 337.5, 360.0, 3.0, 7.0, 12.0, 45.0, 90.0, 200.0, NAN, None]
+VALUES = [
+    -30.0, 0.0, 2.5, 2.6, 10.0, 15.0, 15.1, 22.4, 22.5, 337.5, 360.0, 3.0, 7.0, 12.0, 45.0, 90.0, 200.0, NAN, None
+]
 
 
 class OddTables:
@@ -82,19 +90,27 @@ class OddTables:
         return row
 
     def reading(self):
-        key = {"airport_iata": self.maybe(self.pick(IATA[:7])), "weather_timestamp": self.maybe(at(self.pick(PAST[1:])))}
+        key = {
+            "airport_iata": self.maybe(self.pick(IATA[:7])), "weather_timestamp": self.maybe(at(self.pick(PAST[1:])))
+        }
         return {**key, **{name: self.value(name) for name in WEATHER_VARIABLES}}
 
     def record(self):
         def end():
             times = {"scheduledTime": self.time_text(PAST), "actualTime": self.time_text(PAST)}
-            return self.maybe({"iataCode": self.maybe(self.pick(IATA)), "delay": self.pick([7, 7.0, *DELAY_TEXTS]), **times})
+            return self.maybe(
+                {"iataCode": self.maybe(self.pick(IATA)), "delay": self.pick([7, 7.0, *DELAY_TEXTS]), **times}
+            )
 
         if self.random.random() < 0.03:
             return self.pick([None, 5, "text", [], {}, {"departure": "text", "flight": {"iataNumber": "ab1"}}])
         airline = {"name": self.pick(AIRLINES), "iataCode": self.pick(["q3", " Q3", "zz", None])}
-        parts = {"airline": airline, "flight": {"iataNumber": self.pick(NUMBERS)}, "status": self.pick(["landed", "", None])}
-        return {"departure": end(), "arrival": end(), **{name: part for name, part in parts.items() if self.maybe(True)}}
+        parts = {
+            "airline": airline, "flight": {"iataNumber": self.pick(NUMBERS)}, "status": self.pick(["landed", "", None])
+        }
+        return {
+            "departure": end(), "arrival": end(), **{name: part for name, part in parts.items() if self.maybe(True)}
+        }
 
     def history_response(self):
         first = self.pick(DAYS)
@@ -149,9 +165,13 @@ class OddTables:
         }
 
     def payload(self):
-        moments = [*PAST[3:], "2026-01-05 23:00", "2026-01-06 00:00", "2026-01-09 23:00", "2026-01-10 00:00", *AHEAD[1:5]]
+        moments = [
+            *PAST[3:], "2026-01-05 23:00", "2026-01-06 00:00", "2026-01-09 23:00", "2026-01-10 00:00", *AHEAD[1:5]
+        ]
         times = [self.maybe(epoch(self.pick(moments))) for _ in range(self.pick([0, 3, 6, 9]))]
-        return {"icao": self.pick(ICAO), "day_utc": self.pick(DAYS), "hourly": self.hourly(times, TRACK_WEATHER_VARIABLES)}
+        return {
+            "icao": self.pick(ICAO), "day_utc": self.pick(DAYS), "hourly": self.hourly(times, TRACK_WEATHER_VARIABLES)
+        }
 
     def scenario(self):
         def end():

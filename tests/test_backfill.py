@@ -22,7 +22,9 @@ def test_a_stopped_flight_backfill_resumes_and_a_repeat_changes_no_flight(make_i
     loaded = backfill.backfill_flights(inputs, store, DAY, DAY)
     expected = [("AB1", 9, "replaced"), ("AB2", 0, "inserted"), ("AB3", 0, "kept")]
     assert rows_of(loaded, "flight_iata", "dep_delay", "outcome") == expected
-    assert rows_of(backfill.backfill_flights(inputs, store, DAY, DAY).drop("outcome")) == rows_of(loaded.drop("outcome"))
+    assert rows_of(
+        backfill.backfill_flights(inputs, store, DAY, DAY).drop("outcome")
+    ) == rows_of(loaded.drop("outcome"))
 
 
 def test_the_last_archive_response_replaces_a_reading_whole(spark, make_inputs, store):
@@ -39,9 +41,13 @@ def test_a_complete_repeat_does_not_rescue_an_incomplete_arrival(spark, make_inp
     body = [record("ab1", delay="n/a"), record("ab1"), record("ab2")]
     inputs = make_inputs(history_responses=[response(1, body, direction="arrival")])
     for _ in range(2):
-        assert rows_of(backfill.backfill_arrivals(inputs, store), "flight_iata", "arr_time_actual") == [("AB2", at("10:00"))]
+        assert rows_of(
+            backfill.backfill_arrivals(inputs, store), "flight_iata", "arr_time_actual"
+        ) == [("AB2", at("10:00"))]
     assert "Removed 1 repeated arrival records" in caplog.text
-    assert spark.read.csv(current_export(spark, f"{store}/exports/arrivals"), header=True).first()["flight_iata"] == "AB2"
+    assert spark.read.csv(
+        current_export(spark, f"{store}/exports/arrivals"), header=True
+    ).first()["flight_iata"] == "AB2"
 
 
 def test_weather_gaps_are_filled_once_for_airports_with_coordinates(spark, make_inputs, store, caplog):

@@ -29,7 +29,9 @@ def test_the_daily_job_and_a_stream_continue_a_backfilled_store(spark, small_dat
     main(["backfill", *places, "--start", "2025-01-11", "--end", "2026-01-06"])
     main(["stream", "weather", *places])
     main(["daily", *places, "--run-time", "2026-01-11T06:00"])
-    assert open_table(spark, store, "predictions", 1).read().count() == defined(small_data, "departures_to_score").num_rows
+    assert open_table(spark, store, "predictions", 1).read().count() == defined(
+        small_data, "departures_to_score"
+    ).num_rows
     for name in ("flights", "weather"):
         table = open_table(spark, store, name, 1)
         assert table.read().groupBy(*table.spec.key).count().where("count > 1").isEmpty()

@@ -8,7 +8,7 @@ import pytest
 from skylag.jobs import tournaments
 from skylag.queries import experiments
 from skylag.queries.features import DEPARTURE_FEATURES
-from skylag.queries.settings import LAST_HISTORY_WEEK, TOURNAMENT_HUBS
+from skylag.queries.settings import LAST_HISTORY_WEEK, SEQUENCE_AIRPORT, TOURNAMENT_HUBS
 from tests.builders import flight
 from tests.support import assert_fits_training_rows, defined, rows_of
 
@@ -28,10 +28,13 @@ def baseline(train, test):
     return pytest.approx(np.sqrt(np.mean((test - train.mean()) ** 2)))
 
 
-def test_the_random_tournament_finds_signal_and_one_winner(spark, medium_data):
-    runs = experiments.model_tournament(spark, medium_data).collect()
-    matrix = defined(medium_data, "tournament_matrix").to_pandas()
-    assert sorted(run[:2] for run in runs) == [(target, model) for target in sorted(LABELS) for model in ("boosted", "forest")]
+@pytest.mark.query("model_tournament", "medium_data")
+def test_the_random_tournament_finds_signal_and_one_winner(result, folder):
+    runs = result.collect()
+    matrix = defined(folder, "tournament_matrix").to_pandas()
+    assert sorted(run[:2] for run in runs) == [
+        (target, model) for target in sorted(LABELS) for model in ("boosted", "forest")
+    ]
     for run in runs:
         assert run.n_rows == matrix[LABELS[run.target]].count()
         assert abs(run.n_test - run.n_rows / 5) <= 5 * np.sqrt(run.n_rows * 0.16)
@@ -40,9 +43,10 @@ def test_the_random_tournament_finds_signal_and_one_winner(spark, medium_data):
     assert [run.r2 for run in runs if run.is_winner] == [max(run.r2 for run in runs)]
 
 
-def test_the_chronological_tournament_tests_on_the_latest_flights(spark, odd_data):
-    earlier, later = cut(in_time_order(odd_data, "tournament_matrix"), 95)
-    runs = experiments.model_tournament_chronological(spark, odd_data).collect()
+@pytest.mark.query("model_tournament_chronological", "odd_data")
+def test_the_chronological_tournament_tests_on_the_latest_flights(result, folder):
+    earlier, later = cut(in_time_order(folder, "tournament_matrix"), 95)
+    runs = result.collect()
     assert len(runs) == 4
     for run in runs:
         train, test = (side[LABELS[run.target]].dropna() for side in (earlier, later))
@@ -56,68 +60,76 @@ def test_an_unknown_split_strategy_is_rejected(make_inputs, store):
         tournaments.model_tournament(make_inputs(), store, TOURNAMENT_HUBS, split="alphabetical")
 
 
-def test_each_sequence_feature_set_is_split_on_its_own(spark, small_data):
-    momentum, weathered = (in_time_order(small_data, name) for name in ("delay_momentum", "sequence_matrix"))
+@pytest.mark.query("sequence_tournament", "small_data")
+def test_each_sequence_feature_set_is_split_on_its_own(result, folder):
+    at_hub = f"dep_airport == '{SEQUENCE_AIRPORT}'"
+    momentum, weathered = (in_time_order(folder, name).query(at_hub) for name in ("delay_momentum", "sequence_matrix"))
     labels = {
         "time_prev10": np.log1p(momentum.query("dep_delay >= 0")["dep_delay"]),
         "weather_time_prev10": weathered["label"].dropna(),
     }
-    runs = experiments.sequence_tournament(spark, small_data).collect()
+    runs = result.collect()
     assert len(runs) == 4
     for run in runs:
         train, test = cut(labels[run.feature_set], 80)
         assert (run.n_train, run.n_test, run.test_variance) == (len(train), len(test), pytest.approx(np.var(test)))
 
 
-def test_the_ablation_compares_feature_sets_on_one_split(spark, small_data):
-    runs = experiments.feature_set_ablation(spark, small_data)
-    assert runs.where("mae <= rmse").count() == 16
-    assert dict(rows_of(runs, "feature_set", "n_features")) == {"own_end": 10, "both_ends": 20, "with_hubs": 26, "with_bins": 28}
-    assert len(set(rows_of(runs, "target", "n_rows", "n_test"))) == 2
+@pytest.mark.query("feature_set_ablation", "small_data")
+def test_the_ablation_compares_feature_sets_on_one_split(result):
+    assert result.where("mae <= rmse").count() == 16
+    assert dict(rows_of(result, "feature_set", "n_features")) == {
+        "own_end": 10, "both_ends": 20, "with_hubs": 26, "with_bins": 28
+    }
+    assert len(set(rows_of(result, "target", "n_rows", "n_test"))) == 2
 
 
-def test_models_of_the_known_weather_keep_each_flights_own_label(spark, small_data):
-    scored = experiments.point_in_time_training(spark, small_data)
-    view = defined(small_data, "point_in_time_view").select(["ingest_seq", "dep_delay"]).drop_null()
-    assert rows_of(scored, "ingest_seq", "label") == sorted(zip(*view.to_pydict().values()))
-    assert_fits_training_rows(scored, 0.2, "boosted_prediction")
-    assert_fits_training_rows(scored, 0.2, "forest_prediction")
+@pytest.mark.query("point_in_time_training", "small_data")
+def test_models_of_the_known_weather_keep_each_flights_own_label(result, folder):
+    view = defined(folder, "point_in_time_view").select(["ingest_seq", "dep_delay"]).drop_null()
+    assert rows_of(result, "ingest_seq", "label") == sorted(zip(*view.to_pydict().values()))
+    assert_fits_training_rows(result, 0.2, "boosted_prediction")
+    assert_fits_training_rows(result, 0.2, "forest_prediction")
 
 
-def test_the_hour_slot_model_covers_its_origins(spark, odd_data):
-    scored = experiments.hour_slot_training(spark, odd_data)
-    slots = defined(odd_data, "hour_slot_lookup").to_pandas().query("dep_airport in ['qxa', 'qxb', 'qxc']")
-    assert rows_of(scored, "ingest_seq", "label") == sorted(zip(slots["ingest_seq"], slots["dep_delay"]))
-    assert_fits_training_rows(scored, 0.2)
+@pytest.mark.query("hour_slot_training", "odd_data")
+def test_the_hour_slot_model_covers_its_origins(result, folder):
+    slots = defined(folder, "hour_slot_lookup").to_pandas().query("dep_airport in ['qxa', 'qxb', 'qxc']")
+    assert rows_of(result, "ingest_seq", "label") == sorted(zip(slots["ingest_seq"], slots["dep_delay"]))
+    assert_fits_training_rows(result, 0.2)
 
 
 def test_the_hour_slot_model_accepts_having_no_rows(spark, make_inputs):
     assert experiments.hour_slot_training(spark, make_inputs(flights=[flight(1)]).folder).count() == 0
 
 
-def test_time_of_day_and_wind_are_among_the_top_features(spark, medium_data):
-    ranks, names, shares = zip(*rows_of(experiments.top_features(spark, medium_data)))
+@pytest.mark.query("top_features", "medium_data")
+def test_time_of_day_and_wind_are_among_the_top_features(result):
+    ranks, names, shares = zip(*rows_of(result))
     assert ranks == tuple(range(1, 11))
     assert list(shares) == sorted(shares, reverse=True) and 0.5 < sum(shares) <= 1
     assert "dep_hour_sin" in names and {"wind_gusts_10m_dep", "wind_speed_10m_dep"} & set(names)
 
 
-def test_the_boosting_curve_starts_at_the_mean_and_never_rises_on_training_rows(spark, small_data):
-    train, test = cut(in_time_order(small_data, "training_matrix")["label"], 80)
-    steps, n_train, n_test, seen, unseen, best = zip(*rows_of(experiments.boosting_round_curve(spark, small_data)))
+@pytest.mark.query("boosting_round_curve", "small_data")
+def test_the_boosting_curve_starts_at_the_mean_and_never_rises_on_training_rows(result, folder):
+    train, test = cut(in_time_order(folder, "training_matrix")["label"], 80)
+    steps, n_train, n_test, seen, unseen, best = zip(*rows_of(result))
     assert (steps, set(n_train), set(n_test)) == (tuple(range(101)), {len(train)}, {len(test)})
     assert (seen[0], unseen[0]) == (baseline(train, train), baseline(train, test))
     assert np.diff(seen).max() <= 1e-9
     assert np.flatnonzero(best).tolist() == [np.argmin(unseen)]
 
 
-def test_the_backtest_trains_only_on_what_was_known(spark, small_data):
-    matrix = in_time_order(small_data, "training_matrix")
+@pytest.mark.query("daily_retraining_backtest", "small_data")
+def test_the_backtest_trains_only_on_what_was_known(result, folder):
+    matrix = in_time_order(folder, "training_matrix")
     days, labels = matrix["dep_time_sched"].dt.date, matrix["label"]
     sides = {day: (labels[days <= day - timedelta(4)], labels[days == day]) for day in LAST_HISTORY_WEEK}
-    expected = [(day, len(train), len(test), baseline(train, test)) for day, (train, test) in sides.items() if len(train)]
-    backtest = experiments.daily_retraining_backtest(spark, small_data)
-    assert expected and rows_of(backtest.drop("mae", "rmse")) == expected
+    expected = [
+        (day, len(train), len(test), baseline(train, test)) for day, (train, test) in sides.items() if len(train)
+    ]
+    assert expected and rows_of(result.drop("mae", "rmse")) == expected
 
 
 def test_a_cutoff_without_flights_registers_nothing(spark, make_inputs):

@@ -36,7 +36,9 @@ def test_iso_timestamps_take_any_separator_and_apply_offsets(check):
 
 
 def test_other_time_text_is_null(check):
-    bad = [None, "", "tbd", "2026-01-07", "08:30", "2026-02-30T08:30", "2026-01-07T24:00", "2026-01-07T08:30 CET", "2026"]
+    bad = [
+        None, "", "tbd", "2026-01-07", "08:30", "2026-02-30T08:30", "2026-01-07T24:00", "2026-01-07T08:30 CET", "2026"
+    ]
     check(text.iso_timestamp, "string", dict.fromkeys(bad))
 
 
@@ -68,7 +70,9 @@ def test_json_elements_that_are_no_objects_keep_their_place(check):
 
 def test_operating_periods(check):
     names = {5: "night", 6: "morning", 9: "morning", 10: "midday", 16: "evening", 20: "evening", 21: "night"}
-    check(times.operational_bin, "timestamp", {**{at(f"{hour:02d}:59"): name for hour, name in names.items()}, None: None})
+    check(
+        times.operational_bin, "timestamp", {**{at(f"{hour:02d}:59"): name for hour, name in names.items()}, None: None}
+    )
 
 
 def test_epoch_seconds_beyond_the_calendar_are_null(check):

@@ -91,7 +91,9 @@ def test_importances_add_up_and_ignore_constants(rows):
 
 
 def test_each_further_tree_removes_the_rate_of_the_residual(spark):
-    grid = spark.range(400).selectExpr("id AS ingest_seq", "id % 2 AS a", "id DIV 2 % 2 AS b", "100 * a + 2 * b AS label")
+    grid = spark.range(400).selectExpr(
+        "id AS ingest_seq", "id % 2 AS a", "id DIV 2 % 2 AS b", "100 * a + 2 * b AS label"
+    )
     model = fit(Boosted(trees=3, depth=1, rate=0.3), grid, ["a", "b"])
     assert staged_rmse(model, grid) == (400, pytest.approx([math.hypot(50, 1), 1, 0.7, 0.49]))
 
@@ -110,7 +112,9 @@ def test_boosting_stops_when_the_validation_slice_stops_improving(rows):
 
 
 def test_least_squares_reaches_the_optimum_with_collinear_features(rows):
-    collinear = rows.dropna(subset=["gusts"]).withColumns({"copy": F.col("gusts"), "mix": F.expr("1000 + gusts - noise")})
+    collinear = rows.dropna(subset=["gusts"]).withColumns(
+        {"copy": F.col("gusts"), "mix": F.expr("1000 + gusts - noise")}
+    )
     names = ["gusts", "copy", "noise", "mix", "constant"]
     scored = fit(Linear(), collinear, names).predict(collinear).toArrow().to_pandas()
     design, labels = scored[names].to_numpy(float), scored["label"].to_numpy()
@@ -170,12 +174,18 @@ def test_trials_are_recorded_even_without_training_rows(spark, store, rows):
         Trial("departure", "starved", LEARNERS[0], logged.where("is_test"), ["gusts"]),
     ]
     runs = run_trials(spark, store, "planted", trials)
-    assert rows_of(runs, "run_seq", "n_train", "n_test", "top_features") == [(1, 1714, 286, ["gusts", "noise"]), (2, 0, 286, None)]
-    assert column_of(open_table(spark, store, "model_runs", 1).read(), "features", "run_seq") == [["noise", "gusts"], ["gusts"]]
+    assert rows_of(runs, "run_seq", "n_train", "n_test", "top_features") == [
+        (1, 1714, 286, ["gusts", "noise"]), (2, 0, 286, None)
+    ]
+    assert column_of(
+        open_table(spark, store, "model_runs", 1).read(), "features", "run_seq"
+    ) == [["noise", "gusts"], ["gusts"]]
 
 
 def test_one_run_wins_across_targets_and_ties_go_to_the_earlier(spark):
     schema = "experiment string, run_seq int, target string, mae double, r2 double"
-    runs = frame(spark, schema, ("e", 1, "a", None, None), ("e", 2, "a", 2, 0.3), ("e", 3, "b", 2, 0.3), ("e", 4, "b", 1, 0.1))
+    runs = frame(
+        spark, schema, ("e", 1, "a", None, None), ("e", 2, "a", 2, 0.3), ("e", 3, "b", 2, 0.3), ("e", 4, "b", 1, 0.1)
+    )
     ranked = rows_of(rank_runs(runs), "run_seq", "mae_rank", "r2_rank", "is_winner")
     assert ranked == [(1, 2, 2, False), (2, 1, 1, True), (3, 2, 1, False), (4, 1, 2, False)]

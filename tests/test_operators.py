@@ -23,17 +23,19 @@ def lopsided(spark, many_partitions):
 
 
 def test_the_first_row_is_taken_whole_and_null_keys_are_equal(spark):
-    rows = frame(spark, "seq int, key string, a int, b string", (2, None, 5, "x"), (1, None, None, "y"), (3, "k", 1, None))
+    rows = frame(
+        spark, "seq int, key string, a int, b string", (2, None, 5, "x"), (1, None, None, "y"), (3, "k", 1, None)
+    )
     expected = [(1, None, None, "y", 2), (3, "k", 1, None, 1)]
     assert rows_of(dedup.first_per_key(rows, ["key"], ["seq"], n=F.count("*"))) == expected
-    assert rows_of(dedup.first_per_key(rows, ["key"], [F.lit(0), "seq"], n=F.count("*"))) == expected
+    assert rows_of(dedup.first_per_key(rows, ["key"], ["seq"])) == [row[:-1] for row in expected]
     assert rows_of(dedup.last_per_key(rows, ["key"], ["seq"]), "seq") == [(2,), (3,)]
 
 
-def test_top_rows_keep_ties_with_the_last_place(spark):
-    rows = frame(spark, "key string, score int", ("a", 9), ("a", 5), ("a", 5), ("a", 1), ("b", 0))
+def test_top_rows_are_ranked_per_key(spark):
+    rows = frame(spark, "key string, score int", ("a", 9), ("a", 5), ("a", 1), ("b", 0))
     top = dedup.top_per_key(rows, ["key"], [F.desc("score")], 2)
-    assert rows_of(top) == [("a", 5, 2), ("a", 5, 2), ("a", 9, 1), ("b", 0, 1)]
+    assert rows_of(top) == [("a", 5, 2), ("a", 9, 1), ("b", 0, 1)]
 
 
 def test_null_keys_find_a_partner_only_on_request(spark):
@@ -119,11 +121,20 @@ def test_eleven_rows_give_eight_leading_rows_at_eighty_percent(spark):
 
 def test_unknown_categories_are_all_zeros(spark):
     rows = frame(spark, "hub string", ("a",), ("other",), (None,))
-    assert rows_of(rows.withColumns(encoding.one_hot("hub", ["a", "b"], "is"))) == [(None, 0, 0), ("a", 1, 0), ("other", 0, 0)]
+    assert rows_of(
+        rows.withColumns(encoding.one_hot("hub", ["a", "b"], "is"))
+    ) == [(None, 0, 0), ("a", 1, 0), ("other", 0, 0)]
 
 
 def test_imputation_leaves_a_column_without_training_values_alone(spark):
-    rows = frame(spark, "train boolean, a double, b double", (True, 1, None), (True, 3, None), (False, None, 9), (False, 50, None))
+    rows = frame(
+        spark,
+        "train boolean, a double, b double",
+        (True, 1, None),
+        (True, 3, None),
+        (False, None, 9),
+        (False, 50, None),
+    )
     filled = encoding.impute(rows, encoding.column_means(rows.where("train"), ["a", "b"]))
     assert rows_of(filled.where("NOT train"), "a", "b", "n_imputed") == [(2, 9, 1), (50, None, 0)]
 

@@ -33,7 +33,9 @@ def test_the_horizon_includes_both_ends_and_only_the_current_snapshot(make_input
 
 
 def test_a_request_range_may_start_on_the_last_day(make_inputs):
-    ranges = coverage.request_range_coverage(make_inputs(flights=[flight(1)]).flights, date(2026, 1, 1), date(2026, 1, 17))
+    ranges = coverage.request_range_coverage(
+        make_inputs(flights=[flight(1)]).flights, date(2026, 1, 1), date(2026, 1, 17)
+    )
     assert rows_of(ranges.drop("dep_airport")) == [
         (date(2026, 1, 1), date(2026, 1, 16), 1, 15),
         (date(2026, 1, 17), date(2026, 1, 17), 0, 1),
@@ -104,7 +106,9 @@ class TestBoundedResults:
             if None in figures:
                 assert rest == ""
             else:
-                shown = re.fullmatch(r", Temp (-?\d+\.\d)°C, Wind (-?\d+\.\d) km/h, Precip (-?\d+\.\d) mm", rest).groups()
+                shown = re.fullmatch(
+                    r", Temp (-?\d+\.\d)°C, Wind (-?\d+\.\d) km/h, Precip (-?\d+\.\d) mm", rest
+                ).groups()
                 assert [float(text) for text in shown] == pytest.approx(figures, abs=0.050001)
 
     def test_estimated_route_medians_are_within_their_rank_error(self, spark, folder):
@@ -117,7 +121,9 @@ class TestBoundedResults:
             assert_near_median(row.overall_median_sec, valid["real_flight_time_sec"])
 
     def test_estimated_hourly_medians_are_within_their_rank_error(self, spark, folder):
-        rows = defined(folder, "clean_flights").to_pandas().dropna(subset=["dep_airport", "dep_time_sched", "dep_delay"])
+        rows = defined(folder, "clean_flights").to_pandas().dropna(
+            subset=["dep_airport", "dep_time_sched", "dep_delay"]
+        )
         hours = rows.groupby(["dep_airport", rows["dep_time_sched"].dt.hour])["dep_delay"]
         estimates = reports.approx_hourly_delay_medians(spark, folder).collect()
         assert {row[:2]: row.n_rows for row in estimates} == hours.size().to_dict()

@@ -1,7 +1,9 @@
 """The shapes of plan that large and skewed input depends on."""
 
 import re
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,8 +81,10 @@ def test_a_trailing_window_spreads_a_hot_key(hot, many_partitions):
 
 
 def test_copies_and_contenders_are_reduced_before_the_shuffle(hot):
-    assert re.search(r"Exchange.*partial_min_by", plan_of(first_per_key(hot, ["key"], ["id"])), re.DOTALL)
-    assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan_of(top_per_key(hot, ["key"], ["id"], 200)), re.DOTALL)
+    counted = first_per_key(hot, ["key"], ["id"], n=F.count("*"))
+    assert re.search(r"Exchange.*partial_min_by", plan_of(counted), re.DOTALL)
+    for leading in (first_per_key(hot, ["key"], ["id"]), top_per_key(hot, ["key"], ["id"], 200)):
+        assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan_of(leading), re.DOTALL)
 
 
 def test_scans_read_only_what_is_needed(spark, small_data):
@@ -97,7 +101,14 @@ def test_both_ends_of_a_route_share_one_pass_over_the_weather(spark, small_data)
 
 @pytest.mark.parametrize(
     "name",
-    ["history_records", "interpolate_weather", "track_dataset", "route_medians", "chronological_split", "departure_board"],
+    [
+        "history_records",
+        "interpolate_weather",
+        "track_dataset",
+        "route_medians",
+        "chronological_split",
+        "departure_board",
+    ],
 )
 def test_no_forced_broadcast_pairing_python_or_global_window(spark, small_data, name):
     with session_settings(spark, AS_IF_HUGE):
@@ -110,6 +121,17 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert session.shared_folder(spark).removeprefix("file:") in session.materialize(spark.range(3)).inputFiles()[0]
 
 
+def test_a_scratch_scope_removes_its_own_copies_and_no_others(spark):
+    def on_disk(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    earlier = session.materialize(spark.range(3))
+    with session.scratch_scope(spark):
+        copies = session.map_concurrently(spark, session.materialize, [earlier, spark.range(2)])
+        assert all(map(on_disk, copies))
+    assert on_disk(earlier) and not any(map(on_disk, copies))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -113,7 +113,9 @@ def test_landed_files_become_input_tables(spark, put, tmp_path):
     assert rows_of(archive, "airport_iata", "temperature_2m", "weather_code") == [("qxa", 3.0, 61)]
     cached = weather_feed.track_weather_hours(inputs.read("track_weather"))
     assert rows_of(cached, "icao", "epoch_sec", "visibility") == [("XQXA", 3600, 900.0)]
-    assert rows_of(inputs.tracks, "day_utc", "callsign", "last_seen", "est_arrival_airport") == [(DAY, "TST1", 20, "XQXD")]
+    assert rows_of(
+        inputs.tracks, "day_utc", "callsign", "last_seen", "est_arrival_airport"
+    ) == [(DAY, "TST1", 20, "XQXD")]
     known = airports.known_coordinates(inputs.read("coordinate_files"))
     assert rows_of(known) == [("qxa", 1.0, 2.0, "cache"), ("qxb", 3.0, 4.0, "lookup")]
     assert rows_of(inputs.station_readings) == [("007", "qxa", at("08:00"), 1.5, None)]

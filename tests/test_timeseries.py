@@ -15,7 +15,9 @@ SERIES = "key string, time timestamp, level double, code int"
 
 def estimates(spark, readings, *times, key="a"):
     series = frame(spark, SERIES, *[("a", at(time), level, code) for time, level, code in readings])
-    asks = frame(spark, "n int, key string, asked timestamp", *[(n, key, time and at(time)) for n, time in enumerate(times)])
+    asks = frame(
+        spark, "n int, key string, asked timestamp", *[(n, key, time and at(time)) for n, time in enumerate(times)]
+    )
     result = interpolate(asks, series, ["key"], "asked", "time", categorical=["code"])
     return [row[1:] for row in rows_of(result, "n", "method", "level", "code")]
 
@@ -43,7 +45,9 @@ def test_a_key_without_readings_gets_nothing(spark):
 
 def test_a_gap_of_centuries_costs_no_spans(spark):
     series = frame(spark, SERIES, ("a", at("1970-01-01 00:00"), 0, 0), ("a", at("2200-01-01 00:00"), 1, 1))
-    assert reading_spans(series, ["key"], "time", frame(spark, "key string, time timestamp", ("a", at("08:30")))).count() == 1
+    assert reading_spans(
+        series, ["key"], "time", frame(spark, "key string, time timestamp", ("a", at("08:30")))
+    ).count() == 1
 
 
 def test_sparse_random_series_agree_with_a_brute_force_search(spark, many_partitions):
@@ -52,9 +56,16 @@ def test_sparse_random_series_agree_with_a_brute_force_search(spark, many_partit
     def moment():
         return at("00:00") + timedelta(days=draw.choice([0, 0, 1, 2, 9, 40, 41]), minutes=10 * draw.randrange(144))
 
-    readings = {(key, moment()): draw.uniform(-5, 5) for key, size in (("dense", 300), ("sparse", 4)) for _ in range(size)}
-    asks = [(n, draw.choice(["dense", "sparse"]), moment() + timedelta(days=draw.choice([-3, 0, 0, 5]))) for n in range(1500)]
-    series = frame(spark, "key string, time timestamp, level double", *[(*key, level) for key, level in readings.items()])
+    readings = {
+        (key, moment()): draw.uniform(-5, 5) for key, size in (("dense", 300), ("sparse", 4)) for _ in range(size)
+    }
+    asks = [
+        (n, draw.choice(["dense", "sparse"]), moment() + timedelta(days=draw.choice([-3, 0, 0, 5])))
+        for n in range(1500)
+    ]
+    series = frame(
+        spark, "key string, time timestamp, level double", *[(*key, level) for key, level in readings.items()]
+    )
     rows = frame(spark, "n int, key string, asked timestamp", *asks)
 
     latest, blended = [], []
@@ -64,19 +75,25 @@ def test_sparse_random_series_agree_with_a_brute_force_search(spark, many_partit
         blended.append(np.interp(asked.timestamp(), [t.timestamp() for t in times], [readings[key, t] for t in times]))
 
     assert column_of(asof_join(rows, series, ["key"], "asked", "time"), "time", "n") == latest
-    assert column_of(interpolate(rows, series, ["key"], "asked", "time"), "level", "n") == pytest.approx(blended, abs=1e-9)
+    assert column_of(
+        interpolate(rows, series, ["key"], "asked", "time"), "level", "n"
+    ) == pytest.approx(blended, abs=1e-9)
 
 
 def test_an_as_of_reading_is_taken_whole(spark):
     series = frame(spark, SERIES, ("a", at("07:00"), 5, 1), ("a", at("08:30"), None, 2), ("a", at("08:46"), 9, 3))
-    joined = asof_join(frame(spark, "key string, asked timestamp", ("a", at("08:45"))), series, ["key"], "asked", "time", "w_")
+    joined = asof_join(
+        frame(spark, "key string, asked timestamp", ("a", at("08:45"))), series, ["key"], "asked", "time", "w_"
+    )
     assert rows_of(joined, "w_time", "w_level", "w_code") == [(at("08:30"), None, 2)]
 
 
 @pytest.mark.parametrize("block_rows", [1, 2, 1000])
 def test_gaps_are_filled_by_row_number_across_blocks(spark, block_rows):
     levels = {"00:00": None, "01:00": 2, "02:00": None, "09:00": None, "10:00": 8, "11:00": None}
-    series = frame(spark, SERIES, *[("a", at(time), level, 0) for time, level in levels.items()], ("b", at("12:00"), None, 0))
+    series = frame(
+        spark, SERIES, *[("a", at(time), level, 0) for time, level in levels.items()], ("b", at("12:00"), None, 0)
+    )
     filled = fill_gaps(series, ["key"], "time", ["level"], block_rows)
     assert column_of(filled, "level", "time") == [2, 2, 4, 6, 8, 8, None]
     assert column_of(filled, "level_filled", "time") == [True, False, True, True, False, True, False]

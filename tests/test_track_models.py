@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skylag.errors import ModelNotFoundError, NoDataError
-from skylag.jobs.track_models import TRACK_MODEL, score_scenarios, train_track_model
+from skylag.jobs.track_models import TRACK_LEARNERS, TRACK_MODEL, score_scenarios, train_track_model
 from skylag.models.metrics import evaluate
 from skylag.models.registry import ModelRegistry
 from skylag.queries import tracks
@@ -24,19 +24,23 @@ def planted(spark):
     )
 
 
-@pytest.mark.parametrize("query", [tracks.track_training_linear, tracks.track_training_forest, tracks.track_training_boosted])
-def test_each_model_learns_from_the_weather(spark, medium_data, query):
-    scored = query(spark, medium_data)
-    labels = defined(medium_data, "expected_duration").select(["ingest_seq", "flight_time_diff_sec"]).drop_null()
-    assert_same_rows(scored.select("ingest_seq", "label"), labels.rename_columns(["ingest_seq", "label"]))
-    assert_fits_training_rows(scored, test_share=0.2)
-    assert 0.05 < evaluate(scored.where("is_test"))["r2"] < 0.95
+@pytest.mark.parametrize(
+    "kind",
+    [pytest.param(kind, marks=pytest.mark.query(f"track_training_{kind}", "medium_data")) for kind in TRACK_LEARNERS],
+)
+def test_each_model_learns_from_the_weather(kind, result, folder):
+    labels = defined(folder, "expected_duration").select(["ingest_seq", "flight_time_diff_sec"]).drop_null()
+    assert_same_rows(result.select("ingest_seq", "label"), labels.rename_columns(["ingest_seq", "label"]))
+    assert_fits_training_rows(result, test_share=0.2)
+    assert 0.05 < evaluate(result.where("is_test"))["r2"] < 0.95, kind
 
 
 def test_held_out_rows_do_not_affect_the_fit(planted, store):
     scored = train_track_model(planted, store, RUN_DATE, "linear")
     held_out = F.col("ingest_seq").isin([seq for (seq,) in rows_of(scored.where("is_test"), "ingest_seq")])
-    spoilt = {name: F.when(held_out, 1e6).otherwise(F.col(name)) for name in ("flight_time_diff_sec", "wx_dest_t0_visibility")}
+    spoilt = {
+        name: F.when(held_out, 1e6).otherwise(F.col(name)) for name in ("flight_time_diff_sec", "wx_dest_t0_visibility")
+    }
     again = train_track_model(planted.withColumns(spoilt), store, RUN_DATE, "linear")
     assert_same_rows(again.drop("label"), scored.drop("label"))
 
@@ -70,11 +74,16 @@ def test_scenarios_are_scored_with_the_model_saved_last(spark, planted, make_inp
         score_scenarios(sources[0].withColumn("landing_iso", F.lit("tbd")), sources[1], store, require_any=True)
 
 
-def test_the_destination_report_sums_up_the_scored_scenarios(spark, odd_data):
+@pytest.mark.query("destination_delay_report", "odd_data")
+def test_the_destination_report_sums_up_the_scored_scenarios(spark, odd_data, result):
     scored = tracks.scenario_scoring(spark, odd_data).toArrow()
     identity = ["ingest_seq", "flight_id", "origin_icao", "dest_icao"]
     assert_same_rows(scored.select(identity), defined(odd_data, "scenario_load").select(identity))
-    now = {row["icao"]: row["description"] for row in defined(odd_data, "outlook_values").to_pylist() if not row["offset_min"]}
+    now = {
+        row["icao"]: row["description"]
+        for row in defined(odd_data, "outlook_values").to_pylist()
+        if not row["offset_min"]
+    }
     expected = [
         (
             destination,
@@ -86,4 +95,4 @@ def test_the_destination_report_sums_up_the_scored_scenarios(spark, odd_data):
         )
         for destination, inbound in scored.to_pandas().groupby("dest_icao")
     ]
-    assert rows_of(tracks.destination_delay_report(spark, odd_data)) == expected
+    assert rows_of(result) == expected
