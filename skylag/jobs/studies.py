@@ -37,6 +37,8 @@ def train_on_known_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
     stepped = {name: F.rint(F.col(name) / step) * step for name, step in WEATHER_STEPS.items()}
     readings = stored_readings(weather, list(WEATHER_STEPS)).withColumns(stepped)
     rows = _delay_examples(point_in_time_view(flights, readings).where(F.isnotnull("dep_delay")), features)
+    if rows.isEmpty():
+        return rows.drop(*features).withColumns(dict.fromkeys(["boosted_prediction", "forest_prediction"], F.lit(0.0)))
     learners = [Boosted(trees=100, rate=0.1), Forest(trees=100, depth=10, features_per_split="all")]
     boosted, forest = map_concurrently(
         rows.sparkSession, lambda learner: fit(learner, rows.where("NOT is_test"), features), learners

@@ -7,7 +7,7 @@ So the work on the series is bounded by the calendar, and a hot key among the ro
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,13 +74,7 @@ def asof_join(
 
 
 def interpolate(
-    rows: DataFrame,
-    series: DataFrame,
-    on: JoinKeys,
-    at: ColumnLike,
-    time: str,
-    categorical: Collection[str] = (),
-    within: tuple[Column, Column] | None = None,
+    rows: DataFrame, series: DataFrame, on: JoinKeys, at: str, time: str, categorical: Collection[str] = ()
 ) -> DataFrame:
     """Estimate the series' values at the instant ``at``, and name the ``method`` used.
 
@@ -88,35 +82,62 @@ def interpolate(
     outside the series. ``blend``: the adjacent readings are mixed linearly; a ``categorical`` value comes from the
     nearer one (the later one at half way), and a value that one of them lacks from the other. ``none``: the key
     has no readings.
-
-    ``within`` hides, per row, the readings outside a half-open period that contains ``at``.
     """
-    earlier, later = F.col(BEFORE), F.col(AFTER)
+    method = f"""CASE WHEN {BEFORE} IS NULL AND {AFTER} IS NULL THEN 'none' WHEN _share = 0 THEN 'exact'
+                      WHEN _share IS NULL THEN 'edge' ELSE 'blend' END AS method"""
+    estimates = [
+        f"{_estimate(name, BEFORE, AFTER, '_share', categorical)} AS `{name}`"
+        for name in series.columns
+        if name not in (*on, time)
+    ]
     surrounded = with_span(rows, spans_for(rows, series, on, at, time), on, at)
-    if within is not None:
-        start, end = within
-        surrounded = surrounded.withColumns(
-            {BEFORE: F.when(earlier[time] >= start, earlier), AFTER: F.when(later[time] < end, later)}
-        )
-    elapsed = F.unix_micros(at) - F.unix_micros(earlier[time])
-    weighted = surrounded.withColumns(
-        {
-            "method": F.when(earlier.isNull() & later.isNull(), "none")
-            .when(elapsed == 0, "exact")
-            .when(earlier.isNull() | later.isNull(), "edge")
-            .otherwise("blend"),
-            "_exact": F.equal_null(elapsed, F.lit(0)),
-            "_share": elapsed / (F.unix_micros(later[time]) - F.unix_micros(earlier[time])),
-        }
-    )
-    estimates = [_estimate(name, name in categorical) for name in series.columns if name not in (*on, time)]
-    return weighted.selectExpr("*", *estimates).drop(BEFORE, AFTER, "_exact", "_share")
+    weighted = surrounded.withColumn("_share", F.expr(_share(at, BEFORE, AFTER, time)))
+    return weighted.selectExpr("*", method, *estimates).drop(BEFORE, AFTER, "_share")
 
 
-def _estimate(name: str, categorical: bool) -> str:
-    earlier, later = f"{BEFORE}.`{name}`", f"{AFTER}.`{name}`"
-    mixed = f"if(_share < 0.5D, {earlier}, {later})" if categorical else f"(1 - _share) * {earlier} + _share * {later}"
-    return f"if(_exact, {earlier}, coalesce({mixed}, {earlier}, {later})) AS `{name}`"
+def readings_by_day(series: DataFrame, keys: Sequence[str], time: str, days_back: int) -> DataFrame:
+    """One row per key and ``day`` with the ``readings`` of that day and the ``days_back`` before it, in time order.
+
+    ``series`` has one row per key and time, so a list is bounded by its period: 24 per day for an hourly series.
+    """
+    reading = F.struct(time, *[name for name in series.columns if name not in (*keys, time)])
+    days = F.array(*[F.date_add(F.to_date(time), later) for later in range(days_back + 1)])
+    filed = with_values(series, [*keys, time]).select(*keys, reading.alias("reading"), F.explode(days).alias("day"))
+    return filed.groupBy("day", *keys).agg(F.sort_array(F.collect_list("reading")).alias("readings"))
+
+
+def interpolate_from_day(
+    rows: DataFrame, by_day: DataFrame, on: JoinKeys, instants: Mapping[str, Column], categorical: Collection[str] = ()
+) -> DataFrame:
+    """Apply the rule of :func:`interpolate` at several ``instants`` per row, to one list of :func:`readings_by_day`.
+
+    ``on`` includes the ``day``, and ``instants`` maps a prefix for the estimated columns to a time. However many
+    instants there are, the rows are joined once and never multiplied.
+    """
+    time, *values = by_day.schema["readings"].dataType.elementType.fieldNames()
+    times, counts, neighbours, shares, estimates = {}, {}, {}, {}, []
+    for prefix, instant in instants.items():
+        at, passed, before, after, share = (f"_{prefix}{part}" for part in ("at", "passed", "before", "after", "share"))
+        times[at] = instant
+        counts[passed] = F.expr(f"array_size(filter(readings.`{time}`, known -> known <= {at}))")
+        neighbours[before] = F.expr(f"get(readings, {passed} - 1)")
+        neighbours[after] = F.expr(f"get(readings, {passed})")
+        shares[share] = F.expr(_share(at, before, after, time))
+        estimates += [f"{_estimate(name, before, after, share, categorical)} AS `{prefix}{name}`" for name in values]
+    located = lookup(rows, by_day, on).withColumns(times).withColumns(counts)
+    return located.withColumns(neighbours).withColumns(shares).selectExpr(*rows.columns, *estimates)
+
+
+def _share(at: str, before: str, after: str, time: str) -> str:
+    """How much of the time between two readings has passed: 0 at a reading, and null outside the series."""
+    start, end = f"unix_micros({before}.`{time}`)", f"unix_micros({after}.`{time}`)"
+    return f"if(unix_micros(`{at}`) = {start}, 0D, (unix_micros(`{at}`) - {start}) / ({end} - {start}))"
+
+
+def _estimate(name: str, before: str, after: str, share: str, categorical: Collection[str]) -> str:
+    earlier, later = f"{before}.`{name}`", f"{after}.`{name}`"
+    nearer, linear = f"if({share} < 0.5D, {earlier}, {later})", f"(1 - {share}) * {earlier} + {share} * {later}"
+    return f"if({share} = 0, {earlier}, coalesce({nearer if name in categorical else linear}, {earlier}, {later}))"
 
 
 def fill_gaps(

@@ -16,7 +16,8 @@ from skylag.operators.columns import with_values
 from skylag.operators.dedup import last_per_key, top_per_key
 from skylag.operators.joins import lookup, without_keys
 from skylag.operators.ordering import with_rank
-from skylag.plans.tracks import weather_near_day
+from skylag.operators.timeseries import interpolate_from_day
+from skylag.plans.tracks import event_day_weather
 from skylag.sources.schemas import DEPARTURE_KEY
 
 OUTLOOK_MINUTES = (0, 30, 60, 120, 180)
@@ -100,8 +101,9 @@ def weather_outlook(hours: DataFrame, now: datetime, minutes: Sequence[int] = OU
         .withColumn("offset_min", F.explode(F.lit(list(minutes))))
         .withColumn("outlook_time", F.timestamp_add("MINUTE", "offset_min", instant(now)))
     )
-    series = recent.select("icao", "epoch_sec", *OUTLOOK_VARIABLES)
-    outlook = weather_near_day(instants, series, "outlook_time", F.lit(today)).drop("method")
+    weather = event_day_weather(recent.select("icao", "epoch_sec", *OUTLOOK_VARIABLES))
+    on = {"icao": "icao", "day": F.lit(today)}
+    outlook = interpolate_from_day(instants, weather, on, {"": F.col("outlook_time")}, categorical=["weather_code"])
     line = outlook_line("outlook_time", "description", "temperature_2m", "wind_speed_10m", "precipitation")
     return outlook.withColumn("description", condition_description("weather_code")).withColumn("report_line", line)
 

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylag.functions import ColumnLike, as_column
-from skylag.functions.times import from_epoch
+from skylag.functions.times import epoch_day, from_epoch
 from skylag.operators.dedup import first_per_key
 from skylag.operators.joins import lookup, with_keys
 from skylag.operators.ordering import with_position, with_trailing
 from skylag.operators.statistics import medians
-from skylag.operators.timeseries import interpolate
-from skylag.session import materialize
+from skylag.operators.timeseries import interpolate_from_day, readings_by_day
 from skylag.sources.schemas import TRACK_WEATHER_VARIABLES
 
 ROUTE = ("origin_airport_icao", "destination_airport_icao")
@@ -117,40 +116,26 @@ def with_airport_details(tracks: DataFrame, catalog: DataFrame) -> DataFrame:
     return tracks
 
 
-def weather_near_day(instants: DataFrame, hours: DataFrame, at: ColumnLike, day: Column) -> DataFrame:
-    """Interpolate the cached weather of each row's ``icao`` at ``at``, from ``day`` and the day before it alone.
+def event_day_weather(hours: DataFrame) -> DataFrame:
+    """Per airport and day, the cached readings that an event on that day may use: its own and the previous day's.
 
-    Those are the days that are fetched for an event, so the result does not change when later days are cached.
+    Those are the days that are fetched for an event, so its weather does not change when later days are cached.
     """
     series = hours.withColumn("reading_time", from_epoch("epoch_sec")).drop("epoch_sec")
-    period = (F.date_sub(day, 1).cast("timestamp"), F.date_add(day, 1).cast("timestamp"))
-    return interpolate(instants, series, ["icao"], at, "reading_time", categorical=["weather_code"], within=period)
+    return readings_by_day(series, ["icao"], "reading_time", days_back=1)
 
 
 def with_weather_snapshots(
     flights: DataFrame, hours: DataFrame, events: Mapping[str, tuple[ColumnLike, ColumnLike]]
 ) -> DataFrame:
-    """Add ``wx_<end>_<lag>_<variable>`` for ``events``, which maps an end to its airport and its epoch seconds.
-
-    All snapshots of all ends go through one interpolation and are folded back by the unique ``ingest_seq``.
-    """
-    requests, labels = [], []
+    """Add ``wx_<end>_<lag>_<variable>`` for ``events``, which maps an end to its airport and its epoch seconds."""
+    weather = event_day_weather(hours)
     for end, (airport, seconds) in events.items():
-        icao, event = as_column(airport).alias("icao"), from_epoch(seconds).alias("event")
-        for lag, minutes in SNAPSHOT_MINUTES.items():
-            requests.append(F.struct(F.lit(len(labels)).alias("slot"), icao, event, F.lit(minutes).alias("minutes")))
-            labels.append(f"wx_{end}_{lag}")
-    instants = flights.select("ingest_seq", F.inline(F.array(*requests))).where(F.isnotnull("icao"))
-    snapshots = weather_near_day(instants, hours, F.expr("event - minutes * INTERVAL 1 MINUTE"), F.to_date("event"))
-    variables = [name for name in hours.columns if name not in ("icao", "epoch_sec")]
-    wide = snapshots.groupBy("ingest_seq").agg(
-        *[
-            F.expr(f"max({name}) FILTER (WHERE slot = {slot}) AS {label}_{name}")
-            for slot, label in enumerate(labels)
-            for name in variables
-        ]
-    )
-    return flights.join(wide, "ingest_seq", "left")
+        event = as_column(seconds)
+        instants = {f"wx_{end}_{lag}_": from_epoch(event - 60 * minutes) for lag, minutes in SNAPSHOT_MINUTES.items()}
+        on = {"icao": airport, "day": epoch_day(event)}
+        flights = interpolate_from_day(flights, weather, on, instants, categorical=["weather_code"])
+    return flights
 
 
 def track_dataset(valid: DataFrame, catalog: DataFrame, hours: DataFrame) -> DataFrame:
@@ -169,10 +154,10 @@ def track_dataset(valid: DataFrame, catalog: DataFrame, hours: DataFrame) -> Dat
         end: (F.when(F.isnotnull(f"{end}_lat") & F.isnotnull(f"{end}_lon"), F.col(airport)), time)
         for end, airport, time in zip(("origin", "dest"), ROUTE, ("actual_takeoff_time_utc", "landing_time_utc"))
     }
-    return with_weather_snapshots(materialize(detailed.select(*DATASET_COLUMNS)), hours, events)
+    return with_weather_snapshots(detailed.select(*DATASET_COLUMNS), hours, events)
 
 
 def scenario_snapshots(scenarios: DataFrame, hours: DataFrame) -> DataFrame:
     """Loaded what-if flights with the weather features that the track models are trained on."""
     events = {"origin": ("origin_icao", "takeoff_ts"), "dest": ("dest_icao", "landing_ts")}
-    return with_weather_snapshots(materialize(scenarios), hours, events)
+    return with_weather_snapshots(scenarios, hours, events)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,16 +45,20 @@ def feed_hours(responses: DataFrame, feed: str, first: date | None = None, last:
     """
     payloads, wanted = responses.where(F.col("feed") == feed), F.isnotnull("weather_timestamp")
     if first is not None:
-        payloads = payloads.where(F.array_max("hourly.time") >= str(first - timedelta(1)))
+        payloads = payloads.where(F.array_max("hourly.time") >= _day_text(first, -1))
         wanted &= F.to_date("weather_timestamp") >= first
     if last is not None:
-        payloads = payloads.where(F.array_min("hourly.time") < str(last + timedelta(2)))
+        payloads = payloads.where(F.substring(F.array_min("hourly.time"), 1, 10) <= _day_text(last, 1))
         wanted &= F.to_date("weather_timestamp") <= last
     hours = explode_hourly(payloads.withColumn("airport_iata", lower_code("airport_iata")), WEATHER_VARIABLES)
     timed = with_computed_once(hours, weather_timestamp=iso_timestamp("time")).where(wanted)
     return timed.select("response_id", "position", "fetched_at", *READING_KEY, *WEATHER_VARIABLES)
 
 
+def _day_text(day: date, shift: int) -> str:
+    return date.fromordinal(min(max(day.toordinal() + shift, 1), date.max.toordinal())).isoformat()
+
+
 def load_feed_hours(responses: DataFrame, feed: str, first: date | None = None, last: date | None = None) -> DataFrame:
     """:func:`feed_hours` for a job: failed and ragged responses are reported."""
     states = responses.where(F.col("feed") == feed).withColumn("state", payload_state(WEATHER_VARIABLES))
