@@ -24,7 +24,15 @@ from skylag.streaming import delays, ingest
 from skylag.streaming.scoring import SnapshotScoring
 
 Arguments = argparse.Namespace
-STREAMS = ("flights", "weather", "forecasts", "predictions", "delay-profile", "delay-momentum")
+# The tables that a stream can keep current, with the input table that each follows.
+STREAM_SOURCES = {
+    "flights": "history_responses",
+    "weather": "weather_responses",
+    "forecasts": "weather_responses",
+    "predictions": "timetable",
+    "hourly_delay_profile": "flights",
+    "delay_momentum": "flights",
+}
 
 
 def run_query(inputs: Inputs, args: Arguments) -> DataFrame:
@@ -51,6 +59,11 @@ def run_daily(inputs: Inputs, args: Arguments) -> DataFrame:
     return _cycle(inputs, args).run(args.run_time, args.lag_days).where("rescored")
 
 
+def run_day_export(inputs: Inputs, args: Arguments) -> DataFrame:
+    """Export the due day's departures with their weather as CSV."""
+    return daily.export_due_day(inputs, f"{args.store}/exports/due_day", args.run_time.date(), args.lag_days)
+
+
 def run_track_training(inputs: Inputs, args: Arguments) -> DataFrame:
     """Train and register a model of flight-time deviation."""
     dataset = track_models.build_track_dataset(inputs, args.airports, args.days, not args.departures_only)
@@ -67,26 +80,29 @@ def run_scenarios(inputs: Inputs, args: Arguments) -> DataFrame:
 def run_stream(inputs: Inputs, args: Arguments) -> None:
     """Keep one of the store's tables current as files land in the data folder."""
     spark, store, interval = inputs.spark, args.store, args.interval
+    landing = inputs.stream(STREAM_SOURCES[args.table], args.files_per_batch)
     match args.table:
         case "flights":
-            flights = tables.flight_history(inputs, store)
-            query = ingest.ingest_flights(inputs.stream("history_responses"), flights, interval)
+            query = ingest.ingest_flights(landing, tables.flight_history(inputs, store), interval)
         case "weather":
-            weather = tables.weather_history(inputs, store)
-            query = ingest.ingest_weather(inputs.stream("weather_responses"), weather, interval)
+            query = ingest.ingest_weather(landing, tables.weather_history(inputs, store), interval)
         case "forecasts":
-            forecasts = KeyedTable(spark, store, tables.FORECASTS)
-            query = ingest.upsert_forecasts(inputs.stream("weather_responses"), forecasts, interval)
+            query = ingest.upsert_forecasts(landing, KeyedTable(spark, store, tables.FORECASTS), interval)
         case "predictions":
-            scoring = SnapshotScoring(_cycle(inputs, args), args.run_time.date())
-            query = scoring.follow(inputs.stream("timetable"), interval)
-        case "delay-profile":
-            query = delays.HourlyDelayProfile(spark, store).follow(inputs.stream("flights"), interval)
+            query = SnapshotScoring(_cycle(inputs, args), args.run_time.date()).follow(landing, interval)
+        case "hourly_delay_profile":
+            query = delays.HourlyDelayProfile(spark, store).follow(landing, interval)
         case _:
-            query = delays.DelayMomentum(spark, store).follow(inputs.stream("flights"), interval)
+            query = delays.DelayMomentum(spark, store).follow(landing, interval)
     query.awaitTermination()
 
 
+def run_compaction(inputs: Inputs, args: Arguments) -> None:
+    """Gather the small files that appends have left in the flight and weather tables."""
+    for history in (tables.flight_history, tables.weather_history):
+        history(inputs, args.store).compact()
+
+
 def _cycle(inputs: Inputs, args: Arguments) -> daily.DailyCycle:
     return daily.DailyCycle(inputs, args.store, args.hubs, args.home)
 
@@ -119,9 +135,11 @@ def build_parser() -> argparse.ArgumentParser:
     loading.add_argument("--end", type=date.fromisoformat, required=True)
 
     cycle, stream = command("daily", run_daily), command("stream", run_stream)
-    cycle.add_argument("--lag-days", type=int, default=daily.LAG_DAYS)
-    stream.add_argument("table", choices=STREAMS)
+    for options in (cycle, command("export-day", run_day_export)):
+        options.add_argument("--lag-days", type=int, default=daily.LAG_DAYS)
+    stream.add_argument("table", choices=list(STREAM_SOURCES))
     stream.add_argument("--interval", help='keep running, with a batch every such time, as in "1 minute"')
+    stream.add_argument("--files-per-batch", type=int, help="default: all that have landed")
     for options in (cycle, stream):
         options.add_argument("--hubs", nargs="+", default=settings.HUBS, metavar="IATA")
         options.add_argument("--home", default=settings.HOME_AIRPORT, metavar="IATA")
@@ -135,6 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
     training.add_argument("--seed", type=int, default=42)
 
     command("score-scenarios", run_scenarios).add_argument("--file", help="JSON list to score instead of the table")
+    command("compact", run_compaction)
     return parser
 
 

@@ -100,7 +100,7 @@ def backfill_weather_gaps(inputs: Inputs, store: str) -> DataFrame:
     lacking = without_keys(located, weather.read(), ["airport_iata"])
     start, end = departure_dates(tables.flight_history(inputs, store).read()).first()
     hours = load_feed_hours(inputs.read("weather_responses"), "archive", start, end)
-    wanted = lookup(hours if start else hours.limit(0), lacking, ["airport_iata"], "left_semi")
+    wanted = lookup(hours.where(F.lit(start is not None)), lacking, ["airport_iata"], "left_semi")
     added = weather.insert_new(tables.as_load(wanted.select(*RECORD_ORDER, *READING_KEY, *BASIC_VARIABLES)))
     return lookup(added.select(*READING_KEY, *BASIC_VARIABLES), located, ["airport_iata"])
 

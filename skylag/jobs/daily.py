@@ -15,13 +15,15 @@ from skylag.models.metrics import evaluate, mae_in_minutes
 from skylag.models.registry import ModelRegistry
 from skylag.models.regressors import Boosted, FittedModel, fit
 from skylag.operators.dedup import first_per_key
-from skylag.operators.joins import with_keys
+from skylag.operators.joins import with_keys, without_keys
 from skylag.operators.splits import in_random_share
+from skylag.plans.coverage import departure_dates
 from skylag.plans.features import departure_features, training_matrix
 from skylag.plans.flights import HORIZON_HOURS, physical_flights, sold_departures, upcoming_departures
 from skylag.plans.scoring import score_departures, with_current_forecast
 from skylag.plans.weather import at_end, stored_readings, with_hourly_weather
-from skylag.session import map_concurrently, materialize
+from skylag.reporting import report_rows
+from skylag.session import map_concurrently, materialize, summary_frame
 from skylag.sources import tables
 from skylag.sources.exports import export_csv, read_csv_export
 from skylag.sources.inputs import Inputs
@@ -60,7 +62,8 @@ def export_due_day(inputs: Inputs, output: str, run_date: date, lag_days: int =
     """Export the due day's departures with the archive weather of their hour as CSV, and return what was written."""
     records = _due_records(inputs, run_date - timedelta(lag_days)).select(*RECORD_ORDER, *FLIGHT_COLUMNS)
     needed = records.select("dep_airport", hour_floor("dep_time_sched")).toDF(*READING_KEY)
-    hours = with_keys(load_feed_hours(inputs.read("weather_responses"), "archive"), needed, READING_KEY)
+    first, last = departure_dates(records).first()
+    hours = with_keys(load_feed_hours(inputs.read("weather_responses"), "archive", first, last), needed, READING_KEY)
     joined = with_hourly_weather(
         first_per_key(records, DEPARTURE_KEY, RECORD_ORDER), first_per_key(hours, READING_KEY, RECORD_ORDER)
     )
@@ -95,6 +98,7 @@ class DailyCycle:
     ):
         self.inputs = inputs
         self.store = store
+        self.hubs = [hub.strip().lower() for hub in hubs]
         self.features = departure_features(hubs, home)
         self.model_name = model_name
         self.registry = ModelRegistry(inputs.spark, model_folder or f"{store}/models")
@@ -143,6 +147,8 @@ class DailyCycle:
         before = self.predictions.last_commit()
         departures = upcoming_departures(self.inputs.read("timetable"), run_time, horizon_hours)
         departures = materialize(sold_departures(physical_flights(departures.select("ingest_seq", *FLIGHT_COLUMNS))))
+        hubs = summary_frame(self.inputs.spark, [{"dep_airport": hub} for hub in self.hubs], "dep_airport string")
+        report_rows(without_keys(hubs, departures, ["dep_airport"]), "Hubs skipped for lack of timetabled departures")
         responses = self.inputs.read("weather_responses").where(F.col("fetched_at") <= instant(run_time))
         if departures.isEmpty() or feed_hours(responses, "forecast").isEmpty():
             log.warning("No departures or no forecasts are known at %s; nothing is published.", run_time)
@@ -162,7 +168,8 @@ class DailyCycle:
         )
 
     def _training_data(self, run_date: date) -> dict:
-        return {"run_date": str(run_date), "flights": self.flights.last_commit(), "weather": self.weather.last_commit()}
+        commits = {"flights": self.flights.last_commit(), "weather": self.weather.last_commit()}
+        return {"run_date": str(run_date), "store": self.store, "features": self.features, **commits}
 
     def _retrain(self, run_date: date) -> DataFrame:
         trained_on = self._training_data(run_date)

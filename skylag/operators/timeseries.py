@@ -103,7 +103,8 @@ def readings_by_day(series: DataFrame, keys: Sequence[str], time: str, days_back
     reading = F.struct(time, *[name for name in series.columns if name not in (*keys, time)])
     days = F.array(*[F.date_add(F.to_date(time), later) for later in range(days_back + 1)])
     filed = with_values(series, [*keys, time]).select(*keys, reading.alias("reading"), F.explode(days).alias("day"))
-    return filed.groupBy("day", *keys).agg(F.sort_array(F.collect_list("reading")).alias("readings"))
+    listed = filed.groupBy("day", *keys).agg(F.sort_array(F.collect_list("reading")).alias("readings"))
+    return listed.withColumn("reading_times", F.col("readings")[time])
 
 
 def interpolate_from_day(
@@ -119,7 +120,7 @@ def interpolate_from_day(
     for prefix, instant in instants.items():
         at, passed, before, after, share = (f"_{prefix}{part}" for part in ("at", "passed", "before", "after", "share"))
         times[at] = instant
-        counts[passed] = F.expr(f"array_size(filter(readings.`{time}`, known -> known <= {at}))")
+        counts[passed] = F.expr(f"array_size(filter(reading_times, known -> known <= {at}))")
         neighbours[before] = F.expr(f"get(readings, {passed} - 1)")
         neighbours[after] = F.expr(f"get(readings, {passed})")
         shares[share] = F.expr(_share(at, before, after, time))

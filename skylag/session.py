@@ -130,7 +130,7 @@ def across_cores(scan: DataFrame) -> DataFrame:
 def summary_frame(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A DataFrame of a few summary rows, such as one per model. A field that a row lacks is null."""
     literal = F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
-    return spark.range(1, numPartitions=1).select(F.inline(literal)).limit(len(rows))
+    return spark.range(1, numPartitions=1).where(F.lit(bool(rows))).select(F.inline(literal))
 
 
 def map_concurrently(

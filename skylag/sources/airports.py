@@ -13,6 +13,7 @@ from skylag.operators.columns import nan_as_null, union_all
 from skylag.operators.dedup import first_per_key
 from skylag.operators.joins import without_keys
 from skylag.reporting import report_rows
+from skylag.session import summary_frame
 
 CATALOG_COLUMNS = (
     "icao",
@@ -42,7 +43,7 @@ def select_airports(catalog: DataFrame, codes: Sequence[str] | None = None) -> D
     if codes is None:
         return catalog.where("scheduled_service = 'yes' AND type IN ('large_airport', 'medium_airport')")
     wanted = sorted({code.strip().upper() for code in codes})
-    requested = catalog.sparkSession.range(1).select(F.explode(F.lit(wanted).cast("array<string>")).alias("icao"))
+    requested = summary_frame(catalog.sparkSession, [{"icao": code} for code in wanted], "icao string")
     report_rows(without_keys(requested, catalog, ["icao"]), "Requested airports that are not in the catalog")
     return catalog.where(F.col("icao").isin(wanted))
 

@@ -7,6 +7,7 @@ published nothing, readers never see partial output, and nothing published is ev
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -14,18 +15,31 @@ from skylag.files import Folder
 
 
 class Journal:
-    """Entries numbered from 1, of which the highest is the current state."""
+    """Entries numbered from 1 without gaps, of which the highest is the current state."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
 
     def latest(self) -> tuple[int, dict]:
-        """The newest entry and its number, or ``(0, {})``."""
-        number = max((int(name[:-5]) for name in self.folder.names() if name.endswith(".json")), default=0)
-        return number, (self.folder.read_json(f"{number:08d}.json") if number else {})
+        """The newest entry and its number, or ``(0, {})``.
+
+        A stream adds an entry with every batch, so the newest is found by bisection instead of by listing them.
+        """
+        bound = 1
+        while not self._is_free(bound):
+            bound *= 2
+        number = bisect_left(range(bound), True, lo=bound // 2 + 1, key=self._is_free) - 1
+        return number, (self.folder.read_json(_entry_name(number)) if number else {})
 
     def publish(self, number: int, entry: dict) -> None:
-        self.folder.create_json(f"{number:08d}.json", entry)
+        self.folder.create_json(_entry_name(number), entry)
+
+    def _is_free(self, number: int) -> bool:
+        return not self.folder.has_file(_entry_name(number))
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:08d}.json"
 
 
 def attempt_name(number: int) -> str:

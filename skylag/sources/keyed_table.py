@@ -135,6 +135,16 @@ class KeyedTable:
         state = self._state()
         return self._publish(_State(state.commit + 1, None, self._write(self._incoming(rows, state), state)))
 
+    def compact(self, max_folders: int = 1) -> int:
+        """Rewrite each period that appends have spread over more than ``max_folders`` folders; return how many."""
+        state = self._state()
+        crowded = {period for period, names in state.folders.items() if len(names) > max_folders}
+        if crowded:
+            rows = self._read_folders([folder for period in crowded for folder in state.folders[period]])
+            rewritten = self._write(rows, state, gather=True)
+            self._publish(_State(state.commit + 1, state.adopted, {**state.folders, **rewritten}))
+        return len(crowded)
+
     def _merge(self, batch: DataFrame, order: Sequence[str], withdrawn: DataFrame | None = None) -> int:
         state, key = self._state(), list(self.spec.key)
         incoming = self._incoming(batch, state).dropna(subset=key)
@@ -199,11 +209,11 @@ class KeyedTable:
             return summary_frame(self.spark, [], self._stored_schema)
         return self.spark.read.schema(self._stored_schema).parquet(*[f"{self.path}/{name}" for name in folders])
 
-    def _write(self, rows: DataFrame, state: _State) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, state: _State, gather: bool = False) -> dict[str, list[str]]:
         attempt = attempt_name(state.commit + 1)
         rows = zoneless(rows.withColumn("period", self._period()))
-        if self.spec.period == DAILY:
-            # Every task would write a small file per day. This gives a quiet day one file and splits a busy one.
+        if gather or self.spec.period == DAILY:
+            # Instead of a small file per task and period, a quiet period gets one file and a busy one is split.
             rows = rows.hint("rebalance", "period")
         if self.spec.event_time is not None:
             rows = rows.sortWithinPartitions("period", self.spec.event_time)

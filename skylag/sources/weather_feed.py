@@ -60,8 +60,11 @@ def _day_text(day: date, shift: int) -> str:
 
 
 def load_feed_hours(responses: DataFrame, feed: str, first: date | None = None, last: date | None = None) -> DataFrame:
-    """:func:`feed_hours` for a job: failed and ragged responses are reported."""
-    states = responses.where(F.col("feed") == feed).withColumn("state", payload_state(WEATHER_VARIABLES))
+    """:func:`feed_hours` for a job: the failed and ragged answers to requests for that period are reported."""
+    requested = responses.where(F.col("feed") == feed)
+    if first is not None and last is not None:
+        requested = requested.where((F.col("start_date") <= last) & (F.col("end_date") >= first))
+    states = requested.withColumn("state", payload_state(WEATHER_VARIABLES))
     skipped = states.where("state != 'ok'").select("response_id", "airport_iata", "state")
     report_rows(skipped, f"Skipped weather {feed} responses")
     return feed_hours(responses, feed, first, last)

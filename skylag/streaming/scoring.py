@@ -12,6 +12,7 @@ from skylag.functions.times import hour_floor
 from skylag.jobs.daily import DailyCycle
 from skylag.operators.dedup import first_per_key, last_per_key
 from skylag.operators.joins import with_keys
+from skylag.plans.coverage import departure_dates
 from skylag.plans.flights import HORIZON_HOURS, departing_within
 from skylag.plans.scoring import score_departures, with_forecast_as_fetched
 from skylag.session import materialize
@@ -64,6 +65,7 @@ class SnapshotScoring:
 
     def _score(self, departures: DataFrame) -> DataFrame:
         needed = departures.select("dep_airport", hour_floor("dep_time_sched")).toDF(*READING_KEY)
-        hours = feed_hours(self.cycle.inputs.read("weather_responses"), "forecast")
+        first, last = departure_dates(departures).first()
+        hours = feed_hours(self.cycle.inputs.read("weather_responses"), "forecast", first, last)
         forecast = with_forecast_as_fetched(departures, materialize(with_keys(hours, needed, READING_KEY)))
         return score_departures(forecast, self.cycle.current_model(self.start_date), F.col("fetched_at"))

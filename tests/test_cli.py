@@ -29,6 +29,8 @@ def test_the_daily_job_and_a_stream_continue_a_backfilled_store(spark, small_dat
     main(["backfill", *places, "--start", "2025-01-11", "--end", "2026-01-06"])
     main(["stream", "weather", *places])
     main(["daily", *places, "--run-time", "2026-01-11T06:00"])
+    main(["export-day", *places, "--run-time", "2026-01-11T06:00"])
+    main(["compact", *places])
     assert open_table(spark, store, "predictions", 1).read().count() == defined(
         small_data, "departures_to_score"
     ).num_rows

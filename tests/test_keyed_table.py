@@ -98,6 +98,23 @@ def test_a_stopped_write_is_invisible_and_can_be_repeated(table, batch, write):
     assert content(table) == [("a", MONDAY, 1), ("b", MONDAY, 1)]
 
 
+def test_compaction_changes_files_but_no_row(table, batch):
+    for name in "abc":
+        table.insert_new(batch((name, MONDAY, 1), ("z", TUESDAY, 1)))
+    before = rows_of(table.read())
+    assert (table.compact(), table.compact()) == (1, 0)
+    assert (rows_of(table.read()), len(table.read().inputFiles())) == (before, 2)
+    assert rows_of(table.read_since(2), "id") == [("c",)]
+
+
+def test_the_newest_journal_entry_is_found_at_every_length(spark, store):
+    journal = Journal(spark, store)
+    assert journal.latest() == (0, {})
+    for number in range(1, 19):
+        journal.publish(number, {"n": number})
+        assert journal.latest() == (number, {"n": number})
+
+
 def test_the_slower_of_two_writers_is_refused(spark, store):
     Journal(spark, store).publish(1, {"writer": "first"})
     with pytest.raises(ConcurrentWriteError):

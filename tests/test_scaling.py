@@ -15,6 +15,9 @@ from skylag.operators.ordering import with_position, with_trailing
 from skylag.operators.timeseries import asof_join
 from skylag.queries import feeds, reports, weather
 from skylag.queries.catalog import all_queries
+from skylag.sources.keyed_table import KeyedTable
+from skylag.sources.tables import FLIGHTS
+from skylag.streaming.runner import run_stream
 from tests.support import session_settings
 
 # Thresholds under which a few megabytes are handled the way terabytes would be.
@@ -73,6 +76,17 @@ def test_an_as_of_join_splits_a_hot_instant(hot, per_key):
     assert "skew=true" in executed_plan_of(asof_join(hot, per_key, ["key"], "time", "since"))
 
 
+def test_hot_keys_are_also_split_inside_a_stream(spark, hot, per_key, tmp_path, store):
+    hot.write.parquet(str(tmp_path / "landed"))
+    landing, plans = spark.readStream.schema(hot.schema).parquet(str(tmp_path / "landed")), []
+
+    def join(batch):
+        plans.append(executed_plan_of(lookup(batch, per_key, ["key"])))
+
+    run_stream(landing, join, KeyedTable(spark, store, FLIGHTS))
+    assert "skew=true" in plans[0]
+
+
 def test_a_trailing_window_spreads_a_hot_key(hot, many_partitions):
     positioned = with_position(hot, ["key", "time", "id"])
     assert largest_share(positioned.withColumn("partition", F.input_file_name())) < 0.1

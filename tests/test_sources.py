@@ -2,8 +2,10 @@
 
 import json
 import os
+from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from skylag.jobs.landing import import_landed_files
 from skylag.sources import airports, landing, schedule_feed, weather_feed
@@ -38,6 +40,20 @@ def test_a_ragged_payload_gives_no_rows_but_a_null_list_gives_nulls(make_inputs,
     assert "[(2, 'QXA', 'ragged'), (3, 'QXA', 'failed')]" in caplog.text
 
 
+def test_a_period_includes_hours_that_only_their_offset_moves_into_it(make_inputs):
+    times = ["2026-01-06T23:00-02:00", "2026-01-08T01:00+02:00", "2026-01-07T01:00+02:00", "2026-01-09T00:00"]
+    inputs = make_inputs(weather_responses=[weather_response(n, [time], [1.0]) for n, time in enumerate(times)])
+    assert rows_of(
+        weather_feed.feed_hours(inputs.read("weather_responses"), "archive", DAY, DAY), "response_id"
+    ) == [(0,), (1,)]
+    assert weather_feed.feed_hours(inputs.read("weather_responses"), "archive", DAY, date.max).count() == 3
+
+
+def test_a_stream_over_a_missing_table_fails_at_once(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        Inputs(spark, str(tmp_path)).stream("flights")
+
+
 def test_airports_can_be_selected_by_code(make_inputs, caplog):
     entries = [airport(1, "xqxa", kind="heliport"), airport(2, "XQXB")]
     catalog = airports.airport_catalog(make_inputs(airports=entries).read("airports"))
