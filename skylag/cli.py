@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from skylag.functions.times import as_utc
 from skylag.jobs import backfill, daily, track_models
 from skylag.jobs.landing import import_landed_files
+from skylag.operators.splits import DEFAULT_SEED
 from skylag.queries import settings
 from skylag.queries.catalog import all_queries
 from skylag.session import build_session, scratch_scope
@@ -19,7 +20,7 @@ from skylag.sources import tables
 from skylag.sources.exports import export_csv, export_parquet
 from skylag.sources.inputs import Inputs
 from skylag.sources.keyed_table import KeyedTable
-from skylag.sources.landing import read_scenario_files
+from skylag.sources.landing import read_scenario_files, read_track_dataset_csv
 from skylag.streaming import delays, ingest
 from skylag.streaming.scoring import SnapshotScoring
 
@@ -64,9 +65,14 @@ def run_day_export(inputs: Inputs, args: Arguments) -> DataFrame:
     return daily.export_due_day(inputs, f"{args.store}/exports/due_day", args.run_time.date(), args.lag_days)
 
 
+def run_track_dataset(inputs: Inputs, args: Arguments) -> DataFrame:
+    """Build the dataset of observed flights with their route baseline and weather."""
+    return track_models.build_track_dataset(inputs, args.airports, args.days, not args.departures_only)
+
+
 def run_track_training(inputs: Inputs, args: Arguments) -> DataFrame:
     """Train and register a model of flight-time deviation."""
-    dataset = track_models.build_track_dataset(inputs, args.airports, args.days, not args.departures_only)
+    dataset = read_track_dataset_csv(inputs.spark, args.dataset) if args.dataset else run_track_dataset(inputs, args)
     models, run_date = f"{args.store}/models", args.run_time.date()
     return track_models.train_track_model(dataset, models, run_date, args.kind, args.test_share, args.seed)
 
@@ -146,11 +152,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     training = command("train-tracks", run_track_training)
     training.add_argument("--kind", choices=list(track_models.TRACK_LEARNERS), default="forest")
-    training.add_argument("--airports", nargs="+", metavar="ICAO", help="default: all with scheduled service")
-    training.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
-    training.add_argument("--departures-only", action="store_true", help="leave out sightings requested as arrivals")
+    training.add_argument("--dataset", help="CSV files to train on instead of building the dataset")
     training.add_argument("--test-share", type=float, default=0.2)
-    training.add_argument("--seed", type=int, default=42)
+    training.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    for options in (training, command("track-dataset", run_track_dataset, uses_store=False)):
+        options.add_argument("--airports", nargs="+", metavar="ICAO", help="default: all with scheduled service")
+        options.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
+        options.add_argument("--departures-only", action="store_true", help="leave out sightings of arrivals")
 
     command("score-scenarios", run_scenarios).add_argument("--file", help="JSON list to score instead of the table")
     command("compact", run_compaction)

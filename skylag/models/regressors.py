@@ -27,7 +27,10 @@ from skylag.operators.splits import DEFAULT_SEED, in_random_share
 
 @dataclass(frozen=True)
 class Boosted:
-    """Squared-error boosted trees. With a ``validation_share``, boosting stops once that slice stops improving."""
+    """Squared-error boosted trees. With a ``validation_share``, boosting stops once that slice stops improving.
+
+    MLlib takes the first tree at full weight; each further one removes ``rate`` of the residual that it finds.
+    """
 
     kind: ClassVar[str] = "boosted"
     trees: int = 10
@@ -44,7 +47,7 @@ class Boosted:
             return boosting.fit(examples.for_trees())
         # The same key decides the hold-out, so the slice is drawn from the hash and not from the key itself.
         vectors = examples.for_trees(in_random_share(["example"], self.validation_share, seed), n_groups=2)
-        return boosting.setValidationIndicatorCol("group").setParams(validationTol=0.0).fit(vectors)
+        return boosting.setValidationIndicatorCol("group").setParams(validationTol=1e-7).fit(vectors)
 
 
 @dataclass(frozen=True)

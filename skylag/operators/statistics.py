@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """``n_rows`` and the exact ``median`` per key, or over all rows without keys, for a value of bounded range."""
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("_n"))
+def medians(rows: DataFrame, keys: Sequence[str], value: str, frequency: str | None = None) -> DataFrame:
+    """``n_rows`` and the exact ``median`` per key, or over all rows without keys, for a value of bounded range.
+
+    With a ``frequency`` column, each row stands for that many.
+    """
+    histogram = rows.groupBy(*keys, value).agg((F.sum(frequency) if frequency else F.count("*")).alias("_n"))
     return histogram.groupBy(*keys).agg(
         F.sum("_n").alias("n_rows"), F.percentile(value, 0.5, F.col("_n")).alias("median")
     )

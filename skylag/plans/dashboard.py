@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.functions.delays import LONG_DELAY, NO_DELAY, SHORT_DELAY, delay_severity
@@ -17,7 +17,9 @@ from skylag.operators.dedup import last_per_key, top_per_key
 from skylag.operators.joins import lookup, without_keys
 from skylag.operators.ordering import with_rank
 from skylag.operators.timeseries import interpolate_from_day
+from skylag.plans.flights import sold_departures
 from skylag.plans.tracks import event_day_weather
+from skylag.plans.weather import with_hourly_weather
 from skylag.sources.schemas import DEPARTURE_KEY
 
 OUTLOOK_MINUTES = (0, 30, 60, 120, 180)
@@ -67,6 +69,30 @@ def flight_markers(predictions: DataFrame, positions: DataFrame) -> DataFrame:
     return located.withColumns({"map_lat": map_lat, "map_lon": map_lon, "hover_text": hover_text})
 
 
+def with_marker_details(markers: DataFrame, flights: DataFrame, readings: DataFrame) -> DataFrame:
+    """Extend each marker's ``hover_text`` by its time, the reported and predicted delay and the hour's weather."""
+    stored_form = markers.withColumn("dep_airport", F.lower("dep_airport"))
+    reported = sold_departures(flights).select(*DEPARTURE_KEY, "dep_delay")
+    kept = stored_form.select(*DEPARTURE_KEY, "predicted_dep_delay", "map_lat", "map_lon", "hover_text")
+    detailed = with_hourly_weather(lookup(kept, reported, DEPARTURE_KEY), readings)
+    lines = {
+        "Scheduled: %s": F.date_format("dep_time_sched", "yyyy-MM-dd HH:mm 'UTC'"),
+        "Actual delay: %s min": F.col("dep_delay"),
+        "Predicted delay: %s min": _tenths("predicted_dep_delay"),
+        "Temp: %s °C": _tenths("temperature_2m_dep"),
+        "Wind: %s km/h": _tenths("wind_speed_10m_dep"),
+        "Precip: %s mm": _tenths("precipitation_dep"),
+        "Weather code: %s": F.col("weather_code_dep"),
+    }
+    texts = [F.format_string(line, F.coalesce(value.cast("string"), F.lit("n/a"))) for line, value in lines.items()]
+    shown = {"dep_airport": F.upper("dep_airport"), "hover_text": F.concat_ws("<br>", "hover_text", *texts)}
+    return detailed.withColumns(shown).select(*kept.columns, condition_icon("weather_code_dep").alias("icon"))
+
+
+def _tenths(name: str) -> Column:
+    return F.floor(F.col(name) * 10 + 0.5) / 10
+
+
 def marker_bounds(markers: DataFrame) -> DataFrame:
     """The number and the bounding box of each airport's markers."""
     edges = [F.expr(f"{edge}(map_{axis}) AS {edge}_{axis}") for axis in ("lat", "lon") for edge in ("min", "max")]

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from skylag.functions import ColumnLike, as_column
 from skylag.functions.times import epoch_day, from_epoch
 from skylag.operators.dedup import first_per_key
-from skylag.operators.joins import lookup, with_keys
+from skylag.operators.joins import lookup
 from skylag.operators.ordering import with_position, with_trailing
 from skylag.operators.statistics import medians
 from skylag.operators.timeseries import interpolate_from_day, readings_by_day
+from skylag.session import materialize
 from skylag.sources.schemas import TRACK_WEATHER_VARIABLES
 
 ROUTE = ("origin_airport_icao", "destination_airport_icao")
@@ -57,11 +58,11 @@ def valid_tracks(tracks: DataFrame, selected: DataFrame) -> DataFrame:
     plausible = routed.withColumn(DURATION, F.try_subtract("last_seen", "first_seen")).where(
         f"destination_airport_icao IS NOT NULL AND {DURATION} > {MIN_DURATION_SEC} AND {DURATION} < {MAX_DURATION_SEC}"
     )
-    requested = with_keys(plausible, selected, {"icao": "query_airport_icao"})
-    for end, airport in zip(("origin", "dest"), ROUTE):
-        requested = lookup(requested, selected.selectExpr("icao", f"true AS {end}_selected"), {"icao": airport})
+    for role, airport in zip(("request", "origin", "dest"), ("query_airport_icao", *ROUTE)):
+        plausible = lookup(plausible, selected.selectExpr("icao", f"icao AS {role}_match"), {"icao": airport})
+    wanted = plausible.where("request_match IS NOT NULL AND coalesce(origin_match, dest_match) IS NOT NULL")
     sighting = ("query_airport_icao", "direction", "day_utc", "icao24", "callsign", *ROUTE, "first_seen", "last_seen")
-    once = requested.where("origin_selected OR dest_selected").groupBy(*sighting, DURATION)
+    once = wanted.groupBy(*sighting, DURATION)
     return once.agg(F.min("ingest_seq").alias("ingest_seq")).select("ingest_seq", *sighting, DURATION)
 
 
@@ -72,17 +73,20 @@ def one_sighting_per_flight(valid: DataFrame) -> DataFrame:
 
 def route_medians(valid: DataFrame) -> DataFrame:
     """The exact median duration of each route, beside that of all tracks."""
-    overall = medians(valid, [], DURATION).select("median").scalar()
-    routes = medians(valid, ROUTE, DURATION).where(F.isnotnull("origin_airport_icao"))
+    histogram = materialize(valid.groupBy(*ROUTE, DURATION).count())
+    overall = medians(histogram, [], DURATION, "count").select("median").scalar()
+    routes = medians(histogram, ROUTE, DURATION, "count").where(F.isnotnull("origin_airport_icao"))
     return routes.toDF(*ROUTE, "n_tracks", "route_median_sec").withColumn("overall_median_sec", overall)
 
 
 def approx_route_medians(valid: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """:func:`route_medians` from mergeable summaries, off by at most ``rank_error`` of the rows."""
     median = F.percentile_approx(DURATION, 0.5, int(1 / rank_error)).cast("double")
-    routes = valid.where(F.isnotnull("origin_airport_icao")).groupBy(*ROUTE)
-    estimates = routes.agg(F.count("*").alias("n_tracks"), median.alias("route_median_sec"))
-    return estimates.withColumn("overall_median_sec", valid.agg(median).scalar())
+    routes_and_all = valid.groupingSets([ROUTE, []], *ROUTE)
+    estimates = materialize(routes_and_all.agg(F.count("*").alias("n_tracks"), median.alias("route_median_sec")))
+    # Every valid track has a destination, so the row without one is the total.
+    overall = estimates.where(F.isnull("destination_airport_icao")).select("route_median_sec").scalar()
+    return estimates.where(F.isnotnull("origin_airport_icao")).withColumn("overall_median_sec", overall)
 
 
 def with_expected_duration(valid: DataFrame, window: int = BASELINE_FLIGHTS) -> DataFrame:

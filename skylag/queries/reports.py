@@ -31,6 +31,13 @@ def marker_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return markers.select(*DEPARTURE_KEY, "map_lat", "map_lon", "hover_text")
 
 
+def marker_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every marker with its weather icon and the full hover text: times, both delays and the hour's weather."""
+    inputs = Inputs(spark, data_dir)
+    markers = dashboard.flight_markers(inputs.prediction_log, iata_positions(inputs.read("airports")))
+    return dashboard.with_marker_details(markers, inputs.flights, stored_readings(inputs.weather))
+
+
 def marker_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and the bounding box of each airport's markers, to frame its map."""
     return dashboard.marker_bounds(marker_positions(spark, data_dir))

@@ -28,8 +28,8 @@ WITH events AS (
     FROM surrounded
 )
 PIVOT estimates
-ON slot IN ('wx_origin_t0', 'wx_origin_tminus15', 'wx_origin_tminus30', 'wx_dest_t0', 'wx_dest_tminus15',
-    'wx_dest_tminus30')
+ON slot IN ('wx_origin_t0', 'wx_origin_tminus15', 'wx_origin_tminus30',
+            'wx_dest_t0', 'wx_dest_tminus15', 'wx_dest_tminus30')
 USING first(temperature_2m) AS temperature_2m, first(relative_humidity_2m) AS relative_humidity_2m,
       first(precipitation) AS precipitation, first(cloud_cover) AS cloud_cover, first(visibility) AS visibility,
       first(pressure_msl) AS pressure_msl, first(wind_speed_10m) AS wind_speed_10m,

@@ -91,6 +91,18 @@ def read_station_csv(spark: SparkSession, folder: str) -> DataFrame:
     return conform(text.withColumnRenamed("time", "reading_time"), INPUT_SCHEMAS["station_readings"])
 
 
+def read_track_dataset_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The label and all ``wx_`` features of a track dataset saved as CSV, whichever variables it holds.
+
+    Rows without an ``ingest_seq`` are identified by a hash of their text.
+    """
+    text = spark.read.csv(path, header=True, escape='"', multiLine=True)
+    if "ingest_seq" not in text.columns:
+        text = text.withColumn("ingest_seq", F.xxhash64("*"))
+    features = [f"`{name}` double" for name in text.columns if name.startswith("wx_")]
+    return conform(text, ", ".join(["ingest_seq bigint", "flight_time_diff_sec double", *features]))
+
+
 def _landed(spark: SparkSession, path: str, *request_fields: str) -> DataFrame:
     """One row per file: its request, ``file``, ``file_id`` in load order, ``fetched_at`` and ``body``."""
     schema = ", ".join(["path string, modificationTime timestamp, length bigint, content binary", *request_fields])

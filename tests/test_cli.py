@@ -4,7 +4,7 @@ import pytest
 
 from skylag.cli import main
 from skylag.sources.tables import open_table
-from tests.support import defined
+from tests.support import column_of, defined
 
 
 def test_queries_are_listed_with_their_purpose(capsys):
@@ -44,3 +44,15 @@ def test_scenarios_are_scored_with_a_model_trained_before(spark, small_data, sto
     main(["train-tracks", *places, "--kind", "linear"])
     main(["score-scenarios", *places])
     assert "predicted_delay_sec" in capsys.readouterr().out
+
+
+def test_a_dataset_saved_as_csv_trains_the_same_model(spark, small_data, store, capsys):
+    def run(*arguments):
+        main([*arguments, "--data", small_data, "--output", f"{store}/exports"])
+        return capsys.readouterr().out.strip()
+
+    saved = run("track-dataset", "--format", "csv")
+    training = ["train-tracks", "--store", store, "--kind", "linear"]
+    direct, from_csv = (spark.read.parquet(run(*training, *source)) for source in ([], ["--dataset", saved]))
+    expected = pytest.approx(column_of(direct, "prediction", "ingest_seq"), rel=1e-3, abs=0.1)
+    assert column_of(from_csv, "prediction", "ingest_seq") == expected

@@ -1,7 +1,7 @@
 """Keyed tables and exports: what a write changes, what it leaves alone, and what a stop leaves behind."""
 
 from dataclasses import replace
-from itertools import permutations
+from itertools import permutations, product
 from pathlib import Path
 
 import pytest
@@ -12,7 +12,7 @@ from skylag.sources.journal import Journal
 from skylag.sources.keyed_table import DAILY, KeyedTable, TableSpec, load_outcome
 from skylag.sources.tables import open_table
 from tests.builders import frame
-from tests.support import at, rows_of, stopping
+from tests.support import assert_same_rows, at, rows_of, stopping
 
 SPEC = TableSpec("notes", 1, "id string, time timestamp, run int", ("id", "time"), ("run",), "time", DAILY)
 MONDAY, TUESDAY = at("2026-01-05 08:00"), at("2026-01-06 08:00")
@@ -148,3 +148,12 @@ def test_a_complete_export_takes_the_place_of_the_previous_one(spark, store, bat
     assert rows_of(exports.read_csv_export(spark, store, SPEC.schema)) == [("", MONDAY, None)]
     lines = {line for path in Path(files).glob("*.csv") for line in path.read_text().splitlines()}
     assert lines == {"id,time,run", '"",2026-01-05T08:00:00.000000Z,'}
+
+
+def test_any_text_survives_csv(spark, store):
+    # Made-up text: every string of up to three of the characters that CSV dialects treat specially.
+    special = ['"', ",", "\n", "\r", " ", "\\", "#", "\0", "\ufeff", "é"]
+    texts = [None, *["".join(letters) for size in range(4) for letters in product(special, repeat=size)]]
+    rows = frame(spark, "first string, n int, last string", *[(text, n, text) for n, text in enumerate(texts)])
+    exports.export_csv(rows, store)
+    assert_same_rows(exports.read_csv_export(spark, store, rows.schema), rows)
