@@ -60,14 +60,19 @@ def with_trailing(
     """Evaluate ``aggregates`` over the up to ``size`` rows of the same key just before each row.
 
     ``positioned`` comes from :func:`with_position`, ordered by ``keys`` first. The last ``size`` rows of every
-    block are lent to the next block, so each window is complete although no task sees more than one block.
+    block are lent to the next block, so each window is complete although none spans more than one block.
     """
+    # Tasks are counted by rows. Counted by bytes, these narrow but costly rows would be packed into too few.
+    (n_rows,) = positioned.select(ROW_COUNT).first() or (0,)
+    most_tasks = int(positioned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(2, min(n_rows // block_rows + 1, most_tasks))
     position = F.col(POSITION)
     own_block = F.floor(position / block_rows)
     needed_in = F.sequence(own_block, F.floor((position + size) / block_rows))
     frame = Window.partitionBy(*keys, "_block").orderBy(POSITION).rowsBetween(-size, -1)
     return (
         positioned.withColumn("_block", F.explode(needed_in))
+        .repartition(tasks, *keys, "_block")
         .withColumns({name: aggregate.over(frame) for name, aggregate in aggregates.items()})
         .where(F.col("_block") == own_block)
         .drop("_block")

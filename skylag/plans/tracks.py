@@ -14,7 +14,7 @@ from skylag.operators.joins import lookup
 from skylag.operators.ordering import with_position, with_trailing
 from skylag.operators.statistics import medians
 from skylag.operators.timeseries import interpolate_from_day, readings_by_day
-from skylag.session import materialize
+from skylag.session import across_cores, materialize
 from skylag.sources.schemas import TRACK_WEATHER_VARIABLES
 
 ROUTE = ("origin_airport_icao", "destination_airport_icao")
@@ -164,4 +164,4 @@ def track_dataset(valid: DataFrame, catalog: DataFrame, hours: DataFrame) -> Dat
 def scenario_snapshots(scenarios: DataFrame, hours: DataFrame) -> DataFrame:
     """Loaded what-if flights with the weather features that the track models are trained on."""
     events = {"origin": ("origin_icao", "takeoff_ts"), "dest": ("dest_icao", "landing_ts")}
-    return with_weather_snapshots(scenarios, hours, events)
+    return with_weather_snapshots(across_cores(scenarios), hours, events)

@@ -123,7 +123,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def across_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has too few splits to occupy half the cores, ahead of work that is heavy per row.
 
-    JSON bodies compress so well that one split can hold minutes of parsing. A large scan is left as it is.
+    Splits are cut by compressed size, so one can hold minutes of such work. A large scan is left as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
