@@ -26,13 +26,14 @@ TUNING_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A shuffled join needs no sorting if every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Hot join keys are split even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 SESSION_DEFAULTS = {
     **TUNING_DEFAULTS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A stream's batch generates more than the default of 100 classes, and would compile them all anew each time.
@@ -80,6 +81,14 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/skylag/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new workspace that the enclosing :func:`scratch_scope`, if there is one, removes."""
+    path = new_workspace(spark, purpose)
+    if (made := _scratch_paths.get()) is not None:
+        made.append(path)
+    return path
+
+
 def zoneless(rows: DataFrame) -> DataFrame:
     """``rows`` as they are written to Parquet: with timestamps in zoneless UTC microseconds, like the inputs.
 
@@ -96,16 +105,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     planner a measured size on which to decide between broadcasting and shuffling.
     """
     spark = rows.sparkSession
-    path = new_workspace(spark, "rows")
+    path = scratch_path(spark, "rows")
     zoneless(rows).write.parquet(path)
-    if (made := _scratch_paths.get()) is not None:
-        made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the intermediate copies that it made on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(materialize, build())
+
+
+def release_shuffle_files(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished jobs now, instead of at its next periodic garbage collection."""
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the copies that :func:`materialize` itself wrote inside, and nothing else.
+    """On leaving, remove the scratch folders that were made inside, such as materialized copies, and nothing else.
 
     Results have to be written or collected inside the scope, because they may read those copies.
     """
