@@ -36,6 +36,20 @@ def attach(docs: DataFrame, results: DataFrame, by: Sequence[str] = ()) -> DataF
     return lookup(rows, results, ROW_KEY, match_nulls=True).select(*named_columns(docs, without=added), *added)
 
 
+def keep_once(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each row of ``keys``, which holds a ``ROW_KEY`` and ``n_rows``, how many have it.
+
+    Of several, that which sorts first as JSON stays. Only these few take the second shuffle that this needs.
+    """
+    rows = numbered_columns(docs, doc_id=F.col("doc_id"), row_hash=_row_hash(()))
+    kept = lookup(rows, keys.where("n_rows = 1"), ROW_KEY, "left_semi", match_nulls=True)
+    if not keys.where("n_rows > 1").isEmpty():
+        repeated = lookup(rows, keys.where("n_rows > 1"), ROW_KEY, "left_semi", match_nulls=True)
+        row = F.struct(*rows.columns)
+        kept = kept.union(repeated.groupBy(*ROW_KEY).agg(F.min_by(row, F.to_json(row)).alias("row")).select("row.*"))
+    return kept.select(*named_columns(docs))
+
+
 def numbered_columns(docs: DataFrame, **working: Column) -> DataFrame:
     """``docs`` with its columns renamed by position, so that none can clash with the ``working`` columns."""
     numbers = [f"column_{number}" for number in range(len(docs.columns))]

@@ -7,11 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylag.llm import quality, secret_scan
+from skylag.llm import pii_candidates, quality, secret_scan
+from skylag.llm.decontamination import find_leaks
 from skylag.llm.documents import whole_text
+from skylag.llm.html_extraction import extract_main_text, train_extractor
+from skylag.llm.html_training_set import training_pages
+from skylag.llm.jaccard_join import JaccardJoin
 from skylag.llm.line_dedup import dedup_lines
+from skylag.llm.packing import plan_sequences
+from skylag.llm.pii import train_pii_model
+from skylag.llm.pii_training_set import training_texts
 from skylag.llm.sharding import write_shards
+from skylag.llm.substring_dedup import dedup_substrings
 from skylag.llm.tables import read_table, read_texts
+from skylag.llm.tokens import Tokenizer
 from skylag.session import scratch_path
 
 
@@ -35,6 +44,46 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept", "robust_distance")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its menus, adverts, notices and comments."""
+    extracted = extract_main_text(read_texts(spark, data_dir, "pages"), train_extractor(training_pages(spark)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and the closest one with its place."""
+    searched = find_leaks(read_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    closest = F.get("leaks", F.array_position("leaks.similarity", F.array_max("leaks.similarity")).cast("int") - 1)
+    return searched.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("bigint").alias("n_items"),
+        closest["item_id"].alias("item_id"),
+        F.coalesce(closest["similarity"], F.lit(0.0)).alias("similarity"),
+        closest["start"].alias("leak_start"),
+        closest["end"].alias("leak_end"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts of the well-formed kinds, and every span that is to be redacted."""
+    docs = read_texts(spark, data_dir)
+    found = train_pii_model(training_texts(spark)).find(docs)
+    certain = F.filter("personal_data", lambda span: span["certain"])
+    return found.select("doc_id", *_span_report("personal_data", certain, pii_candidates.CERTAIN_KINDS))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 400 bytes that occur twice or more, and a digest of the rest."""
+    return dedup_substrings(read_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as sixteen shuffled shards of equal row counts, and list what the files hold."""
     shards = write_shards(read_table(spark, data_dir, "documents"), scratch_path(spark, "shards"))
@@ -49,6 +98,16 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents share 80 percent of its five-word shingles."""
+    return JaccardJoin().with_classes(read_texts(spark, data_dir)).select("doc_id", "class_id", "n_links", "class_size")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document goes in training sequences of 512 to 8,192 tokens."""
+    return plan_sequences(read_texts(spark, data_dir), Tokenizer(spark)).drop("row_hash")
+
+
 def _count(spans: Column | str, field: str, value: str) -> Column:
     return F.size(F.filter(spans, lambda span: span[field] == value)).cast("bigint").alias(f"n_{value}")
 
