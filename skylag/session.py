@@ -28,6 +28,8 @@ TUNING_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Hot join keys are split even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows differ too much in size for a row count alone to bound what a Python worker is handed.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16MB",
 }
 SESSION_DEFAULTS = {
     **TUNING_DEFAULTS,
@@ -92,7 +94,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def zoneless(rows: DataFrame) -> DataFrame:
     """``rows`` as they are written to Parquet: with timestamps in zoneless UTC microseconds, like the inputs.
 
-    Spark's default, INT96, is slower and has no statistics for a filter to skip row groups by.
+    Spark's default, INT96, is slower. Spark skips no row groups by either, so tables prune by their period folders.
     """
     times = [name for name, data_type in rows.dtypes if data_type == "timestamp"]
     return rows.withColumns({name: F.expr(f"CAST(`{name}` AS timestamp_ntz)") for name in times})
