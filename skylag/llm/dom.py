@@ -24,7 +24,14 @@ FRINGE_ROLES = ("nav", "header", "footer", "aside", "form")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("script style title noscript template svg iframe object canvas select textarea button".split())
 # The open elements that a start tag ends. Any block also ends a paragraph or heading.
-ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+ENDS = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 # Words in class, id and role attributes, by what they suggest.
 CUES = {
     "content": "article content main post entry story body text prose",
@@ -138,7 +145,7 @@ class _TreeBuilder(HTMLParser):
     def build(self, html: str) -> None:
         self._open.append(("", True, False))
         self._path.append(("", self._add_node(_PAGE)))
-        self.feed(html.removeprefix("﻿"))
+        self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
         self.close()
         self._close_through("")
 

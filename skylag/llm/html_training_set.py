@@ -54,7 +54,8 @@ class _Layout:
             article = self._box("header", article + self._marked("tool", 0.5))
         for _ in range(self._random.choice((1, 1, 1, 2, 4))):
             blocks = "".join(self._block() for _ in range(self._random.choice((1, 1, 2, 3, 5, 8, 14))))
-            article += self._random.choice((blocks, blocks, self._box("content", blocks), f"<section>{blocks}</section>"))
+            enclosed = (self._box("content", blocks), f"<section>{blocks}</section>")
+            article += self._random.choice((blocks, blocks, *enclosed))
         article += self._marked("tool", 0.2) + self._marked("footer", 0.1) + self._marked("comment", 0.1)
         article = f"<article>{article}</article>" if self._chance(self._semantic) else self._box("content", article)
         column = above + article + self._parts(sidebar=0.2, comment=0.4, tool=0.2)
@@ -92,17 +93,17 @@ class _Layout:
             count = self._random.randint(1, most)
             return "".join(form.format(self._words(1, 4), self._words(3, words)) for _ in range(count))
 
-        links = f"<ul>{repeated('<li><a>{}</a></li>', 6, 3)}</ul>" if self._chance(0.5) else repeated("<a>{}</a> ", 8, 3)
+        is_list = self._chance(0.5)
+        links = "<ul>" + repeated("<li><a>{}</a></li>", 6, 3) + "</ul>" if is_list else repeated("<a>{}</a> ", 8, 3)
         prose = self._random.choice(("{}", "<p>{}</p>", "<p>{} <a>more</a></p>")).format(self._words(2, 35))
         heading = f"<h3>{self._words(1, 3)}</h3>" if self._chance(0.6) else ""
-        remark = self._random.choice(
-            ("<div><a>{}</a><p>{}</p></div>", "<article><b>{}</b><p>{}</p></article>", "<div><p>{}: {}</p></div>")
-        )
+        teaser = "<div><a>{}</a><p>{}</p></div>"
+        remark = self._random.choice((teaser, "<article><b>{}</b><p>{}</p></article>", "<div><p>{}: {}</p></div>"))
         choices = {
             "menu": (links,),
             "header": (links, prose, f"<h1><a>{self._words(1, 3)}</a></h1>{links}", f"<h1>{self._words(1, 3)}</h1>"),
             "footer": (f"&copy; {self._words(2, 25)}", f"{links}<p>&copy; {self._words(2, 12)}</p>", prose + links),
-            "sidebar": (heading + links, heading + prose + links, heading + repeated("<div><a>{}</a><p>{}</p></div>", 3, 25)),
+            "sidebar": (heading + links, heading + prose + links, heading + repeated(teaser, 3, 25)),
             "notice": (prose,),
             "advert": (prose, f"<a>{self._words(2, 10)}</a>"),
             "comment": (heading + repeated(remark, 5, 90),),

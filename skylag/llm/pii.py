@@ -45,8 +45,9 @@ class PiiModel:
         """
         threshold = F.create_map(*(F.lit(part) for entry in self.thresholds.items() for part in entry))[F.col("kind")]
         scored = materialize(_scored(self.trees, propose(keyed(docs))))
-        outermost_first = Window.partitionBy(*ROW_KEY).orderBy("start", *map(F.desc, ("end", "certain", "score")), "kind")
-        reach = F.max("end").over(outermost_first.rowsBetween(Window.unboundedPreceding, -1))
+        outermost_first = ("start", F.desc("end"), F.desc("certain"), F.desc("score"), "kind")
+        earlier = Window.partitionBy(*ROW_KEY).orderBy(*outermost_first).rowsBetween(Window.unboundedPreceding, -1)
+        reach = F.max("end").over(earlier)
         selected = (
             scored.where(F.col("certain") | (F.col("score") >= threshold))
             .withColumn("is_covered", F.coalesce(reach >= F.col("end"), F.lit(False)))
@@ -56,7 +57,7 @@ class PiiModel:
         return found.withColumn("personal_data", F.coalesce("personal_data", F.array()))
 
     def redact(self, docs: DataFrame) -> DataFrame:
-        """As :meth:`find`, with each span of ``text`` replaced by a tag like ``<EMAIL>``; overlapping ones share one."""
+        """As :meth:`find`, with each span of ``text`` replaced by a tag like ``<EMAIL>``; overlaps share a tag."""
         return self.find(docs).withColumn("text", F.udf(_redacted, useArrow=False)(whole_text(), "personal_data"))
 
 
@@ -98,7 +99,8 @@ def _calibrated_thresholds(held_out: DataFrame, miss_cost: float) -> dict[str, f
     """Of equally good thresholds the middle one, which for a kind without examples is one half."""
     score_bin = F.least(F.floor(F.col("score") * _SCORE_BINS), F.lit(_SCORE_BINS - 1))
     counts = {kind: np.zeros((2, _SCORE_BINS)) for kind in KINDS}
-    for kind, label, number, count in held_out.where("NOT certain").groupBy("kind", "label", score_bin).count().collect():
+    histogram = held_out.where("NOT certain").groupBy("kind", "label", score_bin).count()
+    for kind, label, number, count in histogram.collect():
         counts[kind][label, number] = count
     thresholds = {}
     for kind, (negatives, positives) in counts.items():

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 DISTINCT_FORMS = {
     "email": ("?@?.com", "?.?##@?.example.org", "?+?@mail#.?.net", "? [at] ? [dot] com", "?.?(at)?.org"),
     "ip": ("1##.##.1##.#", "##.20#.#.##", "2~~~:~~~~:~~~:~~~~:~~:~~~~:~~~~:~~~", "2001:~~~::~~~~:~~"),
-    "card": ("4###############", "4### #### #### ####", "5###-####-####-####", "37## ###### #####", "4###.####.####.####"),
+    "card": (
+        "4###############", "4### #### #### ####", "5###-####-####-####", "37## ###### #####", "4###.####.####.####"
+    ),
     "phone": ("+1 (###) ###-####", "+44 ## #### ####", "+49##########", "+1-###-###-####", "(2##) ###-####"),
     "ssn": ("1##-##-####", "5##-##-####"),
     "iban": ("DE00 #### #### #### #### ##", "GB00NWBK##############", "ES00######################"),

@@ -47,8 +47,8 @@ def dedup_substrings(
     """Remove each byte of UTF-8 that is covered by a string of ``min_bytes`` that also starts anywhere else.
 
     All occurrences go, in the same document or in others, overlapping or not; no match crosses documents. Adds
-    ``n_bytes`` (before), ``removed_spans`` (the maximal removed runs: start, exclusive end) and ``kept_bytes``. ``text``
-    becomes the kept bytes, with U+FFFD where a cut divides a character.
+    ``n_bytes`` (before), ``removed_spans`` (the maximal removed runs: start, exclusive end) and ``kept_bytes``.
+    ``text`` becomes the kept bytes, with U+FFFD where a cut divides a character.
 
     A shard of any size streams through its task in blocks of about ``block_bytes``. A queue keeps ``page_tuples`` in
     memory and spills the rest to the shared folder, which PyArrow must be able to reach.

@@ -61,8 +61,9 @@ def test_messages_give_the_marginals_and_gradient_of_full_enumeration():
 
 def test_blocks_are_decoded_and_broken_markup_is_repaired():
     html = (
-        "<title>t</title><script>var end='</p>';</script><!-- <p>note</p> --><![odd]><p> a&amp;b\n &#233;<b>c</b>&lt;i&gt;"
-        "<br>next<p>open <i>end</div></p>after<p hidden>no<p style='display: none'>no</p><select><option>no</select>1 < 2"
+        "<title>t</title><script>var end='</p>';</script><!-- <p>note</p> --><![odd]>"
+        "<p> a&amp;b\n &#233;<b>c</b>&lt;i&gt;<br>next<p>open <i>end</div></p>after"
+        "<p hidden>no<p style='display: none'>no</p><select><option>no</select>1 < 2"
     )
     assert list(Pages([html]).blocks.values()) == ["a&b éc<i>", "next", "open end", "after", "1 < 2"]
 

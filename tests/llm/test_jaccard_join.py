@@ -14,7 +14,8 @@ from tests.llm.corpus import collected, documents, edited, numbered, odd_rows, p
 
 WORDS = [f"w{number}" for number in range(400)]
 CHAIN = [" ".join(WORDS[start : start + 94]) for start in (0, 10, 20, 31)]
-TEXTS = [*CHAIN, "one two", "one \n two", "two one", "One two", prose(1, 300), edited(prose(1, 300), 150), prose(1, 300)]
+SHORT = ["one two", "one \n two", "two one", "One two"]
+TEXTS = [*CHAIN, *SHORT, prose(1, 300), edited(prose(1, 300), 150), prose(1, 300)]
 
 
 def by_brute_force(rows, threshold=0.8):
@@ -50,8 +51,8 @@ def test_dense_groups_and_shared_passages_are_split_and_tiled_without_losing_a_l
         *(f"{prose('shared', 90)} {prose(seed // 2, 90)} {seed}" for seed in range(160)),
         *[prose("dense", 200)] * 40,
     ]
-    join = JaccardJoin(bucket_limit=8, block_sets=30)
-    assert classes_of(collected(join.with_classes(documents(spark, numbered(texts))))) == by_brute_force(numbered(texts))
+    join, rows = JaccardJoin(bucket_limit=8, block_sets=30), numbered(texts)
+    assert classes_of(collected(join.with_classes(documents(spark, rows)))) == by_brute_force(rows)
 
 
 def test_one_row_of_each_class_stays(spark):

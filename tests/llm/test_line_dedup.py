@@ -14,8 +14,9 @@ from tests.support import assert_same_rows, stopping
 
 def without_common_lines(texts, min_documents):
     split = [(text or "").split("\n") for text in texts]
-    counts = Counter(key for lines in split for key in {line.encode().strip().lower() for line in lines} if key)
-    return ["\n".join(line for line in lines if counts[line.encode().strip().lower()] < min_documents) for lines in split]
+    keys = {line: line.encode().strip().lower() for lines in split for line in lines}
+    counts = Counter(key for lines in split for key in set(map(keys.get, lines)) if key)
+    return ["\n".join(line for line in lines if counts[keys[line]] < min_documents) for lines in split]
 
 
 def test_lines_go_from_every_document_once_enough_have_them(spark):

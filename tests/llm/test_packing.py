@@ -52,7 +52,8 @@ def test_several_lengths_cost_less_than_the_longest_alone():
 
 
 def test_every_token_is_packed_once_and_comes_back(spark, tokenizer, encoding):
-    rows = [*numbered(prose(seed, seed) for seed in range(150)), *odd_rows(), (500, "x" * 9000 + " " * 9000, None, None)]
+    texts = [*(prose(seed, seed) for seed in range(150)), "x" * 9000 + " " * 9000]
+    rows = [*numbered(texts), *odd_rows()]
     docs, costs = documents(spark, rows, "offset", "n_tokens"), training_costs((64, 256, 1024), 8, 4096)
     plan = materialize(plan_sequences(docs, tokenizer, costs, pool_pieces=100))
     sequences = {row["sequence_id"]: row for row in fill_sequences(docs, plan, tokenizer).collect()}

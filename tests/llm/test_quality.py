@@ -8,7 +8,11 @@ from skylag.llm.robust import GROUP, chi_square_quantile, fit_mcd, with_distance
 from tests.llm.corpus import collected, documents, numbered, odd_rows, prose, runs_python
 
 # Deliberately corrupted text, made up for the test.
-JUNK = [prose(1, 150).upper().replace(" ", "!! "), prose(2, 150).replace(" ", " | "), prose(3, 150).replace(" ", "$$$ ")]
+JUNK = [
+    prose(1, 150).upper().replace(" ", "!! "),
+    prose(2, 150).replace(" ", " | "),
+    prose(3, 150).replace(" ", "$$$ "),
+]
 ROWS = [
     *numbered(prose(seed, 40 + 5 * seed) for seed in range(90)),
     *((100 + n, f"{JUNK[n % 3]} {prose(n, 2)}", "en", "web") for n in range(24)),
@@ -67,7 +71,8 @@ def test_what_is_usual_depends_on_the_source(judged):
 
 def test_the_estimate_ignores_a_cluster_of_outliers(spark):
     generator, covariance = np.random.default_rng(0), np.array([[100.0, 60], [60, 100]])
-    points = np.vstack([generator.multivariate_normal([5, -5], covariance, 3000), generator.normal([40, -40], 2, (900, 2))])
+    usual = generator.multivariate_normal([5, -5], covariance, 3000)
+    points = np.vstack([usual, generator.normal([40, -40], 2, (900, 2))])
     rows = spark.createDataFrame([(1, *point) for point in points.tolist()], f"{GROUP} int, a double, b double")
     estimates = fit_mcd(rows, ["a", "b"])
     (estimate,) = estimates.collect()

@@ -94,9 +94,9 @@ def test_tables_without_any_window(spark, texts):
 
 
 def test_the_query_equals_brute_force(spark, small_data):
-    rows = stored(small_data, "documents")
+    texts = {row["doc_id"]: row["text"] for row in stored(small_data, "documents")}
     expected = {
-        (row["doc_id"], len(row["text"].encode()), len(row["text"].encode()) - len(kept), len(spans), sha256(kept).hexdigest())
-        for row, (spans, kept) in zip(rows, by_brute_force([row["text"] for row in rows], 400))
+        (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
+        for (doc_id, text), (spans, kept) in zip(texts.items(), by_brute_force(texts.values(), 400))
     }
     assert set(map(tuple, queries.substring_dedup(spark, small_data).collect())) == expected
