@@ -23,23 +23,18 @@ from skylag.session import map_concurrently, materialize, summary_frame
 
 log = logging.getLogger(__name__)
 
-# Steps in °C, km/h and mm, about as fine as the 32 bins that the trees split on anyway. They leave some thousands
-# of distinct weathers, into which any number of flights is pooled before the first tree is grown.
-WEATHER_STEPS = {"temperature_2m": 1.0, "wind_speed_10m": 1.0, "precipitation": 0.1}
-
 
 def train_on_known_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """Fit boosted trees and a forest to the raw departure delay, on the weather last reported before departure.
 
     Returns each flight with a delay, its ``label``, ``is_test`` and both predictions, in minutes.
     """
-    features = [f"dep_{name}" for name in WEATHER_STEPS]
-    stepped = {name: F.rint(F.col(name) / step) * step for name, step in WEATHER_STEPS.items()}
-    readings = stored_readings(weather, list(WEATHER_STEPS)).withColumns(stepped)
+    features = [f"dep_{name}" for name in BASIC_VARIABLES]
+    readings = stored_readings(weather, BASIC_VARIABLES)
     rows = _delay_examples(point_in_time_view(flights, readings).where(F.isnotnull("dep_delay")), features)
     if rows.isEmpty():
         return rows.drop(*features).withColumns(dict.fromkeys(["boosted_prediction", "forest_prediction"], F.lit(0.0)))
-    learners = [Boosted(trees=100, rate=0.1), Forest(trees=100, depth=10, features_per_split="all")]
+    learners = [Boosted(trees=100, rate=0.1), Forest(trees=100, depth=10)]
     boosted, forest = map_concurrently(
         rows.sparkSession, lambda learner: fit(learner, rows.where("NOT is_test"), features), learners
     )
@@ -54,18 +49,17 @@ def train_on_known_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
 def train_on_hour_slots(flights: DataFrame, responses: DataFrame, origins: Sequence[str]) -> DataFrame:
     """Fit boosted trees to the raw delay of departures from ``origins``, straight from one-day weather payloads.
 
-    Returns each covered flight's ``label``, ``is_test`` and ``prediction``, in minutes. With nothing to train on,
-    no delay is predicted.
+    Returns each covered flight's ``label``, ``is_test`` and ``prediction``, in minutes. Without covered flights
+    there are no rows; if all of them are held out, it fails.
     """
     indicators = one_hot("dep_airport", origins, "dep_airport")
     features = ["dep_hour", "day_of_week", *BASIC_VARIABLES, *indicators]
     slots = with_hour_slot(flights.where(F.col("dep_airport").isin(list(origins))), responses)
     rows = _delay_examples(slots.withColumns(indicators), features)
-    try:
-        model = fit(Boosted(trees=100), rows.where("NOT is_test"), features)
-    except NoDataError:
-        log.warning("No training flight from %s has a day payload.", ", ".join(origins))
-        return rows.drop(*features).withColumn("prediction", F.lit(0.0))
+    if rows.isEmpty():
+        log.warning("No flight from %s has a day payload.", ", ".join(origins))
+        return rows.drop(*features).withColumn("prediction", F.lit(None).cast("double"))
+    model = fit(Boosted(trees=100), rows.where("NOT is_test"), features)
     scored = model.predict(rows).drop(*features)
     log.info("Hold-out MAE: %s minutes.", evaluate(scored.where("is_test"))["mae"])
     return scored

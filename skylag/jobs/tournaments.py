@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.models.regressors import Boosted, Forest
@@ -13,7 +14,7 @@ from skylag.models.trials import Trial, rank_runs, run_trials
 from skylag.operators.splits import in_leading_percent, in_random_share
 from skylag.plans import features
 from skylag.plans.flights import delay_momentum, in_time_order
-from skylag.plans.weather import stored_readings
+from skylag.plans.weather import is_extreme, stored_readings
 from skylag.session import materialize
 from skylag.sources.inputs import Inputs
 
@@ -23,27 +24,56 @@ TARGET_ENDS = {"departure": "dep", "arrival": "arr"}
 SPLIT_STRATEGIES = ("random", "chronological")
 
 
+@dataclass(frozen=True, eq=False)
+class Subset:
+    """Some of the flights, by a ``condition`` on their airports, departure delay or features."""
+
+    name: str
+    condition: Column
+
+    @classmethod
+    def routes(cls, origins: Sequence[str], destination: str, name: str = "home_routes") -> Subset:
+        from_origins = F.col("dep_airport").isin([origin.strip().lower() for origin in origins])
+        return cls(name, from_origins & (F.col("arr_airport") == destination.strip().lower()))
+
+    @classmethod
+    def delayed(cls, over_minutes: int = 5) -> Subset:
+        return cls("delayed", F.col("dep_delay") > over_minutes)
+
+    @classmethod
+    def extreme_weather(cls) -> Subset:
+        return cls("extreme_weather", is_extreme("_dep"))
+
+
 def model_tournament(inputs: Inputs, store: str, hubs: Sequence[str], split: str = "random") -> DataFrame:
     """Rank a forest and boosted trees on departure and on arrival delay, for flights from ``hubs``.
 
     A ``random`` split holds out a fifth. A ``chronological`` one holds out the latest 5%, and so shows how the
     models do on flights from after their training data.
     """
-    rows = _split_matrix(inputs, hubs, split)
-    trials = [
-        Trial(target, "all", learner, rows, features.tournament_features(hubs), f"{end}_label")
-        for target, end in TARGET_ENDS.items()
-        for learner in (Forest(trees=200), Boosted())
-    ]
+    trials = _contest(_split(_matrix(inputs, hubs), split), hubs, split)
     ranked = rank_runs(run_trials(inputs.spark, store, f"{split}_tournament", trials))
     winner = ranked.where("is_winner").first()
     log.info("The %s model of %s delay wins; it relies most on %s.", winner.model, winner.target, winner.top_features)
     return ranked
 
 
+def subset_tournament(
+    inputs: Inputs, store: str, hubs: Sequence[str], contests: Sequence[tuple[Subset, str]]
+) -> DataFrame:
+    """Hold the contest of :func:`model_tournament` within each subset alone, under the split paired with it."""
+    matrix = materialize(_matrix(inputs, hubs, also=("dep_airport", "arr_airport", "dep_delay")))
+    trials = [
+        trial
+        for subset, split in contests
+        for trial in _contest(_split(matrix.where(subset.condition), split), hubs, split, subset.name)
+    ]
+    return run_trials(inputs.spark, store, "subset_tournament", trials)
+
+
 def feature_set_ablation(inputs: Inputs, store: str, hubs: Sequence[str]) -> DataFrame:
     """Measure, on one random split, what the far end's weather, the hub and the time of day each add."""
-    rows = features.with_bin_indicators(_split_matrix(inputs, hubs, "random"))
+    rows = features.with_bin_indicators(_split(_matrix(inputs, hubs), "random"))
     both_ends = [*features.weather_features("dep"), *features.weather_features("arr")]
     trials = [
         Trial(target, name, learner, rows, columns, f"{end}_label")
@@ -73,20 +103,31 @@ def sequence_tournament(inputs: Inputs, store: str, airport: str) -> DataFrame:
     )
     with_weather = [*features.SEQUENCE_WEATHER_FEATURES, *features.MOMENTUM_FEATURES]
     trials = [
-        Trial(
-            "departure", "time_prev10", Forest(trees=300, features_per_split="all"), plain, features.MOMENTUM_FEATURES
-        ),
-        Trial("departure", "time_prev10", Boosted(), plain, features.MOMENTUM_FEATURES),
-        Trial("departure", "weather_time_prev10", Forest(trees=300), weathered, with_weather),
-        Trial("departure", "weather_time_prev10", Boosted(trees=100, depth=5), weathered, with_weather),
+        Trial("departure", name, learner, rows, columns, split_strategy="chronological")
+        for name, rows, columns, boosted in (
+            ("time_prev10", plain, features.MOMENTUM_FEATURES, Boosted()),
+            ("weather_time_prev10", weathered, with_weather, Boosted(trees=100, depth=5)),
+        )
+        for learner in (Forest(trees=300), boosted)
     ]
     return run_trials(inputs.spark, store, f"sequence_tournament_{code}", trials)
 
 
-def _split_matrix(inputs: Inputs, hubs: Sequence[str], split: str) -> DataFrame:
+def _contest(rows: DataFrame, hubs: Sequence[str], split: str, subset: str = "all") -> list[Trial]:
+    return [
+        Trial(target, "all", learner, rows, features.tournament_features(hubs), f"{end}_label", split, subset)
+        for target, end in TARGET_ENDS.items()
+        for learner in (Forest(trees=200), Boosted())
+    ]
+
+
+def _matrix(inputs: Inputs, hubs: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
+    return features.tournament_matrix(inputs.flights, stored_readings(inputs.weather), hubs, also)
+
+
+def _split(matrix: DataFrame, split: str) -> DataFrame:
     if split not in SPLIT_STRATEGIES:
         raise ValueError(f"Unknown split strategy {split!r}; choose one of {', '.join(SPLIT_STRATEGIES)}.")
-    matrix = features.tournament_matrix(inputs.flights, stored_readings(inputs.weather), hubs)
     if split == "chronological":
         return _hold_out_latest(matrix, train_percent=95)
     return materialize(matrix.withColumn("is_test", in_random_share(["ingest_seq"], 0.2)))

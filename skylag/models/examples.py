@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.errors import NoDataError
+from skylag.operators.splits import in_random_share
 from skylag.session import shared_folder
 
 # Feature values per training task. Every tree level is a Spark job, so tiny tasks cost more than they compute;
@@ -31,6 +32,11 @@ def _filled(name: str, mean: float) -> str:
     return f"coalesce({_finite(name)}, double('{mean!r}'))"
 
 
+def _steady(mean: float) -> float:
+    """Twelve digits hide the order in which the tasks' sums were added."""
+    return float(f"{mean:.12g}")
+
+
 @dataclass(frozen=True)
 class Examples:
     """Labelled ``rows``, each with a hash of its key as ``example``, and what one pass over them has found."""
@@ -38,9 +44,9 @@ class Examples:
     rows: DataFrame
     means: Mapping[str, float]
     n_rows: int
-    n_distinct: int
     label_mean: float
     label_std: float
+    first_example: int
 
     @classmethod
     def profile(
@@ -49,54 +55,41 @@ class Examples:
         labelled = rows.where(F.isnotnull(label)).select(
             F.xxhash64(*key).alias("example"), F.col(label).cast("double").alias("label"), *features
         )
-        fingerprint = f"xxhash64({', '.join(['0', *[f'`{name}`' for name in features]])})"
-        totals = ("count(*)", f"approx_count_distinct({fingerprint}, 0.15)", "avg(label)", "stddev_pop(label)")
+        totals = ("count(*)", "avg(label)", "stddev_pop(label)", "min(example)")
         summary = labelled.selectExpr(*totals, *[f"avg({_finite(name)})" for name in features])
-        n_rows, n_distinct, label_mean, label_std, *averages = summary.collect()[0]
+        n_rows, label_mean, label_std, first, *averages = summary.collect()[0]
         if not n_rows:
             raise NoDataError(f"No training row has a value for {label}.")
-        # Twelve digits hide the order in which the tasks' sums were added.
         means = {
-            name: float(f"{mean or 0.0:.12g}")
+            name: _steady(mean or 0.0)
             for name, mean in zip(features, averages)
             if mean is not None or not drop_empty_features
         }
         if not means:
             raise NoDataError("No feature has a value in any training row.")
-        return cls(labelled, means, n_rows, n_distinct, label_mean, label_std)
+        return cls(labelled, means, n_rows, _steady(label_mean), label_std, first)
 
-    def share_of(self, n_rows: int) -> float:
-        """``n_rows`` as a share of the total weight, kept low enough for a small sample to be split at all."""
-        return min((n_rows - 0.5) / self.n_rows, 0.1)
+    def with_slice(self, name: str, share: float, seed: int) -> Examples:
+        """Mark a random ``share`` of the rows as ``name``. The first example goes on both sides, so none is empty."""
+        # The same key decides the hold-out, so the slice is drawn from the hash and not from the key itself.
+        drawn = F.array(in_random_share(["example"], share, seed))
+        sides = F.when(F.col("example") == self.first_example, F.lit([False, True])).otherwise(drawn)
+        return replace(self, rows=self.rows.withColumn(name, F.explode(sides)))
 
     def vectors(self) -> DataFrame:
         """``label`` and ``features``, straight from the scan."""
         return self.rows.select("label", feature_vector(self.means).alias("features"))
 
-    def for_trees(self, group: Column | None = None, n_groups: int = 1, trees_per_pass: int = 1) -> DataFrame:
-        """``label``, ``weight``, ``group`` and ``features``, checkpointed for the many passes of a tree learner.
-
-        Flights of one airport and hour share their features. Where that at least halves the rows, those with equal
-        features and ``group`` are pooled into one, weighted by their number and labelled with their mean. Under
-        squared error every split then has the same gain and every leaf the same value as before, and the cost of a
-        pass stops growing with traffic.
+    def for_trees(self, trees_per_pass: int = 1, **columns: Column) -> DataFrame:
+        """Every row's ``label``, ``features`` and ``columns``, checkpointed for the many passes of a tree learner.
 
         The layout follows a hash. That evens out the tasks, and makes MLlib's sampling, and so the model,
         independent of how the input happens to be partitioned.
         """
-        spark, features = self.rows.sparkSession, list(self.means)
-        rows = self.rows.withColumns({"group": F.lit(0) if group is None else group, "weight": F.lit(1)})
-        n_examples = self.n_rows
-        if 2 * n_groups * self.n_distinct <= self.n_rows:
-            n_examples = n_groups * self.n_distinct
-            rows = rows.groupBy("group", *features).agg(
-                F.min("example").alias("example"),
-                F.round(F.avg("label"), 9).alias("label"),
-                F.count("*").alias("weight"),
-            )
-        n_values = n_examples * len(features)
+        spark, n_values = self.rows.sparkSession, self.n_rows * len(self.means)
         worthwhile = math.ceil(n_values * math.ceil(trees_per_pass / 10) / MIN_VALUES_PER_TASK)
         tasks = max(min(worthwhile, spark.sparkContext.defaultParallelism), math.ceil(n_values / MAX_VALUES_PER_TASK))
-        laid_out = rows.repartition(tasks, "example").sortWithinPartitions("example")
+        laid_out = self.rows.repartition(tasks, "example").sortWithinPartitions("example")
+        wanted = {"label": F.col("label"), "features": feature_vector(self.means), **columns}
         shared_folder(spark)
-        return laid_out.select("label", "weight", "group", feature_vector(self.means).alias("features")).checkpoint()
+        return laid_out.select(*[value.alias(name) for name, value in wanted.items()]).checkpoint()

@@ -27,6 +27,7 @@ class ModelRegistry:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._loaded: FittedModel | None = None
 
     def register(
         self,
@@ -74,13 +75,15 @@ class ModelRegistry:
         return newest is not None and newest["trained_on"] == json.dumps(trained_on, sort_keys=True)
 
     def load(self, name: str) -> FittedModel:
-        """The latest version's model."""
+        """The latest version's model. A saved model never changes, so the same one is not read twice in a row."""
         newest = self.latest(name)
         if newest is None:
             raise ModelNotFoundError(f"No version of the model {name} is registered in {self.folder}.")
         if not newest["model_path"]:
             raise ModelNotFoundError(f"The latest record of the model {name} in {self.folder} names no saved model.")
-        return FittedModel.load(self.spark, newest["model_path"])
+        if self._loaded is None or self._loaded.path != newest["model_path"]:
+            self._loaded = FittedModel.load(self.spark, newest["model_path"])
+        return self._loaded
 
     def _journal(self, name: str) -> Journal:
         return Journal(self.spark, f"{self.folder}/{name}/versions")

@@ -22,7 +22,7 @@ from skylag.errors import ModelNotFoundError
 from skylag.files import Folder
 from skylag.models.examples import Examples, feature_vector
 from skylag.operators.encoding import align_features
-from skylag.operators.splits import DEFAULT_SEED, in_random_share
+from skylag.operators.splits import DEFAULT_SEED
 
 
 @dataclass(frozen=True)
@@ -36,40 +36,46 @@ class Boosted:
     trees: int = 10
     depth: int = 6
     rate: float = 0.3
-    min_leaf_rows: int = 20
+    bins: int = 32
+    min_leaf_rows: int = 1
     validation_share: float = 0.0
 
     def fit(self, examples: Examples, seed: int) -> RegressionModel:
         # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
         boosting = GBTRegressor(maxIter=self.trees, maxDepth=self.depth, stepSize=self.rate / 2, seed=seed)
-        boosting.setWeightCol("weight").setMinWeightFractionPerNode(examples.share_of(self.min_leaf_rows))
-        if self.validation_share * examples.n_rows < self.min_leaf_rows:
+        boosting.setMaxBins(self.bins).setMinInstancesPerNode(self.min_leaf_rows)
+        if not self.validation_share:
             return boosting.fit(examples.for_trees())
-        # The same key decides the hold-out, so the slice is drawn from the hash and not from the key itself.
-        vectors = examples.for_trees(in_random_share(["example"], self.validation_share, seed), n_groups=2)
-        return boosting.setValidationIndicatorCol("group").setParams(validationTol=1e-7).fit(vectors)
+        vectors = examples.with_slice("validates", self.validation_share, seed).for_trees(validates=F.col("validates"))
+        return boosting.setValidationIndicatorCol("validates").setParams(validationTol=1e-7).fit(vectors)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest; ``features_per_split`` is an MLlib feature subset strategy."""
+    """A random forest; ``features_per_split`` is an MLlib feature subset strategy.
+
+    It learns the label's deviation from its mean, so a tree whose bootstrap sample is empty predicts that mean.
+    """
 
     kind: ClassVar[str] = "forest"
     trees: int = 100
-    depth: int = 7
-    features_per_split: str = "sqrt"
-    min_leaf_rows: int = 5
+    depth: int = 10
+    features_per_split: str = "all"
+    min_leaf_rows: int = 1
+    bootstrap: bool = True
 
     def fit(self, examples: Examples, seed: int) -> RegressionModel:
         forest = RandomForestRegressor(
-            numTrees=self.trees, maxDepth=self.depth, featureSubsetStrategy=self.features_per_split, seed=seed
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            featureSubsetStrategy=self.features_per_split,
+            minInstancesPerNode=self.min_leaf_rows,
+            bootstrap=self.bootstrap,
+            # Every running task holds this much in histograms; less only means more passes.
+            maxMemoryInMB=64,
+            seed=seed,
         )
-        forest.setWeightCol("weight").setMinWeightFractionPerNode(examples.share_of(self.min_leaf_rows))
-        # With a handful of examples a bootstrap sample can come out empty, and its tree would predict 0.
-        forest.setBootstrap(examples.n_rows >= 30 and examples.n_distinct >= 4)
-        # Equal rows are pooled into eight random buckets, so a tree's bootstrap sample hardly ever misses them all.
-        bucket = F.shiftrightunsigned("example", 61)
-        return forest.fit(examples.for_trees(bucket, n_groups=8, trees_per_pass=self.trees))
+        return forest.fit(examples.for_trees(self.trees, label=F.col("label") - examples.label_mean))
 
 
 @dataclass(frozen=True)
@@ -109,6 +115,8 @@ class FittedModel:
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the model's prediction to every row."""
         scored = self.regressor.transform(self.vectorize(rows))
+        if self.kind == Forest.kind:
+            scored = scored.withColumn("prediction", F.col("prediction") + self.label_mean)
         return scored.drop("features").withColumnRenamed("prediction", output)
 
     def importances(self) -> list[tuple[str, float]]:

@@ -114,10 +114,13 @@ def tournament_features(hubs: Sequence[str]) -> list[str]:
     return [*hub_features(hubs), *weather_features("dep"), *weather_features("arr"), *HOUR_FEATURES]
 
 
-def tournament_matrix(flights: DataFrame, readings: DataFrame, hubs: Sequence[str]) -> DataFrame:
+def tournament_matrix(
+    flights: DataFrame, readings: DataFrame, hubs: Sequence[str], also: Sequence[str] = ()
+) -> DataFrame:
     """Departures from ``hubs`` with :func:`tournament_features` and the log of both unclipped delays.
 
-    Rows that share the origin and both times count as one flight, whatever destination they name.
+    Rows that share the origin and both times count as one flight, whatever destination they name. ``also`` lists
+    further columns of ``flights`` to keep.
     """
     from_hubs = flights.where(F.col("dep_airport").isin(list(hubs)) & F.isnotnull("dep_time_sched"))
     distinct = first_per_key(from_hubs, ["dep_airport", "dep_time_sched", "arr_time_sched"], ["ingest_seq"])
@@ -128,7 +131,7 @@ def tournament_matrix(flights: DataFrame, readings: DataFrame, hubs: Sequence[st
         columns[f"{end}_label"] = log_delay(f"{end}_delay")
     matrix = with_route_weather(distinct, readings).withColumns(columns)
     times = ("dep_time_sched", "arr_time_sched")
-    return matrix.select("ingest_seq", *times, *tournament_features(hubs), "dep_label", "arr_label")
+    return matrix.select("ingest_seq", *times, *tournament_features(hubs), "dep_label", "arr_label", *also)
 
 
 def _departure_columns(features: Sequence[str], wind_direction: Column) -> dict[str, Column]:

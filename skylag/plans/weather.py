@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.functions.text import lower_code
@@ -69,10 +69,14 @@ def with_route_weather(flights: DataFrame, readings: DataFrame) -> DataFrame:
     return with_hourly_weather(with_hourly_weather(flights, readings, "dep"), readings, "arr")
 
 
+def is_extreme(suffix: str = "") -> Column:
+    """Whether a reading, whose variables may carry a ``suffix``, exceeds any of ``EXTREME_THRESHOLDS``."""
+    return F.expr(" OR ".join(f"{name}{suffix} > {limit}" for name, limit in EXTREME_THRESHOLDS.items()))
+
+
 def in_extreme_weather(flights: DataFrame, readings: DataFrame) -> DataFrame:
-    """The flights whose departure hour exceeds any of ``EXTREME_THRESHOLDS``, with that hour's weather."""
-    extreme = readings.where(" OR ".join(f"{name} > {limit}" for name, limit in EXTREME_THRESHOLDS.items()))
-    return with_departure_weather(flights, extreme).where("has_weather")
+    """The flights whose departure hour is extreme, with that hour's weather."""
+    return with_departure_weather(flights, readings.where(is_extreme())).where("has_weather")
 
 
 def with_weather_known_at_arrival(flights: DataFrame, readings: DataFrame) -> DataFrame:

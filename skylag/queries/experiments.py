@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skylag.jobs import studies, tournaments
+from skylag.jobs.tournaments import Subset
 from skylag.queries.features import DEPARTURE_FEATURES, training_matrix
-from skylag.queries.settings import HOUR_SLOT_ORIGINS, LAST_HISTORY_WEEK, SEQUENCE_AIRPORT, TOURNAMENT_HUBS
+from skylag.queries.settings import (
+    HOME_AIRPORT,
+    HOME_ROUTE_ORIGINS,
+    HOUR_SLOT_ORIGINS,
+    LAST_HISTORY_WEEK,
+    SEQUENCE_AIRPORT,
+    TOURNAMENT_HUBS,
+)
 from skylag.session import new_workspace
 from skylag.sources.inputs import Inputs
 
@@ -27,6 +35,16 @@ def model_tournament_chronological(spark: SparkSession, data_dir: str) -> DataFr
     return runs.select("target", "model", "n_train", "n_test", "test_variance", "baseline_rmse", *_ERRORS)
 
 
+def subset_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How predictable delays are on three routes to the home airport, among delayed flights and in extreme weather."""
+    routes = Subset.routes(HOME_ROUTE_ORIGINS, HOME_AIRPORT)
+    at_random = [(subset, "random") for subset in (routes, Subset.delayed(), Subset.extreme_weather())]
+    inputs, store = Inputs(spark, data_dir), new_workspace(spark, "store")
+    runs = tournaments.subset_tournament(inputs, store, TOURNAMENT_HUBS, [*at_random, (routes, "chronological")])
+    figures = ("n_train + n_test AS n_rows", "label_mean", "n_test", "test_variance", *_ERRORS)
+    return runs.selectExpr("subset", "split_strategy", "target", "model", *figures)
+
+
 def sequence_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the previous ten delays at one hub, with or without weather, predict the next one."""
     runs = tournaments.sequence_tournament(Inputs(spark, data_dir), new_workspace(spark, "store"), SEQUENCE_AIRPORT)

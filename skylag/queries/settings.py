@@ -13,4 +13,5 @@ HOME_AIRLINE = "q3"
 
 TOURNAMENT_HUBS = HUBS[:6]
 HOUR_SLOT_ORIGINS = HUBS[:3]
+HOME_ROUTE_ORIGINS = HUBS[:3]
 SEQUENCE_AIRPORT = "qxb"

@@ -1,5 +1,6 @@
 """Comparing results with each other and with their SQL definitions, and putting jobs under strain."""
 
+import uuid
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -9,6 +10,8 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml import Estimator
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from skylag.queries.definitions import sql_definition
@@ -51,6 +54,35 @@ def stopping(owner, method):
             yield
 
 
+@contextmanager
+def recorded_fits():
+    """Lists the MLlib estimator and the rows of every tree fit inside. Each then grows only a stump, to save time."""
+    fits = []
+
+    def fit(estimator, rows):
+        fits.append((estimator, rows))
+        size = estimator.maxIter if isinstance(estimator, GBTRegressor) else estimator.numTrees
+        return Estimator.fit(estimator, rows, {size: 1, estimator.maxDepth: 1})
+
+    with mock.patch.object(GBTRegressor, "fit", fit), mock.patch.object(RandomForestRegressor, "fit", fit):
+        yield fits
+
+
+def rows_moved(spark, action):
+    """How many rows the stages of ``action`` read from files, and how many they write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [statuses.lastStageAttempt(stage) for stage in ids]
+    return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def run_sql(data_dir, statement):
     """Run DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as connection:

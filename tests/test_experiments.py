@@ -5,11 +5,13 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from skylag.errors import NoDataError
 from skylag.jobs import tournaments
+from skylag.operators.splits import in_random_share
 from skylag.queries import experiments
 from skylag.queries.features import DEPARTURE_FEATURES
 from skylag.queries.settings import LAST_HISTORY_WEEK, SEQUENCE_AIRPORT, TOURNAMENT_HUBS
-from tests.builders import flight
+from tests.builders import flight, weather_response
 from tests.support import assert_fits_training_rows, defined, rows_of
 
 LABELS = {"departure": "dep_label", "arrival": "arr_label"}
@@ -103,6 +105,13 @@ def test_the_hour_slot_model_accepts_having_no_rows(spark, make_inputs):
     assert experiments.hour_slot_training(spark, make_inputs(flights=[flight(1)]).folder).count() == 0
 
 
+def test_the_hour_slot_model_invents_nothing_if_all_its_rows_are_held_out(spark, make_inputs):
+    (held_out,) = spark.range(100).toDF("ingest_seq").where(in_random_share(["ingest_seq"], 0.2)).first()
+    inputs = make_inputs(flights=[flight(held_out)], weather_responses=[weather_response(1, [], [1.0] * 24)])
+    with pytest.raises(NoDataError):
+        experiments.hour_slot_training(spark, inputs.folder)
+
+
 @pytest.mark.query("top_features", "medium_data")
 def test_time_of_day_and_wind_are_among_the_top_features(result):
     ranks, names, shares = zip(*rows_of(result))

@@ -7,21 +7,19 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from skylag.errors import ModelNotFoundError, NoDataError
-from skylag.models.examples import Examples
 from skylag.models.metrics import evaluate
 from skylag.models.registry import ModelRegistry
 from skylag.models.regressors import Boosted, FittedModel, Forest, Linear, fit
 from skylag.models.trials import Trial, rank_runs, run_trials, staged_rmse
 from skylag.sources.tables import open_table
 from tests.builders import frame
-from tests.support import assert_same_rows, column_of, rows_of
+from tests.support import assert_same_rows, column_of, recorded_fits, rows_of
 
 FEATURES = ["gusts", "noise", "constant", "never_seen"]
-LEARNERS = [Boosted(trees=3, depth=3), Forest(trees=10, depth=4, features_per_split="all"), Linear()]
+LEARNERS = [Boosted(trees=3, depth=3), Forest(trees=10, depth=4), Linear()]
 RUN_DATE = date(2026, 1, 11)
 
 
@@ -98,12 +96,14 @@ def test_each_further_tree_removes_the_rate_of_the_residual(spark):
     assert staged_rmse(model, grid) == (400, pytest.approx([math.hypot(50, 1), 1, 0.7, 0.49]))
 
 
-def test_pooling_equal_rows_gives_the_model_of_the_single_rows(rows):
-    examples = Examples.profile(rows, ["gusts"], "label", ["ingest_seq"], drop_empty_features=False)
-    assert examples.for_trees().count() == 31
-    pooled = fit(Boosted(trees=3, depth=3, min_leaf_rows=1), rows, ["gusts"])
-    plain = GBTRegressor(maxIter=3, maxDepth=3, stepSize=0.15).fit(examples.vectors())
-    assert_same_rows(pooled.predict(rows), plain.transform(pooled.vectorize(rows)).drop("features"))
+@pytest.mark.parametrize("learner", [Boosted(trees=1), Forest(trees=2, depth=2)], ids=repr)
+def test_every_row_reaches_the_learner_however_often_its_features_repeat(rows, learner):
+    with recorded_fits() as fits:
+        fit(learner, rows, ["constant"])
+    ((_, given),) = fits
+    assert given.selectExpr("count(*)", "var_pop(label)").first() == pytest.approx(
+        rows.selectExpr("count(*)", "var_pop(label)").first()
+    )
 
 
 def test_boosting_stops_when_the_validation_slice_stops_improving(rows):
