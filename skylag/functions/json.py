@@ -2,33 +2,35 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skylag.functions import ColumnLike
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Member names that no body can know, and so cannot imitate.
+_CONTENT, _END = uuid.uuid4().hex, uuid.uuid4().hex
 
 
 def complete_json(body: ColumnLike, schema: str) -> Column:
     """Parse ``body`` as ``schema``, or give null if it is cut off, followed by other text or differently shaped.
 
     On its own, ``from_json`` stops after the first value, returns partial results and takes a lone object for
-    a list of one. Parsing the body inside an envelope exposes all three in a single pass.
+    a list of one. Parsing the body as a member of an envelope exposes all three in a single pass: anything after the
+    value is a syntax error, or changes the envelope's members.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"content":'), body, F.lit(',"complete":true}')),
-        f"content {schema}, complete boolean, corrupt string",
+        F.concat(F.lit(f'{{"members":{{"{_CONTENT}":'), body, F.lit(f',"{_END}":null}}}}')),
+        f"members map<string, {schema}>, corrupt string",
         {**_STANDARD_JSON, "columnNameOfCorruptRecord": "corrupt"},
     )
-    intact = F.filter(F.array(envelope), lambda parsed: parsed["complete"] & parsed["corrupt"].isNull())
-    return F.get(intact, 0)["content"]
 
+    def is_intact(parsed: Column) -> Column:
+        return (F.map_keys(parsed["members"]) == F.lit([_CONTENT, _END])) & parsed["corrupt"].isNull()
 
-def json_object(value: Column, schema: str) -> Column:
-    """Read a variant as a struct. Fields of the wrong type are null; anything but an object is null itself."""
-    text = F.to_json(value)
-    return F.when(text.startswith("{"), F.from_json(text, schema, _STANDARD_JSON))
+    return F.get(F.filter(F.array(envelope), is_intact), 0)["members"][_CONTENT]
 
 
 def json_objects(body: ColumnLike, schema: str) -> Column:
@@ -36,5 +38,24 @@ def json_objects(body: ColumnLike, schema: str) -> Column:
 
     Well-formed bodies are parsed once. Only the others take the slower element-by-element route.
     """
-    one_by_one = F.transform(complete_json(body, "array<variant>"), lambda element: json_object(element, schema))
+    one_by_one = F.zip_with(*_texts_and_marks(body, "array<string>"), lambda text, mark: _object(text, mark, schema))
     return F.coalesce(complete_json(body, f"array<{schema}>"), one_by_one)
+
+
+def json_members(body: ColumnLike, schema: str) -> Column:
+    """Read a complete JSON object as a list of ``key`` and ``value``, with null for each value that is no object."""
+
+    def member(text: Column, mark: Column) -> Column:
+        return F.struct(text["key"].alias("key"), _object(text["value"], mark["value"], schema).alias("value"))
+
+    return F.zip_with(*map(F.map_entries, _texts_and_marks(body, "map<string,string>")), member)
+
+
+def _texts_and_marks(body: ColumnLike, schema: str) -> tuple[Column, Column]:
+    """The values as text, and once more with a space after each quote: then only objects still begin with a brace."""
+    return complete_json(body, schema), complete_json(F.replace(body, F.lit('"'), F.lit('" ')), schema)
+
+
+def _object(text: Column, mark: Column, schema: str) -> Column:
+    """Fields of the wrong type are null."""
+    return F.when(mark.startswith("{"), F.from_json(text, schema, _STANDARD_JSON))

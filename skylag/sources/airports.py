@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylag.functions.json import complete_json, json_object
+from skylag.functions.json import json_members, json_objects
 from skylag.functions.text import lower_code, upper_code
 from skylag.operators.columns import nan_as_null, union_all
 from skylag.operators.dedup import first_per_key
@@ -60,25 +60,19 @@ def cached_coordinates(files: DataFrame) -> DataFrame:
 
     Malformed files are reported and skipped.
     """
-    caches = files.where("kind = 'cache'").select("file_id", complete_json("body", "map<string,variant>").alias("map"))
-    report_rows(caches.where(F.isnull("map")).select("file_id"), "Malformed coordinate caches")
-    members = caches.select("file_id", F.explode_outer("map"))
-    entries = members.select(
-        lower_code("key").alias("airport_iata"),
-        json_object(F.col("value"), "lat double, lon double").alias("at"),
-        "file_id",
-    )
-    located = entries.select("airport_iata", "at.*", "file_id").dropna()
+    members = json_members("body", "lat double, lon double").alias("members")
+    caches = files.where("kind = 'cache'").select("file_id", members)
+    report_rows(caches.where(F.isnull("members")).select("file_id"), "Malformed coordinate caches")
+    entries = caches.select("file_id", F.inline_outer("members"))
+    located = entries.select(lower_code("key").alias("airport_iata"), "value.*", "file_id").dropna()
     return first_per_key(located, ["airport_iata"], ["file_id", "lat", "lon"])
 
 
 def looked_up_coordinates(files: DataFrame) -> DataFrame:
     """One position per airport from answers of the lookup feed. Only an answer's first hit counts."""
-    first_hit = F.get(complete_json("body", "array<variant>"), 0)
+    first_hit = F.get(json_objects("body", "struct<latitudeAirport double, longitudeAirport double>"), 0)
     answers = files.where("kind = 'lookup'").select(
-        lower_code("airport_iata").alias("airport_iata"),
-        json_object(first_hit, "latitudeAirport double, longitudeAirport double").alias("hit"),
-        "file_id",
+        lower_code("airport_iata").alias("airport_iata"), first_hit.alias("hit"), "file_id"
     )
     located = answers.selectExpr("airport_iata", "hit.latitudeAirport AS lat", "hit.longitudeAirport AS lon", "file_id")
     return first_per_key(located.dropna(), ["airport_iata"], ["file_id"])

@@ -53,6 +53,7 @@ def test_an_unreported_delay_is_zero_but_an_unreadable_one_is_null(check):
 
 def test_json_counts_only_when_it_is_one_complete_value(check):
     incomplete = ["[1, 2", "[1] trailing", "[1]]", "[1,]", '{"a": 1}', "['1']", "", None]
+    incomplete += ['[1],"error":"quota"', '[1],"more":[2]', "[1]}}", '[1]},"members":{"other":[2]']
     check(lambda x: json.complete_json(x, "array<int>"), "string", {" [1, 2]\n": [1, 2], **dict.fromkeys(incomplete)})
 
 
@@ -64,6 +65,8 @@ def test_json_elements_that_are_no_objects_keep_their_place(check):
     cases = {
         '[{"a": {"b": 1}}, null]': ["1", None],
         '[3, "{}", [{"a": {"b": 1}}], {"a": "text"}, {"a": {"b": "x"}}]': [None, None, None, "-", "x"],
+        '[1, {"a": {"b": "x"}, "a": {"b": "y"}}, {"a": {"b": "\\""}}]': [None, "y", '"'],
+        '[{"a": {"b": 1}}],"error":"quota"': None,
     }
     check(shapes, "string", cases)
 
