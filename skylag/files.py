@@ -45,5 +45,11 @@ class Folder:
         if self.has_file(name) or not self._files.rename(draft, self._child(name)):
             raise ConcurrentWriteError(f"{self.path}/{name} was published by another writer.")
 
+    def move(self, name: str, target: Folder) -> None:
+        """Move a file or folder into ``target``, on the same file system, in one step."""
+        self._files.mkdirs(target._here)
+        if not self._files.rename(self._child(name), target._child(name)):
+            raise ConcurrentWriteError(f"{self.path}/{name} could not be moved to {target.path}.")
+
     def _child(self, name: str):
         return self._here.suffix(f"/{name}")

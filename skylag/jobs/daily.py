@@ -102,8 +102,9 @@ class DailyCycle:
         self.features = departure_features(hubs, home)
         self.model_name = model_name
         self.registry = ModelRegistry(inputs.spark, model_folder or f"{store}/models")
-        self.flights = tables.flight_history(inputs, store)
-        self.weather = tables.weather_history(inputs, store)
+        self.flights, self.weather = map_concurrently(
+            inputs.spark, lambda history: history(inputs, store), [tables.flight_history, tables.weather_history]
+        )
         self.predictions = KeyedTable(inputs.spark, store, tables.PREDICTIONS)
 
     def run(self, run_time: datetime, lag_days: int = LAG_DAYS, horizon_hours: int = HORIZON_HOURS) -> DataFrame:

@@ -1,7 +1,8 @@
 """Datasets handed to other processes as CSV or Parquet files.
 
-A new export takes the place of the previous one for every reader, at once and only when it is complete. The
-previous files stay where they are, so a process that is still reading them is not cut off.
+A new export takes the place of the previous one, and only when it is complete. Whoever reads the output folder with
+Spark, Hadoop or Arrow finds one copy: unfinished and replaced exports lie in folders with a leading underscore, which
+those readers pass over. Nothing is deleted, and other files in the folder are left alone.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from skylag.errors import NoDataError
+from skylag.files import Folder
 from skylag.session import zoneless
 from skylag.sources.journal import Journal, attempt_name
 
@@ -29,6 +31,7 @@ CSV_DIALECT = {
 }
 # A file with line breaks inside its fields cannot be split, so one task has to be able to read it.
 CSV_ROWS_PER_FILE = 1_000_000
+UNFINISHED, REPLACED = "_unfinished", "_replaced"
 
 
 def export_csv(rows: DataFrame, folder: str) -> str:
@@ -60,13 +63,20 @@ def current_export(spark: SparkSession, folder: str) -> str:
     number, entry = Journal(spark, f"{folder}/_journal").latest()
     if not number:
         raise NoDataError(f"Nothing has been exported to {folder}.")
-    return f"{folder}/{entry['files']}"
+    is_in_view = entry["files"] in Folder(spark, folder).names()
+    return f"{folder}/{entry['files']}" if is_in_view else f"{folder}/{UNFINISHED}/{entry['files']}"
 
 
 def _publish(spark: SparkSession, writer: DataFrameWriter, folder: str) -> str:
     journal = Journal(spark, f"{folder}/_journal")
-    number = journal.latest()[0] + 1
-    files = attempt_name(number)
-    writer.save(f"{folder}/{files}")
-    journal.publish(number, {"files": files})
+    output, unfinished = Folder(spark, folder), Folder(spark, f"{folder}/{UNFINISHED}")
+    last_number, last = journal.latest()
+    # An export that stopped just after publishing has left its own predecessor in view.
+    replaced = [name for name in output.names() if name in (last.get("files"), *last.get("replaces", ()))]
+    files = attempt_name(last_number + 1)
+    writer.save(f"{unfinished.path}/{files}")
+    journal.publish(last_number + 1, {"files": files, "replaces": replaced})
+    for name in replaced:
+        output.move(name, Folder(spark, f"{folder}/{REPLACED}"))
+    unfinished.move(files, output)
     return f"{folder}/{files}"

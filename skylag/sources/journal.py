@@ -1,7 +1,7 @@
 """Publishing what a job has written.
 
 Data always goes to a fresh folder and is then published by one numbered entry. A job that stops half way has
-published nothing, readers never see partial output, and nothing published is ever overwritten or deleted.
+published nothing, readers never see partial output, and nothing published is ever overwritten.
 """
 
 from __future__ import annotations

@@ -7,20 +7,22 @@ completely or not at all, and can be repeated after a stop. There is one writer
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylag.files import Folder
-from skylag.operators.columns import conform
+from skylag.files import Folder, locate
+from skylag.operators.columns import conform, union_all
 from skylag.operators.dedup import last_per_key
-from skylag.operators.joins import without_keys
+from skylag.operators.joins import lookup, without_keys
 from skylag.session import materialize, prepare_session, summary_frame, zoneless
 from skylag.sources.journal import Journal, attempt_name
 
 DAILY, MONTHLY = "yyyy-MM-dd", "yyyy-MM"
+# A reader can go on with the rows of a commit until this many more have followed.
+READABLE_COMMITS = 20
 
 
 @dataclass(frozen=True)
@@ -29,7 +31,7 @@ class TableSpec:
 
     ``precedence`` lists SQL expressions; among rows of one key, the one for which they are highest counts.
     ``event_time`` is the key column that the table is partitioned by, and ``period`` the pattern that names a
-    partition. ``clean`` brings adopted rows into the table's form.
+    partition.
     """
 
     name: str
@@ -38,8 +40,7 @@ class TableSpec:
     key: Sequence[str]
     precedence: Sequence[str] = ()
     event_time: str | None = None
-    period: str = MONTHLY
-    clean: Callable[[DataFrame], DataFrame] | None = None
+    period: str = DAILY
 
     def __post_init__(self):
         if self.event_time is not None and self.event_time not in self.key:
@@ -58,8 +59,12 @@ class TableSpec:
 @dataclass(frozen=True)
 class _State:
     commit: int
-    adopted: str | None
     folders: dict[str, list[str]]
+    is_settled: bool = True
+
+    def names(self, periods: Collection[str] | None = None) -> list[str]:
+        wanted = [names for period, names in self.folders.items() if periods is None or period in periods]
+        return [name for names in wanted for name in names]
 
 
 class KeyedTable:
@@ -67,6 +72,9 @@ class KeyedTable:
 
     Beside the declared columns, each row has the ``commit_no`` of the write that brought it (0 if it was adopted),
     and whether it then ``replaced`` a stored row.
+
+    A folder that was written through this object is removed ``READABLE_COMMITS`` after it was superseded, so a running
+    stream does not pile up copies. Others are only listed, by :meth:`superseded_folders`.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
@@ -75,6 +83,7 @@ class KeyedTable:
         self.path = f"{root}/{spec.name}/v{spec.version}"
         self._journal = Journal(spark, f"{self.path}/_journal")
         self._stored_schema = f"{spec.schema}, commit_no int, replaced boolean"
+        self._last_named_in: dict[str, int] = {}
 
     def last_commit(self) -> int:
         """The number of the newest write; 0 if the table does not exist yet."""
@@ -82,37 +91,45 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """All rows. Later writes do not change a DataFrame that was read before them."""
-        return self._scan(self._state())
+        return self._read_folders(self._state().names())
 
     def read_around(self, batch: DataFrame) -> DataFrame:
-        """A scan that includes all rows whose event time occurs in ``batch``, and skips the other periods."""
-        return self._scan_around(self._state(), batch)
+        """The rows of the periods in which the event times of ``batch`` lie. No other period is opened."""
+        return self._read_folders(self._state().names(self._periods_of(batch)))
 
     def read_since(self, commit: int) -> DataFrame:
         """The rows brought by writes after ``commit``."""
-        folders = [f for names in self._state().folders.values() for f in names if int(f.split("-")[0]) > commit]
+        folders = [name for name in self._state().names() if _commit_of(name) > commit]
         return self._read_folders(folders).where(F.col("commit_no") > commit)
 
-    def adopt(self, path: str) -> KeyedTable:
-        """If the table does not exist, start it as the Parquet dataset at ``path``, which is not copied or changed.
+    def adopt(self, rows: DataFrame) -> KeyedTable:
+        """If the table does not exist, start it with a copy of ``rows``.
 
-        Its rows may repeat keys or lack them until the first upsert, which settles and takes over all of them.
+        They may repeat keys or lack them until the first upsert, which settles all of them.
         """
-        if not self.last_commit():
-            self._publish(_State(1, path, {}))
+        state = self._state()
+        if not state.commit:
+            adopted = self._incoming(rows, state).withColumn("commit_no", F.lit(0))
+            self._publish(_State(1, self._write(adopted, state), is_settled=False))
         return self
 
     def insert_new(self, batch: DataFrame) -> DataFrame:
-        """Append one row for each key that the table lacks, and return those rows. Null equals null in the key."""
-        state = self._state()
+        """Append one row for each key that the table lacks, and return those rows. Null equals null in the key.
+
+        The stored keys of the batch's periods are sifted by the batch, which Spark broadcasts if it measures small.
+        Only the hits are then shuffled.
+        """
+        state, key = self._state(), list(self.spec.key)
         fresh = self._settle(self._incoming(batch, state), [*self.spec.precedence, "commit_no"])
-        if state.adopted or state.folders:
+        if state.folders:
             fresh = materialize(fresh)
-            fresh = without_keys(fresh, self._scan_around(state, fresh), self.spec.key, match_nulls=True)
+            stored = self._read_folders(state.names(self._periods_of(fresh))).select(key)
+            hits = lookup(stored, fresh.select(key), key, "left_semi", match_nulls=True)
+            fresh = without_keys(fresh, hits, key, match_nulls=True)
         written = self._write(fresh, state)
         if written or not state.commit:
             extended = {period: state.folders.get(period, []) + names for period, names in written.items()}
-            self._publish(_State(state.commit + 1, state.adopted, {**state.folders, **extended}))
+            self._publish(_State(state.commit + 1, {**state.folders, **extended}, state.is_settled))
         return self._read_folders([folder for names in written.values() for folder in names])
 
     def upsert(self, batch: DataFrame) -> int:
@@ -133,36 +150,49 @@ class KeyedTable:
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows``, which have one row per key, the whole table."""
         state = self._state()
-        return self._publish(_State(state.commit + 1, None, self._write(self._incoming(rows, state), state)))
+        return self._publish(_State(state.commit + 1, self._write(self._incoming(rows, state), state)))
 
     def compact(self, max_folders: int = 1) -> int:
         """Rewrite each period that appends have spread over more than ``max_folders`` folders; return how many."""
         state = self._state()
         crowded = {period for period, names in state.folders.items() if len(names) > max_folders}
         if crowded:
-            rows = self._read_folders([folder for period in crowded for folder in state.folders[period]])
-            rewritten = self._write(rows, state, gather=True)
-            self._publish(_State(state.commit + 1, state.adopted, {**state.folders, **rewritten}))
+            rewritten = self._write(self._read_folders(state.names(crowded)), state, gather=True)
+            self._publish(_State(state.commit + 1, {**state.folders, **rewritten}, state.is_settled))
         return len(crowded)
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders of earlier or stopped writes that the table no longer reads."""
+        state = self._state()
+        attempts = [name for name in Folder(self.spark, self.path).names() if 0 < _commit_of(name) <= state.commit]
+        folders = {attempt: Folder(self.spark, f"{self.path}/{attempt}") for attempt in attempts}
+        present = {f"{attempt}/{name}" for attempt, folder in folders.items() for name in _partitions(folder)}
+        return [f"{self.path}/{name}" for name in sorted(present.difference(state.names()))]
+
     def _merge(self, batch: DataFrame, order: Sequence[str], withdrawn: DataFrame | None = None) -> int:
         state, key = self._state(), list(self.spec.key)
-        incoming = self._incoming(batch, state).dropna(subset=key)
-        touched = set(state.folders)
-        if state.folders and not state.adopted and self.spec.event_time:
-            incoming = materialize(incoming)
-            affected = incoming if withdrawn is None else incoming.select(key).union(withdrawn.select(key))
-            touched = {period for period, _, _ in self._extent(affected)}
-        stored = self._scan(state, touched, adopted_need_key=True)
+        incoming, touched = self._incoming(batch, state).dropna(subset=key), set(state.folders)
+        if not state.folders:
+            return self._publish(_State(state.commit + 1, self._write(self._settle(incoming, order), state)))
+        if state.is_settled:
+            incoming = materialize(self._settle(incoming, order))
+            touched = self._periods_of(incoming if withdrawn is None else union_all(incoming, withdrawn))
+        stored = self._read_folders(state.names(touched))
         if withdrawn is not None:
             stored = without_keys(stored, withdrawn, withdrawn.columns)
-        if state.adopted or touched & set(state.folders):
-            rivals = stored.unionByName(incoming).drop("replaced")
-            merged = self._settle(rivals, order, replaced=F.min("commit_no") < F.max("commit_no"))
+
+        def contest(rivals: DataFrame) -> DataFrame:
+            replaced = F.min("commit_no") < F.max("commit_no")
+            return self._settle(rivals.unionByName(incoming).drop("replaced"), order, replaced=replaced)
+
+        if state.is_settled:
+            rivals, others = (lookup(stored, incoming.select(key), key, how) for how in ("left_semi", "left_anti"))
+            merged = others.unionByName(contest(rivals))
         else:
-            merged = self._settle(incoming, order)
+            has_key = " AND ".join(f"{name} IS NOT NULL" for name in key)
+            merged = contest(stored.where(f"commit_no > 0 OR {has_key}"))
         untouched = {period: names for period, names in state.folders.items() if period not in touched}
-        return self._publish(_State(state.commit + 1, None, {**untouched, **self._write(merged, state)}))
+        return self._publish(_State(state.commit + 1, {**untouched, **self._write(merged, state)}))
 
     def _incoming(self, batch: DataFrame, state: _State) -> DataFrame:
         bookkeeping = {"commit_no": F.lit(state.commit + 1), "replaced": F.lit(False)}
@@ -176,33 +206,8 @@ class KeyedTable:
             return F.lit("all")
         return F.coalesce(F.date_format(self.spec.event_time, self.spec.period), F.lit("undated"))
 
-    def _extent(self, batch: DataFrame) -> list:
-        """One row per calendar period of the batch, with its first and last event time in microseconds."""
-        micros = F.unix_micros(self.spec.event_time)
-        return batch.groupBy(self._period()).agg(F.min(micros), F.max(micros)).collect()
-
-    def _scan_around(self, state: _State, batch: DataFrame) -> DataFrame:
-        if self.spec.event_time is None:
-            return self._scan(state)
-        extent = self._extent(batch)
-        times = [micros for _, *bounds in extent for micros in bounds if micros is not None]
-        wanted = F.isnull(self.spec.event_time)
-        if times:
-            first, last = (F.timestamp_micros(F.lit(micros)) for micros in (min(times), max(times)))
-            wanted |= F.col(self.spec.event_time).between(first, last)
-        return self._scan(state, {period for period, _, _ in extent}).where(wanted)
-
-    def _scan(self, state: _State, periods: Collection[str] | None = None, adopted_need_key: bool = False) -> DataFrame:
-        wanted = [names for period, names in state.folders.items() if periods is None or period in periods]
-        rows = self._read_folders([folder for names in wanted for folder in names])
-        if state.adopted is None:
-            return rows
-        adopted = self.spark.read.schema(self.spec.schema).parquet(state.adopted)
-        if self.spec.clean is not None:
-            adopted = self.spec.clean(adopted)
-        if adopted_need_key:
-            adopted = adopted.dropna(subset=list(self.spec.key))
-        return rows.unionByName(adopted.withColumns({"commit_no": F.lit(0), "replaced": F.lit(False)}))
+    def _periods_of(self, batch: DataFrame) -> set[str]:
+        return {period for (period,) in batch.select(self._period()).distinct().collect()}
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -212,28 +217,44 @@ class KeyedTable:
     def _write(self, rows: DataFrame, state: _State, gather: bool = False) -> dict[str, list[str]]:
         attempt = attempt_name(state.commit + 1)
         rows = zoneless(rows.withColumn("period", self._period()))
-        if gather or self.spec.period == DAILY:
+        if gather or self.spec.event_time is not None:
             # Instead of a small file per task and period, a quiet period gets one file and a busy one is split.
             rows = rows.hint("rebalance", "period")
         if self.spec.event_time is not None:
             rows = rows.sortWithinPartitions("period", self.spec.event_time)
         target = Folder(self.spark, f"{self.path}/{attempt}")
         rows.write.partitionBy("period").parquet(target.path)
-        partitions = [name for name in target.names() if name.startswith("period=")]
-        return {name.removeprefix("period="): [f"{attempt}/{name}"] for name in partitions}
+        written = {name.removeprefix("period="): [f"{attempt}/{name}"] for name in _partitions(target)}
+        self._last_named_in.update({name: state.commit + 1 for (name,) in written.values()})
+        return written
 
     def _state(self) -> _State:
         commit, entry = self._journal.latest()
         if commit and entry["declaration"] != self.spec.declaration():
             raise ValueError(f"{self.path} was declared differently; give the new declaration its own version.")
-        return _State(commit, entry.get("adopted"), entry.get("folders", {}))
+        return _State(commit, entry.get("folders", {}), entry.get("is_settled", True))
 
     def _publish(self, state: _State) -> int:
-        entry = {"declaration": self.spec.declaration(), "adopted": state.adopted, "folders": state.folders}
+        entry = {"declaration": self.spec.declaration(), "folders": state.folders, "is_settled": state.is_settled}
         self._journal.publish(state.commit, entry)
+        self._last_named_in.update(dict.fromkeys(self._last_named_in.keys() & state.names(), state.commit))
+        for name in [name for name, last in self._last_named_in.items() if last + READABLE_COMMITS <= state.commit]:
+            files, folder = locate(self.spark, f"{self.path}/{name}")
+            files.delete(folder, True)
+            del self._last_named_in[name]
         return state.commit
 
 
+def _partitions(attempt: Folder) -> list[str]:
+    return [name for name in attempt.names() if name.startswith("period=")]
+
+
+def _commit_of(folder: str) -> int:
+    """The commit that a data folder was written for; 0 for any other name."""
+    number = folder.partition("-")[0]
+    return int(number) if number.isdecimal() else 0
+
+
 def load_outcome(commit: int) -> Column:
     """What the write ``commit`` did to a row: ``inserted``, ``replaced`` or ``kept``."""
     return F.when(F.col("commit_no") != commit, "kept").when(F.col("replaced"), "replaced").otherwise("inserted")

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skylag.errors import NoDataError
-from skylag.sources.cleaning import clean_flights, clean_readings
 from skylag.sources.inputs import Inputs
 from skylag.sources.journal import Journal
-from skylag.sources.keyed_table import DAILY, KeyedTable, TableSpec
+from skylag.sources.keyed_table import KeyedTable, TableSpec
 from skylag.sources.schemas import (
     DEPARTURE_KEY,
     FLIGHT_FIELDS,
@@ -31,7 +30,6 @@ FLIGHTS = TableSpec(
     key=DEPARTURE_KEY,
     precedence=_FIRST_IN_LOAD,
     event_time="dep_time_sched",
-    clean=clean_flights,
 )
 ARRIVALS = TableSpec(
     name="arrivals",
@@ -47,7 +45,6 @@ WEATHER = TableSpec(
     key=READING_KEY,
     precedence=_FIRST_IN_LOAD,
     event_time="weather_timestamp",
-    clean=clean_readings,
 )
 COMPLETE_WEATHER = TableSpec(
     name="complete_weather",
@@ -67,7 +64,13 @@ FORECASTS = TableSpec(
     key=READING_KEY,
     precedence=("fetched_at", "response_id", "~position"),
     event_time="weather_timestamp",
-    period=DAILY,
+)
+FORECAST_EDITIONS = TableSpec(
+    name="forecast_editions",
+    version=1,
+    schema=FORECASTS.schema,
+    key=("response_id", "position", "weather_timestamp"),
+    event_time="weather_timestamp",
 )
 PREDICTIONS = TableSpec(
     name="predictions",
@@ -79,7 +82,6 @@ PREDICTIONS = TableSpec(
     key=DEPARTURE_KEY,
     precedence=("inference_timestamp", "ingest_seq"),
     event_time="dep_time_sched",
-    period=DAILY,
 )
 
 _POSITION = "airport_iata string, lat double, lon double"
@@ -89,12 +91,12 @@ DEPARTURE_AIRPORTS = TableSpec(name="departure_airports", version=1, schema=_POS
 
 def flight_history(inputs: Inputs, store: str) -> KeyedTable:
     """The flight table of ``store``. A new store starts from the ``flights`` input."""
-    return KeyedTable(inputs.spark, store, FLIGHTS).adopt(inputs.path("flights"))
+    return KeyedTable(inputs.spark, store, FLIGHTS).adopt(inputs.flights)
 
 
 def weather_history(inputs: Inputs, store: str) -> KeyedTable:
     """The weather table of ``store``. A new store starts from the ``weather`` input."""
-    return KeyedTable(inputs.spark, store, WEATHER).adopt(inputs.path("weather"))
+    return KeyedTable(inputs.spark, store, WEATHER).adopt(inputs.weather)
 
 
 def as_load(records: DataFrame) -> DataFrame:
@@ -107,5 +109,4 @@ def open_table(spark: SparkSession, store: str, name: str, version: int) -> Keye
     commit, entry = Journal(spark, f"{store}/{name}/v{version}/_journal").latest()
     if not commit:
         raise NoDataError(f"{store} has no version {version} of a table named {name}.")
-    clean = {spec.name: spec.clean for spec in (FLIGHTS, WEATHER)}.get(name)
-    return KeyedTable(spark, store, TableSpec(name, version, clean=clean, **entry["declaration"]))
+    return KeyedTable(spark, store, TableSpec(name, version, **entry["declaration"]))

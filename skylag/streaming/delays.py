@@ -54,7 +54,7 @@ DELAY_MOMENTUM = TableSpec(
 class HourlyDelayProfile:
     """The number of departures and the mean and spread of their delay, per airport and hour of the day.
 
-    A batch costs work in proportion to its own size: only its unseen departures are pooled into the figures.
+    A batch reads the counted keys of its own days only, and pools just its unseen departures into the figures.
     """
 
     def __init__(self, spark: SparkSession, store: str):

@@ -30,6 +30,15 @@ def ingest_weather(responses: DataFrame, weather: KeyedTable, interval: str | No
     return run_stream(responses.where("feed = 'archive'"), append, weather, interval)
 
 
+def ingest_forecast_editions(responses: DataFrame, editions: KeyedTable, interval: str | None = None) -> StreamingQuery:
+    """Append the hours of every forecast as it was fetched, so that each response is exploded only once."""
+
+    def append(batch: DataFrame) -> None:
+        editions.insert_new(load_feed_hours(batch, "forecast"))
+
+    return run_stream(responses.where("feed = 'forecast'"), append, editions, interval)
+
+
 def upsert_forecasts(responses: DataFrame, forecasts: KeyedTable, interval: str | None = None) -> StreamingQuery:
     """Keep the newest forecast per airport and hour. An older one that lands late changes nothing."""
 

@@ -12,15 +12,14 @@ from skylag.functions.times import hour_floor
 from skylag.jobs.daily import DailyCycle
 from skylag.operators.dedup import first_per_key, last_per_key
 from skylag.operators.joins import with_keys
-from skylag.plans.coverage import departure_dates
 from skylag.plans.flights import HORIZON_HOURS, departing_within
 from skylag.plans.scoring import score_departures, with_forecast_as_fetched
 from skylag.session import materialize
-from skylag.sources.keyed_table import DAILY, KeyedTable, TableSpec
+from skylag.sources.keyed_table import KeyedTable, TableSpec
 from skylag.sources.schedule_feed import timetable_flights
 from skylag.sources.schemas import DEPARTURE_KEY, PHYSICAL_FLIGHT_KEY, READING_KEY
-from skylag.sources.tables import PREDICTIONS
-from skylag.sources.weather_feed import feed_hours
+from skylag.sources.tables import FORECAST_EDITIONS, PREDICTIONS
+from skylag.streaming.ingest import ingest_forecast_editions
 from skylag.streaming.runner import run_stream
 
 SCORED_SNAPSHOT_ROWS = TableSpec(
@@ -29,7 +28,6 @@ SCORED_SNAPSHOT_ROWS = TableSpec(
     schema=f"airport_iata string, {PREDICTIONS.schema}",
     key=("ingest_seq", "dep_time_sched"),
     event_time="dep_time_sched",
-    period=DAILY,
 )
 
 
@@ -38,7 +36,8 @@ class SnapshotScoring:
 
     Of a snapshot's codeshares only the first loaded row is published. A snapshot may be spread over batches, in any
     order, so all its scored rows are remembered and the choice is made afresh for the departures that a batch
-    touches. The newest model and forecasts are picked up with every batch.
+    touches. Every batch takes in the forecasts that have landed since the last, reads only the days that it needs of
+    them, and loads the model again only if a newer one is registered.
     """
 
     def __init__(self, cycle: DailyCycle, start_date: date, horizon_hours: int = HORIZON_HOURS):
@@ -46,6 +45,7 @@ class SnapshotScoring:
         self.start_date = start_date
         self.horizon_hours = horizon_hours
         self.scored = KeyedTable(cycle.inputs.spark, cycle.store, SCORED_SNAPSHOT_ROWS)
+        self.editions = KeyedTable(cycle.inputs.spark, cycle.store, FORECAST_EDITIONS)
 
     def follow(self, timetable: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Keep the predictions current from a stream of raw timetable rows."""
@@ -65,7 +65,7 @@ class SnapshotScoring:
 
     def _score(self, departures: DataFrame) -> DataFrame:
         needed = departures.select("dep_airport", hour_floor("dep_time_sched")).toDF(*READING_KEY)
-        first, last = departure_dates(departures).first()
-        hours = feed_hours(self.cycle.inputs.read("weather_responses"), "forecast", first, last)
+        ingest_forecast_editions(self.cycle.inputs.stream("weather_responses"), self.editions)
+        hours = self.editions.read_around(needed)
         forecast = with_forecast_as_fetched(departures, materialize(with_keys(hours, needed, READING_KEY)))
         return score_departures(forecast, self.cycle.current_model(self.start_date), F.col("fetched_at"))

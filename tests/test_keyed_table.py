@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 
 from skylag.errors import ConcurrentWriteError, NoDataError
-from skylag.sources import exports
+from skylag.files import Folder
+from skylag.sources import exports, keyed_table
 from skylag.sources.journal import Journal
 from skylag.sources.keyed_table import DAILY, KeyedTable, TableSpec, load_outcome
 from skylag.sources.tables import open_table
@@ -77,17 +78,29 @@ def test_inserting_keeps_stored_rows_and_treats_null_keys_as_equal(table, batch)
     assert rows_of(table.read_since(1), "id", "time") == [("a", None)]
 
 
-def test_an_adopted_dataset_is_read_in_place_until_an_upsert_settles_it(table, batch, tmp_path):
+def test_adopted_rows_are_a_snapshot_that_keeps_its_repeats_until_an_upsert(spark, table, batch, tmp_path):
     source = tmp_path / "source"
     batch(("a", MONDAY, 1), ("a", MONDAY, 2), (None, MONDAY, 3)).write.parquet(str(source))
+    assert table.adopt(spark.read.parquet(str(source))).read().count() == 3
+    batch(("z", MONDAY, 1)).write.mode("append").parquet(str(source))
     files = sorted(source.iterdir())
-    assert table.adopt(str(source)).read().count() == 3
+    assert table.adopt(spark.read.parquet(str(source))).read().count() == 3
     assert table.insert_new(batch(("a", MONDAY, 9), ("b", MONDAY, 9))).count() == 1
     table.upsert(batch(("c", TUESDAY, 1)))
-    assert content(table.adopt(str(source))) == [("a", MONDAY, 2), ("b", MONDAY, 9), ("c", TUESDAY, 1)]
+    assert content(table) == [("a", MONDAY, 2), ("b", MONDAY, 9), ("c", TUESDAY, 1)]
     assert sorted(source.iterdir()) == files
 
 
+def test_a_writer_removes_only_the_superseded_folders_that_it_wrote(spark, store, table, batch, monkeypatch):
+    monkeypatch.setattr(keyed_table, "READABLE_COMMITS", 2)
+    KeyedTable(spark, store, SPEC).upsert(batch(("a", MONDAY, 0)))
+    table.upsert(batch(("a", MONDAY, 1), ("b", TUESDAY, 1)))
+    for run in (2, 3):
+        table.upsert(batch(("a", MONDAY, run)))
+    assert [int(Path(folder).parent.name[:8]) for folder in table.superseded_folders()] == [1, 3]
+    assert content(table) == [("a", MONDAY, 3), ("b", TUESDAY, 1)]
+
+
 @pytest.mark.parametrize("write", [KeyedTable.insert_new, KeyedTable.upsert, KeyedTable.merge])
 def test_a_stopped_write_is_invisible_and_can_be_repeated(table, batch, write):
     table.upsert(batch(("a", MONDAY, 1)))
@@ -150,6 +163,24 @@ def test_a_complete_export_takes_the_place_of_the_previous_one(spark, store, bat
     assert lines == {"id,time,run", '"",2026-01-05T08:00:00.000000Z,'}
 
 
+def test_a_plain_reader_finds_one_copy_of_an_export(spark, store, batch):
+    def plainly_read():
+        return rows_of(spark.read.csv(store, header=True, recursiveFileLookup=True, pathGlobFilter="*.csv"), "id")
+
+    exports.export_csv(batch(("first", MONDAY, 1)), store)
+    Path(store, "notes.txt").write_text("not the export's")
+    exports.export_csv(batch(("second", MONDAY, 1)), store)
+    with stopping(Journal, "publish"):
+        exports.export_csv(batch(("unfinished", MONDAY, 1)), store)
+    with stopping(Folder, "move"):
+        exports.export_csv(batch(("published", MONDAY, 1)), store)
+    assert plainly_read() == [("second",)]
+    assert rows_of(exports.read_csv_export(spark, store, SPEC.schema), "id") == [("published",)]
+    exports.export_csv(batch(("last", MONDAY, 1)), store)
+    assert plainly_read() == [("last",)]
+    assert Path(store, "notes.txt").exists()
+
+
 def test_any_text_survives_csv(spark, store):
     # Made-up text: every string of up to three of the characters that CSV dialects treat specially.
     special = ['"', ",", "\n", "\r", " ", "\\", "#", "\0", "\ufeff", "é"]

@@ -18,7 +18,7 @@ from skylag.queries.catalog import all_queries
 from skylag.sources.keyed_table import KeyedTable
 from skylag.sources.tables import FLIGHTS
 from skylag.streaming.runner import run_stream
-from tests.support import session_settings
+from tests.support import rows_moved, session_settings
 
 # Thresholds under which a few megabytes are handled the way terabytes would be.
 AS_IF_HUGE = {
@@ -109,6 +109,23 @@ def test_scans_read_only_what_is_needed(spark, small_data):
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(fetched_at.*EqualTo\(feed,forecast\)", forecast)
 
 
+def test_a_small_append_with_a_late_row_costs_the_same_on_ten_times_the_history(spark, store):
+    def flights(ids):
+        hundred_a_day = "timestamp_seconds(-1 - id * 864) AS dep_time_sched"
+        return ids.selectExpr("string(id) AS flight_iata", "'qxa' AS dep_airport", hundred_a_day)
+
+    def cost(days):
+        table = KeyedTable(spark, f"{store}/{days}", FLIGHTS).adopt(flights(spark.range(100 * days)))
+        batch = flights(spark.range(-2, 2).union(spark.range(100 * days - 1, 100 * days)).coalesce(1))
+        moved = rows_moved(spark, lambda: table.insert_new(batch))
+        assert table.read_since(1).count() == 2
+        return moved
+
+    scanned, shuffled = cost(days=12)
+    assert cost(days=120) == (scanned, shuffled)
+    assert 200 <= scanned < 250 and shuffled < 30
+
+
 def test_both_ends_of_a_route_share_one_pass_over_the_weather(spark, small_data):
     assert "ReusedExchange" in executed_plan_of(weather.join_route_weather(spark, small_data))
 

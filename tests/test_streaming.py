@@ -3,12 +3,13 @@
 import random
 import shutil
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from skylag.jobs.daily import DEPARTURE_MODEL, DailyCycle
-from skylag.models.regressors import Linear, fit
+from skylag.models.regressors import FittedModel, Linear, fit
 from skylag.queries import loads, streams
 from skylag.queries.settings import HOME_AIRPORT, HUBS, RUN_DATE
 from skylag.sources import tables
@@ -134,6 +135,21 @@ def test_later_batches_use_the_newest_model_and_forecast(make_inputs, store):
     assert published == [("AB1", first, None), ("AB2", second, 2.0)]
 
 
+def test_a_batch_rereads_neither_the_model_nor_earlier_forecast_responses(make_inputs, store):
+    forecast = weather_response(1, ["2026-01-11T08:00"], [2.0], feed="forecast")
+    inputs = make_inputs(timetable=[timetable_row(1, "ab1", "2026-01-11T08:30")], weather_responses=[forecast])
+    cycle = DailyCycle(inputs, store, HUBS, HOME_AIRPORT)
+    scoring = SnapshotScoring(cycle, RUN_DATE)
+    register_constant_model(cycle, 1)
+    scoring.follow(inputs.stream("timetable"))
+    # Deliberately corrupted, so that any further read of the file fails.
+    Path(inputs.path("weather_responses"), "part-000.parquet").write_text("no longer Parquet")
+    land(inputs.folder, "timetable", [timetable_row(2, "ab2", "2026-01-11T08:45")])
+    with mock.patch.object(FittedModel, "load", side_effect=AssertionError):
+        scoring.follow(inputs.stream("timetable"))
+    assert rows_of(cycle.predictions.read(), "flight_iata", "temperature_2m_dep") == [("AB1", 2.0), ("AB2", 2.0)]
+
+
 def test_the_stream_gives_the_daily_jobs_figure_for_the_same_row(spark, small_data):
     streamed = streams.stream_scoring(spark, small_data)
     assert_as_defined(streamed, small_data, "snapshot_rows_to_score")
