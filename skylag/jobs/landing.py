@@ -1,31 +1,108 @@
-"""Building a data folder from raw landed files."""
+"""Taking raw landed files into a data folder, day after day and each exactly once.
+
+For each table, the rows of the unseen files are first written aside. One write to the table's list of imported files
+then publishes them, and only after that are they moved into the table. A stopped import has thus either published
+nothing, or left files to move, which the next import does first. The tables stay plain folders of Parquet files, so
+that batch jobs and streams can read them.
+"""
 
 from __future__ import annotations
 
 import logging
+import uuid
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skylag.files import Folder
-from skylag.session import summary_frame, zoneless
+from skylag.operators.columns import union_all
+from skylag.operators.joins import without_keys
+from skylag.reporting import report_rows
+from skylag.session import map_concurrently, materialize, scratch_scope, summary_frame, zoneless
 from skylag.sources.inputs import Inputs
-from skylag.sources.landing import LANDING_READERS
-from skylag.sources.schemas import INPUT_SCHEMAS
+from skylag.sources.journal import Journal
+from skylag.sources.keyed_table import KeyedTable, TableSpec
+from skylag.sources.landed_files import LandedFiles
+from skylag.sources.landing import LANDING_READERS, as_table
+from skylag.sources.schedule_feed import response_outcomes
+from skylag.sources.schemas import INPUT_SCHEMAS, TRACK_WEATHER_VARIABLES, WEATHER_VARIABLES
+from skylag.sources.weather_feed import payload_state
 
 log = logging.getLogger(__name__)
 
+IMPORTED_FILE_FIELDS = "file string, file_id bigint, fetched_at timestamp, import_run int"
+
 
-def import_landed_files(landing: str, inputs: Inputs) -> list[str]:
-    """Write each input table that the data folder lacks from ``<landing>/<table>``, and return their names.
+def import_landed_files(landing: str, inputs: Inputs) -> DataFrame:
+    """Append the unseen files of each ``<landing>/<table>`` to that table, and return their :func:`imported_files`.
 
-    A table without landed files starts empty, so the backfill can run on a folder that has no history yet.
+    A table without landed files starts empty, so the backfill can run on a folder that has no history yet. Empty and
+    broken files are taken in and reported. A file is known by its path, and must be complete when it appears.
     """
     spark = inputs.spark
-    landed, held = Folder(spark, landing).names(), Folder(spark, inputs.folder).names()
-    lacking = [table for table in INPUT_SCHEMAS if f"{table}.parquet" not in held]
-    for table in lacking:
-        if table in landed and table in LANDING_READERS:
-            rows = LANDING_READERS[table](spark, f"{landing}/{table}")
-        else:
-            log.warning("Nothing has landed for %s; it starts empty.", table)
-            rows = summary_frame(spark, [], INPUT_SCHEMAS[table])
-        zoneless(rows).write.parquet(inputs.path(table))
-    return lacking
+    runs, landed = Journal(spark, f"{inputs.folder}/_imports/runs"), Folder(spark, landing).names()
+    run = runs.latest()[0] + 1
+
+    def import_table(table: str) -> None:
+        if table in LANDING_READERS:
+            _deliver(inputs, table)
+            if table in landed:
+                _stage_and_publish(inputs, table, f"{landing}/{table}", run)
+                _deliver(inputs, table)
+        if not _data_files(Folder(spark, inputs.path(table))):
+            zoneless(summary_frame(spark, [], INPUT_SCHEMAS[table])).write.mode("append").parquet(inputs.path(table))
+
+    with scratch_scope(spark):
+        map_concurrently(spark, import_table, INPUT_SCHEMAS)
+    runs.publish(run, {"landing": landing})
+    return imported_files(inputs).where(F.col("import_run") == run)
+
+
+def imported_files(inputs: Inputs) -> DataFrame:
+    """Every file imported so far: its ``table``, its load order as ``file_id``, and the ``import_run`` that took it."""
+    lists = (_file_list(inputs, table).read().select(F.lit(table).alias("table"), "*") for table in LANDING_READERS)
+    return union_all(*lists).drop("staged_in", "commit_no", "replaced")
+
+
+def _file_list(inputs: Inputs, table: str) -> KeyedTable:
+    spec = TableSpec(table, version=1, schema=f"{IMPORTED_FILE_FIELDS}, staged_in string", key=("file",))
+    return KeyedTable(inputs.spark, f"{inputs.folder}/_imports", spec)
+
+
+def _stage_and_publish(inputs: Inputs, table: str, folder: str, run: int) -> None:
+    known = _file_list(inputs, table)
+    files = LandedFiles.find(inputs.spark, folder, known.read())
+    n_files = files.listing.count()
+    log.info("%d new files have landed for %s.", n_files, table)
+    if not n_files:
+        return
+    rows, staged_in = materialize(LANDING_READERS[table](files)), f"_imports/staged/{uuid.uuid4().hex}"
+    fruitless = without_keys(files.listing, _usable(rows, table), ["file_id"]).select("file")
+    report_rows(fruitless, f"Files that gave no rows for {table}")
+    zoneless(as_table(rows, table)).write.parquet(f"{inputs.folder}/{staged_in}")
+    known.insert_new(files.listing.withColumns({"import_run": F.lit(run), "staged_in": F.lit(staged_in)}))
+
+
+def _deliver(inputs: Inputs, table: str) -> None:
+    """Move what is left of the rows that were published last into the table."""
+    known = _file_list(inputs, table)
+    if commit := known.last_commit():
+        staged = Folder(inputs.spark, f"{inputs.folder}/{known.read_since(commit - 1).first()['staged_in']}")
+        for name in _data_files(staged):
+            staged.move(name, Folder(inputs.spark, inputs.path(table)))
+
+
+def _usable(rows: DataFrame, table: str) -> DataFrame:
+    """The rows that hold any flight or reading; for a feed, the row itself is only the answer."""
+    match table:
+        case "history_responses":
+            return response_outcomes(rows).where("outcome = 'records'")
+        case "weather_responses":
+            return rows.where(payload_state(WEATHER_VARIABLES) == "ok")
+        case "track_weather":
+            return rows.where(payload_state(TRACK_WEATHER_VARIABLES) == "ok")
+    return rows
+
+
+def _data_files(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if not name.startswith(("_", "."))]

@@ -1,21 +1,21 @@
 """Raw files, as a fetcher or a user leaves them, read into the shape of the input tables.
 
 An answer of a feed is one file, in folders that name its request, such as
-``airport_iata=qxa/direction=departure/date_from=2026-01-07/date_to=2026-01-07/answer.json``. Load order is the
-order in which the files landed, then their path, then the place inside the file. Files of zero bytes are not seen.
+``airport_iata=qxa/direction=departure/date_from=2026-01-07/date_to=2026-01-07/answer.json``. A fetcher may add folders
+``fetched_at=`` and ``response_id=``; otherwise the time at which the file landed and its load order take their place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.functions.json import json_objects
 from skylag.operators.columns import conform
-from skylag.operators.joins import lookup
 from skylag.operators.ordering import with_rank
 from skylag.reporting import report_rows
-from skylag.session import prepare_session
+from skylag.session import materialize
+from skylag.sources.landed_files import LandedFiles, folder_value
 from skylag.sources.schemas import (
     INPUT_SCHEMAS,
     SCENARIO_FIELDS,
@@ -25,28 +25,30 @@ from skylag.sources.schemas import (
 )
 
 
-def read_schedule_responses(spark: SparkSession, folder: str) -> DataFrame:
+def response_id() -> Column:
+    """The id under which a listed file is stored as a response."""
+    return F.coalesce(folder_value("response_id").try_cast("bigint"), "file_id")
+
+
+def schedule_responses(files: LandedFiles) -> DataFrame:
     """``history_responses`` from ``airport_iata=/direction=/date_from=/date_to=`` folders."""
-    files = _landed(spark, folder, "airport_iata string", "direction string", "date_from date", "date_to date")
-    return _as_table(files.withColumnRenamed("file_id", "response_id"), "history_responses")
+    return files.bodies("airport_iata", "direction", "date_from", "date_to").withColumn("response_id", response_id())
 
 
-def read_timetable_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """``timetable`` from ``airport_iata=`` folders. A snapshot counts as fetched when its file landed."""
+def timetable_snapshots(files: LandedFiles) -> DataFrame:
+    """``timetable`` from ``airport_iata=`` folders."""
     end = "struct<iataCode string, scheduledTime string, delay string, terminal string, gate string>"
     flight = "status string, flight struct<iataNumber string>, airline struct<name string>"
-    rows = _elements(_landed(spark, folder, "airport_iata string"), f"{flight}, departure {end}, arrival {end}")
-    return _as_table(rows, "timetable")
+    return _elements(files.bodies("airport_iata"), f"{flight}, departure {end}, arrival {end}")
 
 
-def read_weather_responses(spark: SparkSession, folder: str) -> DataFrame:
+def weather_responses(files: LandedFiles) -> DataFrame:
     """``weather_responses`` from ``airport_iata=/feed=/start_date=/end_date=`` folders."""
-    files = _landed(spark, folder, "airport_iata string", "feed string", "start_date date", "end_date date")
-    payloads = _with_hourly(files, hourly_struct("string", WEATHER_VARIABLES))
-    return _as_table(payloads.withColumnRenamed("file_id", "response_id"), "weather_responses")
+    bodies = files.bodies("airport_iata", "feed", "start_date", "end_date")
+    return _with_hourly(bodies, hourly_struct("string", WEATHER_VARIABLES)).withColumn("response_id", response_id())
 
 
-def read_track_sightings(spark: SparkSession, folder: str) -> DataFrame:
+def track_sightings(files: LandedFiles) -> DataFrame:
     """``tracks`` from ``query_airport_icao=/direction=/day_utc=`` folders."""
     sent_as = {
         "firstSeen": "first_seen",
@@ -54,41 +56,54 @@ def read_track_sightings(spark: SparkSession, folder: str) -> DataFrame:
         "estDepartureAirport": "est_departure_airport",
         "estArrivalAirport": "est_arrival_airport",
     }
-    files = _landed(spark, folder, "query_airport_icao string", "direction string", "day_utc date")
-    sightings = _elements(files, ", ".join(f"{name} string" for name in ("icao24", "callsign", *sent_as)))
-    return _as_table(sightings.withColumnsRenamed(sent_as), "tracks")
+    fields = ", ".join(f"{name} string" for name in ("icao24", "callsign", *sent_as))
+    return _elements(files.bodies("query_airport_icao", "direction", "day_utc"), fields).withColumnsRenamed(sent_as)
 
 
-def read_track_weather(spark: SparkSession, folder: str) -> DataFrame:
+def track_weather(files: LandedFiles) -> DataFrame:
     """``track_weather`` from ``icao=/day_utc=`` folders."""
-    files = _landed(spark, folder, "icao string", "day_utc date")
-    payloads = _with_hourly(files, hourly_struct("bigint", TRACK_WEATHER_VARIABLES))
-    return _as_table(payloads.withColumnRenamed("file_id", "payload_id"), "track_weather")
+    payloads = _with_hourly(files.bodies("icao", "day_utc"), hourly_struct("bigint", TRACK_WEATHER_VARIABLES))
+    return payloads.withColumn("payload_id", F.col("file_id"))
 
 
-def read_coordinate_files(spark: SparkSession, folder: str) -> DataFrame:
+def coordinate_files(files: LandedFiles) -> DataFrame:
     """``coordinate_files`` from ``kind=cache/*.json`` and ``kind=lookup/<airport>.json``."""
     looked_up = F.when(F.col("kind") == "lookup", F.regexp_extract("file", r"/([^/.]+)[^/]*$", 1))
-    return _as_table(_landed(spark, folder, "kind string").withColumn("airport_iata", looked_up), "coordinate_files")
+    return files.bodies("kind").withColumn("airport_iata", looked_up)
+
+
+def scenario_lists(files: LandedFiles) -> DataFrame:
+    """``scenarios`` from JSON files that each hold a list of scenarios."""
+    return _elements(files.bodies(), SCENARIO_FIELDS)
+
+
+def airport_catalogs(files: LandedFiles) -> DataFrame:
+    """``airports`` from CSV files with one header, in the files' order."""
+    reader = files.listing.sparkSession.read.format("csv").options(header=True, escape='"', multiLine=True)
+    lines = with_rank(materialize(files.rows(reader)), ["file_id"], ["serial"], "line")
+    return lines.withColumn("airport_id", F.expr("shiftleft(file_id, 31) + line"))
+
+
+def station_readings(files: LandedFiles) -> DataFrame:
+    """``station_readings`` from ``airport_iata=/station_id=`` folders of CSV with the header ``time,temp,wspd``."""
+    reader = files.listing.sparkSession.read.format("csv").schema("time string, temp string, wspd string")
+    text = files.rows(reader.options(header=True, enforceSchema=False)).withColumnRenamed("time", "reading_time")
+    described = text.withColumns({name: folder_value(name) for name in ("airport_iata", "station_id")})
+    return conform(described, f"{INPUT_SCHEMAS['station_readings']}, file_id bigint")
 
 
 def read_scenario_files(spark: SparkSession, path: str) -> DataFrame:
     """``scenarios`` from one or more JSON files that each hold a list of scenarios."""
-    return _as_table(_elements(_landed(spark, path), SCENARIO_FIELDS), "scenarios")
+    return as_table(scenario_lists(LandedFiles.find(spark, path)), "scenarios")
 
 
 def read_airport_csv(spark: SparkSession, path: str) -> DataFrame:
-    """``airports`` from one CSV file, in the file's order. Columns are picked by header name; others are ignored."""
+    """``airports`` from CSV. Columns are picked by header name; without ``airport_id``, the file's order counts."""
     text = spark.read.csv(path, header=True, escape='"', multiLine=True)
-    # A multi-line file is read by one task from start to end, so the generated ids follow its lines.
-    return _as_table(text.withColumn("airport_id", F.monotonically_increasing_id()), "airports")
-
-
-def read_station_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """``station_readings`` from ``airport_iata=/station_id=`` folders of CSV with the header ``time,temp,wspd``."""
-    schema = "time string, temp string, wspd string, airport_iata string, station_id string"
-    text = prepare_session(spark).read.csv(folder, schema=schema, header=True, enforceSchema=False)
-    return conform(text.withColumnRenamed("time", "reading_time"), INPUT_SCHEMAS["station_readings"])
+    if "airport_id" not in text.columns:
+        # A multi-line file is read by one task from start to end, so the generated ids follow its lines.
+        text = text.withColumn("airport_id", F.monotonically_increasing_id())
+    return as_table(text, "airports")
 
 
 def read_track_dataset_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -103,16 +118,9 @@ def read_track_dataset_csv(spark: SparkSession, path: str) -> DataFrame:
     return conform(text, ", ".join(["ingest_seq bigint", "flight_time_diff_sec double", *features]))
 
 
-def _landed(spark: SparkSession, path: str, *request_fields: str) -> DataFrame:
-    """One row per file: its request, ``file``, ``file_id`` in load order, ``fetched_at`` and ``body``."""
-    schema = ", ".join(["path string, modificationTime timestamp, length bigint, content binary", *request_fields])
-    scan = prepare_session(spark).read.format("binaryFile").schema(schema).load(path)
-    # Without the content, this source reads nothing but the listing.
-    order = ["modificationTime", "path"]
-    numbers = with_rank(scan.select(order), [], order, "file_id").drop("modificationTime")
-    files = lookup(scan, numbers, ["path"], "inner")
-    renamed = files.withColumnsRenamed({"path": "file", "modificationTime": "fetched_at"})
-    return renamed.withColumn("body", F.col("content").cast("string")).drop("content")
+def as_table(rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` with exactly the columns and types of an input table."""
+    return conform(rows, INPUT_SCHEMAS[table], required=())
 
 
 def _elements(files: DataFrame, fields: str) -> DataFrame:
@@ -127,19 +135,15 @@ def _with_hourly(files: DataFrame, hourly: str) -> DataFrame:
     return files.withColumn("hourly", F.from_json("body", f"hourly {hourly}")["hourly"])
 
 
-def _as_table(rows: DataFrame, table: str) -> DataFrame:
-    return conform(rows, INPUT_SCHEMAS[table], required=())
-
-
-# The reader for each input table that can be built from raw files.
+# For each input table that can be built from raw files: its rows, each with the ``file_id`` that it came from.
 LANDING_READERS = {
-    "history_responses": read_schedule_responses,
-    "timetable": read_timetable_snapshots,
-    "weather_responses": read_weather_responses,
-    "tracks": read_track_sightings,
-    "track_weather": read_track_weather,
-    "coordinate_files": read_coordinate_files,
-    "scenarios": read_scenario_files,
-    "airports": read_airport_csv,
-    "station_readings": read_station_csv,
+    "history_responses": schedule_responses,
+    "timetable": timetable_snapshots,
+    "weather_responses": weather_responses,
+    "tracks": track_sightings,
+    "track_weather": track_weather,
+    "coordinate_files": coordinate_files,
+    "scenarios": scenario_lists,
+    "airports": airport_catalogs,
+    "station_readings": station_readings,
 }

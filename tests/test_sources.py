@@ -7,13 +7,15 @@ from datetime import date
 import pytest
 from pyspark.errors import AnalysisException
 
+from skylag.files import Folder
 from skylag.jobs.landing import import_landed_files
 from skylag.sources import airports, landing, schedule_feed, weather_feed
 from skylag.sources.inputs import Inputs
+from skylag.sources.keyed_table import KeyedTable
 from skylag.sources.scenarios import load_scenarios
 from skylag.sources.schemas import INPUT_SCHEMAS
 from tests.builders import DAY, airport, epoch, record, response, scenario, weather_response
-from tests.support import at, rows_of
+from tests.support import at, rows_of, stopping
 
 
 def test_a_record_without_children_has_nulls_and_no_delay(make_inputs):
@@ -115,10 +117,11 @@ def test_landed_files_become_input_tables(spark, put, tmp_path):
     put("coordinate_files/kind=cache/all.json", {"qxa": {"lat": 1.0, "lon": 2.0}})
     put("coordinate_files/kind=lookup/QXB.json", [{"latitudeAirport": 3.0, "longitudeAirport": 4.0}])
     put("station_readings/airport_iata=QXA/station_id=007/a.csv", "time,temp,wspd\n2026-01-07 08:00:00,1.5,\n")
+    put("airports/all.csv", "ident,name\nxqxa,First\nXQXA,Second\n")
 
     inputs = Inputs(spark, str(tmp_path / "data"))
-    assert import_landed_files(str(tmp_path / "landing"), inputs) == list(INPUT_SCHEMAS)
-    assert import_landed_files(str(tmp_path / "landing"), inputs) == []
+    assert import_landed_files(str(tmp_path / "landing"), inputs).count() == 10
+    assert import_landed_files(str(tmp_path / "landing"), inputs).count() == 0
 
     records = schedule_feed.flight_records(inputs.read("history_responses"))
     assert rows_of(records, "response_id", "position", "flight_iata") == [(1, 0, "AB1"), (1, 1, "AB2"), (2, 0, "LATE1")]
@@ -135,4 +138,30 @@ def test_landed_files_become_input_tables(spark, put, tmp_path):
     known = airports.known_coordinates(inputs.read("coordinate_files"))
     assert rows_of(known) == [("qxa", 1.0, 2.0, "cache"), ("qxb", 3.0, 4.0, "lookup")]
     assert rows_of(inputs.station_readings) == [("007", "qxa", at("08:00"), 1.5, None)]
-    assert inputs.flights.count() == 0
+    assert rows_of(airports.airport_catalog(inputs.read("airports")), "icao", "name") == [("XQXA", "First")]
+    assert [table for table in INPUT_SCHEMAS if inputs.read(table).isEmpty()] == [
+        "flights", "weather", "scenarios", "prediction_log"
+    ]
+
+
+def test_imports_take_each_file_once_across_days_and_stops(spark, put, tmp_path, caplog):
+    inputs, folder = Inputs(spark, str(tmp_path / "data")), str(tmp_path / "landing")
+    request = f"history_responses/airport_iata=%20Q XA/direction=departure/date_from={DAY}/date_to={DAY}"
+    import_landed_files(folder, inputs)
+    put(f"{request}/b.json", [record()])
+    import_landed_files(folder, inputs)
+    put(f"{request}/a+same.json", [record()], landed="2020-01-01 00:00")
+    put(f"{request}/fetched_at=2026-01-11T06%3A00+01%3A00/response_id=77/empty.json", "")
+    for step in ((KeyedTable, "insert_new"), (Folder, "move")):
+        with stopping(*step):
+            import_landed_files(folder, inputs)
+        assert inputs.read("history_responses").count() == 1
+    assert rows_of(import_landed_files(folder, inputs), "file_id", "import_run") == [(2, 3), (3, 3)]
+
+    outcomes = schedule_feed.response_outcomes(inputs.read("history_responses"))
+    assert rows_of(outcomes, "response_id", "airport_iata", "fetched_at", "outcome") == [
+        (1, "q xa", at("2026-01-11 04:00"), "records"),
+        (2, "q xa", at("2020-01-01 00:00"), "records"),
+        (77, "q xa", at("2026-01-11 05:00"), "empty"),
+    ]
+    assert "Files that gave no rows for history_responses: 1" in caplog.text
