@@ -54,6 +54,20 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
     return started.withColumn(name, F.col(POSITION) - F.col("_start") + 1).drop(POSITION, "_start")
 
 
+def with_running_totals(rows: DataFrame, keys: Sequence[str], order: str, **amounts: Column) -> DataFrame:
+    """Add the sum of each of ``amounts`` over the rows of the same key, up to and including the row in ``order``.
+
+    ``order`` must tell a key's rows apart. Each range is summed on its own and given the total of those before it.
+    """
+    ranges = materialize(rows.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carries = [F.zeroifnull(F.sum(F.sum(amount)).over(earlier)).alias(f"_{name}") for name, amount in amounts.items()]
+    so_far = Window.partitionBy(*keys, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    carried = lookup(ranges, ranges.groupBy(*keys, "_range").agg(*carries), [*keys, "_range"], match_nulls=True)
+    totals = [(F.col(f"_{name}") + F.sum(amount).over(so_far)).alias(name) for name, amount in amounts.items()]
+    return carried.select(*rows.columns, *totals)
+
+
 def with_trailing(
     positioned: DataFrame, keys: Sequence[str], size: int, block_rows: int = 4_000, **aggregates: Column
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skylag.operators import encoding
 from skylag.operators.ordering import POSITION
 from skylag.operators.splits import in_leading_percent, in_random_share
-from skylag.plans import features, flights
+from skylag.plans import features, flights, monitoring
 from skylag.plans.scoring import with_current_forecast
 from skylag.plans.weather import stored_readings
 from skylag.queries.settings import HOME_AIRPORT, HUBS, RUN_TIME, TOURNAMENT_HUBS
@@ -74,6 +74,13 @@ def inference_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.select("ingest_seq", "dep_time_sched", *DEPARTURE_FEATURES)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the latest 5% of flights, and the upcoming ones, lie from the training data in each feature."""
+    ordered, is_train = flights.in_time_order(training_matrix(spark, data_dir)), in_leading_percent(95)
+    compared = {"test": ordered.where(~is_train), "upcoming": inference_matrix(spark, data_dir)}
+    return monitoring.feature_drift(ordered.where(is_train), compared, DEPARTURE_FEATURES)
+
+
 def sequence_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather, hour and delay-momentum features of the sequence models, for all airports."""
     inputs = Inputs(spark, data_dir)

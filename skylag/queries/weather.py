@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylag.plans import weather
+from skylag.plans import monitoring, weather
 from skylag.plans.coverage import airports_without_stations
 from skylag.plans.flights import physical_flights
 from skylag.plans.weather import at_end, stored_readings
@@ -84,3 +84,9 @@ def station_weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
     ground = ("dest_temp", "dest_wind", "origin_temp", "origin_wind")
     joined = weather.with_station_weather(flights, readings)
     return joined.select("ingest_seq", "dep_airport", "arr_airport", "arr_time_sched", *ground)
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far forecasts lie from the weather stored later, per airport, days of lead and variable."""
+    inputs = Inputs(spark, data_dir)
+    return monitoring.forecast_accuracy(inputs.read("weather_responses"), inputs.weather)
