@@ -10,9 +10,10 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame
 
 from skylag.functions.times import as_utc
-from skylag.jobs import backfill, daily, track_models
+from skylag.jobs import backfill, daily, tournaments, track_models
 from skylag.jobs.landing import import_landed_files
 from skylag.operators.splits import DEFAULT_SEED
+from skylag.plans.tracks import BASELINE_FLIGHTS
 from skylag.queries import settings
 from skylag.queries.catalog import all_queries
 from skylag.session import build_session, scratch_scope
@@ -21,6 +22,8 @@ from skylag.sources.exports import export_csv, export_parquet
 from skylag.sources.inputs import Inputs
 from skylag.sources.keyed_table import KeyedTable
 from skylag.sources.landing import read_scenario_files, read_track_dataset_csv
+from skylag.sources.schemas import TRACK_WEATHER_VARIABLES
+from skylag.sources.track_files import TrackFiles
 from skylag.streaming import delays, ingest
 from skylag.streaming.scoring import SnapshotScoring
 
@@ -41,9 +44,9 @@ def run_query(inputs: Inputs, args: Arguments) -> DataFrame:
     return all_queries()[args.name](inputs.spark, inputs.folder)
 
 
-def run_import(inputs: Inputs, args: Arguments) -> None:
-    """Build the data folder's missing input tables from raw landed files."""
-    import_landed_files(args.landing, inputs)
+def run_import(inputs: Inputs, args: Arguments) -> DataFrame:
+    """Append the raw files that have landed since the last import to the input tables."""
+    return import_landed_files(args.landing, inputs)
 
 
 def run_backfill(inputs: Inputs, args: Arguments) -> DataFrame:
@@ -67,7 +70,8 @@ def run_day_export(inputs: Inputs, args: Arguments) -> DataFrame:
 
 def run_track_dataset(inputs: Inputs, args: Arguments) -> DataFrame:
     """Build the dataset of observed flights with their route baseline and weather."""
-    return track_models.build_track_dataset(inputs, args.airports, args.days, not args.departures_only)
+    features = {"variables": args.variables, "baseline_flights": args.baseline_flights}
+    return track_models.build_track_dataset(inputs, args.airports, args.days, not args.departures_only, **features)
 
 
 def run_track_training(inputs: Inputs, args: Arguments) -> DataFrame:
@@ -77,6 +81,22 @@ def run_track_training(inputs: Inputs, args: Arguments) -> DataFrame:
     return track_models.train_track_model(dataset, models, run_date, args.kind, args.test_share, args.seed)
 
 
+def run_track_workflow(inputs: Inputs, args: Arguments) -> DataFrame:
+    """Build the track dataset from a folder of CSV and JSON files, train on it and score the what-if flights."""
+    files, day = TrackFiles(inputs.spark, inputs.folder, args.variables), args.run_time.date()
+    return track_models.run_track_workflow(files, args.store, day, args.variables, args.baseline_flights, args.kind)
+
+
+def run_tournament(inputs: Inputs, args: Arguments) -> DataFrame:
+    """Compare the delay models on some routes, on delayed flights or in extreme weather."""
+    subsets = {
+        "routes": tournaments.Subset.routes(args.origins, args.destination, "routes"),
+        "delayed": tournaments.Subset.delayed(),
+        "extreme_weather": tournaments.Subset.extreme_weather(),
+    }
+    return tournaments.subset_tournament(inputs, args.store, args.origins, [(subsets[args.subset], args.split)])
+
+
 def run_scenarios(inputs: Inputs, args: Arguments) -> DataFrame:
     """Score what-if flights with the latest track model."""
     scenarios = read_scenario_files(inputs.spark, args.file) if args.file else inputs.read("scenarios")
@@ -104,9 +124,12 @@ def run_stream(inputs: Inputs, args: Arguments) -> None:
 
 
 def run_compaction(inputs: Inputs, args: Arguments) -> None:
-    """Gather the small files that appends have left in the flight and weather tables."""
+    """Gather the small files that appends have left in the flight and weather tables; name the superseded folders."""
     for history in (tables.flight_history, tables.weather_history):
-        history(inputs, args.store).compact()
+        table = history(inputs, args.store)
+        table.compact()
+        for folder in table.superseded_folders():
+            print(folder)
 
 
 def _cycle(inputs: Inputs, args: Arguments) -> daily.DailyCycle:
@@ -150,12 +173,23 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--hubs", nargs="+", default=settings.HUBS, metavar="IATA")
         options.add_argument("--home", default=settings.HOME_AIRPORT, metavar="IATA")
 
-    training = command("train-tracks", run_track_training)
-    training.add_argument("--kind", choices=list(track_models.TRACK_LEARNERS), default="forest")
+    contest = command("tournament", run_tournament)
+    contest.add_argument("subset", choices=["routes", "delayed", "extreme_weather"])
+    contest.add_argument("--origins", nargs="+", type=str.lower, default=settings.HOME_ROUTE_ORIGINS, metavar="IATA")
+    contest.add_argument("--destination", default=settings.HOME_AIRPORT, metavar="IATA", help="of the routes")
+    contest.add_argument("--split", choices=tournaments.SPLIT_STRATEGIES, default="random")
+
+    training, workflow = command("train-tracks", run_track_training), command("track-run", run_track_workflow)
+    dataset = command("track-dataset", run_track_dataset, uses_store=False)
+    for options in (training, workflow):
+        options.add_argument("--kind", choices=list(track_models.TRACK_LEARNERS), default="forest")
+    for options in (training, workflow, dataset):
+        options.add_argument("--variables", nargs="+", default=TRACK_WEATHER_VARIABLES, metavar="NAME")
+        options.add_argument("--baseline-flights", type=int, default=BASELINE_FLIGHTS)
     training.add_argument("--dataset", help="CSV files to train on instead of building the dataset")
     training.add_argument("--test-share", type=float, default=0.2)
     training.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    for options in (training, command("track-dataset", run_track_dataset, uses_store=False)):
+    for options in (training, dataset):
         options.add_argument("--airports", nargs="+", metavar="ICAO", help="default: all with scheduled service")
         options.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
         options.add_argument("--departures-only", action="store_true", help="leave out sightings of arrivals")

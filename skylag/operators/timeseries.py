@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skylag.functions import ColumnLike, as_column
 from skylag.functions.times import hour_floor
-from skylag.operators.columns import union_all, with_values
+from skylag.operators.columns import union_all, with_computed_once, with_values
 from skylag.operators.joins import JoinKeys, key_mapping, lookup
 from skylag.operators.ordering import POSITION, with_neighbours, with_position
 
@@ -107,13 +107,30 @@ def readings_by_day(series: DataFrame, keys: Sequence[str], time: str, days_back
     return listed.withColumn("reading_times", F.col("readings")[time])
 
 
+def readings_by_hour(by_day: DataFrame, minutes_back: int) -> DataFrame:
+    """Cut the lists of :func:`readings_by_day` into one per ``hour`` of their day, a few readings long.
+
+    Each has those that decide the estimates from ``minutes_back`` before the hour to its end.
+    """
+    keys = by_day.drop("day", "readings", "reading_times").columns
+    start = F.expr("unix_date(day) * 86400L + _hour * 3600")
+    shifts = {"hour": 0, "_from": -60 * minutes_back, "_to": 3600}
+    hours = by_day.withColumn("_hour", F.expr("explode(sequence(0, 23))"))
+    spanned = with_computed_once(hours, **{name: F.timestamp_seconds(start + shift) for name, shift in shifts.items()})
+    first, last = (f"array_size(filter(reading_times, known -> known <= {bound}))" for bound in ("_from", "_to"))
+    bounded = spanned.selectExpr("*", f"greatest({first}, 1) AS _first", f"{last} + 1 AS _last")
+    listed = bounded.selectExpr("hour", *keys, "slice(readings, _first, _last - _first + 1) AS readings")
+    time = by_day.schema["readings"].dataType.elementType.fieldNames()[0]
+    return listed.withColumn("reading_times", F.col("readings")[time])
+
+
 def interpolate_from_day(
     rows: DataFrame, by_day: DataFrame, on: JoinKeys, instants: Mapping[str, Column], categorical: Collection[str] = ()
 ) -> DataFrame:
     """Apply the rule of :func:`interpolate` at several ``instants`` per row, to one list of :func:`readings_by_day`.
 
-    ``on`` includes the ``day``, and ``instants`` maps a prefix for the estimated columns to a time. However many
-    instants there are, the rows are joined once and never multiplied.
+    ``on`` includes the ``day``, or the ``hour`` for :func:`readings_by_hour`. ``instants`` maps a prefix for the
+    estimated columns to a time. However many there are, the rows are joined once and never multiplied.
     """
     time, *values = by_day.schema["readings"].dataType.elementType.fieldNames()
     times, counts, neighbours, shares, estimates = {}, {}, {}, {}, []

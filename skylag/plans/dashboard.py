@@ -20,6 +20,7 @@ from skylag.operators.timeseries import interpolate_from_day
 from skylag.plans.flights import sold_departures
 from skylag.plans.tracks import event_day_weather
 from skylag.plans.weather import with_hourly_weather
+from skylag.session import materialize
 from skylag.sources.schemas import DEPARTURE_KEY
 
 OUTLOOK_MINUTES = (0, 30, 60, 120, 180)
@@ -53,7 +54,7 @@ def departure_board(predictions: DataFrame) -> DataFrame:
 
 def board_window(predictions: DataFrame, now: datetime, hours: int = 24, fallback_rows: int = 200) -> DataFrame:
     """Each airport's :func:`board_rows` of the next ``hours``; an airport without any shows its latest instead."""
-    board = board_rows(predictions)
+    board = materialize(board_rows(predictions))
     ahead = board.where(F.col("dep_time_sched").between(instant(now), instant(now + timedelta(hours=hours))))
     idle = without_keys(board, ahead, ["dep_airport"])
     latest = top_per_key(idle, ["dep_airport"], [F.desc("dep_time_sched"), "flight_iata"], fallback_rows).drop("rank")

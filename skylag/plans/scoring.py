@@ -45,7 +45,6 @@ def score_departures(departures: DataFrame, model: FittedModel, run_time: Column
 
 
 def score_scenarios(scenarios: DataFrame, hours: DataFrame, model: FittedModel) -> DataFrame:
-    """Add ``predicted_delay_sec``, the deviation from the route's usual flight time, and its ``bucket``."""
+    """Add the weather snapshots, ``predicted_delay_sec`` beyond the route's usual flight time, and its ``bucket``."""
     scored = model.predict(scenario_snapshots(scenarios, hours), "predicted_delay_sec")
-    bucket = deviation_bucket("predicted_delay_sec")
-    return scored.select(*scenarios.columns, "predicted_delay_sec", bucket.alias("bucket"))
+    return scored.withColumn("bucket", deviation_bucket("predicted_delay_sec"))

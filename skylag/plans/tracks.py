@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylag.functions import ColumnLike, as_column
-from skylag.functions.times import epoch_day, from_epoch
+from skylag.functions.times import from_epoch, hour_floor
+from skylag.operators.columns import union_all
 from skylag.operators.dedup import first_per_key
 from skylag.operators.joins import lookup
-from skylag.operators.ordering import with_position, with_trailing
+from skylag.operators.ordering import POSITION, with_position, with_trailing
 from skylag.operators.statistics import medians
-from skylag.operators.timeseries import interpolate_from_day, readings_by_day
+from skylag.operators.timeseries import interpolate_from_day, readings_by_day, readings_by_hour
 from skylag.session import across_cores, materialize
 from skylag.sources.schemas import TRACK_WEATHER_VARIABLES
 
@@ -49,6 +50,11 @@ def snapshot_features(variables: Sequence[str] = TRACK_WEATHER_VARIABLES) -> lis
     return [f"wx_{end}_{lag}_{name}" for end in ("origin", "dest") for lag in SNAPSHOT_MINUTES for name in variables]
 
 
+def snapshot_variables(features: Sequence[str]) -> list[str]:
+    """The variables behind :func:`snapshot_features`."""
+    return list(dict.fromkeys(name.split("_", 3)[-1] for name in features))
+
+
 def valid_tracks(tracks: DataFrame, selected: DataFrame) -> DataFrame:
     """Plausible sightings that were requested for, and touch, a ``selected`` airport; repeats count once.
 
@@ -100,7 +106,9 @@ def with_expected_duration(valid: DataFrame, window: int = BASELINE_FLIGHTS) ->
     rolling = trailing.withColumn("previous", F.sort_array("previous")).withColumn(
         "rolling", F.expr("(get(previous, (size(previous) - 1) >> 1) + get(previous, size(previous) >> 1)) / 2")
     )
-    with_fallback = lookup(rolling.drop("previous"), medians(queue, ROUTE, DURATION).drop("n_rows"), ROUTE)
+    # Both sides have one row per route, so this join has no hot key and needs no further shuffle.
+    firsts = first_per_key(queue, ROUTE, [POSITION]).join(medians(queue, ROUTE, DURATION), list(ROUTE), "left")
+    with_fallback = union_all(rolling.where("size(previous) > 0").drop("previous"), firsts)
     routed = F.isnotnull("origin_airport_icao")
     expected = F.when(routed, F.coalesce("rolling", "median"))
     return with_fallback.select(
@@ -133,16 +141,16 @@ def with_weather_snapshots(
     flights: DataFrame, hours: DataFrame, events: Mapping[str, tuple[ColumnLike, ColumnLike]]
 ) -> DataFrame:
     """Add ``wx_<end>_<lag>_<variable>`` for ``events``, which maps an end to its airport and its epoch seconds."""
-    weather = event_day_weather(hours)
+    weather = readings_by_hour(event_day_weather(hours), max(SNAPSHOT_MINUTES.values()))
     for end, (airport, seconds) in events.items():
         event = as_column(seconds)
         instants = {f"wx_{end}_{lag}_": from_epoch(event - 60 * minutes) for lag, minutes in SNAPSHOT_MINUTES.items()}
-        on = {"icao": airport, "day": epoch_day(event)}
+        on = {"icao": airport, "hour": hour_floor(from_epoch(event))}
         flights = interpolate_from_day(flights, weather, on, instants, categorical=["weather_code"])
     return flights
 
 
-def track_dataset(valid: DataFrame, catalog: DataFrame, hours: DataFrame) -> DataFrame:
+def track_dataset(valid: DataFrame, catalog: DataFrame, hours: DataFrame, window: int = BASELINE_FLIGHTS) -> DataFrame:
     """The training table of the track models: ``DATASET_COLUMNS``, then the weather snapshots of both ends.
 
     Sightings carry no schedule, so the expected take-off is the actual one. An end whose airport has no position
@@ -153,7 +161,7 @@ def track_dataset(valid: DataFrame, catalog: DataFrame, hours: DataFrame) -> Dat
         "actual_takeoff_time_utc": F.col("first_seen"),
         "landing_time_utc": F.col("last_seen"),
     }
-    detailed = with_airport_details(with_expected_duration(valid), catalog).withColumns(times)
+    detailed = with_airport_details(with_expected_duration(valid, window), catalog).withColumns(times)
     events = {
         end: (F.when(F.isnotnull(f"{end}_lat") & F.isnotnull(f"{end}_lon"), F.col(airport)), time)
         for end, airport, time in zip(("origin", "dest"), ROUTE, ("actual_takeoff_time_utc", "landing_time_utc"))

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skylag.errors import NoDataError
 from skylag.functions.text import iso_timestamp, lower_code, upper_code
 from skylag.operators.columns import nan_as_null, with_computed_once
 from skylag.operators.dedup import first_per_key
@@ -70,9 +71,16 @@ def load_feed_hours(responses: DataFrame, feed: str, first: date | None = None,
     return feed_hours(responses, feed, first, last)
 
 
-def track_weather_hours(payloads: DataFrame, variables: Sequence[str] = TRACK_WEATHER_VARIABLES) -> DataFrame:
-    """One series per ``icao`` from cached day payloads. Of readings at one ``epoch_sec`` the first cached counts."""
-    hours = explode_hourly(payloads.withColumn("icao", upper_code("icao")), variables)
+def track_weather_hours(payloads: DataFrame, variables: Sequence[str] | None = None) -> DataFrame:
+    """One series per ``icao`` from cached day payloads, of all their variables unless some are named.
+
+    Of readings at one ``epoch_sec`` the first cached counts. A payload is ragged if any of its lists is.
+    """
+    held = [name for name in payloads.schema["hourly"].dataType.fieldNames() if name != "time"]
+    variables = held if variables is None else variables
+    if lacking := [name for name in variables if name not in held]:
+        raise NoDataError(f"The weather payloads have no list of {', '.join(lacking)}.")
+    hours = explode_hourly(payloads.withColumn("icao", upper_code("icao")), held)
     timed = hours.withColumnRenamed("time", "epoch_sec").where(F.isnotnull("epoch_sec")).drop("day_utc")
     key = ["icao", "epoch_sec"]
     return first_per_key(timed, key, ["payload_id", "position"]).select(*key, *variables)

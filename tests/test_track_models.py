@@ -1,15 +1,20 @@
 """Models of flight-time deviation, and what-if flights scored with them."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from skylag.errors import ModelNotFoundError, NoDataError
-from skylag.jobs.track_models import TRACK_LEARNERS, TRACK_MODEL, score_scenarios, train_track_model
+from skylag.jobs.track_models import TRACK_LEARNERS, TRACK_MODEL, run_track_workflow, score_scenarios, train_track_model
 from skylag.models.metrics import evaluate
 from skylag.models.registry import ModelRegistry
 from skylag.queries import tracks
 from skylag.queries.settings import RUN_DATE
-from tests.builders import day_payload, scenario
+from skylag.sources.exports import current_export
+from skylag.sources.landing import read_track_dataset_csv
+from skylag.sources.track_files import TrackFiles
+from tests.builders import day_payload, scenario, track
 from tests.support import assert_fits_training_rows, assert_same_rows, defined, rows_of
 
 
@@ -74,6 +79,29 @@ def test_scenarios_are_scored_with_the_model_saved_last(spark, planted, make_inp
         score_scenarios(sources[0].withColumn("landing_iso", F.lit("tbd")), sources[1], store, require_any=True)
 
 
+def test_the_workflow_runs_from_raw_files_on_chosen_variables_and_window(spark, make_inputs, tmp_path, store):
+    hours = [f"{hour:02d}:00" for hour in range(12)]
+    lines = {
+        "tracks": [track(n, hour, seconds=3600 + 10 * n * n) for n, hour in enumerate(hours)],
+        "track_weather": [day_payload(1, "XQXA", dict.fromkeys(hours, 1.0), snow=list(range(12)))],
+        "scenarios": [scenario(1, takeoff="2026-01-07T04:30Z"), scenario(2, takeoff="2026-01-07T08:00Z")],
+    }
+    for table, rows in lines.items():
+        (tmp_path / f"{table}.json").write_text("\n".join(json.dumps(row, default=str) for row in rows))
+    catalog = "ident,type,scheduled_service,latitude_deg,longitude_deg\nXQXA,large_airport,yes,50,10\n"
+    (tmp_path / "airports.csv").write_text(catalog)
+
+    scored = run_track_workflow(TrackFiles(spark, tmp_path, ["snow"]), store, RUN_DATE, ["snow"], 1, kind="linear")
+    (_, less_snow, sooner), (_, more_snow, later) = rows_of(scored, "ingest_seq", "wx_origin_t0_snow", "predicted_delay_sec")
+    assert (less_snow, more_snow) == (4.5, 8.0) and sooner < later
+    dataset = read_track_dataset_csv(spark, current_export(spark, f"{store}/dataset"))
+    assert len(dataset.columns) == 2 + 6
+    assert rows_of(dataset, "ingest_seq", "flight_time_diff_sec")[1:] == [(n, 20 * n - 10) for n in range(1, 12)]
+    usual = make_inputs(scenarios=[scenario(1)])
+    with pytest.raises(NoDataError, match="no list of snow"):
+        score_scenarios(usual.read("scenarios"), usual.read("track_weather"), f"{store}/models")
+
+
 @pytest.mark.query("destination_delay_report", "odd_data")
 def test_the_destination_report_sums_up_the_scored_scenarios(spark, odd_data, result):
     scored = tracks.scenario_scoring(spark, odd_data).toArrow()
