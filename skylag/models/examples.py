@@ -17,6 +17,8 @@ from skylag.session import shared_folder
 # Feature values per training task. Every tree level is a Spark job, so tiny tasks cost more than they compute;
 # the upper bound keeps a task's cached rows to some tens of megabytes.
 MIN_VALUES_PER_TASK, MAX_VALUES_PER_TASK = 500_000, 10_000_000
+# A task ships a histogram for every node, however few rows it has.
+MIN_ROWS_PER_TASK = 1000
 
 
 def feature_vector(means: Mapping[str, float]) -> Column:
@@ -88,7 +90,8 @@ class Examples:
         """
         spark, n_values = self.rows.sparkSession, self.n_rows * len(self.means)
         worthwhile = math.ceil(n_values * math.ceil(trees_per_pass / 10) / MIN_VALUES_PER_TASK)
-        tasks = max(min(worthwhile, spark.sparkContext.defaultParallelism), math.ceil(n_values / MAX_VALUES_PER_TASK))
+        most = min(math.ceil(self.n_rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+        tasks = max(min(worthwhile, most), math.ceil(n_values / MAX_VALUES_PER_TASK))
         laid_out = self.rows.repartition(tasks, "example").sortWithinPartitions("example")
         wanted = {"label": F.col("label"), "features": feature_vector(self.means), **columns}
         shared_folder(spark)
