@@ -3,7 +3,7 @@
 A run is a table of (line hash, number of documents), bucketed and sorted by hash. A new batch counts its own lines,
 merge-anti-joins the runs to shed the lines that are known to be frequent, and adds the rest as a run of level 0. When a
 level is full, its runs are merged into one of the next level, so a hash is rewritten only a logarithmic number of
-times. All runs share one bucketing, so only the batch is ever shuffled. Everything runs in Spark's own functions.
+times. All runs share one bucketing, so they are joined as they lie. Everything runs in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -12,13 +12,13 @@ import string
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.files import locate
 from skylag.llm.documents import ROW_KEY, attach, keyed, let, whole_text
-from skylag.operators.columns import union_all
 from skylag.operators.joins import lookup
 from skylag.session import materialize, materialize_result, scratch_path
 from skylag.sources.journal import Journal, attempt_name
@@ -64,7 +64,7 @@ class LineIndex:
             settled = self._read(run).where(F.col("n_documents") >= self.min_documents)
             unsettled = unsettled.join(settled.hint("merge"), "line_hash", "left_anti")
 
-        levels, run = [], self._write(unsettled)
+        levels, run = [], self._write(unsettled.repartition(self.buckets, "line_hash"))
         for held in self.levels:
             if run and len(held) + 1 >= self.fanout:
                 levels.append([])
@@ -88,14 +88,22 @@ class LineIndex:
         return [run for level in self.levels for run in level]
 
     def _merged(self, runs: Sequence[str]) -> DataFrame:
-        counts = union_all(*map(self._read, runs))
-        return counts.groupBy("line_hash").agg(F.sum("n_documents").alias("n_documents"))
+        """Add up the counts of ``runs`` by merge joins, smallest first.
+
+        A union would not do: over bucketed scans, Spark 4.1 takes it to keep the bucketing, and sums each run apart.
+        """
+
+        def merge(left: DataFrame, right: DataFrame) -> DataFrame:
+            both = left.join(right.toDF("line_hash", "more").hint("merge"), "line_hash", "full")
+            return both.selectExpr("line_hash", "zeroifnull(n_documents) + zeroifnull(more) AS n_documents")
+
+        return reduce(merge, map(self._read, runs))
 
     def _write(self, counts: DataFrame) -> str:
         run = attempt_name(self._version + 1)
-        writer = counts.repartition(self.buckets, "line_hash").write.bucketBy(self.buckets, "line_hash")
+        writer = counts.write.bucketBy(self.buckets, "line_hash").sortBy("line_hash")
         with self._table_name() as name:
-            writer.sortBy("line_hash").saveAsTable(name, format="parquet", path=f"{self.path}/{run}")
+            writer.saveAsTable(name, format="parquet", path=f"{self.path}/{run}")
         self._written.add(run)
         return run
 

@@ -38,6 +38,12 @@ def test_lines_go_from_every_document_once_enough_have_them(spark):
     assert [row["dropped_lines"] for row in found if row["doc_id"] == 0] == [[0, 4]]
 
 
+def test_counts_add_up_across_batches_and_levels(spark):
+    texts = [f"ten times {number // 10}\nnine times {number // 9}" for number in range(450)]
+    found = collected(dedup_lines(documents(spark, numbered(texts))))
+    assert all(row["text"] == f"nine times {row['doc_id'] // 9}" for row in found)
+
+
 def test_an_index_is_levelled_resumable_and_stops_counting_settled_lines(spark, store):
     batches = [["menu\nrare", "menu\na"], ["menu\nb", "late\nc"], ["menu\nlate", "menu\nlate\nrare"]]
     first, second, third = (documents(spark, numbered(texts)) for texts in batches)
@@ -64,8 +70,8 @@ def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, []), batches=2, fanout=2).count() == 0
 
 
-def test_the_query_equals_its_sql(spark, small_data):
+def test_the_query_equals_its_sql(spark, medium_data):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{small_data}/documents.parquet").create_view("documents")
+        connection.read_parquet(f"{medium_data}/documents.parquet").create_view("documents")
         expected = connection.sql(sql_definition("line_dedup")).to_arrow_table()
-    assert_same_rows(queries.line_dedup(spark, small_data), expected)
+    assert_same_rows(queries.line_dedup(spark, medium_data), expected)
