@@ -1,5 +1,7 @@
 """The command line."""
 
+from itertools import count
+
 import pytest
 
 from skylag.cli import main
@@ -47,8 +49,10 @@ def test_scenarios_are_scored_with_a_model_trained_before(spark, small_data, sto
 
 
 def test_a_dataset_saved_as_csv_trains_the_same_model(spark, small_data, store, capsys):
+    numbers = count()
+
     def run(*arguments):
-        main([*arguments, "--data", small_data, "--output", f"{store}/exports"])
+        main([*arguments, "--data", small_data, "--output", f"{store}/exports/{next(numbers)}"])
         return capsys.readouterr().out.strip()
 
     saved = run("track-dataset", "--format", "csv")
