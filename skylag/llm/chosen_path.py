@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylag.operators.columns import union_all
@@ -24,13 +24,13 @@ DEPTHS = (2, 4, 8, 16)
 DENSE = 0.75
 
 
-def runs_for_recall(recall: float, threshold: float) -> int:
-    """How many runs find a pair at the threshold with probability ``recall``, even if each splits to full depth."""
+def runs_for_recall(recall: float, threshold: float, depth: int) -> int:
+    """How many runs find a pair at the threshold with probability ``recall``, if none splits beyond ``depth``."""
     branches, extra = divmod(1 / threshold, 1)
 
     def missed(shared: float) -> float:
         lost = 0.0
-        for _ in range(DEPTHS[-1]):
+        for _ in range(depth):
             in_one_branch = 1 - shared * (1 - lost)
             lost = in_one_branch**branches * (1 - extra + extra * in_one_branch)
         return lost
@@ -46,54 +46,69 @@ def runs_for_recall(recall: float, threshold: float) -> int:
     raise ValueError(f"A recall of {recall} is out of reach at a threshold of {threshold}.")
 
 
-def leaf_buckets(sets: DataFrame, threshold: float, runs: int, bucket_limit: int, seed: int) -> DataFrame:
+def leaf_buckets(sets: DataFrame, threshold: float, recall: float, bucket_limit: int, seed: int) -> DataFrame:
     """The distinct (``bucket``, ``set_id``, ``size``) of all final buckets of two or more sets.
 
-    ``sets`` has ``set_id``, ``size``, ``tokens`` and ``sketch``, which holds one bit of each token. The runs advance
-    side by side. A small bucket is named after its members and a dense one after its centre, so what several runs
-    find alike is compared only once.
+    ``sets`` has ``set_id``, ``size``, ``tokens`` and ``sketch``, which holds one bit of each token. All sets get the
+    runs that reach ``recall`` short of the last depth, and the few that go deeper get further runs. A small bucket is
+    named after its members and a dense one after its centre, so what several runs find alike is compared only once.
     """
     tokens = sets.select("set_id", "size", F.col("sketch")[0].alias("bits"), "tokens")
-    roots = F.transform(F.sequence(F.lit(1), F.lit(runs)), lambda run: F.xxhash64(F.lit(seed), run))
-    frontier, leaves = tokens.withColumn("path", F.explode(roots)), []
+    for_all, for_deep = (runs_for_recall((1 + recall) / 2, threshold, depth) for depth in DEPTHS[-2:])
+    leaves, deep_sets = _split_in_runs(tokens, range(for_all), threshold, bucket_limit, seed)
+    if deep_sets is not None and for_deep > for_all:
+        leaves += _split_in_runs(materialize(deep_sets), range(for_all, for_deep), threshold, bucket_limit, seed)[0]
+    return union_all(*(leaf.select("bucket", "set_id", "size") for leaf in leaves)).distinct()
+
+
+def _split_in_runs(
+    sets: DataFrame, runs: range, threshold: float, bucket_limit: int, seed: int
+) -> tuple[list[DataFrame], DataFrame | None]:
+    """Advance ``runs`` side by side. Returns the members of their final buckets, and any sets at the last depth."""
+    frontier, leaves = sets.withColumn("paths", F.array(*(F.xxhash64(F.lit(seed), F.lit(run)) for run in runs))), []
     for reached, depth in zip((0, *DEPTHS), DEPTHS):
+        paths = F.col("paths")
         for _ in range(depth - reached):
-            frontier = _split(frontier, threshold)
-        members = frontier.drop("tokens")
+            paths = F.flatten(F.transform(paths, lambda path: _children(path, threshold)))
+        members = frontier.select("set_id", "size", "bits", F.explode(paths).alias("path"))
         buckets = members.groupBy("path").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("bucket"))
         members = materialize(lookup(members, buckets.where("n > 1"), ["path"], "inner"))
         leaves.append(members.where(F.col("n") <= bucket_limit))
-        large = members.where(F.col("n") > bucket_limit).drop("bucket")
+        large = members.where(F.col("n") > bucket_limit)
         if large.isEmpty():
             break
-        large = materialize(lookup(large, _centres(large), ["path"]))
-        is_final = (F.col("similarity") >= DENSE * threshold) | F.lit(depth == DEPTHS[-1])
-        leaves.append(large.where(is_final))
-        if large.where(~is_final).isEmpty():
+        large = materialize(lookup(large, _dense_centres(large, DENSE * threshold), ["path"]))
+        leaves.append(large.where("centre IS NOT NULL").withColumn("bucket", F.col("centre")))
+        loose = large.where("centre IS NULL")
+        if depth == DEPTHS[-1] or loose.isEmpty():
+            leaves.append(loose)
             break
-        frontier = large.where(~is_final).select("set_id", "path").join(tokens, "set_id")
-    return union_all(*(leaf.select("bucket", "set_id", "size") for leaf in leaves)).distinct()
+        open_paths = loose.groupBy("set_id").agg(F.collect_list("path").alias("paths"))
+        frontier = materialize(frontier.drop("paths").join(open_paths, "set_id"))
+    return leaves, frontier.drop("paths") if depth == DEPTHS[-1] else None
 
 
-def _split(frontier: DataFrame, threshold: float) -> DataFrame:
+def _children(path: Column, threshold: float) -> Column:
     """One level down. All choices are drawn from the path, so the sets of a bucket make them alike without meeting."""
-    chance = F.pmod("path", F.lit(1 << 20)) / (1 << 20)
-    position = F.pmod(F.xxhash64("path", "branch"), F.lit(N_TOKENS)).cast("int")
-    return (
-        frontier.withColumn("branch", F.explode(F.lit(list(range(math.ceil(1 / threshold))))))
-        .where(F.col("branch") + chance < 1 / threshold)
-        .withColumn("path", F.xxhash64("path", "branch", F.col("tokens")[position]))
-        .drop("branch")
-    )
+
+    def child(branch: Column) -> Column:
+        position = F.pmod(F.xxhash64(path, branch), F.lit(N_TOKENS)).cast("int")
+        return F.xxhash64(path, branch, F.col("tokens")[position])
+
+    chance = F.pmod(path, F.lit(1 << 20)) / (1 << 20)
+    return F.transform(F.sequence(F.lit(1), F.ceil(1 / threshold - chance)), child)
 
 
-def _centres(members: DataFrame) -> DataFrame:
-    """Per path, the majority of each sketch bit as ``bucket``, and the mean ``similarity`` of all pairs.
+def _dense_centres(members: DataFrame, min_similarity: float) -> DataFrame:
+    """Per dense path its ``centre``, the majority of each sketch bit.
 
+    Buckets with one centre are views of one group, so all count as dense if the mean similarity in any is high enough.
     A pair differs in a bit with probability (1 - similarity) / 2, and how many pairs do follows from the bit's count.
     """
     ones = F.expr(f"array({', '.join(f'sum(getbit(bits, {bit}))' for bit in range(64))}) AS ones")
     differing = "aggregate(ones, 0D, (total, count) -> total + 2D * count * (n - count) / n / (n - 1)) / 64"
     majority = "aggregate(ones, 0L, (bits, count) -> shiftleft(bits, 1) | if(2 * count > n, 1L, 0L))"
     counts = members.groupBy("path", "n").agg(ones)
-    return counts.selectExpr("path", f"{majority} AS bucket", f"1 - 2 * {differing} AS similarity")
+    centres = counts.selectExpr("path", f"{majority} AS centre", f"1 - 2 * {differing} AS similarity")
+    highest = centres.withColumn("highest", F.max("similarity").over(Window.partitionBy("centre")))
+    return highest.where(F.col("highest") >= min_similarity).select("path", "centre")

@@ -26,6 +26,14 @@ def keyed(docs: DataFrame, *columns: Column | str, by: Sequence[str] = ()) -> Da
     return docs.select("doc_id", _row_hash(by).alias("row_hash"), whole_text().alias("text"), *columns)
 
 
+def join_by_row(rows: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
+    """Join on ``ROW_KEY``, of which ``results`` holds each once at most.
+
+    Results grow with the corpus, so they are never broadcast. Being narrow, they are hashed, and no text is sorted.
+    """
+    return lookup(rows, results.hint("shuffle_hash"), ROW_KEY, how, match_nulls=True)
+
+
 def attach(docs: DataFrame, results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give each row of ``docs`` the columns of its row in ``results``, or nulls if it has none.
 
@@ -33,7 +41,7 @@ def attach(docs: DataFrame, results: DataFrame, by: Sequence[str] = ()) -> DataF
     """
     added = [name for name in results.columns if name not in ROW_KEY]
     rows = numbered_columns(docs, doc_id=F.col("doc_id"), row_hash=_row_hash(by))
-    return lookup(rows, results, ROW_KEY, match_nulls=True).select(*named_columns(docs, without=added), *added)
+    return join_by_row(rows, results).select(*named_columns(docs, without=added), *added)
 
 
 def keep_once(docs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -42,9 +50,9 @@ def keep_once(docs: DataFrame, keys: DataFrame) -> DataFrame:
     Of several, that which sorts first as JSON stays. Only these few take the second shuffle that this needs.
     """
     rows = numbered_columns(docs, doc_id=F.col("doc_id"), row_hash=_row_hash(()))
-    kept = lookup(rows, keys.where("n_rows = 1"), ROW_KEY, "left_semi", match_nulls=True)
+    kept = join_by_row(rows, keys.where("n_rows = 1"), "left_semi")
     if not keys.where("n_rows > 1").isEmpty():
-        repeated = lookup(rows, keys.where("n_rows > 1"), ROW_KEY, "left_semi", match_nulls=True)
+        repeated = join_by_row(rows, keys.where("n_rows > 1"), "left_semi")
         row = F.struct(*rows.columns)
         kept = kept.union(repeated.groupBy(*ROW_KEY).agg(F.min_by(row, F.to_json(row)).alias("row")).select("row.*"))
     return kept.select(*named_columns(docs))

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.llm.arrays import as_lists, as_structs, in_chunks, mixed
-from skylag.llm.chosen_path import N_TOKENS, leaf_buckets, runs_for_recall
+from skylag.llm.chosen_path import N_TOKENS, leaf_buckets
 from skylag.llm.components import connected_components
-from skylag.llm.documents import ROW_KEY, attach, keep_once, keyed
+from skylag.llm.documents import ROW_KEY, attach, join_by_row, keep_once, keyed
 from skylag.llm.shingles import shingle_sets
 from skylag.llm.tiles import deal_tiles, verify, with_candidates
 from skylag.operators.joins import lookup
@@ -70,8 +70,7 @@ class JaccardJoin:
             profiled = keyed(docs).select(*ROW_KEY, self._profile(F.col("text")).alias("profile"))
             profiles = materialize(profiled.select(*ROW_KEY, "profile.*"))
             sets = materialize(_distinct_sets(profiles))
-            runs = runs_for_recall(self.recall, self.threshold)
-            buckets = materialize(leaf_buckets(sets, self.threshold, runs, self.bucket_limit, self.seed))
+            buckets = materialize(leaf_buckets(sets, self.threshold, self.recall, self.bucket_limit, self.seed))
             tiles = materialize(with_candidates(deal_tiles(buckets, sets, self.block_sets), self.threshold))
             release_shuffle_files(spark)
             links = materialize(verify(tiles.join(self._shingles_for(tiles, sets, docs), "set_id"), self.threshold))
@@ -117,7 +116,7 @@ class JaccardJoin:
             return pa.concat_arrays([as_lists(offsets, values.view(np.int64)) for values, offsets in chunks])
 
         wanted = materialize(sets.join(tiles, "set_id", "left_semi").select("set_id", "copies", "first.*"))
-        texts = lookup(keyed(docs), wanted, ROW_KEY, "inner", match_nulls=True).dropDuplicates(["set_id"])
+        texts = join_by_row(keyed(docs), wanted, "inner").dropDuplicates(["set_id"])
         return texts.select("set_id", "copies", shingles(F.col("text").cast("binary")).alias("shingles"))
 
 

@@ -13,11 +13,11 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skylag.llm.documents import ROW_KEY, keyed, let
+from skylag.llm.documents import ROW_KEY, join_by_row, keyed, let
 from skylag.llm.tokens import Tokenizer
 from skylag.operators.joins import lookup
 from skylag.operators.ordering import POSITION, ROW_COUNT, with_position
@@ -84,10 +84,10 @@ def fill_sequences(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> Da
     """Carry out a plan: per sequence its ``capacity``, its unpadded ``tokens``, and its pieces' ids and offsets."""
     piece = F.struct("token_start", "n_tokens")
     cuts = plan.groupBy(*ROW_KEY).agg(F.collect_set(piece).alias("cuts"))
-    texts = lookup(keyed(docs).distinct(), cuts, ROW_KEY, "inner", match_nulls=True)
+    texts = join_by_row(keyed(docs).distinct(), cuts, "inner")
 
-    def cut_out(tokens):
-        def tokens_of(cut):
+    def cut_out(tokens: Column) -> Column:
+        def tokens_of(cut: Column) -> Column:
             positions = F.sequence(cut["token_start"], cut["token_start"] + cut["n_tokens"] - 1)
             return F.transform(positions, lambda position: tokens[position]).alias("tokens")
 

@@ -30,7 +30,7 @@ from skylag.llm.arrays import (
     run_bounds,
     starts_run,
 )
-from skylag.llm.documents import ROW_KEY, attach, keyed, let, whole_text
+from skylag.llm.documents import ROW_KEY, attach, join_by_row, keyed, let, whole_text
 from skylag.llm.induced_sorting import descending_suffixes
 from skylag.llm.spill_queue import SpillFolder
 from skylag.operators.columns import union_all
@@ -208,7 +208,7 @@ def _removed_spans(docs: DataFrame, min_bytes: int, block_bytes: int, page_tuple
     by_text = suspects.groupBy("text_id").agg(F.collect_list(F.struct("anchor", "start", "length")).alias("segments"))
     wanted = materialize(by_text.join(texts.select("text_id", "row.*"), "text_id"))
     release_shuffle_files(spark)
-    segments = materialize(_cut_out(lookup(rows, wanted, ROW_KEY, "inner", match_nulls=True), F.lit(0)))
+    segments = materialize(_cut_out(join_by_row(rows, wanted, "inner"), F.lit(0)))
     release_shuffle_files(spark)
 
     segments = _without_hot_anchors(segments, min_bytes, anchor_bytes, block_bytes)

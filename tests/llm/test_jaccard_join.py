@@ -68,7 +68,8 @@ def test_an_empty_table(spark):
 
 
 def test_more_recall_takes_more_runs():
-    assert 1 == runs_for_recall(0.999, 1.0) < runs_for_recall(0.9, 0.8) < runs_for_recall(0.999, 0.8) < 100
+    assert runs_for_recall(0.999, 1.0, 16) == runs_for_recall(0.83, 0.8, 1) == 1
+    assert runs_for_recall(0.9, 0.8, 8) < runs_for_recall(0.999, 0.8, 8) < runs_for_recall(0.999, 0.8, 16) < 100
     with pytest.raises(ValueError):
         JaccardJoin(recall=1)
 
