@@ -12,9 +12,9 @@ from skylag.session import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its least connected node, for every node that is not that least one itself.
 
-    ``edges`` has two columns of node numbers. In each round, every node that has a lower neighbour hands itself and all
+    ``edges`` has two columns of node numbers. In each step, every node that has a lower neighbour hands itself and all
     its neighbours over to the lowest (hash-to-min; Rastogi et al., 2013), until only stars remain. With node numbers
-    that are unrelated to the graph, that takes a logarithmic number of rounds. No node's neighbours are gathered.
+    that are unrelated to the graph, that takes a logarithmic number of steps. No node's neighbours are gathered.
     """
     edges = materialize(edges.toDF("node", "other").where("node != other").distinct())
     while True:

@@ -100,8 +100,13 @@ class Pages:
         headline = np.maximum.reduceat(numbers * is_headline, self._roots)[self.page]
         is_densest = self._is_best_of_page(np.bincount(parent[parent], prose, len(prose)))
         holds_densest = self.sum_below(is_densest) > 0
-        _, kind, twins = np.unique(parent << 24 | self._name, return_inverse=True, return_counts=True)
         is_box = role["div"] | role["section"] | role["article"] | role["list"]
+        # Comments and teasers come as siblings with one name and one build.
+        build = (self._name * 1021 + self.sum_below(self._role**2)) % (1 << 24)
+        _, kind, twins = np.unique(parent << 24 | build, return_inverse=True, return_counts=True)
+        is_twin = is_box & (twins[kind] > 1)
+        n_blocks = self.sum_below(role["text"])
+        is_lead = self._is_best_of_page((numbers > headline) * (self._chars - self._linked >= 60) / (numbers + 1))
         has_copyright = np.zeros(len(numbers), bool)
         has_copyright[[number for number, text in self.blocks.items() if "©" in text]] = True
         is_minor = prose_share < 0.5
@@ -118,7 +123,16 @@ class Pages:
             is_fringe & ~has_headline,
             is_box & is_minor,
             is_box & (link_density > 0.5),
-            is_box & (twins[kind] > 1),
+            is_box & (link_density > 0.95),
+            is_twin,
+            is_box * np.bincount(parent, chars * (is_twin & (n_blocks > 1)), len(chars)) / np.maximum(chars, 1),
+            is_box * np.bincount(parent, chars * role["p"], len(chars)) / np.maximum(chars, 1),
+            is_box & (n_blocks == 1),
+            is_box & role["heading"][np.minimum(numbers + 1, numbers[-1])],
+            is_box & is_densest[parent],
+            is_box & ~has_headline & has_headline[parent] & ~is_densest[parent],
+            numbers == headline + 1,
+            self.sum_below(is_lead) > 0,
             is_box & is_minor & (self.sum_below(has_copyright) > 0),
             has_headline,
             has_headline & holds_densest,

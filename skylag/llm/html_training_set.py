@@ -19,7 +19,7 @@ from skylag.llm.dom import CUES
 _ELEMENTS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "tool": "form"}
 
 
-def training_pages(spark: SparkSession, n_pages: int = 600, seed: int = 0) -> DataFrame:
+def training_pages(spark: SparkSession, n_pages: int = 800, seed: int = 0) -> DataFrame:
     """``html`` and its main ``text``."""
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,7 +35,8 @@ class _Layout:
 
     def __init__(self, random: Random):
         self._random, self._content = random, []
-        self._semantic, self._named = random.choice(((0.9, 0.8), (0.9, 1), (0, 1), (0.3, 0.8), (0, 0)))
+        self._semantic, self._named = random.choice(((0.9, 0.8), (0.9, 1), (0, 1), (0.3, 0.6), (0, 0), (0, 0)))
+        self._has_classes = self._chance(0.6)
 
     def page(self) -> tuple[str, str]:
         above = self._parts(notice=0.3, header=0.6, menu=0.7, advert=0.4)
@@ -49,16 +50,21 @@ class _Layout:
         if self._named == 1 and self._chance(0.1):
             return ""
         above, headline = self._parts(menu=0.15), self._random.choice(("h1", "h1", "h1", "h1", "h2", ""))
-        article = f"<{headline}>{self._kept(2, 12)}</{headline}>" if headline else ""
+        title, article = f"<{headline}>{self._kept(2, 12)}</{headline}>" if headline else "", ""
         if headline == "h1" and self._chance(0.25):
-            article = self._box("header", article + self._marked("tool", 0.5))
+            title = self._box("header", title + self._marked("tool", 0.5))
         for _ in range(self._random.choice((1, 1, 1, 2, 4))):
             blocks = "".join(self._block() for _ in range(self._random.choice((1, 1, 2, 3, 5, 8, 14))))
             enclosed = (self._box("content", blocks), f"<section>{blocks}</section>")
             article += self._random.choice((blocks, blocks, *enclosed))
         article += self._marked("tool", 0.2) + self._marked("footer", 0.1) + self._marked("comment", 0.1)
-        article = f"<article>{article}</article>" if self._chance(self._semantic) else self._box("content", article)
-        column = above + article + self._parts(sidebar=0.2, comment=0.4, tool=0.2)
+        if self._chance(self._semantic):
+            article = f"<article>{title}{article}</article>"
+        elif headline == "h1" and self._chance(0.25):
+            article = title + self._box("content", article)
+        else:
+            article = self._box("content", title + article)
+        column = above + article + self._parts(advert=0.2, sidebar=0.2, comment=0.5, tool=0.2)
         return f"<main>{column}</main>" if self._chance(self._semantic / 2) else self._wrapped(column)
 
     def _block(self) -> str:
@@ -79,7 +85,9 @@ class _Layout:
             lambda: f"<figure><img><figcaption>{self._kept(2, 15)}</figcaption></figure>": 2,
         }
         (form,) = self._random.choices(list(forms), list(forms.values()))
-        return form() + self._marked(self._random.choice(("advert", "advert", "sidebar", "notice", "menu")), 0.08)
+        part = self._random.choice(("advert", "advert", "sidebar", "notice", "menu"))
+        links = self._random.choice((f"<a>{self._words(2, 14)}</a>", self._filling("menu")))
+        return form() + self._marked(part, 0.08) + (self._box(part, links) if self._chance(0.05) else "")
 
     def _parts(self, **chances: float) -> str:
         return "".join(self._box(part, self._filling(part)) for part, chance in chances.items() if self._chance(chance))
@@ -98,7 +106,9 @@ class _Layout:
         prose = self._random.choice(("{}", "<p>{}</p>", "<p>{} <a>more</a></p>")).format(self._words(2, 35))
         heading = f"<h3>{self._words(1, 3)}</h3>" if self._chance(0.6) else ""
         teaser = "<div><a>{}</a><p>{}</p></div>"
-        remark = self._random.choice((teaser, "<article><b>{}</b><p>{}</p></article>", "<div><p>{}: {}</p></div>"))
+        signed = self._random.choice(("<a>{}</a><p>", "<b>{}</b><p>", "<p>{}</p><p>", "<p>{}: ")) + "{}</p>"
+        tag = self._random.choice(("div", "div", "article" if self._semantic else "div"))
+        remark = f"<{tag}>{signed}{self._random.choice(('', '<a>reply</a>'))}</{tag}>"
         choices = {
             "menu": (links,),
             "header": (links, prose, f"<h1><a>{self._words(1, 3)}</a></h1>{links}", f"<h1>{self._words(1, 3)}</h1>"),
@@ -115,6 +125,7 @@ class _Layout:
         tag = _ELEMENTS[part] if part in _ELEMENTS and self._chance(self._semantic) else "div"
         is_named = self._chance(0.3) if tag != "div" else marked or self._chance(self._named)
         name = self._random.choice(CUES[part].split()) if is_named else f"x{self._random.randrange(1000)}"
+        name = name if is_named or self._has_classes else ""
         return f'<{tag} class="{name}{" post" if self._chance(0.1 * self._named) else ""}">{inner}</{tag}>'
 
     def _wrapped(self, inner: str) -> str:
