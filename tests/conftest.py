@@ -4,8 +4,11 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.ml import Estimator
+from pyspark.ml.regression import RandomForestRegressor
 
 from skylag.queries.catalog import all_queries
 from skylag.session import build_session
@@ -59,7 +62,18 @@ def odd_data(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def running_queries(request, spark, small_data, medium_data, odd_data):
+def small_forests():
+    """Forests grow twenty trees, which is quicker and no more accurate. Their real sizes have tests of their own."""
+
+    def fit(forest, rows):
+        return Estimator.fit(forest, rows, {forest.numTrees: 20})
+
+    with mock.patch.object(RandomForestRegressor, "fit", fit):
+        yield
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark, small_data, medium_data, odd_data, small_forests):
     """Starts the queries that the module's selected tests are marked with. Side by side they finish much sooner."""
     folders = {"small_data": small_data, "medium_data": medium_data, "odd_data": odd_data}
     selected = [test for test in request.session.items if test.path == request.path]

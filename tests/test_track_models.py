@@ -92,7 +92,7 @@ def test_the_workflow_runs_from_raw_files_on_chosen_variables_and_window(spark,
     (tmp_path / "airports.csv").write_text(catalog)
 
     scored = run_track_workflow(TrackFiles(spark, tmp_path, ["snow"]), store, RUN_DATE, ["snow"], 1, kind="linear")
-    (_, less_snow, sooner), (_, more_snow, later) = rows_of(scored, "ingest_seq", "wx_origin_t0_snow", "predicted_delay_sec")
+    (less_snow, sooner), (more_snow, later) = rows_of(scored, "wx_origin_t0_snow", "predicted_delay_sec")
     assert (less_snow, more_snow) == (4.5, 8.0) and sooner < later
     dataset = read_track_dataset_csv(spark, current_export(spark, f"{store}/dataset"))
     assert len(dataset.columns) == 2 + 6
