@@ -17,8 +17,8 @@ from skylag.session import shared_folder
 # Feature values per training task. Every tree level is a Spark job, so tiny tasks cost more than they compute;
 # the upper bound keeps a task's cached rows to some tens of megabytes.
 MIN_VALUES_PER_TASK, MAX_VALUES_PER_TASK = 500_000, 10_000_000
-# A task ships a histogram for every node, however few rows it has.
-MIN_ROWS_PER_TASK = 1000
+# A task ships a histogram for every node however few rows it has, so it should have this many for each.
+MIN_ROWS_PER_NODE = 16
 
 
 def feature_vector(means: Mapping[str, float]) -> Column:
@@ -82,7 +82,7 @@ class Examples:
         """``label`` and ``features``, straight from the scan."""
         return self.rows.select("label", feature_vector(self.means).alias("features"))
 
-    def for_trees(self, trees_per_pass: int = 1, **columns: Column) -> DataFrame:
+    def for_trees(self, depth: int, trees_per_pass: int = 1, **columns: Column) -> DataFrame:
         """Every row's ``label``, ``features`` and ``columns``, checkpointed for the many passes of a tree learner.
 
         The layout follows a hash. That evens out the tasks, and makes MLlib's sampling, and so the model,
@@ -90,7 +90,7 @@ class Examples:
         """
         spark, n_values = self.rows.sparkSession, self.n_rows * len(self.means)
         worthwhile = math.ceil(n_values * math.ceil(trees_per_pass / 10) / MIN_VALUES_PER_TASK)
-        most = min(math.ceil(self.n_rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+        most = min(math.ceil(self.n_rows / MIN_ROWS_PER_NODE / 2**depth), spark.sparkContext.defaultParallelism)
         tasks = max(min(worthwhile, most), math.ceil(n_values / MAX_VALUES_PER_TASK))
         laid_out = self.rows.repartition(tasks, "example").sortWithinPartitions("example")
         wanted = {"label": F.col("label"), "features": feature_vector(self.means), **columns}

@@ -45,8 +45,9 @@ class Boosted:
         boosting = GBTRegressor(maxIter=self.trees, maxDepth=self.depth, stepSize=self.rate / 2, seed=seed)
         boosting.setMaxBins(self.bins).setMinInstancesPerNode(self.min_leaf_rows)
         if not self.validation_share:
-            return boosting.fit(examples.for_trees())
-        vectors = examples.with_slice("validates", self.validation_share, seed).for_trees(validates=F.col("validates"))
+            return boosting.fit(examples.for_trees(self.depth))
+        sliced = examples.with_slice("validates", self.validation_share, seed)
+        vectors = sliced.for_trees(self.depth, validates=F.col("validates"))
         return boosting.setValidationIndicatorCol("validates").setParams(validationTol=1e-7).fit(vectors)
 
 
@@ -75,7 +76,7 @@ class Forest:
             maxMemoryInMB=64,
             seed=seed,
         )
-        return forest.fit(examples.for_trees(self.trees, label=F.col("label") - examples.label_mean))
+        return forest.fit(examples.for_trees(self.depth, self.trees, label=F.col("label") - examples.label_mean))
 
 
 @dataclass(frozen=True)
