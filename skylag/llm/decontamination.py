@@ -1,8 +1,10 @@
 """Finding benchmark items in training documents, also where they were re-cased, re-punctuated or lightly edited.
 
-Every window of about an item's size, at every word of every document, gets a SimHash fingerprint. Those within a
-Hamming radius of an item's fingerprint are candidates, and an exact weighted comparison of shingles decides. The items
-come to the documents in blocks of bounded size, so the corpus is scanned and its windows are never shuffled.
+A window of about an item's size starts at every word of every document. Those whose SimHash fingerprint lies within a
+Hamming radius of an item's are candidates, and an exact weighted comparison of shingles decides. A window is spared the
+search if too few of its word triples occur in any item at all, which pays for a radius wide enough for edited copies.
+
+The items come to the documents in blocks of bounded size, so the corpus is scanned and its windows are never shuffled.
 """
 
 from __future__ import annotations
@@ -32,13 +34,14 @@ WINDOW_SIZES = (1, 3, 5, 7, 11, 17, 25, 37, 55, 83, 125, 187, WindowFingerprints
 LEAKS = "array<struct<item_id: bigint, similarity: double, start: bigint, end: bigint>>"
 _LEAK = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "start": pa.int64(), "end": pa.int64()})
 _WINDOWS_AT_ONCE = 1 << 14
+_TRIPLE_BITS = 22
 
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     min_similarity: float = 0.6,
-    radius: int = 10,
+    radius: int = 17,
     min_line_words: int = 13,
     block_shingles: int = 200_000,
 ) -> DataFrame:
@@ -47,8 +50,9 @@ def find_leaks(
     ``benchmark`` has an integer ``item_id`` and a ``text``. Each item is sought whole, and so is each line of at least
     ``min_line_words`` that only this item has, since a question often leaks without its answer. Words are runs of
     letters and digits in any case. ``similarity`` is the share of the sought word pairs that stand at the place, each
-    weighted by its rarity among the items. Verbatim copies are always found, edited ones if any window stays within
-    ``radius`` of the 64 bits. The corpus is scanned once for every ``block_shingles`` of benchmark.
+    weighted by its rarity among the items. Verbatim copies are always found. Edited ones are if any window stays within
+    ``radius`` of the 64 bits and keeps the square of ``min_similarity`` of its word triples. The corpus is scanned once
+    for every ``block_shingles`` of benchmark.
 
     A null or empty text has an empty list, and so has every text if the benchmark is empty. Items of under two words
     match nothing. Texts and items of any length are taken whole. Of equally good places the first is given. Repeated
@@ -106,9 +110,14 @@ class PassageIndex:
             windows = WindowFingerprints(own)
             for size in {_window_size(length), _window_size(math.ceil(length * min_similarity))}:
                 shifts = np.unique(np.linspace(0, length - size, length // size + 1).astype(int))
-                fingerprints[size].append(windows.of_size(size)[shifts])
+                fingerprints[size].append(windows.of_size(size, shifts))
                 self._origins[size] += [(passage, shift) for shift in shifts.tolist()]
-        self._indexes = {size: HammingIndex(np.concatenate(parts), radius) for size, parts in fingerprints.items()}
+        # Windows of a single shingle are either equal or unrelated.
+        self._indexes = {
+            size: HammingIndex(np.concatenate(parts), radius if size > 1 else 0) for size, parts in fingerprints.items()
+        }
+        self._has_triple = np.zeros(1 << _TRIPLE_BITS, bool)
+        self._has_triple[_triples(shingles.view(np.uint64))] = True
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the best place of each item found in it."""
@@ -131,16 +140,25 @@ class PassageIndex:
         """(text, where the passage would start, passage) for each window within the radius and within one text."""
         candidates = set()
         for base in range(0, len(shingles), _WINDOWS_AT_ONCE):
-            windows = WindowFingerprints(shingles[base : base + _WINDOWS_AT_ONCE + max(self._indexes, default=0)])
+            stretch = shingles[base : base + _WINDOWS_AT_ONCE + max(self._indexes, default=0)]
+            windows, known_before = WindowFingerprints(stretch), offsets_of(self._has_triple.take(_triples(stretch)))
             for size, index in self._indexes.items():
-                for window, found in index.search(windows.of_size(size)):
-                    text = bisect_right(offsets, base + window) - 1
-                    passage, shift = self._origins[size][found]
-                    if base + window + size + SHINGLE_WORDS - 1 <= offsets[text + 1]:
-                        candidates.add((text, base + window - shift, passage))
+                known_by_end = known_before[size - 1 :]
+                n_known = known_by_end - known_before[: len(known_by_end)]
+                starts = np.flatnonzero(n_known >= self._min_similarity**2 * (size - 1))
+                for asked, found in index.search(windows.of_size(size, starts)):
+                    start, (passage, shift) = base + int(starts[asked]), self._origins[size][found]
+                    text = bisect_right(offsets, start) - 1
+                    if start + size + SHINGLE_WORDS - 1 <= offsets[text + 1]:
+                        candidates.add((text, start - shift, passage))
         return candidates
 
 
+def _triples(shingles: np.ndarray) -> np.ndarray:
+    """A short hash of each two neighbouring word pairs."""
+    return (hash_shingles(shingles, 2) >> (64 - _TRIPLE_BITS)).view(np.int64)
+
+
 def _window_size(n_shingles: int) -> int:
     return WINDOW_SIZES[bisect_right(WINDOW_SIZES, max(n_shingles, 1)) - 1]
 

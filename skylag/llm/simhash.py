@@ -7,6 +7,8 @@ import numpy as np
 from skylag.llm.arrays import starts_run
 
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
+# Listing a fingerprint under more flipped bits than these would make the tables five times as large.
+_LISTED_FLIPS = 2
 
 
 class WindowFingerprints:
@@ -23,9 +25,9 @@ class WindowFingerprints:
         self._counts = np.zeros((len(hashes) + 1, 8), np.uint64)
         np.cumsum(bits.view(np.uint64).reshape(-1, 8), axis=0, out=self._counts[1:])
 
-    def of_size(self, size: int) -> np.ndarray:
-        """One fingerprint for each start of a window."""
-        ones = (self._counts[size:] - self._counts[:-size]).view(np.uint8)
+    def of_size(self, size: int, starts: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """One fingerprint for each of the ``starts`` of a window, by default for all."""
+        ones = (self._counts[size:][starts] - self._counts[:-size][starts]).view(np.uint8)
         return np.packbits(ones > size // 2, bitorder="little").view(np.uint64)
 
 
@@ -33,29 +35,29 @@ class HammingIndex:
     """Multi-index hashing (Norouzi, Punjani and Fleet, 2012): finds all fingerprints within ``radius`` bits.
 
     Fingerprints are cut into four blocks of 16 bits, and the radius is shared out so that any match stays within its
-    share in at least one block. Each block's table lists a fingerprint under every value within that share, so a
-    query takes four lookups and misses nothing.
+    share in at least one block. Each block's table lists a fingerprint under every value within a part of that share,
+    and a query probes every value within the rest of it. The two meet half way, so nothing is missed.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius, self._tables = fingerprints, radius, []
-        values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
         for block, own in enumerate(_blocks(fingerprints)[: radius + 1]):
-            flips = values[np.bitwise_count(values) <= (radius - block) // _BLOCKS]
+            share = (radius - block) // _BLOCKS
+            flips, probes = _masks(min(share, _LISTED_FLIPS)), _masks(max(share - _LISTED_FLIPS, 0))
             listed = (own[:, None] ^ flips).ravel()
             order = np.argsort(listed, kind="stable")
             opens = starts_run(listed[order])
             first = np.full(_BLOCK_VALUES, -1, np.int32)
             first[listed[order[opens]]] = np.flatnonzero(opens)
-            self._tables.append((first, np.append(~opens[1:], False), (order // len(flips)).astype(np.int32)))
+            self._tables.append((probes, first, np.append(~opens[1:], False), (order // len(flips)).astype(np.int32)))
 
     def search(self, queries: np.ndarray) -> set[tuple[int, int]]:
         """The pairs (number of query, number of fingerprint) that lie within the radius."""
         pairs = set()
-        for (first, continues, owner), values in zip(self._tables, _blocks(queries)):
-            entries = first.take(values)
-            asking = np.flatnonzero(entries >= 0)
-            entries = entries.take(asking).astype(np.intp)
+        for (probes, first, continues, owner), values in zip(self._tables, _blocks(queries)):
+            entries = first.take((values[:, None] ^ probes).ravel())
+            hits = np.flatnonzero(entries >= 0)
+            asking, entries = hits // len(probes), entries.take(hits).astype(np.intp)
             while len(asking):
                 found = owner.take(entries)
                 near = np.bitwise_count(queries.take(asking) ^ self._fingerprints.take(found)) <= self._radius
@@ -66,5 +68,10 @@ class HammingIndex:
         return pairs
 
 
+def _masks(max_bits: int) -> np.ndarray:
+    values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
+    return values[np.bitwise_count(values) <= max_bits]
+
+
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T

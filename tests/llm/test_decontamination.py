@@ -1,4 +1,5 @@
 import re
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -55,11 +56,11 @@ def test_window_fingerprints_are_the_majority_of_each_bit():
         assert WindowFingerprints(hashes).of_size(size).tolist() == expected
 
 
-@pytest.mark.parametrize("radius", [0, 2, 7, 10])
+@pytest.mark.parametrize("radius", [0, 2, 7, 10, 13, 17])
 def test_the_index_finds_exactly_what_lies_within_the_radius(radius):
     generator = np.random.default_rng(radius)
     fingerprints = generator.integers(1 << 64, size=300, dtype=np.uint64).repeat(2)
-    noise = np.packbits(generator.random((3000, 64)) < generator.random((3000, 1)) / 4).view(np.uint64)
+    noise = np.packbits(generator.random((3000, 64)) < generator.random((3000, 1)) / 3).view(np.uint64)
     asked = generator.choice(fingerprints, 3000) ^ noise
     expected = np.argwhere(np.bitwise_count(asked[:, None] ^ fingerprints) <= radius)
     assert HammingIndex(fingerprints, radius).search(asked) == set(map(tuple, expected.tolist()))
@@ -84,6 +85,29 @@ def test_lightly_edited_items_are_found(spark):
     assert np.mean([[leak["item_id"] for leak in row["leaks"]] == [row["doc_id"] % 30] for row in found]) >= 0.93
 
 
+def test_heavily_edited_and_cut_items_are_found_if_enough_word_pairs_stand(spark):
+    def share_left(item, copy):
+        pairs = set(pairwise(item.split()))
+        return len(pairs & set(pairwise(copy.split()))) / len(pairs)
+
+    def middle(item):
+        words = item.split()
+        return " ".join(words[len(words) // 6 : -(len(words) // 7)])
+
+    copies = [(n % 30, edited(ITEMS[n % 30], 7, n)) for n in range(300)] + [(n, middle(ITEMS[n])) for n in range(30)]
+    wanted = {within_prose(copy): [n] for n, copy in copies if share_left(ITEMS[n], copy) >= 0.65}
+    found = collected(find_leaks(documents(spark, numbered(wanted)), benchmark(spark, list(ITEMS.items()))))
+    assert len(found) > 200
+    assert np.mean([[leak["item_id"] for leak in row["leaks"]] == wanted[row["text"]] for row in found]) >= 0.98
+
+
+def test_items_and_texts_of_very_few_words(spark):
+    wanted = {"alpha beta": [0], "beta alpha": [], "alpha": [], within_prose("One, two, three, four!"): [1]}
+    items = benchmark(spark, [(0, "alpha beta"), (1, "one two three four")])
+    found = collected(find_leaks(documents(spark, numbered(wanted)), items))
+    assert {row["text"]: [leak["item_id"] for leak in row["leaks"]] for row in found} == wanted
+
+
 def test_empty_tables(spark):
     assert collected(find_leaks(documents(spark, []), benchmark(spark, [(0, ITEMS[0])]))) == []
     (row,) = collected(find_leaks(documents(spark, numbered([ITEMS[0]])), benchmark(spark, [])))
