@@ -11,10 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.errors import NoDataError
+from skylag.files import Folder
 from skylag.llm.arrays import as_lists, flattened, in_chunks
 from skylag.llm.dom import Pages
 from skylag.llm.tree_model import Forest, TreeModel, fit_tree_model
@@ -79,6 +80,15 @@ def train_extractor(labelled: DataFrame, max_pages: int = 2000, steps: int = 80,
     return fit_tree_model(forest, states, len(STATES), steps, penalty)
 
 
+def save_extractor(spark: SparkSession, model: TreeModel, path: str) -> None:
+    """Write the model to a folder that holds none yet."""
+    Folder(spark, path).create_json("extractor.json", {"weights": model.weights.tolist()})
+
+
+def load_extractor(spark: SparkSession, path: str) -> TreeModel:
+    return TreeModel(np.array(Folder(spark, path).read_json("extractor.json")["weights"]))
+
+
 def _whole_html() -> Column:
     return F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
 

@@ -7,19 +7,20 @@ candidates are shuffled and scored, all inside the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylag.errors import NoDataError
+from skylag.files import Folder
 from skylag.llm.documents import ROW_KEY, attach, keyed, whole_text
 from skylag.llm.pii_candidates import KINDS, propose
-from skylag.llm.spans import spans_by_document
+from skylag.llm.spans import redacted, spans_by_document
 from skylag.session import materialize, scratch_scope
 
 _SCORE_BINS = 100
@@ -58,7 +59,17 @@ class PiiModel:
 
     def redact(self, docs: DataFrame) -> DataFrame:
         """As :meth:`find`, with each span of ``text`` replaced by a tag like ``<EMAIL>``; overlaps share a tag."""
-        return self.find(docs).withColumn("text", F.udf(_redacted, useArrow=False)(whole_text(), "personal_data"))
+        return self.find(docs).withColumn("text", redacted(whole_text(), F.col("personal_data")))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a folder that holds none yet. The thresholds go last, so half a model never loads."""
+        self.trees.save(f"{path}/trees")
+        Folder(spark, path).create_json("thresholds.json", dict(self.thresholds))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PiiModel:
+        thresholds = Folder(spark, path).read_json("thresholds.json")
+        return cls(GBTClassificationModel.load(f"{path}/trees"), thresholds)
 
 
 def train_pii_model(
@@ -108,12 +119,3 @@ def _calibrated_thresholds(held_out: DataFrame, miss_cost: float) -> dict[str, f
         cheapest = np.flatnonzero(cost_above_bin == cost_above_bin.min())
         thresholds[kind] = float(cheapest[len(cheapest) // 2] + 1) / _SCORE_BINS
     return thresholds
-
-
-def _redacted(text: str, spans: Sequence[Row]) -> str:
-    parts, done = [], 0
-    for span in spans:
-        if span["start"] >= done:
-            parts += [text[done : span["start"]], f"<{span['kind'].upper()}>"]
-        done = max(done, span["end"])
-    return "".join([*parts, text[done:]])

@@ -7,13 +7,14 @@ Everything runs in Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylag.llm.documents import ROW_KEY, attach, keyed
-from skylag.llm.spans import find_matches, spans_by_document
+from skylag.llm.documents import ROW_KEY, attach, keyed, whole_text
+from skylag.llm.spans import find_matches, redacted, spans_by_document
 from skylag.operators.joins import lookup
 from skylag.session import materialize
 
@@ -127,6 +128,15 @@ def scan_secrets(
     return scanned.withColumn("secrets", F.coalesce("secrets", F.array()))
 
 
+def redact_secrets(scanned: DataFrame, verdicts: Collection[str] = ("live", "shared")) -> DataFrame:
+    """The result of :func:`scan_secrets` with the spans of these ``verdicts`` replaced by a tag like ``<VENDOR>``.
+
+    By default, examples and placeholders thus stay readable. A null text comes out empty.
+    """
+    harmful = F.filter("secrets", lambda span: span["verdict"].isin(*verdicts))
+    return scanned.withColumn("text", redacted(whole_text(), harmful))
+
+
 def _secret(kind: str, rule: Rule) -> Column:
     secret = F.regexp_extract("match", rule.pattern, rule.group) if rule.group else F.col("match")
     return F.when((F.col("pattern") == kind) & (F.length(secret) >= rule.min_length), secret)

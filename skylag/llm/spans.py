@@ -1,4 +1,4 @@
-"""Regular-expression matches with their positions, from Spark's own functions."""
+"""Regular-expression matches with their positions, and their redaction, from Spark's own functions."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from skylag.llm.documents import ROW_KEY, let
 
+_PAGE_CHARS = 1024
+
 
 def find_matches(rows: DataFrame, patterns: Mapping[str, str], context: int = 0) -> DataFrame:
     """One row for each leftmost, non-overlapping match of each named pattern in ``text``.
@@ -38,6 +40,32 @@ def spans_by_document(spans: DataFrame, kinds: Sequence[str], details: Sequence[
     return spans.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(F.struct("start", rank, span)))["span"].alias(name))
 
 
+def redacted(text: Column, spans: Column) -> Column:
+    """``text`` with each of ``spans``, which come by start, replaced by its kind, as in ``<EMAIL>``.
+
+    Overlapping spans share the tag of the first. A substring is found by counting from the front, so the text is cut
+    into pages first; the work then stays linear however many spans there are.
+    """
+
+    def rewritten(pages: Column, ends: Column) -> Column:
+        def stretch(start: Column, end: Column) -> Column:
+            numbers = F.sequence(*((place / _PAGE_CHARS).cast("int") for place in (start, end)))
+            around = F.array_join(F.transform(numbers, lambda number: F.get(pages, number)), "")
+            return F.substring(around, (start % _PAGE_CHARS + 1).cast("int"), (end - start).cast("int"))
+
+        def up_to(span: Column, number: Column) -> Column:
+            # With the ends in rising order, ends[number] has been passed only if all earlier spans are over.
+            tag = F.format_string("<%s>", F.upper(span["kind"]))
+            return F.when(span["start"] >= ends[number], F.concat(stretch(ends[number], span["start"]), tag))
+
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), stretch(F.array_max(ends), F.length(text)))
+
+    paged = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0)
+    rising = F.array_prepend(F.sort_array(spans["end"]), 0)
+    replaced = let(paged, lambda pages: let(rising, lambda ends: rewritten(pages, ends)))
+    return F.when(F.size(spans) > 0, replaced).otherwise(text)
+
+
 def _matches(name: str, pattern: str, context: int) -> Column:
     def describe(matches: Column, gaps: Column) -> Column:
         return F.transform(

@@ -6,7 +6,7 @@ from hashlib import sha256
 import pytest
 
 from skylag.llm import queries
-from skylag.llm.secret_scan import scan_secrets, secret_candidates
+from skylag.llm.secret_scan import redact_secrets, scan_secrets, secret_candidates
 from tests.llm.corpus import collected, documents, numbered, odd_rows, runs_python, stored
 
 MANUAL_KEY, OWN_KEY, HANDED_KEY = (f"ghp_{sha256(word).hexdigest()[:24].upper()}" for word in (b"a", b"b", b"c"))
@@ -68,6 +68,13 @@ def test_ownership_separates_examples_from_live_keys(scanned):
     assert found[9000] == found[9005] == []
 
 
+def test_live_and_shared_keys_are_redacted_and_examples_stay(spark):
+    cleaned = redact_secrets(scan_secrets(documents(spark, [*HOLDINGS, (0, None, None, None)])))
+    texts = {row["doc_id"]: row["text"] for row in collected(cleaned)}
+    assert [texts[doc_id] for doc_id in (0, 100, 200, 300)] == ["", HOLDINGS[0][1], "ours is <VENDOR>", "got <VENDOR>"]
+    assert not runs_python(cleaned)
+
+
 def test_an_empty_table_and_no_python(spark):
     assert scan_secrets(documents(spark, [])).count() == 0
     assert not runs_python(secret_candidates(documents(spark, numbered(["text"]))))
