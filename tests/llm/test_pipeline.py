@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from skylag.session import materialize
 from tests.llm.corpus import documents, edited, numbered, odd_rows, prose
@@ -38,5 +40,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(pieces.select("doc_id").collect()) == Counter(docs.select("doc_id").collect())
 
 
+@pytest.mark.parametrize(
+    ("name", "gone"),
+    [("line_dedup", []), ("jaccard_join", [9001, 9002, None, 9004]), ("decontamination", []), ("packing", [])],
+)
+def test_later_stages_take_the_odd_rows_that_the_first_would_have_removed(spark, tmp_path, name, gone):
+    folder = data_folder(spark, tmp_path, odd_rows())
+    result = dict(corpus_pipeline.STAGES)[name](spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    kept = Counter(row["doc_id"] for row in result.toArrow().to_pylist() if not row.get("token_start"))
+    assert kept + Counter(gone) == Counter(row[0] for row in odd_rows())
+
+
 def test_an_empty_corpus_goes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []
