@@ -64,6 +64,11 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def byte_strings(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The stretches of ``data`` between consecutive ``cuts``, not copied."""
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+
+
 def in_chunks(texts: pa.Array, chunk_bytes: int = 1 << 18) -> Iterator[pa.Array]:
     """Consecutive slices of about ``chunk_bytes``, which bound the temporary arrays. No text is cut."""
     numbers = offsets_of(pc.binary_length(texts).to_numpy() + 1)[:-1] // chunk_bytes
