@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylag.llm.decontamination import find_leaks
+from skylag.llm.hard_negatives import mine_hard_negatives
 from skylag.llm.html_extraction import extract_main_text, load_extractor, save_extractor, train_extractor
 from skylag.llm.html_training_set import training_pages
 from skylag.llm.jaccard_join import JaccardJoin
 from skylag.llm.line_dedup import LineIndex, dedup_lines
 from skylag.llm.packing import DEFAULT_LENGTHS, fill_sequences, plan_sequences, training_costs
+from skylag.llm.periodic_runs import collapse_runs
 from skylag.llm.pii import PiiModel, train_pii_model
 from skylag.llm.pii_training_set import training_texts
 from skylag.llm.quality import judge_quality
 from skylag.llm.secret_scan import redact_secrets, scan_secrets
+from skylag.llm.sentence_pieces import SentencePieces
 from skylag.llm.sharding import write_shards
 from skylag.llm.substring_dedup import dedup_substrings
 from skylag.llm.tokens import Tokenizer
@@ -74,6 +77,11 @@ def strip_passages(docs: DataFrame, args: Namespace) -> DataFrame:
     return dedup_substrings(docs, args.min_bytes).drop("kept_bytes")
 
 
+def strip_loops(docs: DataFrame, args: Namespace) -> DataFrame:
+    """Cut every run of periodically repeated words down to its first period."""
+    return collapse_runs(docs, args.min_repeats, args.min_words)
+
+
 def keep_originals(docs: DataFrame, args: Namespace) -> DataFrame:
     """Keep one document of each class of near duplicates."""
     return JaccardJoin(args.threshold).deduplicate(docs)
@@ -95,6 +103,21 @@ def pack(docs: DataFrame, args: Namespace) -> DataFrame:
     return fill_sequences(docs, materialize(plan_sequences(docs, tokenizer, training_costs(args.lengths))), tokenizer)
 
 
+def encode(docs: DataFrame, args: Namespace) -> DataFrame:
+    """Replace each text by its SentencePiece ids."""
+    return SentencePieces(docs.sparkSession, args.model).encode(docs)
+
+
+def decode(encoded: DataFrame, args: Namespace) -> DataFrame:
+    """Replace SentencePiece ids by their text."""
+    return SentencePieces(encoded.sparkSession, args.model).decode(encoded).drop("ids")
+
+
+def mine_negatives(embeddings: DataFrame, args: Namespace) -> DataFrame:
+    """List triples of an anchor, a positive and a hard negative from labelled embeddings."""
+    return mine_hard_negatives(embeddings, F.expr(args.anchors), args.positives, args.negatives, tuple(args.window))
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="python -m skylag.llm", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -133,6 +156,19 @@ def build_parser() -> ArgumentParser:
     packing = command("pack", pack)
     packing.add_argument("--vocabulary", help="a file in tiktoken's rank format; by default from $TOKENIZER_DIR")
     packing.add_argument("--lengths", type=int, nargs="+", default=DEFAULT_LENGTHS)
+
+    loops = command("loops", strip_loops)
+    loops.add_argument("--min-repeats", type=int, default=4)
+    loops.add_argument("--min-words", type=int, default=6)
+
+    for options in (command("encode", encode), command("decode", decode)):
+        options.add_argument("--model", help="a SentencePiece model file; by default from $TOKENIZER_DIR")
+
+    mining = command("negatives", mine_negatives)
+    mining.add_argument("--anchors", required=True, metavar="CONDITION", help='in SQL, such as "vec_id < 1000"')
+    mining.add_argument("--positives", type=int, default=5)
+    mining.add_argument("--negatives", type=int, default=10)
+    mining.add_argument("--window", type=int, nargs=2, default=(30, 90), help="in percent of the positive's score")
     return parser
 
 

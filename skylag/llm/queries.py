@@ -17,6 +17,7 @@ from skylag.llm.line_dedup import dedup_lines
 from skylag.llm.packing import plan_sequences
 from skylag.llm.pii import train_pii_model
 from skylag.llm.pii_training_set import training_texts
+from skylag.llm.sentence_pieces import SentencePieces
 from skylag.llm.sharding import write_shards
 from skylag.llm.substring_dedup import dedup_substrings
 from skylag.llm.tables import read_table, read_texts
@@ -108,6 +109,17 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_sequences(read_texts(spark, data_dir), Tokenizer(spark)).drop("row_hash")
 
 
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many SentencePiece ids each document has, with digests of the ids and of the text that they decode to."""
+    pieces = SentencePieces(spark)
+    return pieces.decode(pieces.encode(read_texts(spark, data_dir).select("doc_id", "text"))).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def _count(spans: Column | str, field: str, value: str) -> Column:
     return F.size(F.filter(spans, lambda span: span[field] == value)).cast("bigint").alias(f"n_{value}")
 

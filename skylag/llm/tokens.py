@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,21 @@ MAX_WORD_CHARS = 4096
 _CHUNK_BYTES = 8 << 20
 
 
+def read_vocabulary(spark: SparkSession, path: str | None, default_name: str) -> bytes:
+    """The file at ``path``, or else ``default_name`` in this machine's ``$TOKENIZER_DIR``, if it is small enough."""
+    if path is not None:
+        file = spark.read.format("binaryFile").load(path).where(F.col("length") <= MAX_VOCABULARY_BYTES).first()
+        content = file and bytes(file["content"])
+    elif "TOKENIZER_DIR" in os.environ:
+        file = Path(os.environ["TOKENIZER_DIR"], default_name)
+        content = file.stat().st_size <= MAX_VOCABULARY_BYTES and file.read_bytes()
+    else:
+        raise ValueError("Pass the path of a vocabulary, or set TOKENIZER_DIR.")
+    if not content:
+        raise ValueError(f"{path or default_name} is empty or too large for a vocabulary.")
+    return content
+
+
 class Tokenizer:
     """Encodes texts and ends each with ``end_of_text``, the first id that the vocabulary leaves free.
 
@@ -31,14 +47,7 @@ class Tokenizer:
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        if path is None:
-            if "TOKENIZER_DIR" not in os.environ:
-                raise ValueError("Pass the path of a vocabulary, or set TOKENIZER_DIR.")
-            path = f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_VOCABULARY}"
-        file = spark.read.format("binaryFile").load(path).where(F.col("length") <= MAX_VOCABULARY_BYTES).first()
-        if file is None:
-            raise ValueError(f"{path} is empty or too large for a vocabulary.")
-        entries = bytes(file["content"]).split()
+        entries = read_vocabulary(spark, path, DEFAULT_VOCABULARY).split()
         ranks = {base64.b64decode(token): int(rank) for token, rank in zip(entries[::2], entries[1::2])}
         self.end_of_text = max(ranks.values()) + 1
         self._ranks = spark.sparkContext.broadcast(ranks)
