@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from contextlib import closing
 
@@ -17,6 +18,12 @@ def locate(spark: SparkSession, path: str) -> tuple:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def uri_for_tasks(spark: SparkSession, path: str) -> str:
+    """The full URI under which PyArrow, inside a task, reaches the same place as Spark does under ``path``."""
+    files, located = locate(spark, path)
+    return re.sub("^s3[an]:", "s3:", files.makeQualified(located).toUri().toASCIIString())
+
+
 class Folder:
     """A folder that need not exist yet."""
 

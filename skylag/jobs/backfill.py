@@ -37,8 +37,8 @@ def backfill_flights(inputs: Inputs, store: str, start: date, end: date, directi
     )
     scheduled = load_flight_records(responses).dropna(subset=["dep_time_sched", "arr_time_sched"])
     batch = physical_flights(scheduled.select(*RECORD_ORDER, *FLIGHT_COLUMNS), RECORD_ORDER)
-    table = tables.flight_history(inputs, store)
-    commit = table.upsert(tables.as_load(batch))
+    table = KeyedTable(inputs.spark, store, tables.FLIGHTS)
+    commit = table.upsert(tables.as_load(batch), adopting=inputs.flights)
     return table.read().select(*FLIGHT_COLUMNS, load_outcome(commit).alias("outcome"))
 
 
@@ -51,8 +51,9 @@ def backfill_weather(inputs: Inputs, store: str, start: date, end: date) -> Data
     batch = last_per_key(hours.drop("fetched_at"), READING_KEY, RECORD_ORDER)
     export = f"{store}/exports/weather_backfill"
     export_parquet(batch, export)
-    table = tables.weather_history(inputs, store)
-    commit = table.upsert(tables.as_load(read_parquet_export(inputs.spark, export, batch.schema)))
+    table = KeyedTable(inputs.spark, store, tables.WEATHER)
+    exported = read_parquet_export(inputs.spark, export, batch.schema)
+    commit = table.upsert(tables.as_load(exported), adopting=inputs.weather)
     return table.read().select(*READING_KEY, *WEATHER_VARIABLES, load_outcome(commit).alias("outcome"))
 
 

@@ -41,6 +41,13 @@ def top_per_key(
     return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= n)
 
 
+def winner_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], had_rival: str) -> DataFrame:
+    """Keep each key's first row by ``order``, and say whether the key had another. A task sends two rows per key."""
+    window = Window.partitionBy(*times_first(rows, keys)).orderBy(*order)
+    leading = top_per_key(rows, keys, order, 2, "_rank")
+    return leading.withColumn(had_rival, F.lead("_rank").over(window).isNotNull()).where("_rank = 1").drop("_rank")
+
+
 def _pick_with_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], pick: Callable, totals: dict[str, Column]
 ) -> DataFrame:

@@ -8,9 +8,10 @@ those readers pass over. Nothing is deleted, and other files in the folder are l
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skylag.errors import NoDataError
@@ -35,9 +36,14 @@ UNFINISHED, REPLACED = "_unfinished", "_replaced"
 
 
 def export_csv(rows: DataFrame, folder: str) -> str:
-    """Publish ``rows`` as CSV with a header, and return the folder that holds the files."""
-    writer = rows.write.format("csv").options(**CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE)
-    return _publish(rows.sparkSession, writer, folder)
+    """Publish ``rows`` as CSV with a header, and return the folder that holds the files.
+
+    The write also notes whether any value holds a line break. If none does, the files are later read in splits.
+    """
+    breaks, texts = Observation(), [F.col(f"`{name}`") for name, data_type in rows.dtypes if data_type == "string"]
+    observed = rows.observe(breaks, F.count_if(F.concat_ws("", *texts).rlike(r"[\r\n]")).alias("n_broken_rows"))
+    writer = observed.write.format("csv").options(**CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE)
+    return _publish(rows.sparkSession, writer, folder, lambda: breaks.get)
 
 
 def export_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> str:
@@ -48,9 +54,21 @@ def export_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = (
 
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The current CSV export, with its types restored."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     # The reader puts its null marker in place of an empty field. A marker that no text equals leaves "" alone.
-    reader = spark.read.schema(schema).options(**CSV_DIALECT, nullValue=uuid.uuid4().hex)
-    return reader.csv(current_export(spark, folder), multiLine=True, mode="FAILFAST")
+    reader = spark.read.schema(fields).options(**CSV_DIALECT, nullValue=uuid.uuid4().hex)
+    # Read line by line, a row would be skipped if its only value were blank.
+    is_splittable = Journal(spark, f"{folder}/_journal").latest()[1].get("n_broken_rows") == 0 and len(fields) > 1
+    return reader.csv(current_export(spark, folder), multiLine=not is_splittable, mode="FAILFAST")
+
+
+def read_foreign_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files with a header and RFC 4180 quoting, as text. They are read in splits unless a value holds a line break.
+
+    Such a value leaves an odd number of quotes in its first line, which one quick pass over the splits looks for.
+    """
+    unclosed = spark.read.text(path).where((F.length("value") - F.length(F.replace("value", F.lit('"')))) % 2 == 1)
+    return spark.read.csv(path, header=True, escape='"', multiLine=not unclosed.isEmpty())
 
 
 def read_parquet_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -67,7 +85,7 @@ def current_export(spark: SparkSession, folder: str) -> str:
     return f"{folder}/{entry['files']}" if is_in_view else f"{folder}/{UNFINISHED}/{entry['files']}"
 
 
-def _publish(spark: SparkSession, writer: DataFrameWriter, folder: str) -> str:
+def _publish(spark: SparkSession, writer: DataFrameWriter, folder: str, notes: Callable[[], dict] = dict) -> str:
     journal = Journal(spark, f"{folder}/_journal")
     output, unfinished = Folder(spark, folder), Folder(spark, f"{folder}/{UNFINISHED}")
     last_number, last = journal.latest()
@@ -75,7 +93,7 @@ def _publish(spark: SparkSession, writer: DataFrameWriter, folder: str) -> str:
     replaced = [name for name in output.names() if name in (last.get("files"), *last.get("replaces", ()))]
     files = attempt_name(last_number + 1)
     writer.save(f"{unfinished.path}/{files}")
-    journal.publish(last_number + 1, {"files": files, "replaces": replaced})
+    journal.publish(last_number + 1, {"files": files, "replaces": replaced, **notes()})
     for name in replaced:
         output.move(name, Folder(spark, f"{folder}/{REPLACED}"))
     unfinished.move(files, output)

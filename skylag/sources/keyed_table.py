@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.files import Folder, locate
+from skylag.functions.times import as_utc, instant
 from skylag.operators.columns import conform, union_all
-from skylag.operators.dedup import last_per_key
+from skylag.operators.dedup import last_per_key, winner_per_key
 from skylag.operators.joins import lookup, without_keys
 from skylag.session import materialize, prepare_session, summary_frame, zoneless
 from skylag.sources.journal import Journal, attempt_name
@@ -30,8 +32,8 @@ class TableSpec:
     """What a table holds.
 
     ``precedence`` lists SQL expressions; among rows of one key, the one for which they are highest counts.
-    ``event_time`` is the key column that the table is partitioned by, and ``period`` the pattern that names a
-    partition.
+    ``event_time`` is the key column that the table is partitioned by, and ``period`` the length of a partition,
+    ``DAILY`` or ``MONTHLY``.
     """
 
     name: str
@@ -45,6 +47,8 @@ class TableSpec:
     def __post_init__(self):
         if self.event_time is not None and self.event_time not in self.key:
             raise ValueError(f"The event time of {self.name} must be part of its key.")
+        if self.period not in (DAILY, MONTHLY):
+            raise ValueError(f"The period of {self.name} must be {DAILY} or {MONTHLY}.")
 
     def declaration(self) -> dict:
         return {
@@ -89,10 +93,32 @@ class KeyedTable:
         """The number of the newest write; 0 if the table does not exist yet."""
         return self._state().commit
 
+    def is_empty(self) -> bool:
+        """Whether the table has no rows. No file is opened."""
+        return not self._state().folders
+
     def read(self) -> DataFrame:
         """All rows. Later writes do not change a DataFrame that was read before them."""
         return self._read_folders(self._state().names())
 
+    def read_between(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """The rows whose event time is at or after ``start`` and before ``end``; either may be left open.
+
+        Only the periods that overlap the range are listed and opened, so the cost does not grow with the history.
+        """
+        if self.spec.event_time is None:
+            raise ValueError(f"{self.spec.name} has no event time to read by.")
+        state, time = self._state(), F.col(self.spec.event_time)
+        # Period names sort by time, except those of far years, which carry a sign.
+        far, periods = ({name for name in state.folders if name[0] in first} for first in ("+-", "0123456789"))
+        within = time.isNotNull()
+        if start is not None:
+            periods, within = {name for name in periods if name >= self._period_at(start)}, time >= instant(start)
+        if end is not None:
+            last = self._period_at(end - timedelta(microseconds=1))
+            periods, within = {name for name in periods if name <= last}, within & (time < instant(end))
+        return self._read_folders(state.names(periods | far)).where(within)
+
     def read_around(self, batch: DataFrame) -> DataFrame:
         """The rows of the periods in which the event times of ``batch`` lie. No other period is opened."""
         return self._read_folders(self._state().names(self._periods_of(batch)))
@@ -109,10 +135,14 @@ class KeyedTable:
         """
         state = self._state()
         if not state.commit:
-            adopted = self._incoming(rows, state).withColumn("commit_no", F.lit(0))
-            self._publish(_State(1, self._write(adopted, state), is_settled=False))
+            self._publish(_State(1, self._write(self._adopted(rows), state), is_settled=False))
         return self
 
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add and return ``rows``, whose keys the caller knows to be distinct and new. No stored row is read."""
+        state = self._state()
+        return self._append(self._incoming(rows, state), state)
+
     def insert_new(self, batch: DataFrame) -> DataFrame:
         """Append one row for each key that the table lacks, and return those rows. Null equals null in the key.
 
@@ -126,18 +156,15 @@ class KeyedTable:
             stored = self._read_folders(state.names(self._periods_of(fresh))).select(key)
             hits = lookup(stored, fresh.select(key), key, "left_semi", match_nulls=True)
             fresh = without_keys(fresh, hits, key, match_nulls=True)
-        written = self._write(fresh, state)
-        if written or not state.commit:
-            extended = {period: state.folders.get(period, []) + names for period, names in written.items()}
-            self._publish(_State(state.commit + 1, {**state.folders, **extended}, state.is_settled))
-        return self._read_folders([folder for names in written.values() for folder in names])
+        return self._append(fresh, state)
 
-    def upsert(self, batch: DataFrame) -> int:
+    def upsert(self, batch: DataFrame, adopting: DataFrame | None = None) -> int:
         """Store ``batch`` in place of the rows with its keys, and return the commit's number.
 
-        Rows of the batch with a null in the key are dropped.
+        Rows of the batch with a null in the key are dropped. A table that does not exist yet starts from the rows of
+        ``adopting``, as after :meth:`adopt`, but is written only once.
         """
-        return self._merge(batch, ["commit_no", *self.spec.precedence])
+        return self._merge(batch, ["commit_no", *self.spec.precedence], adopting=adopting)
 
     def merge(self, batch: DataFrame, withdrawn: DataFrame | None = None) -> int:
         """Like :meth:`upsert`, but a stored row of higher precedence stays, so batches may come in any order.
@@ -169,23 +196,39 @@ class KeyedTable:
         present = {f"{attempt}/{name}" for attempt, folder in folders.items() for name in _partitions(folder)}
         return [f"{self.path}/{name}" for name in sorted(present.difference(state.names()))]
 
-    def _merge(self, batch: DataFrame, order: Sequence[str], withdrawn: DataFrame | None = None) -> int:
+    def _append(self, fresh: DataFrame, state: _State) -> DataFrame:
+        written = self._write(fresh, state)
+        if written or not state.commit:
+            extended = {period: state.folders.get(period, []) + names for period, names in written.items()}
+            self._publish(_State(state.commit + 1, {**state.folders, **extended}, state.is_settled))
+        return self._read_folders([folder for names in written.values() for folder in names])
+
+    def _merge(
+        self,
+        batch: DataFrame,
+        order: Sequence[str],
+        withdrawn: DataFrame | None = None,
+        adopting: DataFrame | None = None,
+    ) -> int:
         state, key = self._state(), list(self.spec.key)
-        incoming, touched = self._incoming(batch, state).dropna(subset=key), set(state.folders)
-        if not state.folders:
-            return self._publish(_State(state.commit + 1, self._write(self._settle(incoming, order), state)))
-        if state.is_settled:
-            incoming = materialize(self._settle(incoming, order))
+        incoming, touched = self._settle(self._incoming(batch, state).dropna(subset=key), order), set(state.folders)
+        adopts = adopting is not None and not state.commit
+        if not state.folders and not adopts:
+            return self._publish(_State(state.commit + 1, self._write(incoming, state)))
+        if is_settled := state.is_settled and not adopts:
+            incoming = materialize(incoming)
             touched = self._periods_of(incoming if withdrawn is None else union_all(incoming, withdrawn))
-        stored = self._read_folders(state.names(touched))
+        stored = self._adopted(adopting) if adopts else self._read_folders(state.names(touched))
         if withdrawn is not None:
             stored = without_keys(stored, withdrawn, withdrawn.columns)
 
         def contest(rivals: DataFrame) -> DataFrame:
-            replaced = F.min("commit_no") < F.max("commit_no")
-            return self._settle(rivals.unionByName(incoming).drop("replaced"), order, replaced=replaced)
+            best_first = [F.expr(term).desc() for term in order]
+            winners = winner_per_key(rivals.unionByName(incoming), key, best_first, "_had_rival")
+            replaced = F.when(F.col("commit_no") > state.commit, F.col("_had_rival")).otherwise(F.col("replaced"))
+            return winners.withColumn("replaced", replaced).drop("_had_rival")
 
-        if state.is_settled:
+        if is_settled:
             rivals, others = (lookup(stored, incoming.select(key), key, how) for how in ("left_semi", "left_anti"))
             merged = others.unionByName(contest(rivals))
         else:
@@ -195,11 +238,17 @@ class KeyedTable:
         return self._publish(_State(state.commit + 1, {**untouched, **self._write(merged, state)}))
 
     def _incoming(self, batch: DataFrame, state: _State) -> DataFrame:
-        bookkeeping = {"commit_no": F.lit(state.commit + 1), "replaced": F.lit(False)}
-        return conform(batch, self.spec.schema, required=()).withColumns(bookkeeping)
+        return self._adopted(batch).withColumn("commit_no", F.lit(state.commit + 1))
+
+    def _adopted(self, rows: DataFrame) -> DataFrame:
+        bookkeeping = {"commit_no": F.lit(0), "replaced": F.lit(False)}
+        return conform(rows, self.spec.schema, required=()).withColumns(bookkeeping)
+
+    def _settle(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        return last_per_key(rows, self.spec.key, [F.expr(term) for term in order])
 
-    def _settle(self, rows: DataFrame, order: Sequence[str], **totals: Column) -> DataFrame:
-        return last_per_key(rows, self.spec.key, [F.expr(term) for term in order], **totals)
+    def _period_at(self, moment: datetime) -> str:
+        return as_utc(moment).date().isoformat()[: len(self.spec.period)]
 
     def _period(self) -> Column:
         if self.spec.event_time is None:

@@ -1,27 +1,50 @@
 """Which files have landed in a folder, in what order, and what they hold.
 
+There is a file for every answer that was ever fetched, so tasks walk the folders and the list stays a table. Only the
+files that an anti-join finds to be new are opened. The tasks use PyArrow, which must be able to reach the folder.
+
 Load order is the order in which files landed, then their path. The folders above a file may describe it, each as
 ``name=value``.
 """
 
 from __future__ import annotations
 
+import math
+import re
+from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from skylag.files import locate
+from skylag.files import locate, uri_for_tasks
 from skylag.functions.text import iso_timestamp
+from skylag.operators.columns import union_all
 from skylag.operators.joins import lookup, without_keys
 from skylag.operators.ordering import with_rank
-from skylag.session import prepare_session
+from skylag.session import materialize, prepare_session
+
+# A task lists this many folders besides those that it is given, and hands the rest back to be dealt out again.
+FOLDERS_PER_TASK = 2_000
+# Spark's own readers take their paths from the driver, which gets this many at a time.
+PATHS_PER_READ = 5_000
+_BYTES_PER_TASK, _BYTES_PER_BATCH, _BYTES_PER_OPENING = 32 << 20, 4 << 20, 64 << 10
+_ENTRIES_PER_BATCH = 10_000
+# A file, or with nothing but its name a folder that is still to be listed.
+_ENTRY = "file_name string, file string, file_bytes bigint, micros bigint"
+# The names that Spark and Hadoop pass over, and the characters that they escape in a file's URL.
+_HIDDEN = re.compile(r"\..*|_[^=]*|.*\._COPYING_")
+_ESCAPED = re.compile(r'[\x00-\x20"#%<>?\[\\\]^`{|}\x7f]')
 
 
 @dataclass(frozen=True)
 class LandedFiles:
-    """Some files of a ``folder``. ``listing`` has their relative path ``file``, ``file_id`` and ``fetched_at``."""
+    """Some files of a ``folder``: the ``listing`` of :func:`list_files`, with ``file_id`` and ``fetched_at``."""
 
     folder: str
     listing: DataFrame
@@ -30,40 +53,99 @@ class LandedFiles:
     def find(cls, spark: SparkSession, folder: str, known: DataFrame | None = None) -> LandedFiles:
         """All files, or those not in an earlier listing, numbered on from it. No content is read.
 
-        A file was fetched when a ``fetched_at=`` folder says, or else when it landed. Spark's scans pass over files of
-        zero bytes, so those are known by name only and count as landed now.
+        A file was fetched when a ``fetched_at=`` folder says, or else when it landed.
         """
-        scan = _whole_files(prepare_session(spark)).load(folder, recursiveFileLookup=True)
-        paths = spark.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
-        names, last_id = paths.select(_inside(spark, folder, "path")), 0
+        files, last_id = list_files(spark, folder), 0
         if known is not None:
-            names, last_id = without_keys(names, known, ["file"]), known.agg(F.max("file_id")).first()[0] or 0
-        times = scan.select(_inside(spark, folder, "_metadata.file_path"), F.col("modificationTime").alias("landed_at"))
-        timed = lookup(names, times, ["file"]).withColumn("landed_at", F.coalesce("landed_at", F.current_timestamp()))
+            files, last_id = without_keys(files, known, ["file"]), known.agg(F.max("file_id")).first()[0] or 0
         described = {
             "file_id": F.col("file_id") + last_id,
             "fetched_at": F.coalesce(iso_timestamp(folder_value("fetched_at")), "landed_at"),
         }
-        return cls(folder, with_rank(timed, [], ["landed_at", "file"], "file_id").withColumns(described))
+        return cls(folder.rstrip("/"), with_rank(files, [], ["landed_at", "file"], "file_id").withColumns(described))
 
     def rows(self, reader: DataFrameReader) -> DataFrame:
-        """What ``reader`` finds in these files, with their listing. Files older than all of them are not opened.
+        """What ``reader`` finds in these files, of which there is at least one, with their listing.
 
         ``serial`` rises along the rows of a file that is read in one piece.
         """
-        spark = self.listing.sparkSession
-        earliest = F.timestamp_micros(F.lit(self.listing.agg(F.unix_micros(F.min("landed_at"))).first()[0] or 0))
-        scan = reader.load(self.folder, recursiveFileLookup=True)
-        recent = scan.where(F.col("_metadata.file_modification_time") >= earliest)
-        serial = F.monotonically_increasing_id().alias("serial")
-        named = recent.select("*", _inside(spark, self.folder, "_metadata.file_path"), serial)
-        return lookup(named, self.listing, ["file"], "inner")
+        first, last = self.listing.agg(F.min("file_id"), F.max("file_id")).first()
+        origin = _inside(self.listing.sparkSession, self.folder, "_metadata.file_path")
+
+        def read(start: int) -> DataFrame:
+            lot = self.listing.where(F.col("file_id").between(start, start + PATHS_PER_READ - 1)).select("file_name")
+            literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", self.folder + name) for (name,) in lot.collect()]
+            serial = F.monotonically_increasing_id().alias("serial")
+            return materialize(reader.load(literal).select("*", origin, serial))
+
+        return lookup(union_all(*map(read, range(first, last + 1, PATHS_PER_READ))), self.listing, ["file_name"])
 
     def bodies(self, *described: str) -> DataFrame:
         """The listing with each file's text as ``body``, and the ``described`` values of its folders as text."""
-        contents = self.rows(_whole_files(self.listing.sparkSession)).selectExpr("file", "string(content) AS body")
+        uri = uri_for_tasks(self.listing.sparkSession, self.folder)
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, root = fs.FileSystem.from_uri(uri)
+            for batch in batches:
+                bodies, size = [], 0
+                for count, name in enumerate(batch["file_name"].to_pylist(), start=1):
+                    with files.open_input_stream(root + name, compression=None) as stream:
+                        bodies.append(stream.read())
+                    size += len(bodies[-1])
+                    if size >= _BYTES_PER_BATCH or count == len(batch):
+                        yield batch[count - len(bodies) : count].append_column("body", pa.array(bodies, pa.binary()))
+                        bodies, size = [], 0
+
+        cost = self.listing.agg(F.sum(F.col("file_bytes") + _BYTES_PER_OPENING)).first()[0] or 1
+        dealt = self.listing.repartition(math.ceil(cost / _BYTES_PER_TASK), "file_id")
+        contents = dealt.mapInArrow(read, f"{self.listing.schema.toDDL()}, body binary")
         values = {name: folder_value(name) for name in described}
-        return lookup(self.listing, contents, ["file"]).withColumns({"body": F.coalesce("body", F.lit("")), **values})
+        return contents.withColumns({"body": F.col("body").cast("string"), **values})
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every visible file below ``folder``, even an empty one, or the single file that ``folder`` names.
+
+    ``file_name`` is the path after the folder, so that the folder can be moved without its files seeming new, and
+    ``file`` the same as part of a URL. With them come ``file_bytes`` and ``landed_at``.
+    """
+    uri, allowance = uri_for_tasks(prepare_session(spark), folder), FOLDERS_PER_TASK
+    layout = pa.schema({"file_name": pa.string(), "file": pa.string(), "file_bytes": pa.int64(), "micros": pa.int64()})
+
+    def entries(names: list[str]) -> Iterator[dict]:
+        files, root = fs.FileSystem.from_uri(uri)
+        waiting = deque(names)
+        for _ in range(len(names) + allowance):
+            if not waiting:
+                return
+            name = waiting.popleft()
+            is_file = not name and files.get_file_info(root).is_file
+            for info in files.get_file_info([root] if is_file else fs.FileSelector(root + name)):
+                inner = info.path[len(root) :]
+                if inner and _HIDDEN.fullmatch(info.base_name):
+                    continue
+                if info.is_file:
+                    escaped = _ESCAPED.sub(lambda found: quote(found[0]), inner)
+                    yield dict(zip(layout.names, (inner, escaped, info.size, info.mtime_ns // 1000)))
+                else:
+                    waiting.append(inner)
+        yield from ({"file_name": name} for name in waiting)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = entries(batch["file_name"].to_pylist())
+            while some := list(islice(found, _ENTRIES_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(some, layout)
+
+    folders, walked = spark.range(1, numPartitions=1).select(F.lit("").alias("file_name")), []
+    while True:
+        walked.append(materialize(folders.mapInArrow(walk, _ENTRY)))
+        unlisted = walked[-1].where(F.isnull("file"))
+        if not (n_unlisted := unlisted.count()):
+            listed = union_all(*walked).where(F.isnotnull("file"))
+            return listed.withColumn("landed_at", F.timestamp_micros("micros")).drop("micros")
+        tasks = max(min(n_unlisted, spark.sparkContext.defaultParallelism), math.ceil(n_unlisted / (allowance + 1)))
+        folders = unlisted.repartition(tasks, "file_name")
 
 
 def folder_value(name: str) -> Column:
@@ -72,12 +154,8 @@ def folder_value(name: str) -> Column:
     return F.try_url_decode(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%252B"))))
 
 
-def _whole_files(spark: SparkSession) -> DataFrameReader:
-    return spark.read.format("binaryFile")
-
-
 def _inside(spark: SparkSession, folder: str, url: str) -> Column:
-    """The part of a file's ``url`` after the folder, so that the folder can be moved without its files seeming new."""
+    """The ``file_name`` of a file's ``url``."""
     files, path = locate(spark, folder)
-    prefix = files.makeQualified(path).toUri().getRawPath()
-    return F.substr(F.regexp_replace(url, "^[^:]+:(//[^/]*)?", ""), F.lit(len(prefix) + 1)).alias("file")
+    plain = F.url_decode(F.replace(F.regexp_replace(url, "^[^:]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    return F.substr(plain, F.lit(len(files.makeQualified(path).toUri().getPath()) + 1)).alias("file_name")

@@ -14,7 +14,7 @@ from skylag.functions.json import json_objects
 from skylag.operators.columns import conform
 from skylag.operators.ordering import with_rank
 from skylag.reporting import report_rows
-from skylag.session import materialize
+from skylag.sources.exports import read_foreign_csv
 from skylag.sources.landed_files import LandedFiles, folder_value
 from skylag.sources.schemas import (
     INPUT_SCHEMAS,
@@ -80,7 +80,7 @@ def scenario_lists(files: LandedFiles) -> DataFrame:
 def airport_catalogs(files: LandedFiles) -> DataFrame:
     """``airports`` from CSV files with one header, in the files' order."""
     reader = files.listing.sparkSession.read.format("csv").options(header=True, escape='"', multiLine=True)
-    lines = with_rank(materialize(files.rows(reader)), ["file_id"], ["serial"], "line")
+    lines = with_rank(files.rows(reader), ["file_id"], ["serial"], "line")
     return lines.withColumn("airport_id", F.expr("shiftleft(file_id, 31) + line"))
 
 
@@ -111,7 +111,7 @@ def read_track_dataset_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Rows without an ``ingest_seq`` are identified by a hash of their text.
     """
-    text = spark.read.csv(path, header=True, escape='"', multiLine=True)
+    text = read_foreign_csv(spark, path)
     if "ingest_seq" not in text.columns:
         text = text.withColumn("ingest_seq", F.xxhash64("*"))
     features = [f"`{name}` double" for name in text.columns if name.startswith("wx_")]

@@ -10,7 +10,7 @@ from skylag.errors import ConcurrentWriteError, NoDataError
 from skylag.files import Folder
 from skylag.sources import exports, keyed_table
 from skylag.sources.journal import Journal
-from skylag.sources.keyed_table import DAILY, KeyedTable, TableSpec, load_outcome
+from skylag.sources.keyed_table import DAILY, MONTHLY, KeyedTable, TableSpec, load_outcome
 from skylag.sources.tables import open_table
 from tests.builders import frame
 from tests.support import assert_same_rows, at, rows_of, stopping
@@ -91,6 +91,30 @@ def test_adopted_rows_are_a_snapshot_that_keeps_its_repeats_until_an_upsert(spar
     assert sorted(source.iterdir()) == files
 
 
+def test_adopting_within_an_upsert_gives_the_same_table_in_one_write(spark, store, table, batch):
+    history = batch(("a", MONDAY, 1), ("a", MONDAY, 2), ("b", MONDAY, 8), ("b", MONDAY, 9), (None, MONDAY, 3))
+    load = batch(("b", MONDAY, 1), ("c", TUESDAY, 1), ("c", TUESDAY, 2))
+    in_two_steps = KeyedTable(spark, f"{store}/other", SPEC).adopt(history)
+    for own, commit in ((table, table.upsert(load, adopting=history)), (in_two_steps, in_two_steps.upsert(load))):
+        outcomes = rows_of(own.read(), "id", "run", load_outcome(commit))
+        assert outcomes == [("a", 2, "kept"), ("b", 1, "replaced"), ("c", 2, "inserted")]
+    assert (table.last_commit(), table.superseded_folders()) == (1, [])
+    table.upsert(load, adopting=batch(("z", MONDAY, 1)))
+    assert content(table) == content(in_two_steps)
+
+
+@pytest.mark.parametrize("period", [DAILY, MONTHLY])
+def test_a_range_read_equals_a_filter_on_the_whole_table(spark, store, batch, period):
+    times = [at("2025-12-31 23:59:59.999999"), at("2026-01-01 00:00"), MONDAY, TUESDAY]
+    table = KeyedTable(spark, store, replace(SPEC, period=period)).adopt(batch(*[("a", t, 1) for t in (*times, None)]))
+    for start, end in product([None, *times[:3]], [None, *times[1:]]):
+        expected = [(time,) for time in times if (not start or time >= start) and (not end or time < end)]
+        assert rows_of(table.read_between(start, end), "time") == expected
+    assert len(table.read_between(end=at("2026-01-01 01:00+01:00")).inputFiles()) == 1
+    with pytest.raises(ValueError, match="no event time"):
+        KeyedTable(spark, store, replace(SPEC, event_time=None)).read_between(MONDAY)
+
+
 def test_a_writer_removes_only_the_superseded_folders_that_it_wrote(spark, store, table, batch, monkeypatch):
     monkeypatch.setattr(keyed_table, "READABLE_COMMITS", 2)
     KeyedTable(spark, store, SPEC).upsert(batch(("a", MONDAY, 0)))
@@ -181,9 +205,10 @@ def test_a_plain_reader_finds_one_copy_of_an_export(spark, store, batch):
     assert Path(store, "notes.txt").exists()
 
 
-def test_any_text_survives_csv(spark, store):
+@pytest.mark.parametrize("line_breaks", ["\n\r", ""])
+def test_any_text_survives_csv(spark, store, line_breaks):
     # Made-up text: every string of up to three of the characters that CSV dialects treat specially.
-    special = ['"', ",", "\n", "\r", " ", "\\", "#", "\0", "\ufeff", "é"]
+    special = ['"', ",", *line_breaks, " ", "\\", "#", "\0", "\ufeff", "é"]
     texts = [None, *["".join(letters) for size in range(4) for letters in product(special, repeat=size)]]
     rows = frame(spark, "first string, n int, last string", *[(text, n, text) for n, text in enumerate(texts)])
     exports.export_csv(rows, store)

@@ -3,13 +3,14 @@
 import json
 import os
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from skylag.files import Folder
 from skylag.jobs.landing import import_landed_files
-from skylag.sources import airports, landing, schedule_feed, weather_feed
+from skylag.sources import airports, landed_files, landing, schedule_feed, weather_feed
 from skylag.sources.inputs import Inputs
 from skylag.sources.keyed_table import KeyedTable
 from skylag.sources.scenarios import load_scenarios
@@ -165,3 +166,34 @@ def test_imports_take_each_file_once_across_days_and_stops(spark, put, tmp_path,
         (77, "q xa", at("2026-01-11 05:00"), "empty"),
     ]
     assert "Files that gave no rows for history_responses: 1" in caplog.text
+
+
+def test_tasks_share_the_walk_and_no_path_reaches_the_driver(spark, put, tmp_path, monkeypatch):
+    monkeypatch.setattr(landed_files, "FOLDERS_PER_TASK", 2)
+    names = [f"/airport_iata={code}/day={day}/ü [{day}].json" for code in "abcd" for day in range(3)]
+    for name in (*names, "/_staging/a.json", "/.a.json.crc", "/a.json._COPYING_"):
+        put(name[1:], "" if "day=1" in name else name)
+    known = landed_files.LandedFiles.find(spark, str(tmp_path / "landing")).listing.where("file_id <= 4")
+
+    frames, collected = type(known), []
+
+    def collect(rows, collect=frames.collect):
+        collected.extend(rows.dtypes)
+        return collect(rows)
+
+    with mock.patch.multiple(frames, collect=collect, toArrow=None, toLocalIterator=None, inputFiles=None):
+        bodies = landed_files.LandedFiles.find(spark, str(tmp_path / "landing"), known).bodies()
+    assert {data_type for _, data_type in collected} <= {"int", "bigint"}
+    expected = [(number, name, "" if "day=1" in name else name) for number, name in enumerate(names, start=1)]
+    assert rows_of(bodies, "file_id", "file_name", "body") == expected[4:]
+
+
+def test_csv_files_are_read_in_lots_and_known_ones_stay_closed(spark, put, tmp_path, monkeypatch):
+    monkeypatch.setattr(landed_files, "PATHS_PER_READ", 2)
+    # Deliberately corrupted, so that reading it fails.
+    put("station_id=0/old.csv", "not,the,header\n1,2,3\n")
+    known = landed_files.LandedFiles.find(spark, str(tmp_path / "landing")).listing
+    for number, name in enumerate(["a+b %20.csv", "é[1]*.csv", "{x}.csv"], start=1):
+        put(f"station_id={number}/{name}", f"time,temp,wspd\n2026-01-07 08:00,{number},\n")
+    readings = landing.station_readings(landed_files.LandedFiles.find(spark, str(tmp_path / "landing"), known))
+    assert rows_of(readings, "station_id", "temp", "file_id") == [("1", 1.0, 2), ("2", 2.0, 3), ("3", 3.0, 4)]
