@@ -107,15 +107,20 @@ def readings_by_day(series: DataFrame, keys: Sequence[str], time: str, days_back
     return listed.withColumn("reading_times", F.col("readings")[time])
 
 
-def readings_by_hour(by_day: DataFrame, minutes_back: int) -> DataFrame:
-    """Cut the lists of :func:`readings_by_day` into one per ``hour`` of their day, a few readings long.
+def readings_by_hour(by_day: DataFrame, instants: DataFrame, minutes_back: int) -> DataFrame:
+    """Cut the lists of :func:`readings_by_day` into one, a few readings long, per ``hour`` that is asked for.
 
-    Each has those that decide the estimates from ``minutes_back`` before the hour to its end.
+    ``instants`` has the same keys and a time ``at``. Each list has the readings that decide the estimates from
+    ``minutes_back`` before its hour to the hour's end. The asked hours of a key and day travel as one number.
     """
     keys = by_day.drop("day", "readings", "reading_times").columns
+    asked = instants.groupBy(F.to_date("at").alias("day"), *keys).agg(F.expr("bit_or(1 << hour(at)) AS _asked"))
     start = F.expr("unix_date(day) * 86400L + _hour * 3600")
     shifts = {"hour": 0, "_from": -60 * minutes_back, "_to": 3600}
-    hours = by_day.withColumn("_hour", F.expr("explode(sequence(0, 23))"))
+    # Both sides have just been grouped by these keys, so the join has no hot key and needs no further shuffle.
+    hours = by_day.join(asked, ["day", *keys]).selectExpr(
+        "*", "explode(filter(sequence(0, 23), hour -> getbit(_asked, hour) = 1)) AS _hour"
+    )
     spanned = with_computed_once(hours, **{name: F.timestamp_seconds(start + shift) for name, shift in shifts.items()})
     first, last = (f"array_size(filter(reading_times, known -> known <= {bound}))" for bound in ("_from", "_to"))
     bounded = spanned.selectExpr("*", f"greatest({first}, 1) AS _first", f"{last} + 1 AS _last")

@@ -12,7 +12,7 @@ from skylag.functions.times import from_epoch, hour_floor
 from skylag.operators.columns import union_all
 from skylag.operators.dedup import first_per_key
 from skylag.operators.joins import lookup
-from skylag.operators.ordering import POSITION, with_position, with_trailing
+from skylag.operators.ordering import POSITION, ROW_COUNT, with_position, with_trailing
 from skylag.operators.statistics import medians
 from skylag.operators.timeseries import interpolate_from_day, readings_by_day, readings_by_hour
 from skylag.session import across_cores, materialize
@@ -25,6 +25,8 @@ MIN_DURATION_SEC, MAX_DURATION_SEC = 600, 36_000
 BASELINE_FLIGHTS = 30
 # The weather snapshots of an event, with the minutes before the event at which each is taken.
 SNAPSHOT_MINUTES = {"t0": 0, "tminus15": 15, "tminus30": 30}
+# Maps an end of a flight to its airport and its time in epoch seconds.
+Events = Mapping[str, tuple[ColumnLike, ColumnLike]]
 
 DATASET_COLUMNS = (
     "ingest_seq",
@@ -101,7 +103,14 @@ def with_expected_duration(valid: DataFrame, window: int = BASELINE_FLIGHTS) ->
     ``baseline_source`` is ``rolling``, or ``none`` without an origin. A route's first track has no past and takes
     the median of the whole ``route``, which looks ahead; filter on the column where that matters.
     """
-    queue = with_position(valid, [*ROUTE, "first_seen", "ingest_seq"])
+    return _with_baseline(_in_route_order(valid), window)
+
+
+def _in_route_order(valid: DataFrame) -> DataFrame:
+    return with_position(valid, [*ROUTE, "first_seen", "ingest_seq"])
+
+
+def _with_baseline(queue: DataFrame, window: int) -> DataFrame:
     trailing = with_trailing(queue, ROUTE, window, previous=F.collect_list(DURATION))
     rolling = trailing.withColumn("previous", F.sort_array("previous")).withColumn(
         "rolling", F.expr("(get(previous, (size(previous) - 1) >> 1) + get(previous, size(previous) >> 1)) / 2")
@@ -112,7 +121,7 @@ def with_expected_duration(valid: DataFrame, window: int = BASELINE_FLIGHTS) ->
     routed = F.isnotnull("origin_airport_icao")
     expected = F.when(routed, F.coalesce("rolling", "median"))
     return with_fallback.select(
-        *valid.columns,
+        *queue.drop(POSITION, ROW_COUNT).columns,
         expected.alias("expected_flight_time_sec"),
         (F.col(DURATION) - expected).alias("flight_time_diff_sec"),
         F.when(~routed, "none").when(F.isnull("rolling"), "route").otherwise("rolling").alias("baseline_source"),
@@ -137,11 +146,21 @@ def event_day_weather(hours: DataFrame) -> DataFrame:
     return readings_by_day(series, ["icao"], "reading_time", days_back=1)
 
 
-def with_weather_snapshots(
-    flights: DataFrame, hours: DataFrame, events: Mapping[str, tuple[ColumnLike, ColumnLike]]
-) -> DataFrame:
-    """Add ``wx_<end>_<lag>_<variable>`` for ``events``, which maps an end to its airport and its epoch seconds."""
-    weather = readings_by_hour(event_day_weather(hours), max(SNAPSHOT_MINUTES.values()))
+def event_instants(flights: DataFrame, events: Events) -> DataFrame:
+    """One row for each of the flights' ``events``, with its airport ``icao`` and its time ``at``."""
+    ends = [
+        F.struct(as_column(airport).alias("icao"), from_epoch(seconds).alias("at"))
+        for airport, seconds in events.values()
+    ]
+    return flights.select(F.inline(F.array(*ends)))
+
+
+def with_weather_snapshots(flights: DataFrame, hours: DataFrame, events: Events, asked: DataFrame) -> DataFrame:
+    """Add ``wx_<end>_<lag>_<variable>`` for the flights' ``events``.
+
+    ``asked`` holds their :func:`event_instants` or more, best taken from a plain scan. No other hour is expanded.
+    """
+    weather = readings_by_hour(event_day_weather(hours), asked, max(SNAPSHOT_MINUTES.values()))
     for end, (airport, seconds) in events.items():
         event = as_column(seconds)
         instants = {f"wx_{end}_{lag}_": from_epoch(event - 60 * minutes) for lag, minutes in SNAPSHOT_MINUTES.items()}
@@ -161,15 +180,17 @@ def track_dataset(valid: DataFrame, catalog: DataFrame, hours: DataFrame, window
         "actual_takeoff_time_utc": F.col("first_seen"),
         "landing_time_utc": F.col("last_seen"),
     }
-    detailed = with_airport_details(with_expected_duration(valid, window), catalog).withColumns(times)
+    queue = _in_route_order(valid)
+    asked = event_instants(queue, {"origin": (ROUTE[0], "first_seen"), "dest": (ROUTE[1], "last_seen")})
+    detailed = with_airport_details(_with_baseline(queue, window), catalog).withColumns(times)
     events = {
         end: (F.when(F.isnotnull(f"{end}_lat") & F.isnotnull(f"{end}_lon"), F.col(airport)), time)
         for end, airport, time in zip(("origin", "dest"), ROUTE, ("actual_takeoff_time_utc", "landing_time_utc"))
     }
-    return with_weather_snapshots(detailed.select(*DATASET_COLUMNS), hours, events)
+    return with_weather_snapshots(detailed.select(*DATASET_COLUMNS), hours, events, asked)
 
 
 def scenario_snapshots(scenarios: DataFrame, hours: DataFrame) -> DataFrame:
     """Loaded what-if flights with the weather features that the track models are trained on."""
     events = {"origin": ("origin_icao", "takeoff_ts"), "dest": ("dest_icao", "landing_ts")}
-    return with_weather_snapshots(across_cores(scenarios), hours, events)
+    return with_weather_snapshots(across_cores(scenarios), hours, events, event_instants(scenarios, events))

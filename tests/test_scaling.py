@@ -1,24 +1,28 @@
 """The shapes of plan that large and skewed input depends on."""
 
 import re
+from datetime import datetime
 from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skylag import session
 from skylag.operators.dedup import first_per_key, top_per_key
 from skylag.operators.joins import lookup, without_keys
 from skylag.operators.ordering import with_position, with_trailing
-from skylag.operators.timeseries import asof_join
+from skylag.operators.timeseries import asof_join, readings_by_day, readings_by_hour
 from skylag.queries import feeds, reports, weather
 from skylag.queries.catalog import all_queries
+from skylag.sources.exports import export_csv, read_csv_export
 from skylag.sources.keyed_table import KeyedTable
+from skylag.sources.landing import read_track_dataset_csv
 from skylag.sources.tables import FLIGHTS
 from skylag.streaming.runner import run_stream
-from tests.support import rows_moved, session_settings
+from tests.support import rows_moved, rows_of, session_settings
 
 # Thresholds under which a few megabytes are handled the way terabytes would be.
 AS_IF_HUGE = {
@@ -126,6 +130,42 @@ def test_a_small_append_with_a_late_row_costs_the_same_on_ten_times_the_history(
     assert 200 <= scanned < 250 and shuffled < 30
 
 
+def test_a_day_of_a_years_table_scans_one_day(spark, store):
+    year = spark.range(36_500).selectExpr("string(id) AS flight_iata", "timestamp_seconds(id * 864) AS dep_time_sched")
+    table = KeyedTable(spark, store, FLIGHTS).adopt(year)
+    day = (datetime(1970, 6, 1), datetime(1970, 6, 2))
+    assert rows_moved(spark, lambda: table.read_between(*day).collect()) == (100, 0)
+
+
+def test_a_first_upsert_scans_and_writes_the_history_once_and_aggregates_nothing(spark, tmp_path, store):
+    key = ("string(id % 900) AS flight_iata", "'qxa' AS dep_airport", "timestamp_seconds(0) AS dep_time_sched")
+    spark.range(1000).selectExpr("id AS ingest_seq", *key).write.parquet(f"{tmp_path}/history")
+    history, table = spark.read.parquet(f"{tmp_path}/history"), KeyedTable(spark, store, FLIGHTS)
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        scanned, _ = rows_moved(spark, lambda: table.upsert(spark.range(5).selectExpr(*key), adopting=history))
+    plan = plan_of(write.call_args.args[0]._df)
+    assert (scanned, write.call_count, table.read().count()) == (1005, 1, 900)
+    assert "Aggregate" not in plan and re.search(r"Exchange.*WindowGroupLimit.*2, Partial", plan, re.DOTALL)
+
+
+def test_only_the_hours_that_are_asked_for_are_expanded(spark):
+    year = spark.range(8760).selectExpr("'XQXA' AS icao", "timestamp_seconds(id * 3600) AS time", "id AS value")
+    asked = spark.range(1000).selectExpr("'XQXA' AS icao", "timestamp_seconds((47 + id % 2) * 3600 + id) AS at")
+    hours = readings_by_hour(readings_by_day(year, ["icao"], "time", days_back=1), asked, minutes_back=30)
+    assert rows_of(hours, "readings.value") == [([46, 47],), ([47, 48, 49, 50],)]
+
+
+@pytest.mark.parametrize(("name", "is_split"), [('North, "Old" Field', True), ("North\nField", False)])
+def test_one_large_csv_file_is_read_by_several_tasks_unless_a_value_breaks_a_line(spark, store, name, is_split):
+    numbers = spark.range(5000, numPartitions=1).selectExpr("id AS ingest_seq", "id / 2 AS flight_time_diff_sec")
+    dataset = numbers.withColumn("name", F.when(F.col("ingest_seq") == 4000, name))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10KB"}):
+        foreign = read_track_dataset_csv(spark, export_csv(dataset, store))
+        for read, expected in ((foreign, numbers), (read_csv_export(spark, store, dataset.schema), dataset)):
+            assert (len(read.inputFiles()), read.rdd.getNumPartitions() > 3) == (1, is_split)
+            assert rows_of(read) == rows_of(expected)
+
+
 def test_both_ends_of_a_route_share_one_pass_over_the_weather(spark, small_data):
     assert "ReusedExchange" in executed_plan_of(weather.join_route_weather(spark, small_data))
 
