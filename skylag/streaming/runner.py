@@ -1,8 +1,10 @@
-"""Starting a stream whose batches are handled by a function."""
+"""Starting streams whose batches are handled by a function, alone or side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from skylag.session import scratch_scope
 from skylag.sources.keyed_table import KeyedTable
 
+_POLL_SECONDS = 0.1
+
 
 def run_stream(
     stream: DataFrame, handle: Callable[[DataFrame], None], target: KeyedTable, interval: str | None = None
@@ -30,3 +34,37 @@ def run_stream(
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
+
+
+def await_caught_up(query: StreamingQuery, moment: datetime) -> None:
+    """Wait until a running query has finished a trigger that began at or after ``moment``; fail if it ends first.
+
+    Unlike ``processAllAvailable``, this also returns if input never stops landing. An idle query reports a trigger
+    every ``spark.sql.streaming.noDataProgressEventInterval``, ten seconds by default.
+    """
+    while not (last := query.lastProgress) or datetime.fromisoformat(last.timestamp.replace("Z", "+00:00")) < moment:
+        if query.awaitTermination(_POLL_SECONDS):
+            raise RuntimeError("A stream that this one depends on has been stopped.")
+
+
+@dataclass(frozen=True)
+class StreamGroup:
+    """Queries that run side by side, each fed by those before it. They are handled like one query."""
+
+    queries: Sequence[StreamingQuery]
+
+    def processAllAvailable(self) -> None:
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def awaitTermination(self) -> None:
+        """Wait until any query ends, stop the others, and raise its error if it had one."""
+        try:
+            while not any(query.awaitTermination(_POLL_SECONDS) for query in self.queries):
+                pass
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in reversed(self.queries):
+            query.stop()

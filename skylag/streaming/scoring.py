@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from skylag.functions.times import hour_floor
 from skylag.jobs.daily import DailyCycle
@@ -20,7 +19,7 @@ from skylag.sources.schedule_feed import timetable_flights
 from skylag.sources.schemas import DEPARTURE_KEY, PHYSICAL_FLIGHT_KEY, READING_KEY
 from skylag.sources.tables import FORECAST_EDITIONS, PREDICTIONS
 from skylag.streaming.ingest import ingest_forecast_editions
-from skylag.streaming.runner import run_stream
+from skylag.streaming.runner import StreamGroup, await_caught_up, run_stream
 
 SCORED_SNAPSHOT_ROWS = TableSpec(
     name="scored_snapshot_rows",
@@ -36,8 +35,8 @@ class SnapshotScoring:
 
     Of a snapshot's codeshares only the first loaded row is published. A snapshot may be spread over batches, in any
     order, so all its scored rows are remembered and the choice is made afresh for the departures that a batch
-    touches. Every batch takes in the forecasts that have landed since the last, reads only the days that it needs of
-    them, and loads the model again only if a newer one is registered.
+    touches. Forecasts are taken in by a query of their own. A batch reads only the days that it needs of them, and
+    loads the model again only if a newer one is registered.
     """
 
     def __init__(self, cycle: DailyCycle, start_date: date, horizon_hours: int = HORIZON_HOURS):
@@ -47,11 +46,33 @@ class SnapshotScoring:
         self.scored = KeyedTable(cycle.inputs.spark, cycle.store, SCORED_SNAPSHOT_ROWS)
         self.editions = KeyedTable(cycle.inputs.spark, cycle.store, FORECAST_EDITIONS)
 
-    def follow(self, timetable: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Keep the predictions current from a stream of raw timetable rows."""
-        return run_stream(timetable, self.update, self.cycle.predictions, interval)
+    def follow(
+        self, timetable: DataFrame, interval: str | None = None, forecast_interval: str = "5 seconds"
+    ) -> StreamGroup:
+        """Keep the predictions current from a stream of raw timetable rows.
+
+        Without an ``interval``, the forecasts and then the snapshots that have landed are worked off. With one, both
+        queries keep running, and each batch of snapshots first waits for the forecasts that landed before it.
+        """
+        responses, predictions = self.cycle.inputs.stream("weather_responses"), self.cycle.predictions
+        # This also finishes a batch that a stop has left open, which a running query would report as a fresh one.
+        forecasts = ingest_forecast_editions(responses, self.editions)
+        if interval is None:
+            return StreamGroup([forecasts, run_stream(timetable, self.update, predictions)])
+        forecasts = ingest_forecast_editions(responses, self.editions, forecast_interval)
+
+        def wait_and_update(batch: DataFrame) -> None:
+            await_caught_up(forecasts, datetime.now(timezone.utc))
+            self.update(batch)
+
+        try:
+            return StreamGroup([forecasts, run_stream(timetable, wait_and_update, predictions, interval)])
+        except BaseException:
+            forecasts.stop()
+            raise
 
     def update(self, timetable: DataFrame) -> None:
+        """Score a batch of raw timetable rows on the forecasts taken in so far, and publish the result."""
         ahead = departing_within(timetable_flights(timetable), F.col("fetched_at"), self.horizon_hours)
         departures = materialize(ahead.where(F.isnotnull("dep_airport")))
         if departures.isEmpty():
@@ -65,7 +86,6 @@ class SnapshotScoring:
 
     def _score(self, departures: DataFrame) -> DataFrame:
         needed = departures.select("dep_airport", hour_floor("dep_time_sched")).toDF(*READING_KEY)
-        ingest_forecast_editions(self.cycle.inputs.stream("weather_responses"), self.editions)
         hours = self.editions.read_around(needed)
         forecast = with_forecast_as_fetched(departures, materialize(with_keys(hours, needed, READING_KEY)))
         return score_departures(forecast, self.cycle.current_model(self.start_date), F.col("fetched_at"))

@@ -32,7 +32,10 @@ def land(folder, table, rows):
     path = Path(folder, f"{table}.parquet")
     path.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_table(rows, INPUT_SCHEMAS[table])
-    pq.write_table(content, path / f"part-{len(list(path.iterdir())):03d}.parquet")
+    name = f"part-{len(list(path.iterdir())):03d}.parquet"
+    # A running stream must not see the file before it is complete.
+    pq.write_table(content, path / f".{name}")
+    (path / f".{name}").rename(path / name)
 
 
 def data_folder(spark, folder, **tables):

@@ -7,6 +7,7 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from skylag.jobs.daily import DEPARTURE_MODEL, DailyCycle
 from skylag.models.regressors import FittedModel, Linear, fit
@@ -21,7 +22,7 @@ from skylag.streaming import ingest
 from skylag.streaming.delays import DelayMomentum, HourlyDelayProfile
 from skylag.streaming.scoring import SnapshotScoring
 from tests.builders import flight, land, timetable_row, weather_response
-from tests.support import assert_same_rows, at, defined, rows_of, stopping
+from tests.support import assert_same_rows, at, defined, rows_of, session_settings, stopping
 
 
 @pytest.fixture
@@ -150,6 +151,29 @@ def test_a_batch_rereads_neither_the_model_nor_earlier_forecast_responses(make_i
     assert rows_of(cycle.predictions.read(), "flight_iata", "temperature_2m_dep") == [("AB1", 2.0), ("AB2", 2.0)]
 
 
+def test_running_side_by_side_a_batch_waits_for_earlier_forecasts_and_starts_no_query(spark, make_inputs, store):
+    inputs = make_inputs()
+    cycle = DailyCycle(inputs, store, HUBS, HOME_AIRPORT)
+    register_constant_model(cycle, 1)
+    with session_settings(spark, {"spark.sql.streaming.noDataProgressEventInterval": "100ms"}):
+        both = SnapshotScoring(cycle, RUN_DATE).follow(inputs.stream("timetable"), "100 milliseconds", "2 seconds")
+    forecasts, snapshots = both.queries
+    try:
+        with mock.patch.object(DataStreamWriter, "start", side_effect=AssertionError):
+            forecast = weather_response(1, ["2026-01-11T08:00"], [2.0], feed="forecast")
+            land(inputs.folder, "weather_responses", [forecast])
+            for number in (1, 2):
+                land(inputs.folder, "timetable", [timetable_row(number, f"ab{number}", f"2026-01-11T08:3{number}")])
+                snapshots.processAllAvailable()
+        assert rows_of(cycle.predictions.read(), "flight_iata", "temperature_2m_dep") == [("AB1", 2.0), ("AB2", 2.0)]
+        assert len(spark.streams.active) == 2
+        forecasts.stop()
+        both.awaitTermination()
+        assert not spark.streams.active
+    finally:
+        both.stop()
+
+
 def test_the_stream_gives_the_daily_jobs_figure_for_the_same_row(spark, small_data):
     streamed = streams.stream_scoring(spark, small_data)
     assert_as_defined(streamed, small_data, "snapshot_rows_to_score")
