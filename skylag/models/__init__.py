@@ -1 +1,8 @@
-"""Regression models on Spark MLlib: fitting, measuring, saving and comparing them."""
+"""Regression models: fitting, measuring, saving and comparing them."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The functions that run in Python workers travel with their tasks, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,4 +1,4 @@
-"""Training rows in the form that MLlib needs: without missing values, and laid out for many short passes."""
+"""Training rows in the form that the learners need: profiled once, and laid out for many short passes."""
 
 from __future__ import annotations
 
@@ -6,11 +6,12 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.errors import NoDataError
+from skylag.models.encoding import Encoding, finite, finite_values
+from skylag.models.splitting import BIN_SAMPLE_ROWS
 from skylag.operators.splits import in_random_share
 from skylag.session import shared_folder
 
@@ -21,19 +22,6 @@ MIN_VALUES_PER_TASK, MAX_VALUES_PER_TASK = 500_000, 10_000_000
 MIN_ROWS_PER_NODE = 16
 
 
-def feature_vector(means: Mapping[str, float]) -> Column:
-    """The features named by ``means`` as a vector, with the mean in place of each null, NaN or infinity."""
-    return array_to_vector(F.expr(f"array({', '.join(_filled(name, mean) for name, mean in means.items())})"))
-
-
-def _finite(name: str) -> str:
-    return f"CASE WHEN abs(double(`{name}`)) < double('Infinity') THEN double(`{name}`) END"
-
-
-def _filled(name: str, mean: float) -> str:
-    return f"coalesce({_finite(name)}, double('{mean!r}'))"
-
-
 def _steady(mean: float) -> float:
     """Twelve digits hide the order in which the tasks' sums were added."""
     return float(f"{mean:.12g}")
@@ -41,13 +29,18 @@ def _steady(mean: float) -> float:
 
 @dataclass(frozen=True)
 class Examples:
-    """Labelled ``rows``, each with a hash of its key as ``example``, and what one pass over them has found."""
+    """Labelled ``rows``, each with a hash of its key as ``example``, and what one pass over them has found.
+
+    ``with_gaps`` names the features that some rows have and others lack.
+    """
 
     rows: DataFrame
-    means: Mapping[str, float]
+    encoding: Encoding
+    with_gaps: Sequence[str]
     n_rows: int
     label_mean: float
     label_std: float
+    label_range: tuple[float, float]
     first_example: int
 
     @classmethod
@@ -57,19 +50,39 @@ class Examples:
         labelled = rows.where(F.isnotnull(label)).select(
             F.xxhash64(*key).alias("example"), F.col(label).cast("double").alias("label"), *features
         )
-        totals = ("count(*)", "avg(label)", "stddev_pop(label)", "min(example)")
-        summary = labelled.selectExpr(*totals, *[f"avg({_finite(name)})" for name in features])
-        n_rows, label_mean, label_std, first, *averages = summary.collect()[0]
+        totals = ("count(*)", "avg(label)", "stddev_pop(label)", "min(label)", "max(label)", "min(example)")
+        summary = labelled.selectExpr(*totals, *[f"(sum({finite(name)}), count({finite(name)}))" for name in features])
+        n_rows, label_mean, label_std, lowest, highest, first, *sums = summary.collect()[0]
         if not n_rows:
             raise NoDataError(f"No training row has a value for {label}.")
         means = {
-            name: _steady(mean or 0.0)
-            for name, mean in zip(features, averages)
-            if mean is not None or not drop_empty_features
+            name: _steady(total / count) if count else 0.0
+            for name, (total, count) in zip(features, sums)
+            if count or not drop_empty_features
         }
         if not means:
             raise NoDataError("No feature has a value in any training row.")
-        return cls(labelled, means, n_rows, _steady(label_mean), label_std, first)
+        gappy = [name for name, (_, count) in zip(features, sums) if 0 < count < n_rows]
+        return cls(labelled, Encoding(means), gappy, n_rows, _steady(label_mean), label_std, (lowest, highest), first)
+
+    @property
+    def means(self) -> Mapping[str, float]:
+        return self.encoding.means
+
+    def cuts(self, features: Sequence[str], n_bins: int) -> dict[str, list[float]]:
+        """Per feature, the ascending values that end all but the last of up to ``n_bins`` equally full bins."""
+        sample = self.rows.where(in_random_share(["example"], min(BIN_SAMPLE_ROWS / self.n_rows, 1), seed=0))
+        values = sample.select(F.posexplode(finite_values(features)))
+        ordered = values.groupBy("pos").agg(F.sort_array(F.collect_list("col")).alias("known"))
+        quantiles = f"transform(sequence(0, {n_bins - 2}), n -> get(known, int(n * size(known) DIV {n_bins - 1})))"
+        found = dict(ordered.selectExpr("pos", f"array_distinct(array_compact({quantiles}))").collect())
+        return {name: found.get(number) or [self.means[name]] for number, name in enumerate(features)}
+
+    def keeping_gaps(self, n_bins: int) -> Examples:
+        """The same rows under an encoding in which trees see the gaps. These take one of the ``n_bins``."""
+        if not self.with_gaps:
+            return self
+        return replace(self, encoding=Encoding(self.means, self.cuts(self.with_gaps, n_bins - 1)))
 
     def with_slice(self, name: str, share: float, seed: int) -> Examples:
         """Mark a random ``share`` of the rows as ``name``. The first example goes on both sides, so none is empty."""
@@ -80,19 +93,22 @@ class Examples:
 
     def vectors(self) -> DataFrame:
         """``label`` and ``features``, straight from the scan."""
-        return self.rows.select("label", feature_vector(self.means).alias("features"))
+        return self.encoding.select(self.rows, "label")
 
-    def for_trees(self, depth: int, trees_per_pass: int = 1, **columns: Column) -> DataFrame:
-        """Every row's ``label``, ``features`` and ``columns``, checkpointed for the many passes of a tree learner.
+    def in_tasks(self, rows: DataFrame, depth: int = 0, trees: int = 1, fits: int = 1) -> DataFrame:
+        """``rows``, which have an ``example``, in as many tasks as pay for ``trees`` that ``fits`` grow side by side.
 
-        The layout follows a hash. That evens out the tasks, and makes MLlib's sampling, and so the model,
+        The layout follows the hash. That evens out the tasks, and makes MLlib's sampling, and so the model,
         independent of how the input happens to be partitioned.
         """
-        spark, n_values = self.rows.sparkSession, self.n_rows * len(self.means)
-        worthwhile = math.ceil(n_values * math.ceil(trees_per_pass / 10) / MIN_VALUES_PER_TASK)
-        most = min(math.ceil(self.n_rows / MIN_ROWS_PER_NODE / 2**depth), spark.sparkContext.defaultParallelism)
+        n_values, cores = self.n_rows * len(self.encoding.slots), rows.sparkSession.sparkContext.defaultParallelism
+        worthwhile = math.ceil(n_values * math.ceil(trees / fits / 10) / MIN_VALUES_PER_TASK)
+        most = min(math.ceil(self.n_rows / MIN_ROWS_PER_NODE / 2**depth), cores // fits)
         tasks = max(min(worthwhile, most), math.ceil(n_values / MAX_VALUES_PER_TASK))
-        laid_out = self.rows.repartition(tasks, "example").sortWithinPartitions("example")
-        wanted = {"label": F.col("label"), "features": feature_vector(self.means), **columns}
-        shared_folder(spark)
-        return laid_out.select(*[value.alias(name) for name, value in wanted.items()]).checkpoint()
+        return rows.repartition(tasks, "example").sortWithinPartitions("example")
+
+    def for_trees(self, depth: int, trees: int = 1, fits: int = 1, **columns: Column) -> DataFrame:
+        """Every row's ``label``, ``features`` and ``columns``, checkpointed for the many passes of a tree learner."""
+        wanted = [value.alias(name) for name, value in {"label": F.col("label"), **columns}.items()]
+        shared_folder(self.rows.sparkSession)
+        return self.encoding.select(self.in_tasks(self.rows, depth, trees, fits), *wanted).checkpoint()

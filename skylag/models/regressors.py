@@ -1,9 +1,10 @@
-"""The three kinds of regressor, and the fitted model that carries its features and their training means."""
+"""The kinds of regressor, and the fitted model that carries its features and their treatment of gaps."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from typing import ClassVar
 
 from pyspark.ml.regression import (
@@ -11,8 +12,6 @@ from pyspark.ml.regression import (
     GBTRegressor,
     LinearRegression,
     LinearRegressionModel,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
     RegressionModel,
 )
 from pyspark.sql import DataFrame, SparkSession
@@ -20,16 +19,37 @@ from pyspark.sql import functions as F
 
 from skylag.errors import ModelNotFoundError
 from skylag.files import Folder
-from skylag.models.examples import Examples, feature_vector
+from skylag.models.deep_forest import ForestTables
+from skylag.models.encoding import Encoding
+from skylag.models.examples import Examples
+from skylag.models.groves import GROVE_TREES, Groves
 from skylag.operators.encoding import align_features
 from skylag.operators.splits import DEFAULT_SEED
 
 
+@dataclass(frozen=True)
+class EarlyStop:
+    """How boosting went: the errors on the fitted rows and on the validation slice after each tree that was kept."""
+
+    max_rounds: int
+    train_rmse: Sequence[float]
+    validation_rmse: Sequence[float]
+
+    @property
+    def rounds_used(self) -> int:
+        return len(self.validation_rmse)
+
+    @property
+    def stopped_early(self) -> bool:
+        return self.rounds_used < self.max_rounds
+
+
 @dataclass(frozen=True)
 class Boosted:
     """Squared-error boosted trees. With a ``validation_share``, boosting stops once that slice stops improving.
 
-    MLlib takes the first tree at full weight; each further one removes ``rate`` of the residual that it finds.
+    MLlib takes the first tree at full weight; each further one removes ``rate`` of the residual that it finds. With
+    ``keeps_gaps``, each split sends its feature's missing values to the side that fits the training rows better.
     """
 
     kind: ClassVar[str] = "boosted"
@@ -39,21 +59,27 @@ class Boosted:
     bins: int = 32
     min_leaf_rows: int = 1
     validation_share: float = 0.0
+    keeps_gaps: bool = False
 
-    def fit(self, examples: Examples, seed: int) -> RegressionModel:
+    def fit(self, examples: Examples, seed: int) -> FittedModel:
         # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
         boosting = GBTRegressor(maxIter=self.trees, maxDepth=self.depth, stepSize=self.rate / 2, seed=seed)
         boosting.setMaxBins(self.bins).setMinInstancesPerNode(self.min_leaf_rows)
+        if self.keeps_gaps:
+            examples = examples.keeping_gaps(self.bins)
         if not self.validation_share:
-            return boosting.fit(examples.for_trees(self.depth))
+            return FittedModel.of(self.kind, examples, boosting.fit(examples.for_trees(self.depth)))
         sliced = examples.with_slice("validates", self.validation_share, seed)
         vectors = sliced.for_trees(self.depth, validates=F.col("validates"))
-        return boosting.setValidationIndicatorCol("validates").setParams(validationTol=1e-7).fit(vectors)
+        regressor = boosting.setValidationIndicatorCol("validates").setParams(validationTol=1e-7).fit(vectors)
+        sides = (vectors.where("NOT validates"), vectors.where("validates"))
+        curves = (list(map(math.sqrt, regressor.evaluateEachIteration(side, "squared"))) for side in sides)
+        return FittedModel.of(self.kind, examples, regressor, EarlyStop(self.trees, *curves))
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest; ``features_per_split`` is an MLlib feature subset strategy.
+    """A random forest of limited depth; ``features_per_split`` is an MLlib feature subset strategy.
 
     It learns the label's deviation from its mean, so a tree whose bootstrap sample is empty predicts that mean.
     """
@@ -65,18 +91,32 @@ class Forest:
     min_leaf_rows: int = 1
     bootstrap: bool = True
 
-    def fit(self, examples: Examples, seed: int) -> RegressionModel:
-        forest = RandomForestRegressor(
-            numTrees=self.trees,
+    def fit(self, examples: Examples, seed: int) -> FittedModel:
+        deviation = F.col("label") - examples.label_mean
+        groves = Groves.grow(
+            examples.for_trees(self.depth, self.trees, math.ceil(self.trees / GROVE_TREES), label=deviation),
+            self.trees,
+            seed,
             maxDepth=self.depth,
             featureSubsetStrategy=self.features_per_split,
             minInstancesPerNode=self.min_leaf_rows,
             bootstrap=self.bootstrap,
-            # Every running task holds this much in histograms; less only means more passes.
-            maxMemoryInMB=64,
-            seed=seed,
         )
-        return forest.fit(examples.for_trees(self.depth, self.trees, label=F.col("label") - examples.label_mean))
+        return FittedModel.of(self.kind, examples, groves)
+
+
+@dataclass(frozen=True)
+class DeepForest:
+    """A random forest of any depth, whose trees stay in tables. No task holds more than ``task_values`` of the rows."""
+
+    kind: ClassVar[str] = "deep_forest"
+    trees: int = 100
+    depth: int = 30
+    task_values: int = 8_000_000
+
+    def fit(self, examples: Examples, seed: int) -> FittedModel:
+        tables = ForestTables.grow(examples, self.trees, self.depth, self.task_values, seed)
+        return FittedModel.of(self.kind, examples, tables)
 
 
 @dataclass(frozen=True)
@@ -85,33 +125,55 @@ class Linear:
 
     kind: ClassVar[str] = "linear"
 
-    def fit(self, examples: Examples, seed: int) -> RegressionModel:
+    def fit(self, examples: Examples, seed: int) -> FittedModel:
         # A vanishing ridge keeps the equations solvable with collinear features without moving the fit.
-        return LinearRegression(solver="normal", regParam=1e-9 * examples.label_std).fit(examples.vectors())
+        squares = LinearRegression(solver="normal", regParam=1e-9 * examples.label_std)
+        return FittedModel.of(self.kind, examples, squares.fit(examples.vectors()))
+
 
+Learner = Boosted | Forest | DeepForest | Linear
+Regressor = RegressionModel | Groves | ForestTables
+_LOADERS = {
+    Boosted.kind: lambda spark, path: GBTRegressionModel.load(path),
+    Forest.kind: Groves.load,
+    DeepForest.kind: ForestTables.load,
+    Linear.kind: lambda spark, path: LinearRegressionModel.load(path),
+}
 
-Learner = Boosted | Forest | Linear
-_MODEL_CLASSES = {"boosted": GBTRegressionModel, "forest": RandomForestRegressionModel, "linear": LinearRegressionModel}
+
+def forest_of_depth(trees: int, depth: int) -> Forest | DeepForest:
+    """MLlib's forest where the depth bounds its size, and otherwise one that is kept in tables."""
+    return Forest(trees, depth) if depth <= Forest.depth else DeepForest(trees, depth)
 
 
 @dataclass(frozen=True)
 class FittedModel:
-    """A regressor with what scoring needs: ``means`` maps its features, in order, to the values that fill gaps."""
+    """A regressor with what scoring needs, and for boosting with a validation slice its ``early_stop``."""
 
     kind: str
-    means: Mapping[str, float]
+    encoding: Encoding
     n_train: int
     label_mean: float
-    regressor: RegressionModel
+    regressor: Regressor
+    early_stop: EarlyStop | None = None
     path: str | None = None
 
+    @classmethod
+    def of(cls, kind: str, examples: Examples, regressor: Regressor, stop: EarlyStop | None = None) -> FittedModel:
+        return cls(kind, examples.encoding, examples.n_rows, examples.label_mean, regressor, stop)
+
+    @property
+    def means(self) -> Mapping[str, float]:
+        """The features, in order, with their training means."""
+        return self.encoding.means
+
     @property
     def features(self) -> list[str]:
         return list(self.means)
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
-        """Add the ``features`` vector. A null or absent feature takes its training mean."""
-        return align_features(rows, self.features).select(*rows.columns, feature_vector(self.means).alias("features"))
+        """Add the ``features`` vector. A null or absent feature is treated as gaps were in training."""
+        return self.encoding.select(align_features(rows, self.features), *rows.columns)
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the model's prediction to every row."""
@@ -122,14 +184,25 @@ class FittedModel:
 
     def importances(self) -> list[tuple[str, float]]:
         """Each feature's share of the error reduction that a tree model's splits achieve, highest first."""
-        shares = zip(self.features, self.regressor.featureImportances.toArray().tolist())
-        return sorted(shares, key=lambda share: (-share[1], share[0]))
+        is_boosted = self.kind == Boosted.kind
+        by_slot = self.regressor.featureImportances.toArray() if is_boosted else self.regressor.importances()
+        shares = dict.fromkeys(self.features, 0.0)
+        for name, share in zip(self.encoding.slots, by_slot.tolist()):
+            shares[name] += share
+        return sorted(shares.items(), key=lambda share: (-share[1], share[0]))
 
     def save(self, spark: SparkSession, path: str) -> FittedModel:
         """Write the model to a new folder. Its card is written last, and so marks the folder as complete."""
         self.regressor.save(f"{path}/regressor")
-        card = {"kind": self.kind, "n_train": self.n_train, "label_mean": self.label_mean}
-        Folder(spark, path).create_json("card.json", {**card, "features": self.features, "means": dict(self.means)})
+        card = {
+            "kind": self.kind,
+            "n_train": self.n_train,
+            "label_mean": self.label_mean,
+            "features": self.features,
+            **asdict(self.encoding),
+            "early_stop": self.early_stop and asdict(self.early_stop),
+        }
+        Folder(spark, path).create_json("card.json", card)
         return replace(self, path=path)
 
     @classmethod
@@ -138,9 +211,10 @@ class FittedModel:
         if not folder.has_file("card.json"):
             raise ModelNotFoundError(f"There is no saved model at {path}.")
         card = folder.read_json("card.json")
-        means = {name: card["means"][name] for name in card["features"]}
-        regressor = _MODEL_CLASSES[card["kind"]].load(f"{path}/regressor")
-        return cls(card["kind"], means, card["n_train"], card["label_mean"], regressor, path)
+        encoding = Encoding({name: card["means"][name] for name in card["features"]}, card.get("gap_cuts", {}))
+        regressor = _LOADERS[card["kind"]](spark, f"{path}/regressor")
+        stop = EarlyStop(**card["early_stop"]) if card.get("early_stop") else None
+        return cls(card["kind"], encoding, card["n_train"], card["label_mean"], regressor, stop, path)
 
 
 def fit(
@@ -152,10 +226,9 @@ def fit(
     seed: int = DEFAULT_SEED,
     drop_empty_features: bool = False,
 ) -> FittedModel:
-    """Fit on the ``rows`` that have a label. They are scanned twice, so they should be materialized.
+    """Fit on the ``rows`` that have a label. They are scanned more than once, so they should be materialized.
 
-    MLlib takes no missing values, so each is replaced by the feature's mean over these rows. A feature without any
-    value is a constant 0, or is left out with ``drop_empty_features``. ``key`` identifies a row.
+    Unless the learner keeps gaps, a missing value is replaced by the feature's mean over these rows. A feature without
+    any value is a constant 0, or is left out with ``drop_empty_features``. ``key`` identifies a row.
     """
-    examples = Examples.profile(rows, features, label, key, drop_empty_features)
-    return FittedModel(learner.kind, examples.means, examples.n_rows, examples.label_mean, learner.fit(examples, seed))
+    return learner.fit(Examples.profile(rows, features, label, key, drop_empty_features), seed)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import math
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -150,6 +152,19 @@ def across_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def heap_per_task(spark: SparkSession) -> int:
+    """The bytes of an executor's heap that fall to each of the tasks that it runs at once."""
+    context, settings = spark.sparkContext, spark.sparkContext.getConf()
+    if re.fullmatch(r"local(\[.*])?", context.master):
+        heap, cores = spark._jvm.Runtime.getRuntime().maxMemory(), context.defaultParallelism
+    else:
+        # An executor without a set number of cores takes all that its machine has.
+        executors = max(context._jsc.sc().getExecutorMemoryStatus().size() - 1, 1)
+        cores = int(settings.get("spark.executor.cores") or math.ceil(context.defaultParallelism / executors))
+        heap = context._jsc.sc().executorMemory() << 20
+    return heap // max(cores // int(settings.get("spark.task.cpus", "1")), 1)
+
+
 def summary_frame(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A DataFrame of a few summary rows, such as one per model. A field that a row lacks is null."""
     literal = F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{schema}>>", {"mode": "FAILFAST"})

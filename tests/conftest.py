@@ -7,9 +7,8 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
-from pyspark.ml import Estimator
-from pyspark.ml.regression import RandomForestRegressor
 
+from skylag.models.groves import Groves
 from skylag.queries.catalog import all_queries
 from skylag.session import build_session
 from tests.builders import data_folder
@@ -64,11 +63,8 @@ def odd_data(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def small_forests():
     """Forests grow twenty trees, which is quicker and no more accurate. Their real sizes have tests of their own."""
-
-    def fit(forest, rows):
-        return Estimator.fit(forest, rows, {forest.numTrees: 20})
-
-    with mock.patch.object(RandomForestRegressor, "fit", fit):
+    grow = Groves.grow
+    with mock.patch.object(Groves, "grow", lambda rows, trees, seed, **settings: grow(rows, 20, seed, **settings)):
         yield
 
 

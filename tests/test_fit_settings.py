@@ -19,11 +19,14 @@ def test_the_known_weather_reaches_the_learners_unrounded(spark, make_inputs):
     assert [{row["features"][0] for row in rows.collect()} for _, rows in fits] == [{3.2, 3.4}] * 2
 
 
-def settings_of(estimator):
-    """Boosting as (trees, depth, rate, bins), and a forest as (trees, depth, features per split)."""
-    if estimator.hasParam("stepSize"):
-        return estimator.getMaxIter(), estimator.getMaxDepth(), 2 * estimator.getStepSize(), estimator.getMaxBins()
-    return estimator.getNumTrees(), estimator.getMaxDepth(), estimator.getFeatureSubsetStrategy()
+def settings_of(fits):
+    """Boosting as (trees, depth, rate, bins), and the groves of a forest as (trees, depth, features per split)."""
+    for estimator, rows in fits:
+        if estimator.hasParam("stepSize"):
+            yield estimator.getMaxIter(), estimator.getMaxDepth(), 2 * estimator.getStepSize(), estimator.getMaxBins()
+        else:
+            trees = sum(grove.getNumTrees() for grove, same in fits if same is rows)
+            yield trees, estimator.getMaxDepth(), estimator.getFeatureSubsetStrategy()
 
 
 DEPLOYED = (10, 6, 0.3, 32)
@@ -48,13 +51,13 @@ SETTINGS = {
 def test_each_query_fits_with_its_stated_settings(spark, small_data, name):
     with recorded_fits() as fits:
         all_queries()[name](spark, small_data)
-    assert {settings_of(estimator) for estimator, _ in fits} == SETTINGS[name]
+    assert set(settings_of(fits)) == SETTINGS[name]
 
 
 def test_each_subset_is_split_and_measured_on_its_own(spark, odd_data):
     with recorded_fits() as fits:
         runs = experiments.subset_tournament(spark, odd_data).collect()
-    assert {settings_of(estimator) for estimator, _ in fits} == SETTINGS["model_tournament"]
+    assert set(settings_of(fits)) == SETTINGS["model_tournament"]
     flights = defined(odd_data, "clean_flights").to_pandas()[["ingest_seq", "dep_airport", "arr_airport", "dep_delay"]]
     matrix = defined(odd_data, "tournament_matrix").to_pandas().merge(flights).sort_values(list(TIME_ORDER))
     subsets = {

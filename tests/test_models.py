@@ -4,22 +4,31 @@ import json
 import math
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from skylag.errors import ModelNotFoundError, NoDataError
+from skylag.models import groves, trials
 from skylag.models.metrics import evaluate
 from skylag.models.registry import ModelRegistry
-from skylag.models.regressors import Boosted, FittedModel, Forest, Linear, fit
-from skylag.models.trials import Trial, rank_runs, run_trials, staged_rmse
+from skylag.models.regressors import Boosted, DeepForest, FittedModel, Forest, Linear, fit
+from skylag.models.trials import MODEL_RUNS, Trial, rank_runs, run_trials, staged_rmse
+from skylag.operators.splits import in_random_share
 from skylag.sources.tables import open_table
 from tests.builders import frame
 from tests.support import assert_same_rows, column_of, recorded_fits, rows_of
 
 FEATURES = ["gusts", "noise", "constant", "never_seen"]
-LEARNERS = [Boosted(trees=3, depth=3), Forest(trees=10, depth=4), Linear()]
+LEARNERS = [
+    Boosted(trees=3, depth=3),
+    Boosted(trees=3, depth=3, keeps_gaps=True),
+    Forest(trees=60, depth=4),
+    DeepForest(trees=10, depth=4),
+    Linear(),
+]
 RUN_DATE = date(2026, 1, 11)
 
 
@@ -111,6 +120,52 @@ def test_boosting_stops_when_the_validation_slice_stops_improving(rows):
     assert model.regressor.getNumTrees < 20
 
 
+def test_the_early_stop_is_recorded_and_saved_with_the_model(spark, store, rows):
+    model = fit(Boosted(trees=60, depth=3, rate=0.8, validation_share=0.2), rows, FEATURES)
+    stop = FittedModel.load(spark, model.save(spark, store).path).early_stop
+    assert stop == model.early_stop and stop.stopped_early and 1 < stop.rounds_used == model.regressor.getNumTrees
+    assert np.diff(stop.validation_rmse).max() < 0 and np.diff(stop.train_rmse).max() < 0
+    examples = rows.withColumn("example", F.xxhash64("ingest_seq"))
+    is_first = F.col("example") == examples.agg(F.min("example")).first()[0]
+    validation = examples.where(in_random_share(["example"], 0.2) | is_first)
+    assert stop.validation_rmse[-1] == pytest.approx(evaluate(model.predict(validation))["rmse"])
+    assert not fit(Boosted(trees=2, depth=1, validation_share=0.2), rows, FEATURES).early_stop.stopped_early
+
+
+@pytest.mark.parametrize(("gap_label", "alike"), [(0, 0), (10, 9), (100, None)])
+def test_a_split_sends_gaps_to_the_side_that_fits_them(spark, gap_label, alike):
+    grid = spark.range(1100).selectExpr(
+        "id AS ingest_seq", "nullif(id % 11, 10) AS x", f"if(x IS NULL, {gap_label}, if(x < 3, 0, 10)) AS label"
+    )
+    model = fit(Boosted(trees=1, depth=1, keeps_gaps=True), grid, ["x"])
+    predicted = dict(rows_of(model.predict(grid), "x", "prediction"))
+    assert predicted[None] == predicted[alike] == pytest.approx(gap_label)
+    assert model.importances() == [("x", pytest.approx(1))]
+
+
+def test_a_forest_is_the_mean_of_all_trees_of_its_groves_whatever_the_memory(rows):
+    model = fit(Forest(trees=60, depth=3), rows, FEATURES)
+    assert [grove.getNumTrees for grove in model.regressor.members] == [50, 10]
+    row = model.predict(model.vectorize(rows).withColumnRenamed("features", "vector")).first()
+    votes = [tree.predict(row["vector"]) for grove in model.regressor.members for tree in grove.trees]
+    assert row["prediction"] == pytest.approx(model.label_mean + np.mean(votes))
+    assert votes[:10] != votes[50:]
+    with mock.patch.object(groves, "histogram_memory_mb", return_value=1):
+        assert_same_rows(fit(Forest(trees=60, depth=3), rows, FEATURES).predict(rows), model.predict(rows))
+
+
+@pytest.mark.parametrize(
+    ("executor_mb", "settings", "expected"),
+    [(8192, {"spark.executor.cores": "4"}, 409), (8192, {}, 102), (512, {}, 16), (8192, {"spark.task.cpus": "8"}, 512)],
+)
+def test_histogram_memory_follows_the_executors(executor_mb, settings, expected):
+    cluster = mock.Mock(**{"sparkContext.master": "yarn", "sparkContext.defaultParallelism": 160})
+    cluster.sparkContext.getConf.return_value = settings
+    cluster.sparkContext._jsc.sc().executorMemory.return_value = executor_mb
+    cluster.sparkContext._jsc.sc().getExecutorMemoryStatus().size.return_value = 11
+    assert groves.histogram_memory_mb(cluster) == expected
+
+
 def test_least_squares_reaches_the_optimum_with_collinear_features(rows):
     collinear = rows.dropna(subset=["gusts"]).withColumns(
         {"copy": F.col("gusts"), "mix": F.expr("1000 + gusts - noise")}
@@ -169,19 +224,44 @@ def test_a_null_version_counts_as_zero_and_the_newest_artifact_breaks_ties(spark
 
 def test_trials_are_recorded_even_without_training_rows(spark, store, rows):
     logged = rows.withColumn("label", F.log1p("label"))
-    trials = [
+    planned = [
         Trial("departure", "signal", LEARNERS[0], logged, ["noise", "gusts"]),
         Trial("departure", "starved", LEARNERS[0], logged.where("is_test"), ["gusts"]),
     ]
-    runs = run_trials(spark, store, "planted", trials)
+    runs = run_trials(spark, store, "planted", planned)
     assert rows_of(runs, "run_seq", "n_train", "n_test", "top_features") == [
         (1, 1714, 286, ["gusts", "noise"]), (2, 0, 286, None)
     ]
     assert column_of(
-        open_table(spark, store, "model_runs", 1).read(), "features", "run_seq"
+        open_table(spark, store, "model_runs", MODEL_RUNS.version).read(), "features", "run_seq"
     ) == [["noise", "gusts"], ["gusts"]]
 
 
+def test_a_stopped_experiment_refits_only_what_is_unfinished_or_changed(spark, store, rows):
+    def planned(rows_of_last=rows):
+        sets = {"gusts": rows, "noise": rows.repartition(3), "constant": rows_of_last}
+        return [Trial("departure", name, Boosted(trees=1, depth=1), own, [name]) for name, own in sets.items()]
+
+    def fitted_by(experiment):
+        with mock.patch.object(trials, "fit", side_effect=fit) as spy:
+            runs = run_trials(spark, store, "resumed", experiment)
+        return sorted(call.args[2][0] for call in spy.call_args_list), rows_of(runs, "run_seq", "feature_set", "rmse")
+
+    def failing_on_gusts(learner, training, features, label):
+        assert features != ["gusts"], "stopped by the test"
+        return fit(learner, training, features, label)
+
+    with mock.patch.object(trials, "fit", failing_on_gusts), pytest.raises(AssertionError, match="stopped by the test"):
+        run_trials(spark, store, "resumed", planned())
+    recorded = open_table(spark, store, "model_runs", MODEL_RUNS.version)
+    assert (recorded.last_commit(), rows_of(recorded.read(), "feature_set")) == (2, [("constant",), ("noise",)])
+
+    refitted, runs = fitted_by(planned())
+    assert (refitted, runs) == (["gusts"], rows_of(recorded.read(), "run_seq", "feature_set", "rmse"))
+    assert fitted_by(planned(rows.orderBy("noise"))) == ([], runs)
+    assert fitted_by(planned(rows.withColumn("label", F.expr("if(ingest_seq = 5, 0, label)"))))[0] == ["constant"]
+
+
 def test_one_run_wins_across_targets_and_ties_go_to_the_earlier(spark):
     schema = "experiment string, run_seq int, target string, mae double, r2 double"
     runs = frame(
