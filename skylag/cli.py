@@ -10,16 +10,21 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame
 
 from skylag.functions.times import as_utc
-from skylag.jobs import backfill, daily, tournaments, track_models
+from skylag.jobs import backfill, daily, tournaments, track_models, track_studies
+from skylag.jobs.airport_models import airport_errors, compare_airport_models
+from skylag.jobs.cold_start import cold_start
 from skylag.jobs.landing import import_landed_files
 from skylag.operators.splits import DEFAULT_SEED
+from skylag.plans.features import departure_features, training_matrix
+from skylag.plans.flights import HORIZON_HOURS
 from skylag.plans.tracks import BASELINE_FLIGHTS
+from skylag.plans.weather import stored_readings
 from skylag.queries import settings
 from skylag.queries.catalog import all_queries
 from skylag.session import build_session, scratch_scope
 from skylag.sources import tables
 from skylag.sources.exports import export_csv, export_parquet
-from skylag.sources.inputs import Inputs
+from skylag.sources.inputs import Feeds, Inputs
 from skylag.sources.keyed_table import KeyedTable
 from skylag.sources.landing import read_scenario_files, read_track_dataset_csv
 from skylag.sources.schemas import TRACK_WEATHER_VARIABLES
@@ -58,11 +63,35 @@ def run_backfill(inputs: Inputs, args: Arguments) -> DataFrame:
     return flights.groupBy("outcome").count()
 
 
+def run_cold_start(inputs: Inputs, args: Arguments) -> DataFrame:
+    """Set up an empty store from the landed feeds alone: backfill, train, score and show the board."""
+    feeds = Feeds(inputs.spark, inputs.folder)
+    return cold_start(feeds, args.store, args.start, args.end, args.run_time, args.hubs, args.home)
+
+
 def run_daily(inputs: Inputs, args: Arguments) -> DataFrame:
     """Add the due day, retrain the departure model and score the upcoming departures."""
     return _cycle(inputs, args).run(args.run_time, args.lag_days).where("rescored")
 
 
+def run_weather_impact(inputs: Inputs, args: Arguments) -> DataFrame:
+    """Tell how many minutes the forecast weather adds to or saves each upcoming departure."""
+    return _cycle(inputs, args).weather_impact(args.run_time, args.horizon_hours)
+
+
+def run_airport_models(inputs: Inputs, args: Arguments) -> DataFrame:
+    """Fit a departure model for every airport, and set its test errors beside those of the shared model."""
+    features = departure_features(args.hubs, args.home)
+    matrix = training_matrix(inputs.flights, stored_readings(inputs.weather), features)
+    return airport_errors(compare_airport_models(matrix, features, args.store))
+
+
+def run_table_read(inputs: Inputs, args: Arguments) -> DataFrame:
+    """Read one of the store's tables, or only the days of it that a range of time touches."""
+    table = tables.open_table(inputs.spark, args.store, args.table, args.version)
+    return table.read_between(args.since, args.before) if args.since or args.before else table.read()
+
+
 def run_day_export(inputs: Inputs, args: Arguments) -> DataFrame:
     """Export the due day's departures with their weather as CSV."""
     return daily.export_due_day(inputs, f"{args.store}/exports/due_day", args.run_time.date(), args.lag_days)
@@ -77,14 +106,25 @@ def run_track_dataset(inputs: Inputs, args: Arguments) -> DataFrame:
 def run_track_training(inputs: Inputs, args: Arguments) -> DataFrame:
     """Train and register a model of flight-time deviation."""
     dataset = read_track_dataset_csv(inputs.spark, args.dataset) if args.dataset else run_track_dataset(inputs, args)
-    models, run_date = f"{args.store}/models", args.run_time.date()
-    return track_models.train_track_model(dataset, models, run_date, args.kind, args.test_share, args.seed)
+    models, learner = f"{args.store}/models", track_models.track_learner(args.kind, args.depth)
+    return track_models.train_track_model(dataset, models, args.run_time.date(), learner, args.test_share, args.seed)
+
+
+def run_depth_study(inputs: Inputs, args: Arguments) -> DataFrame:
+    """Measure the track forest at several depths on the latest tracks."""
+    return track_studies.forest_depth_study(run_track_dataset(inputs, args), args.store, args.depths, args.trees)
+
+
+def run_early_stop_report(inputs: Inputs, args: Arguments) -> DataFrame:
+    """Show the validation curve of the latest boosted track model, and where it stopped."""
+    return track_studies.early_stop_report(inputs.spark, f"{args.store}/models")
 
 
 def run_track_workflow(inputs: Inputs, args: Arguments) -> DataFrame:
     """Build the track dataset from a folder of CSV and JSON files, train on it and score the what-if flights."""
     files, day = TrackFiles(inputs.spark, inputs.folder, args.variables), args.run_time.date()
-    return track_models.run_track_workflow(files, args.store, day, args.variables, args.baseline_flights, args.kind)
+    learner = track_models.track_learner(args.kind, args.depth)
+    return track_models.run_track_workflow(files, args.store, day, args.variables, args.baseline_flights, learner)
 
 
 def run_tournament(inputs: Inputs, args: Arguments) -> DataFrame:
@@ -133,7 +173,7 @@ def run_compaction(inputs: Inputs, args: Arguments) -> None:
 
 
 def _cycle(inputs: Inputs, args: Arguments) -> daily.DailyCycle:
-    return daily.DailyCycle(inputs, args.store, args.hubs, args.home)
+    return daily.DailyCycle(inputs, args.store, args.hubs, args.home, model_name=args.model, keeps_gaps=args.keep_gaps)
 
 
 def _utc_time(text: str) -> datetime:
@@ -159,9 +199,16 @@ def build_parser() -> argparse.ArgumentParser:
     command("query", run_query, uses_store=False).add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     command("import", run_import, uses_store=False).add_argument("--landing", required=True, help="folder of raw files")
 
-    loading = command("backfill", run_backfill)
-    loading.add_argument("--start", type=date.fromisoformat, required=True)
-    loading.add_argument("--end", type=date.fromisoformat, required=True)
+    setup = command("cold-start", run_cold_start)
+    for options in (command("backfill", run_backfill), setup):
+        options.add_argument("--start", type=date.fromisoformat, required=True)
+        options.add_argument("--end", type=date.fromisoformat, required=True)
+
+    reading = command("read", run_table_read)
+    reading.add_argument("table")
+    reading.add_argument("--version", type=int, default=1)
+    reading.add_argument("--since", type=_utc_time, metavar="TIME")
+    reading.add_argument("--before", type=_utc_time, metavar="TIME")
 
     cycle, stream = command("daily", run_daily), command("stream", run_stream)
     for options in (cycle, command("export-day", run_day_export)):
@@ -169,7 +216,12 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("table", choices=list(STREAM_SOURCES))
     stream.add_argument("--interval", help='keep running, with a batch every such time, as in "1 minute"')
     stream.add_argument("--files-per-batch", type=int, help="default: all that have landed")
-    for options in (cycle, stream):
+    impact = command("weather-impact", run_weather_impact)
+    impact.add_argument("--horizon-hours", type=int, default=HORIZON_HOURS)
+    for options in (cycle, stream, impact):
+        options.add_argument("--model", default=daily.DEPARTURE_MODEL, help="its name in the registry")
+        options.add_argument("--keep-gaps", action="store_true", help="learn from missing values, without filling them")
+    for options in (cycle, stream, impact, setup, command("airport-models", run_airport_models)):
         options.add_argument("--hubs", nargs="+", default=settings.HUBS, metavar="IATA")
         options.add_argument("--home", default=settings.HOME_AIRPORT, metavar="IATA")
 
@@ -183,18 +235,23 @@ def build_parser() -> argparse.ArgumentParser:
     dataset = command("track-dataset", run_track_dataset, uses_store=False)
     for options in (training, workflow):
         options.add_argument("--kind", choices=list(track_models.TRACK_LEARNERS), default="forest")
-    for options in (training, workflow, dataset):
+        options.add_argument("--depth", type=int, help="of the trees; default: 10 for a forest, 7 for boosting")
+    study = command("forest-depths", run_depth_study)
+    study.add_argument("--depths", type=int, nargs="+", default=track_studies.STUDIED_DEPTHS)
+    study.add_argument("--trees", type=int, default=track_models.TRACK_LEARNERS["forest"].trees)
+    for options in (training, workflow, dataset, study):
         options.add_argument("--variables", nargs="+", default=TRACK_WEATHER_VARIABLES, metavar="NAME")
         options.add_argument("--baseline-flights", type=int, default=BASELINE_FLIGHTS)
     training.add_argument("--dataset", help="CSV files to train on instead of building the dataset")
     training.add_argument("--test-share", type=float, default=0.2)
     training.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    for options in (training, dataset):
+    for options in (training, dataset, study):
         options.add_argument("--airports", nargs="+", metavar="ICAO", help="default: all with scheduled service")
         options.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
         options.add_argument("--departures-only", action="store_true", help="leave out sightings of arrivals")
 
     command("score-scenarios", run_scenarios).add_argument("--file", help="JSON list to score instead of the table")
+    command("early-stop", run_early_stop_report)
     command("compact", run_compaction)
     return parser
 

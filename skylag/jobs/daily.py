@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -14,10 +15,13 @@ from skylag.functions.times import as_utc, hour_floor, instant
 from skylag.models.metrics import evaluate, mae_in_minutes
 from skylag.models.registry import ModelRegistry
 from skylag.models.regressors import Boosted, FittedModel, fit
+from skylag.operators.columns import conform
 from skylag.operators.dedup import first_per_key
 from skylag.operators.joins import with_keys, without_keys
 from skylag.operators.splits import in_random_share
+from skylag.plans.attribution import IMPACT_FIELDS, with_weather_minutes
 from skylag.plans.coverage import departure_dates
+from skylag.plans.dashboard import board_rows, with_board_rank
 from skylag.plans.features import departure_features, training_matrix
 from skylag.plans.flights import HORIZON_HOURS, physical_flights, sold_departures, upcoming_departures
 from skylag.plans.scoring import score_departures, with_current_forecast
@@ -84,7 +88,8 @@ class DailyCycle:
     """Training and scoring of the departure delay model over one store.
 
     Models are kept in ``model_folder``, by default ``<store>/models``. ``hubs`` are the airports that the model
-    tells apart, with ``home`` as the base case.
+    tells apart, with ``home`` as the base case. With ``keeps_gaps``, training learns what a missing value means instead
+    of filling it with the mean; scoring always treats gaps as its model did.
     """
 
     def __init__(
@@ -95,12 +100,14 @@ class DailyCycle:
         home: str,
         model_folder: str | None = None,
         model_name: str = DEPARTURE_MODEL,
+        keeps_gaps: bool = False,
     ):
         self.inputs = inputs
         self.store = store
         self.hubs = [hub.strip().lower() for hub in hubs]
         self.features = departure_features(hubs, home)
         self.model_name = model_name
+        self.learner = replace(DEPARTURE_LEARNER, keeps_gaps=keeps_gaps)
         self.registry = ModelRegistry(inputs.spark, model_folder or f"{store}/models")
         self.flights, self.weather = map_concurrently(
             inputs.spark, lambda history: history(inputs, store), [tables.flight_history, tables.weather_history]
@@ -146,21 +153,38 @@ class DailyCycle:
         forecast at all, nothing is published.
         """
         before = self.predictions.last_commit()
+        if (departures := self._forecast_departures(run_time, horizon_hours)) is not None:
+            model = self.current_model(as_utc(run_time).date())
+            self.predictions.upsert(score_departures(departures, model, instant(run_time)))
+        return self.predictions.read_since(before)
+
+    def weather_impact(self, run_time: datetime, horizon_hours: int = HORIZON_HOURS) -> DataFrame:
+        """The rows that :meth:`score` would publish, each with the minutes that its forecast weather adds or saves."""
+        if (departures := self._forecast_departures(run_time, horizon_hours)) is None:
+            return summary_frame(self.inputs.spark, [], f"{tables.PREDICTIONS.schema}, {IMPACT_FIELDS}")
+        model = self.current_model(as_utc(run_time).date())
+        scored = score_departures(departures, model, instant(run_time))
+        publishable = materialize(conform(scored, tables.PREDICTIONS.schema, required=DEPARTURE_KEY))
+        return with_weather_minutes(publishable, stored_readings(self.weather.read()), model)
+
+    def board(self, run_time: datetime, horizon_hours: int = HORIZON_HOURS) -> DataFrame:
+        """The published predictions within the horizon, as ranked departure boards. No other day is read."""
+        end = run_time + timedelta(hours=horizon_hours, microseconds=1)
+        return with_board_rank(board_rows(self.predictions.read_between(run_time, end)))
+
+    def _forecast_departures(self, run_time: datetime, horizon_hours: int) -> DataFrame | None:
         departures = upcoming_departures(self.inputs.read("timetable"), run_time, horizon_hours)
         departures = materialize(sold_departures(physical_flights(departures.select("ingest_seq", *FLIGHT_COLUMNS))))
         hubs = summary_frame(self.inputs.spark, [{"dep_airport": hub} for hub in self.hubs], "dep_airport string")
         report_rows(without_keys(hubs, departures, ["dep_airport"]), "Hubs skipped for lack of timetabled departures")
         responses = self.inputs.read("weather_responses").where(F.col("fetched_at") <= instant(run_time))
         if departures.isEmpty() or feed_hours(responses, "forecast").isEmpty():
-            log.warning("No departures or no forecasts are known at %s; nothing is published.", run_time)
-        else:
-            model = self.current_model(as_utc(run_time).date())
-            forecast = with_current_forecast(departures, responses, run_time)
-            self.predictions.upsert(score_departures(forecast, model, instant(run_time)))
-        return self.predictions.read_since(before)
+            log.warning("No departures or no forecasts are known at %s; nothing is scored.", run_time)
+            return None
+        return with_current_forecast(departures, responses, run_time)
 
     def _add_due_day(self, run_date: date, lag_days: int) -> None:
-        if self.flights.read().isEmpty():
+        if self.flights.is_empty():
             raise NoDataError("The stored flight history is empty; backfill it first.")
         map_concurrently(
             self.inputs.spark,
@@ -170,14 +194,15 @@ class DailyCycle:
 
     def _training_data(self, run_date: date) -> dict:
         commits = {"flights": self.flights.last_commit(), "weather": self.weather.last_commit()}
-        return {"run_date": str(run_date), "store": self.store, "features": self.features, **commits}
+        settings = {"features": self.features, "learner": repr(self.learner)}
+        return {"run_date": str(run_date), "store": self.store, **settings, **commits}
 
     def _retrain(self, run_date: date) -> DataFrame:
         trained_on = self._training_data(run_date)
         readings = stored_readings(self.weather.read())
         matrix = training_matrix(self.flights.read(), readings, self.features, tables.LOAD_ORDER)
         rows = materialize(matrix.withColumn("is_test", in_random_share(PHYSICAL_FLIGHT_KEY, HOLD_OUT_SHARE)))
-        model = fit(DEPARTURE_LEARNER, rows.where("NOT is_test"), self.features, key=PHYSICAL_FLIGHT_KEY)
+        model = fit(self.learner, rows.where("NOT is_test"), self.features, key=PHYSICAL_FLIGHT_KEY)
         scored = model.predict(rows)
         errors = evaluate(scored.where("is_test"), mae_minutes=mae_in_minutes("label", "prediction"))
         log.info("Hold-out errors of ln(1 + minutes): MAE %(mae)s, RMSE %(rmse)s, R² %(r2)s.", errors)

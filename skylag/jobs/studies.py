@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylag.errors import NoDataError
-from skylag.jobs.daily import DEPARTURE_LEARNER, DEPARTURE_MODEL, LAG_DAYS
+from skylag.jobs.daily import DEPARTURE_LEARNER, DEPARTURE_MODEL, HOLD_OUT_SHARE, LAG_DAYS
 from skylag.models.metrics import constant_rmse, evaluate
 from skylag.models.registry import ModelRegistry
 from skylag.models.regressors import Boosted, FittedModel, Forest, fit
 from skylag.models.trials import staged_rmse
-from skylag.operators.encoding import one_hot
+from skylag.operators.encoding import impute, one_hot
 from skylag.operators.splits import in_leading_percent, in_random_share
 from skylag.plans.flights import in_time_order
 from skylag.plans.weather import BASIC_VARIABLES, point_in_time_view, stored_readings, with_hour_slot
@@ -70,6 +71,25 @@ def _delay_examples(flights: DataFrame, features: Sequence[str]) -> DataFrame:
     return materialize(flights.select("ingest_seq", F.expr("double(dep_delay) AS label"), is_test, *features))
 
 
+def train_with_gaps(
+    matrix: DataFrame, features: Sequence[str], model_folder: str, run_date: date, name: str = DEPARTURE_MODEL
+) -> DataFrame:
+    """Fit and register a departure model that tells a missing value from an average one, and show where that matters.
+
+    Returns each row of the training ``matrix`` with ``n_missing``, ``is_test``, the ``prediction`` of the model as it
+    is loaded from the registry, and the ``filled_prediction`` that it makes once gaps take their training mean.
+    """
+    rows = materialize(matrix.withColumn("is_test", in_random_share(["ingest_seq"], HOLD_OUT_SHARE)))
+    fitted = fit(replace(DEPARTURE_LEARNER, keeps_gaps=True), rows.where("NOT is_test"), features)
+    errors = evaluate(fitted.predict(rows.where("is_test")))
+    log.info("Hold-out errors of ln(1 + minutes): MAE %(mae)s, RMSE %(rmse)s, R² %(r2)s.", errors)
+    registry = ModelRegistry(matrix.sparkSession, model_folder)
+    registry.register(name, fitted, run_date, errors)
+    model = registry.load(name)
+    both = model.predict(impute(model.predict(rows), model.means), "filled_prediction")
+    return both.withColumnRenamed("n_imputed", "n_missing")
+
+
 def top_features(matrix: DataFrame, features: Sequence[str], n: int = 10) -> DataFrame:
     """The ``n`` features that matter most to the departure model when it is fitted on the whole training matrix."""
     shares = fit(DEPARTURE_LEARNER, materialize(matrix), features).importances()[:n]

@@ -44,12 +44,16 @@ def board_rows(predictions: DataFrame) -> DataFrame:
     )
 
 
+def with_board_rank(rows: DataFrame) -> DataFrame:
+    """Add each departure's ``board_rank`` at its airport, by time and then by flight number."""
+    return with_rank(rows, ["dep_airport"], ["dep_time_sched", "flight_iata"], "board_rank")
+
+
 def departure_board(predictions: DataFrame) -> DataFrame:
-    """Each airport's :func:`board_rows`, with their ``board_rank`` by time and then by flight number."""
+    """What each airport's board shows of its :func:`board_rows`, with their ``board_rank``."""
     shown = ("flight_iata", "airline", "arr_airport", "dep_time_sched", "predicted_dep_delay", "severity")
     rows = board_rows(predictions).select("dep_airport", *shown)
-    ranked = with_rank(rows, ["dep_airport"], ["dep_time_sched", "flight_iata"], "board_rank")
-    return ranked.select("dep_airport", "board_rank", *shown)
+    return with_board_rank(rows).select("dep_airport", "board_rank", *shown)
 
 
 def board_window(predictions: DataFrame, now: datetime, hours: int = 24, fallback_rows: int = 200) -> DataFrame:

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skylag.jobs import studies, tournaments
+from skylag.jobs.airport_models import compare_airport_models
 from skylag.jobs.tournaments import Subset
+from skylag.plans import features
+from skylag.plans.weather import stored_readings
 from skylag.queries.features import DEPARTURE_FEATURES, training_matrix
 from skylag.queries.settings import (
     HOME_AIRPORT,
     HOME_ROUTE_ORIGINS,
     HOUR_SLOT_ORIGINS,
     LAST_HISTORY_WEEK,
+    RUN_DATE,
     SEQUENCE_AIRPORT,
     TOURNAMENT_HUBS,
 )
@@ -69,6 +73,21 @@ def hour_slot_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.train_on_hour_slots(inputs.flights, inputs.read("weather_responses"), HOUR_SLOT_ORIGINS)
 
 
+def gap_aware_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The departure model trained with its gaps in place, beside what it predicts once they are filled with means."""
+    matrix, folder = training_matrix(spark, data_dir), new_workspace(spark, "models")
+    scored = studies.train_with_gaps(matrix, DEPARTURE_FEATURES, folder, RUN_DATE)
+    return scored.select("ingest_seq", "label", "n_missing", "is_test", "prediction", "filled_prediction")
+
+
+def airport_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight's log delay as the shared model predicts it, and as a model of its airport alone does."""
+    inputs = Inputs(spark, data_dir)
+    matrix = features.training_matrix(inputs.flights, stored_readings(inputs.weather), DEPARTURE_FEATURES)
+    scored = compare_airport_models(matrix, DEPARTURE_FEATURES, new_workspace(spark, "store"))
+    return scored.select("ingest_seq", "dep_airport", "label", "is_test", "shared_prediction", "own_prediction")
+
+
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features that matter most to the deployed model."""
     return studies.top_features(training_matrix(spark, data_dir), DEPARTURE_FEATURES)

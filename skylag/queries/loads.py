@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import datetime, time, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.jobs import backfill, daily
+from skylag.jobs.cold_start import SETUP_FIGURES, cold_start
 from skylag.queries.settings import HISTORY_END, HISTORY_START, HOME_AIRPORT, HUBS, RUN_DATE, RUN_TIME
 from skylag.session import new_workspace
 from skylag.sources import exports
-from skylag.sources.inputs import Inputs
+from skylag.sources.inputs import Feeds, Inputs
 from skylag.sources.keyed_table import KeyedTable
 from skylag.sources.schemas import DEPARTURE_KEY, FLIGHT_COLUMNS, READING_KEY, WEATHER_VARIABLES
-from skylag.sources.tables import PREDICTIONS
+from skylag.sources.tables import PREDICTIONS, flight_history
 
 
 def backfill_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +48,13 @@ def home_weather_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.build_home_weather(Inputs(spark, data_dir), new_workspace(spark, "store"), HOME_AIRPORT)
 
 
+def last_week_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the flight history by day, and read its last seven days without opening any other."""
+    end = datetime.combine(HISTORY_END + timedelta(1), time())
+    table = flight_history(Inputs(spark, data_dir), new_workspace(spark, "store"))
+    return table.read_between(end - timedelta(7), end).select("ingest_seq", *FLIGHT_COLUMNS)
+
+
 def predictions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the predictions published up to the end of the history, merge the later ones, and return the table."""
     published = Inputs(spark, data_dir).prediction_log
@@ -105,6 +115,21 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(*DEPARTURE_KEY, "rescored", "inference_timestamp", "predicted_dep_delay", "model_path")
 
 
+def weather_delay_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes that the forecast adds to each upcoming departure, against its airport's weather at that hour."""
+    figures = ("n_readings", "predicted_dep_delay", "usual_dep_delay", "weather_minutes")
+    impact = new_cycle(spark, data_dir).weather_impact(RUN_TIME)
+    return impact.select(*DEPARTURE_KEY, "arr_time_sched", "has_weather", "wind_gusts_10m_dep", *figures)
+
+
+def cold_start_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the service up from the landed feeds alone, and return its first departure board."""
+    feeds, store = Feeds(spark, data_dir), new_workspace(spark, "store")
+    board = cold_start(feeds, store, HISTORY_START, HISTORY_END, RUN_TIME, HUBS, HOME_AIRPORT)
+    shown = ("airline", "arr_airport", "has_weather", "wind_gusts_10m_dep", "predicted_dep_delay", "severity")
+    return board.select(*DEPARTURE_KEY, "board_rank", *shown, *SETUP_FIGURES)
+
+
 def new_cycle(spark: SparkSession, data_dir: str) -> daily.DailyCycle:
     """The daily cycle of the configured network, on a fresh store."""
     return daily.DailyCycle(Inputs(spark, data_dir), new_workspace(spark, "store"), HUBS, HOME_AIRPORT)

@@ -1,19 +1,7 @@
--- uses: history_records, sold_departures
-WITH batch AS (
-    SELECT flight_iata, airline, dep_airport, dep_time_sched, dep_delay, arr_airport, arr_time_sched, arr_delay FROM (
-        SELECT r.* FROM history_records r JOIN history_responses USING (response_id, direction)
-        WHERE direction = 'departure' AND date_from <= DATE '2026-01-07' AND date_to >= DATE '2025-01-11'
-          AND dep_time_sched IS NOT NULL AND arr_time_sched IS NOT NULL
-        QUALIFY row_number() OVER (
-            PARTITION BY dep_airport, dep_time_sched, arr_airport, arr_time_sched ORDER BY response_id, position) = 1
-    )
-    QUALIFY row_number() OVER (PARTITION BY flight_iata, dep_airport, dep_time_sched ORDER BY response_id, position) = 1
-)
-SELECT * FROM (
-    SELECT batch.*, CASE WHEN ingest_seq IS NULL THEN 'inserted' ELSE 'replaced' END AS outcome
-    FROM batch LEFT JOIN sold_departures USING (flight_iata, dep_airport, dep_time_sched)
-    UNION ALL
-    SELECT * EXCLUDE (ingest_seq), 'kept'
-    FROM sold_departures ANTI JOIN batch USING (flight_iata, dep_airport, dep_time_sched)
-)
+-- uses: backfilled_departures, sold_departures
+SELECT batch.*, CASE WHEN ingest_seq IS NULL THEN 'inserted' ELSE 'replaced' END AS outcome
+FROM backfilled_departures batch LEFT JOIN sold_departures USING (flight_iata, dep_airport, dep_time_sched)
+UNION ALL
+SELECT * EXCLUDE (ingest_seq), 'kept'
+FROM sold_departures ANTI JOIN backfilled_departures USING (flight_iata, dep_airport, dep_time_sched)
 WHERE flight_iata IS NOT NULL AND dep_airport IS NOT NULL AND dep_time_sched IS NOT NULL

@@ -1,11 +1,5 @@
--- uses: archive_hours, readings
-WITH batch AS (
-    SELECT * EXCLUDE (response_id, position) FROM archive_hours
-    WHERE weather_timestamp::DATE BETWEEN DATE '2025-01-11' AND DATE '2026-01-07'
-    QUALIFY row_number() OVER (
-        PARTITION BY airport_iata, weather_timestamp ORDER BY response_id DESC, position DESC) = 1
-)
+-- uses: backfilled_readings, readings
 SELECT batch.*, CASE WHEN readings.airport_iata IS NULL THEN 'inserted' ELSE 'replaced' END AS outcome
-FROM batch LEFT JOIN readings USING (airport_iata, weather_timestamp)
+FROM backfilled_readings batch LEFT JOIN readings USING (airport_iata, weather_timestamp)
 UNION ALL
-SELECT *, 'kept' FROM readings ANTI JOIN batch USING (airport_iata, weather_timestamp)
+SELECT *, 'kept' FROM readings ANTI JOIN backfilled_readings USING (airport_iata, weather_timestamp)

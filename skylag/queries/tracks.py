@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylag.jobs import track_models
+from skylag.jobs import track_models, track_studies
 from skylag.operators.statistics import value_counts
 from skylag.plans import tracks
 from skylag.plans.dashboard import destination_report
 from skylag.queries.feeds import airport_selection, scenario_load, track_weather_hours
 from skylag.queries.settings import RUN_DATE, RUN_TIME
 from skylag.session import new_workspace
+from skylag.sources.exports import export_csv
 from skylag.sources.inputs import Inputs
+from skylag.sources.landing import read_track_dataset_csv
 
 
 def valid_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +43,11 @@ def track_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_models.build_track_dataset(Inputs(spark, data_dir))
 
 
+def track_dataset_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the track dataset as CSV, and read its label and features back as training reads a user's file."""
+    return read_track_dataset_csv(spark, export_csv(track_dataset(spark, data_dir), new_workspace(spark, "export")))
+
+
 def usable_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many labelled tracks have a value for each weather feature."""
     labelled = track_dataset(spark, data_dir).where(F.isnotnull("flight_time_diff_sec"))
@@ -62,6 +69,21 @@ def track_training_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train(spark, data_dir, "boosted")
 
 
+def track_forest_depths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of the track forest at depths 5, 10 and 30 on the latest fifth of the tracks, and the best depth."""
+    runs = track_studies.forest_depth_study(track_dataset(spark, data_dir), new_workspace(spark, "store"))
+    sides = ("n_train", "n_test", "train_variance", "test_variance")
+    errors = [f"{name} AS test_{name}" for name in ("rmse", "mae", "r2")]
+    return runs.selectExpr("max_depth", *sides, "depth_reached", "train_rmse", *errors, "is_best")
+
+
+def track_boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the boosted track model; return its errors after every round, and whether it stopped early."""
+    model_folder = new_workspace(spark, "models")
+    track_models.train_track_model(track_dataset(spark, data_dir), model_folder, RUN_DATE, "boosted")
+    return track_studies.early_stop_report(spark, model_folder)
+
+
 def scenario_weather_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid what-if flight with the 60 weather snapshots that it is scored on."""
     return tracks.scenario_snapshots(scenario_load(spark, data_dir), track_weather_hours(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skylag.files import Folder
-from skylag.session import prepare_session
+from skylag.session import prepare_session, summary_frame
 from skylag.sources.cleaning import clean_flights, clean_predictions, clean_readings, clean_tracks
 from skylag.sources.schemas import INPUT_SCHEMAS
 
@@ -55,3 +55,12 @@ class Inputs:
     @property
     def prediction_log(self) -> DataFrame:
         return clean_predictions(self.read("prediction_log"))
+
+
+class Feeds(Inputs):
+    """A data folder of which only the landed feeds count. Its flight and weather histories are empty, or absent."""
+
+    def read(self, table: str) -> DataFrame:
+        if table in ("flights", "weather"):
+            return summary_frame(self.spark, [], INPUT_SCHEMAS[table])
+        return super().read(table)

@@ -103,3 +103,13 @@ def test_nothing_is_published_without_departures_or_forecasts(make_cycle, lackin
     cycle = make_cycle(**{lacking: []})
     assert cycle.score(RUN_TIME).count() == 0
     assert cycle.predictions.last_commit() == 0
+
+
+def test_a_model_that_keeps_gaps_scores_a_flight_without_a_forecast_as_one_without_weather(make_inputs, store):
+    days = [f"2025-12-{day:02d} 08:00" for day in range(1, 31)]
+    flights = [flight(n, departs=time, delay=60 if n % 3 == 0 else 0) for n, time in enumerate(days)]
+    weather = [reading(n, time=time, temperature=2.0) for n, time in enumerate(days) if n % 3]
+    inputs = make_inputs(**{**ONE_DAY, "flights": flights, "weather": weather})
+    published = daily.DailyCycle(inputs, store, HUBS, HOME_AIRPORT, keeps_gaps=True).score(RUN_TIME)
+    expected = [(False, pytest.approx(60)), (True, pytest.approx(0, abs=1e-9))]
+    assert rows_of(published, "has_weather", "predicted_dep_delay") == expected

@@ -12,7 +12,7 @@ from skylag.queries import experiments
 from skylag.queries.features import DEPARTURE_FEATURES
 from skylag.queries.settings import LAST_HISTORY_WEEK, SEQUENCE_AIRPORT, TOURNAMENT_HUBS
 from tests.builders import flight, weather_response
-from tests.support import assert_fits_training_rows, defined, rows_of
+from tests.support import assert_fits_training_rows, assert_same_rows, defined, rows_of
 
 LABELS = {"departure": "dep_label", "arrival": "arr_label"}
 
@@ -112,6 +112,13 @@ def test_the_hour_slot_model_invents_nothing_if_all_its_rows_are_held_out(spark,
         experiments.hour_slot_training(spark, inputs.folder)
 
 
+@pytest.mark.query("gap_aware_training", "odd_data")
+def test_filling_changes_the_gap_aware_prediction_only_where_there_are_gaps(result, folder):
+    assert_same_rows(result.select("ingest_seq", "label", "n_missing"), defined(folder, "missing_feature_counts"))
+    assert_fits_training_rows(result, 0.1)
+    assert rows_of(result.where("prediction != filled_prediction").selectExpr("min(n_missing) > 0")) == [(True,)]
+
+
 @pytest.mark.query("top_features", "medium_data")
 def test_time_of_day_and_wind_are_among_the_top_features(result):
     ranks, names, shares = zip(*rows_of(result))

@@ -1,12 +1,22 @@
 """Models of flight-time deviation, and what-if flights scored with them."""
 
 import json
+from dataclasses import replace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from skylag.errors import ModelNotFoundError, NoDataError
-from skylag.jobs.track_models import TRACK_LEARNERS, TRACK_MODEL, run_track_workflow, score_scenarios, train_track_model
+from skylag.jobs import track_studies
+from skylag.jobs.track_models import (
+    TRACK_LEARNERS,
+    TRACK_MODEL,
+    run_track_workflow,
+    score_scenarios,
+    track_learner,
+    train_track_model,
+)
 from skylag.models.metrics import evaluate
 from skylag.models.registry import ModelRegistry
 from skylag.queries import tracks
@@ -59,6 +69,43 @@ def test_training_refuses_what_it_cannot_learn_from(planted, store):
         train_track_model(planted.drop("wx_dest_t0_temperature_2m"), store, RUN_DATE)
 
 
+def test_a_forest_of_the_callers_depth_is_registered_and_scores_scenarios(spark, planted, make_inputs, store):
+    scored = train_track_model(planted, store, RUN_DATE, replace(track_learner("forest", depth=30), trees=5))
+    assert evaluate(scored)["rmse"] < 10
+    inputs = make_inputs(scenarios=[scenario(1)], track_weather=[day_payload(1, "XQXD", {"09:00": 99.0})])
+    what_if = score_scenarios(inputs.read("scenarios"), inputs.read("track_weather"), store)
+    assert rows_of(what_if, "predicted_delay_sec") == [(60 * 19,)]
+    with pytest.raises(ModelNotFoundError, match="not boosted"):
+        track_studies.early_stop_report(spark, store)
+    with pytest.raises(ValueError, match="no depth"):
+        track_learner("linear", depth=3)
+
+
+def test_the_rounds_used_are_registered_and_their_curve_is_reported(spark, store):
+    causes = ("id % 2 AS wx_gusts", "id DIV 2 % 2 AS wx_rain", "100D * wx_gusts + 2 * wx_rain AS flight_time_diff_sec")
+    dataset = spark.range(400).selectExpr("id AS ingest_seq", *causes)
+    train_track_model(dataset, store, RUN_DATE, replace(track_learner("boosted", depth=1), trees=4))
+    metrics = ModelRegistry(spark, store).latest(TRACK_MODEL)["metrics"]
+    curve = rows_of(track_studies.early_stop_report(spark, store), "n_rounds", "stopped_early", "validation_rmse")
+    assert [row[:2] for row in curve] == [(rounds, False) for rounds in (1, 2, 3, 4)]
+    assert (metrics["rounds_used"], metrics["max_rounds"], metrics["slice_rmse"]) == (4, 4, curve[-1][2])
+
+
+def test_the_depth_study_tests_on_the_latest_tracks_and_is_not_repeated(spark, small_data, store):
+    dataset = tracks.track_dataset(spark, small_data)
+    runs = track_studies.forest_depth_study(dataset, store, depths=(30, 2), trees=5).orderBy("run_seq").collect()
+    (sides,) = defined(small_data, "track_time_split").to_pylist()
+    shallow, deep = runs
+    for run in runs:
+        assert {name: run[name] for name in sides} == pytest.approx(sides)
+        assert run.r2 == pytest.approx(1 - run.rmse**2 / run.test_variance)
+        assert run.is_best == (run.rmse == min(shallow.rmse, deep.rmse))
+    assert (shallow.max_depth, shallow.depth_reached) == (2, 2)
+    assert deep.depth_reached > 10 and deep.train_rmse < 0.8 * shallow.train_rmse
+    with mock.patch.object(track_studies, "fit", side_effect=AssertionError):
+        assert track_studies.forest_depth_study(dataset, store, depths=(2, 30), trees=5).collect() == runs
+
+
 def test_scenarios_are_scored_with_the_model_saved_last(spark, planted, make_inputs, store):
     inputs = make_inputs(
         scenarios=[scenario(1), scenario(2, landing="2026-01-07T10:00Z"), scenario(3, destination="NONE")],
