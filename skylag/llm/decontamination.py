@@ -1,47 +1,47 @@
-"""Finding benchmark items in training documents, also where they were re-cased, re-punctuated or lightly edited.
+"""Finding benchmark items in training documents, also where they were re-cased, re-punctuated or edited.
 
 A window of about an item's size starts at every word of every document. Those whose SimHash fingerprint lies within a
 Hamming radius of an item's are candidates, and an exact weighted comparison of shingles decides. A window is spared the
-search if too few of its word triples occur in any item at all, which pays for a radius wide enough for edited copies.
+search only where an upper bound proves that this comparison would fail, so the bound never changes a result.
 
-The items come to the documents in blocks of bounded size, so the corpus is scanned and its windows are never shuffled.
+The benchmark is written to the shared folder in shards of bounded size. Each text is read and hashed once, in a task
+that takes one shard after another. So the corpus is never shuffled, and nothing is collected or broadcast.
 """
 
 from __future__ import annotations
 
 import math
-from bisect import bisect_right
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import pairwise
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylag.llm.arrays import as_lists, counting, flattened, in_chunks, offsets_of
-from skylag.llm.documents import ROW_KEY, attach, keyed, whole_text
+from skylag.files import uri_for_tasks
+from skylag.llm.arrays import as_lists, counting, in_chunks, offsets_of
+from skylag.llm.documents import whole_text
+from skylag.llm.passage_index import SHINGLE_WORDS, PassageIndex
 from skylag.llm.shingles import hash_shingles, hash_words
-from skylag.llm.simhash import HammingIndex, WindowFingerprints
 from skylag.operators.columns import union_all
 from skylag.operators.joins import lookup
-from skylag.session import materialize
+from skylag.session import materialize, scratch_path
 
-SHINGLE_WORDS = 2
-# Window sizes in shingles. Each is odd, so that no bit ties, and about half as large again as the one before.
-WINDOW_SIZES = (1, 3, 5, 7, 11, 17, 25, 37, 55, 83, 125, 187, WindowFingerprints.MAX_SIZE)
 LEAKS = "array<struct<item_id: bigint, similarity: double, start: bigint, end: bigint>>"
 _LEAK = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "start": pa.int64(), "end": pa.int64()})
-_WINDOWS_AT_ONCE = 1 << 14
-_TRIPLE_BITS = 22
+# The weight of a shingle that only one item has. Weights are whole numbers, so their sums are exact.
+FULL_WEIGHT = 1 << 24
+_SHARDS_IN_MEMORY = 3
 
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     min_similarity: float = 0.6,
-    radius: int = 17,
+    radius: int = 20,
     min_line_words: int = 13,
     block_shingles: int = 200_000,
 ) -> DataFrame:
@@ -49,29 +49,45 @@ def find_leaks(
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. Each item is sought whole, and so is each line of at least
     ``min_line_words`` that only this item has, since a question often leaks without its answer. Words are runs of
-    letters and digits in any case. ``similarity`` is the share of the sought word pairs that stand at the place, each
-    weighted by its rarity among the items. Verbatim copies are always found. Edited ones are if any window stays within
-    ``radius`` of the 64 bits and keeps the square of ``min_similarity`` of its word triples. The corpus is scanned once
-    for every ``block_shingles`` of benchmark.
+    letters and digits in any case. ``similarity`` is the share of the sought word pairs that stand within one and a
+    half times their length, each weighted by its rarity among the items. Verbatim copies are always found, and edited
+    ones if any window stays within ``radius`` of the 64 bits. A shard holds about ``block_shingles`` of the benchmark;
+    that changes neither the result nor the single scan of the corpus. PyArrow must be able to reach the shared folder.
 
     A null or empty text has an empty list, and so has every text if the benchmark is empty. Items of under two words
     match nothing. Texts and items of any length are taken whole. Of equally good places the first is given. Repeated
     rows each get the same list, and repeated items count once. An empty table gives an empty table. Other columns
     pass through, except one named ``leaks``, which is replaced.
     """
-    passages = materialize(weighted_passages(benchmark, min_line_words))
-    first, *further = (
-        _search(block.toArrow(), docs, min_similarity, radius) for block in _in_blocks(passages, block_shingles)
-    )
-    if not further:
-        return docs.withColumn("leaks", first)
-    found = union_all(*(keyed(docs).select(*ROW_KEY, F.explode(leaks).alias("leak")) for leaks in (first, *further)))
-    by_document = found.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
-    return attach(docs, by_document).withColumn("leaks", F.coalesce("leaks", F.array()))
+    uri = _write_shards(materialize(weighted_passages(benchmark, min_line_words)), block_shingles)
+
+    @F.arrow_udf(LEAKS)
+    def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        files, folder = fs.FileSystem.from_uri(uri)
+        shards = [info.path for info in files.get_file_info(fs.FileSelector(folder)) if info.extension == "parquet"]
+
+        @lru_cache(_SHARDS_IN_MEMORY)
+        def index_of(shard: str) -> PassageIndex:
+            with pq.ParquetFile(shard, filesystem=files) as stored:
+                return PassageIndex(stored.read(use_threads=False), min_similarity, radius)
+
+        for texts in batches:
+            hashed = [hash_words(chunk, normalize=True) for chunk in in_chunks(texts)]
+            best = [[{} for _ in words.offsets[1:]] for words in hashed]
+            # Going back and forth starts with the shards that are still in memory.
+            shards.reverse()
+            for index in map(index_of, shards):
+                for words, places in zip(hashed, best):
+                    for text, item, similarity, start, end in index.matches(words):
+                        places[text][item] = min(places[text].get(item, (0,)), (-similarity, start, end))
+            found = [own.items() for places in best for own in places]
+            yield pa.array([[(item, -place[0], *place[1:]) for item, place in own] for own in found], pa.list_(_LEAK))
+
+    return docs.withColumn("leaks", F.sort_array(leaks(whole_text().cast("binary"))))
 
 
 def weighted_passages(benchmark: DataFrame, min_line_words: int) -> DataFrame:
-    """What is sought: ``item_id``, ``shingles`` in order, and ``weights``, one over the items that have each."""
+    """What is sought: ``item_id``, ``shingles`` in order, and ``weights``, shared among the items that have each."""
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
     lines = items.select("item_id", F.col("text").alias("item"), F.explode(F.split("text", "\n")).alias("text"))
     own_lines = lookup(lines, _count_items(lines, "text").where("n_items = 1"), ["text"], "left_semi")
@@ -82,7 +98,7 @@ def weighted_passages(benchmark: DataFrame, min_line_words: int) -> DataFrame:
     )
     identity = ("item_id", F.xxhash64("item").alias("item"), F.xxhash64("text").alias("passage"))
     single = materialize(passages.select(*identity, F.posexplode("shingles").alias("position", "shingle")))
-    entry = F.struct("position", "shingle", (1 / F.col("n_items")).alias("weight"))
+    entry = F.struct("position", "shingle", F.ceil(FULL_WEIGHT / F.col("n_items")).alias("weight"))
     return (
         lookup(single, _count_items(single, "shingle"), ["shingle"])
         .groupBy("item_id", "passage")
@@ -91,78 +107,6 @@ def weighted_passages(benchmark: DataFrame, min_line_words: int) -> DataFrame:
     )
 
 
-class PassageIndex:
-    """One block of :func:`weighted_passages`, ready to be sought in texts.
-
-    A passage is fingerprinted in windows of the largest size that it fills, and of the largest that its least
-    reportable part would fill. The windows of each size overlap and cover it from end to end.
-    """
-
-    def __init__(self, passages: pa.Table, min_similarity: float, radius: int):
-        self._item_ids, self._min_similarity = passages["item_id"].to_pylist(), min_similarity
-        shingles, offsets = flattened(passages["shingles"])
-        weights, _ = flattened(passages["weights"])
-        self._lengths, self._weights = np.diff(offsets).tolist(), []
-        fingerprints, self._origins = defaultdict(list), defaultdict(list)
-        for passage, (start, end) in enumerate(pairwise(offsets.tolist())):
-            own, length = shingles[start:end].view(np.uint64), end - start
-            self._weights.append(dict(zip(own.tolist(), weights[start:end].tolist())))
-            windows = WindowFingerprints(own)
-            for size in {_window_size(length), _window_size(math.ceil(length * min_similarity))}:
-                shifts = np.unique(np.linspace(0, length - size, length // size + 1).astype(int))
-                fingerprints[size].append(windows.of_size(size, shifts))
-                self._origins[size] += [(passage, shift) for shift in shifts.tolist()]
-        # Windows of a single shingle are either equal or unrelated.
-        self._indexes = {
-            size: HammingIndex(np.concatenate(parts), radius if size > 1 else 0) for size, parts in fingerprints.items()
-        }
-        self._has_triple = np.zeros(1 << _TRIPLE_BITS, bool)
-        self._has_triple[_triples(shingles.view(np.uint64))] = True
-
-    def leaks(self, texts: pa.Array) -> list[list[tuple]]:
-        """For each text, the best place of each item found in it."""
-        words = hash_words(texts, normalize=True)
-        shingles, offsets = hash_shingles(words.hashes, SHINGLE_WORDS), words.offsets.tolist()
-        best: list[dict] = [{} for _ in range(len(texts))]
-        for text, start, passage in sorted(self._candidates(shingles, offsets)):
-            item, length, weights = self._item_ids[passage], self._lengths[passage], self._weights[passage]
-            # The margin allows for inserted words.
-            low = max(start - length // 4, offsets[text])
-            high = min(start + length + length // 4, offsets[text + 1] - SHINGLE_WORDS + 1)
-            shared = {at: shingle for at, shingle in enumerate(shingles[low:high].tolist(), low) if shingle in weights}
-            similarity = math.fsum(map(weights.get, set(shared.values()))) / math.fsum(weights.values())
-            if similarity >= self._min_similarity and similarity > best[text].get(item, (item, 0))[1]:
-                place = np.array([words.starts[min(shared)], words.ends[max(shared) + SHINGLE_WORDS - 1]])
-                best[text][item] = (item, similarity, *(place - words.text_starts[text]).tolist())
-        return [list(found.values()) for found in best]
-
-    def _candidates(self, shingles: np.ndarray, offsets: list[int]) -> set[tuple[int, int, int]]:
-        """(text, where the passage would start, passage) for each window within the radius and within one text."""
-        candidates = set()
-        for base in range(0, len(shingles), _WINDOWS_AT_ONCE):
-            stretch = shingles[base : base + _WINDOWS_AT_ONCE + max(self._indexes, default=0)]
-            windows, known_before = WindowFingerprints(stretch), offsets_of(self._has_triple.take(_triples(stretch)))
-            for size, index in self._indexes.items():
-                known_by_end = known_before[size - 1 :]
-                n_known = known_by_end - known_before[: len(known_by_end)]
-                starts = np.flatnonzero(n_known >= self._min_similarity**2 * (size - 1))
-                for asked, found in index.search(windows.of_size(size, starts)):
-                    start, (passage, shift) = base + int(starts[asked]), self._origins[size][found]
-                    text = bisect_right(offsets, start) - 1
-                    if start + size + SHINGLE_WORDS - 1 <= offsets[text + 1]:
-                        candidates.add((text, start - shift, passage))
-        return candidates
-
-
-def _triples(shingles: np.ndarray) -> np.ndarray:
-    """A short hash of each two neighbouring word pairs."""
-    return (hash_shingles(shingles, 2) >> (64 - _TRIPLE_BITS)).view(np.int64)
-
-
-def _window_size(n_shingles: int) -> int:
-    return WINDOW_SIZES[bisect_right(WINDOW_SIZES, max(n_shingles, 1)) - 1]
-
-
 def _count_items(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.count_distinct("item").alias("n_items"))
 
@@ -178,27 +122,9 @@ def _shingles_of(text: Column) -> Column:
     return shingles(text.cast("binary"))
 
 
-def _in_blocks(passages: DataFrame, block_shingles: int) -> list[DataFrame]:
-    """Deal the items into blocks until each is measured to hold at most ``block_shingles``, or a single item."""
-    n_blocks = 1
-    while True:
-        block = F.pmod(F.xxhash64("item_id"), F.lit(n_blocks))
-        sizes = passages.groupBy(block).agg(
-            F.sum(F.size("shingles")).alias("size"), F.count_distinct(F.xxhash64("item_id")).alias("n_items")
-        )
-        largest = sizes.where("n_items > 1").agg(F.max("size")).first()[0] or 0
-        if largest <= block_shingles:
-            return [passages.where(block == number) for number in range(n_blocks)]
-        n_blocks = math.ceil(1.2 * n_blocks * largest / block_shingles)
-
-
-def _search(block: pa.Table, docs: DataFrame, min_similarity: float, radius: int) -> Column:
-    passages = docs.sparkSession.sparkContext.broadcast(block.sort_by("passage"))
-
-    @F.arrow_udf(LEAKS)
-    def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = PassageIndex(passages.value, min_similarity, radius)
-        for texts in batches:
-            yield pa.array([found for chunk in in_chunks(texts) for found in index.leaks(chunk)], pa.list_(_LEAK))
-
-    return F.sort_array(leaks(whole_text().cast("binary")))
+def _write_shards(passages: DataFrame, block_shingles: int) -> str:
+    """Deal the passages by their hash into as many files as their measured size calls for; return the folder."""
+    n_shards = math.ceil((passages.agg(F.sum(F.size("shingles"))).first()[0] or 1) / block_shingles)
+    folder = scratch_path(passages.sparkSession, "benchmark")
+    passages.repartition(n_shards, "item_id", "passage").write.parquet(folder)
+    return uri_for_tasks(passages.sparkSession, folder)

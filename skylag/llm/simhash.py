@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 
-from skylag.llm.arrays import starts_run
+from skylag.llm.arrays import counting, offsets_of
 
-_BLOCKS, _BLOCK_VALUES = 4, 1 << 16
-# Listing a fingerprint under more flipped bits than these would make the tables five times as large.
-_LISTED_FLIPS = 2
+_BLOCKS, _BLOCK_VALUES = 8, 256
+_ENTRIES_AT_ONCE = 1 << 17
 
 
 class WindowFingerprints:
@@ -34,44 +33,33 @@ class WindowFingerprints:
 class HammingIndex:
     """Multi-index hashing (Norouzi, Punjani and Fleet, 2012): finds all fingerprints within ``radius`` bits.
 
-    Fingerprints are cut into four blocks of 16 bits, and the radius is shared out so that any match stays within its
-    share in at least one block. Each block's table lists a fingerprint under every value within a part of that share,
-    and a query probes every value within the rest of it. The two meet half way, so nothing is missed.
+    Fingerprints are cut into eight blocks of eight bits, and the radius is shared out so that any match stays within
+    its share in at least one block. Each block's table lists a fingerprint under every value within that share, so one
+    look into each table misses nothing.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
-        self._fingerprints, self._radius, self._tables = fingerprints, radius, []
+        self._radius, self._tables = radius, []
+        self._queries_at_once = _ENTRIES_AT_ONCE * _BLOCKS // (len(fingerprints) + 1) + 1
+        values = np.arange(_BLOCK_VALUES, dtype=np.uint8)
         for block, own in enumerate(_blocks(fingerprints)[: radius + 1]):
-            share = (radius - block) // _BLOCKS
-            flips, probes = _masks(min(share, _LISTED_FLIPS)), _masks(max(share - _LISTED_FLIPS, 0))
-            listed = (own[:, None] ^ flips).ravel()
-            order = np.argsort(listed, kind="stable")
-            opens = starts_run(listed[order])
-            first = np.full(_BLOCK_VALUES, -1, np.int32)
-            first[listed[order[opens]]] = np.flatnonzero(opens)
-            self._tables.append((probes, first, np.append(~opens[1:], False), (order // len(flips)).astype(np.int32)))
-
-    def search(self, queries: np.ndarray) -> set[tuple[int, int]]:
-        """The pairs (number of query, number of fingerprint) that lie within the radius."""
-        pairs = set()
-        for (probes, first, continues, owner), values in zip(self._tables, _blocks(queries)):
-            entries = first.take((values[:, None] ^ probes).ravel())
-            hits = np.flatnonzero(entries >= 0)
-            asking, entries = hits // len(probes), entries.take(hits).astype(np.intp)
-            while len(asking):
-                found = owner.take(entries)
-                near = np.bitwise_count(queries.take(asking) ^ self._fingerprints.take(found)) <= self._radius
-                if near.any():
-                    pairs.update(zip(asking[near].tolist(), found[near].tolist()))
-                more = np.flatnonzero(continues.take(entries))
-                asking, entries = asking.take(more), entries.take(more) + 1
-        return pairs
-
-
-def _masks(max_bits: int) -> np.ndarray:
-    values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
-    return values[np.bitwise_count(values) <= max_bits]
+            is_listed = np.bitwise_count(values[:, None] ^ own) <= (radius - block) // _BLOCKS
+            owners = np.nonzero(is_listed)[1].astype(np.int32)
+            self._tables.append((offsets_of(is_listed.sum(axis=1)), owners, fingerprints[owners]))
+
+    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of query and fingerprint of the distinct pairs that lie within the radius."""
+        pairs = [np.empty(0, np.int64)]
+        for first in range(0, len(queries), self._queries_at_once):
+            some = queries[first : first + self._queries_at_once]
+            for (offsets, owners, listed), values in zip(self._tables, _blocks(some)):
+                counts = np.diff(offsets)[values]
+                entries = np.repeat(offsets[values], counts) + counting(counts)
+                near = np.flatnonzero(np.bitwise_count(np.repeat(some, counts) ^ listed.take(entries)) <= self._radius)
+                pairs.append(first + np.searchsorted(np.cumsum(counts), near, "right") << 32 | owners[entries[near]])
+        distinct = np.unique(np.concatenate(pairs))
+        return distinct >> 32, distinct & 0xFFFFFFFF
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
-    return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
+    return fingerprints.view(np.uint8).reshape(-1, _BLOCKS).T

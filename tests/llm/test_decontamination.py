@@ -1,11 +1,16 @@
 import re
+from collections import Counter
 from itertools import pairwise
+from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skylag.llm import queries
-from skylag.llm.decontamination import find_leaks
+from skylag.llm.decontamination import find_leaks, weighted_passages
+from skylag.llm.passage_index import PassageIndex
+from skylag.llm.shingles import hash_words
 from skylag.llm.simhash import HammingIndex, WindowFingerprints
 from tests.llm.corpus import collected, documents, edited, numbered, odd_rows, prose, stored
 
@@ -56,14 +61,14 @@ def test_window_fingerprints_are_the_majority_of_each_bit():
         assert WindowFingerprints(hashes).of_size(size).tolist() == expected
 
 
-@pytest.mark.parametrize("radius", [0, 2, 7, 10, 13, 17])
+@pytest.mark.parametrize("radius", [0, 2, 7, 10, 13, 17, 20])
 def test_the_index_finds_exactly_what_lies_within_the_radius(radius):
     generator = np.random.default_rng(radius)
     fingerprints = generator.integers(1 << 64, size=300, dtype=np.uint64).repeat(2)
     noise = np.packbits(generator.random((3000, 64)) < generator.random((3000, 1)) / 3).view(np.uint64)
     asked = generator.choice(fingerprints, 3000) ^ noise
     expected = np.argwhere(np.bitwise_count(asked[:, None] ^ fingerprints) <= radius)
-    assert HammingIndex(fingerprints, radius).search(asked) == set(map(tuple, expected.tolist()))
+    assert np.array_equal(np.column_stack(HammingIndex(fingerprints, radius).search(asked)), expected)
 
 
 @pytest.mark.parametrize("block_shingles", [200_000, 1800])
@@ -101,6 +106,51 @@ def test_heavily_edited_and_cut_items_are_found_if_enough_word_pairs_stand(spark
     assert np.mean([[leak["item_id"] for leak in row["leaks"]] == wanted[row["text"]] for row in found]) >= 0.98
 
 
+def in_threes(words):
+    return [words[start : start + 3] for start in range(0, len(words), 3)]
+
+
+EDITS = {
+    "inserted": lambda words: [word for three in in_threes(words) for word in (*three, "new")],
+    "deleted": lambda words: [word for at, word in enumerate(words) if at % 6 < 5],
+    "replaced": lambda words: [word if at % 6 < 5 else "other" for at, word in enumerate(words)],
+    "reordered": lambda words: sum(sorted(in_threes(words), key=lambda three: Random(str(three)).random()), []),
+}
+MANY_ITEMS = {number: prose(f"edited {number}", 15 + number % 50) for number in range(100)}
+COPIES = [within_prose(" ".join(edit(item.split())), n) for edit in EDITS.values() for n, item in MANY_ITEMS.items()]
+
+
+def test_every_kind_of_edit_against_the_similarity_over_all_windows_and_for_any_shard_size(spark):
+    holders = Counter(pair for item in MANY_ITEMS.values() for pair in set(pairwise(item.split())))
+
+    def best_similarity(item, text):
+        sought, pairs = list(pairwise(item.split())), list(pairwise(text.split()))
+        spans = (set(pairs[start : start + len(sought) + 2 * (len(sought) // 4)]) for start in range(len(pairs)))
+        shared = max(sum(1 / holders[pair] for pair in span.intersection(sought)) for span in spans)
+        return shared / sum(1 / holders[pair] for pair in set(sought))
+
+    docs, items = documents(spark, numbered(COPIES)), benchmark(spark, list(MANY_ITEMS.items()))
+    whole, sharded = (find_leaks(docs, items, block_shingles=size) for size in (200_000, 500))
+    assert sharded._jdf.queryExecution().executedPlan().toString().count("Scan") == 1
+    found = collected(whole)
+    assert collected(sharded) == found
+    due, caught = Counter(), Counter()
+    for row in found:
+        edit, number = divmod(row["doc_id"], len(MANY_ITEMS))
+        best = best_similarity(MANY_ITEMS[number], row["text"])
+        assert all(leak["item_id"] == number and 0.6 <= leak["similarity"] <= best + 1e-6 for leak in row["leaks"])
+        due[edit] += best >= 0.6
+        caught[edit] += len(row["leaks"])
+    assert all(due[edit] > 80 and caught[edit] >= 0.95 * due[edit] for edit in range(len(EDITS)))
+
+
+def test_the_bound_spares_no_window_that_would_have_matched(spark):
+    passages = weighted_passages(benchmark(spark, [*MANY_ITEMS.items(), *ITEMS.items()]), 13).toArrow()
+    words = hash_words(pa.array([*COPIES[::9], *(text for text in CASES if len(text) < 9000)], pa.binary()), True)
+    bounded, exhaustive = (set(PassageIndex(passages, 0.6, 20, skips).matches(words)) for skips in (True, False))
+    assert bounded == exhaustive and len({match[0] for match in bounded}) > 40
+
+
 def test_items_and_texts_of_very_few_words(spark):
     wanted = {"alpha beta": [0], "beta alpha": [], "alpha": [], within_prose("One, two, three, four!"): [1]}
     items = benchmark(spark, [(0, "alpha beta"), (1, "one two three four")])
