@@ -19,6 +19,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 8
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_CORPUS = 0
 
 # Each statistic under a transform that steadies its variance, and the least difference in it that is worth noticing.
 FEATURES = {
@@ -39,14 +40,15 @@ def judge_quality(
     max_repeated_percent: int = 30,
     support: float = 0.6,
     false_alarm_rate: float = 1e-5,
-    min_group_size: int = 30,
+    half_trust_size: int = 15,
 ) -> DataFrame:
     """Add the ``COUNTS`` of :func:`text_statistics`, ``base_failed``, ``robust_distance`` and the verdict ``kept``.
 
     ``base_failed`` marks texts of under ``min_words`` words or with over ``max_repeated_percent`` of them repeated;
     these have no distance. The others are kept unless their distance exceeds what normally distributed statistics
     would reach at ``false_alarm_rate``. Estimates rest on the most alike ``support`` share of all distinct texts of a
-    language and source. A source with fewer than ``min_group_size`` of them is measured against its whole language.
+    group. A source's estimate is drawn towards its language's, and that towards the whole corpus's: a group of n texts
+    has the weight n² / (n² + ``half_trust_size``²), so a few texts never get to vouch for themselves.
 
     A null or empty text has no words and fails. Texts of any length are measured whole. A null language or source is
     a group like any other. Copies and repeated rows count once in the estimates, and each gets its verdict. An empty
@@ -63,7 +65,7 @@ def judge_quality(
         rows = keyed(docs, *groups, by=by).withColumn("text_hash", F.xxhash64("text"))
         counted = materialize(text_statistics(rows).distinct())
         vectors = counted.withColumn("base_failed", too_short | too_repetitive).withColumns(features)
-        measured = with_distance(_with_estimates(vectors, support, min_group_size), list(FEATURES))
+        measured = with_distance(_with_estimates(vectors, support, half_trust_size), list(FEATURES))
         distance = F.sqrt("squared_distance").alias("robust_distance")
         kept = F.coalesce(F.col("squared_distance") <= limit, F.lit(False)).alias("kept")
         return measured.select(*ROW_KEY, *COUNTS, "base_failed", distance, kept)
@@ -126,11 +128,17 @@ def _words_in_repeats(windows: Column) -> Column:
     return F.when(all_distinct, 0).otherwise(let(let(by_hash, repeated_starts), covered))
 
 
-def _with_estimates(vectors: DataFrame, support: float, min_group_size: int) -> DataFrame:
-    """Fit every source of every language and every language as a whole, and give each row the one that it goes by."""
-    memberships = F.explode(F.array("source_group", "language_group")).alias(GROUP)
+def _with_estimates(vectors: DataFrame, support: float, half_trust_size: int) -> DataFrame:
+    """Fit the corpus, every language and every source of a language, and give each row the blend of its three."""
+    memberships = F.explode(F.array(F.lit(_CORPUS), "language_group", "source_group")).alias(GROUP)
     distinct_texts = vectors.where("NOT base_failed").select(memberships, "text_hash", *FEATURES).distinct()
     estimates = materialize(fit_mcd(distinct_texts, list(FEATURES), support))
-    large = estimates.where(F.col("group_size") >= min_group_size).select(GROUP, F.col(GROUP).alias("own_group"))
-    placed = lookup(vectors, large, {GROUP: "source_group"})
-    return lookup(placed, estimates, {GROUP: F.coalesce("own_group", "language_group")})
+    names = [name for name in estimates.columns if name.startswith(("mean_", "factor_"))]
+    overall = estimates.where(F.col(GROUP) == _CORPUS).first() or dict.fromkeys(names, 1.0)
+    blended = vectors.withColumns({name: F.lit(overall[name]) for name in names})
+    trust = f"pow(group_size, 2) / (pow(group_size, 2) + {half_trust_size**2}) AS trust"
+    own = estimates.selectExpr(GROUP, trust, *(f"{name} AS own_{name}" for name in names))
+    for group in ("language_group", "source_group"):
+        drawn = (f"{name} + trust * (own_{name} - {name}) AS {name}" for name in names)
+        blended = lookup(blended, own, {GROUP: group}).selectExpr(*vectors.columns, *drawn)
+    return blended

@@ -1,10 +1,11 @@
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from skylag.llm.quality import COUNTS, judge_quality, text_statistics
-from skylag.llm.robust import GROUP, chi_square_quantile, fit_mcd, with_distance
+from skylag.llm.robust import GROUP, chi_square_cdf, chi_square_quantile, fit_mcd, with_distance
 from tests.llm.corpus import collected, documents, numbered, odd_rows, prose, runs_python
 
 # Deliberately corrupted text, made up for the test.
@@ -17,8 +18,14 @@ ROWS = [
     *numbered(prose(seed, 40 + 5 * seed) for seed in range(90)),
     *((100 + n, f"{JUNK[n % 3]} {prose(n, 2)}", "en", "web") for n in range(24)),
     *((200 + n, prose(n, 150).upper(), "en", "telegrams") for n in range(30)),
+    *((1000 + n, prose(n, 150).upper(), "en", "many telegrams") for n in range(60)),
+    *((2000 + n, prose(f"more {n}", 100 + n), "en", "news") for n in range(100)),
     (300, prose(4, 150).upper(), "en", "a source of one"),
     (301, prose(5, 150), "en", "another"),
+    (302, JUNK[1], "a language of one", "web"),
+    (303, JUNK[2], None, None),
+    (304, prose(9, 150), "another language", "web"),
+    *((700 + n, prose(n, 150).upper(), "en", "fewer telegrams") for n in range(29)),
     *((400 + n, JUNK[0], "en", "web") for n in range(150)),
     (600, prose(6, 19), "en", "web"),
     (601, prose(6, 20), "en", "web"),
@@ -66,9 +73,35 @@ def test_junk_goes_even_where_its_copies_outnumber_the_prose(judged):
 def test_what_is_usual_depends_on_the_source(judged):
     kept = {row["doc_id"] for row in judged if row["kept"]}
     assert kept >= set(range(200, 230))
+    assert kept >= set(range(1000, 1060))
     assert 300 not in kept
 
 
+def test_the_only_text_of_a_language_does_not_vouch_for_itself(judged):
+    kept = {row["doc_id"]: row["kept"] for row in judged}
+    assert (kept[302], kept[303], kept[304]) == (False, False, True)
+
+
+def test_one_more_text_in_a_source_moves_its_distances_only_a_little(judged):
+    distances = {row["doc_id"]: row["robust_distance"] for row in judged}
+    assert [distances[700 + n] for n in range(29)] == pytest.approx([distances[200 + n] for n in range(29)], rel=0.1)
+
+
+def test_the_estimate_is_that_of_the_best_of_all_subsets(spark):
+    generator = np.random.default_rng(1)
+    groups = [np.rint(np.vstack([generator.normal(0, 9, (9, 2)), generator.normal(70, 25, (5, 2))])) for _ in range(6)]
+    rows = [(number, *point) for number, points in enumerate(groups) for point in points.tolist()]
+    consistency = 0.6 / chi_square_cdf(chi_square_quantile(0.6, 2), 4)
+
+    def log_det(subset):
+        return np.linalg.slogdet(consistency * np.cov(subset, rowvar=False, bias=True) + np.eye(2))[1]
+
+    for estimate in fit_mcd(spark.createDataFrame(rows, f"{GROUP} int, a double, b double"), ["a", "b"]).collect():
+        best = min(combinations(groups[estimate[GROUP]], 9), key=log_det)
+        found = [estimate[name] for name in ("mean_0", "mean_1", "log_det")]
+        assert found == pytest.approx([*np.mean(best, axis=0), log_det(best)])
+
+
 def test_the_estimate_ignores_a_cluster_of_outliers(spark):
     generator, covariance = np.random.default_rng(0), np.array([[100.0, 60], [60, 100]])
     usual = generator.multivariate_normal([5, -5], covariance, 3000)
