@@ -5,23 +5,25 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterator
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from skylag.llm.arrays import as_lists, in_chunks, offsets_of, raw_bytes
+from skylag.llm.arrays import as_lists, byte_strings, in_chunks, offsets_of, raw_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # The split pattern that byte-level BPE vocabularies of this format are trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_VOCABULARY_BYTES = 32 << 20
-# BPE takes quadratic time in a word's length, so longer words are encoded in slices of this many characters.
-MAX_WORD_CHARS = 4096
+# On a very long run of white space, tiktoken's own matcher runs out of stack. Longer words are split for it.
+_MATCHED_CHARS = 4096
 _CHUNK_BYTES = 8 << 20
 
 
@@ -73,7 +75,7 @@ class Tokenizer:
         """Each distinct word of a chunk of texts is encoded once; ``by_text`` puts the texts' results together."""
         ranks = self._ranks
 
-        def encode_chunk(encoding: tiktoken.Encoding, texts: pa.Array) -> pa.Array:
+        def encode_chunk(encoding: Callable[[str], tiktoken.Encoding], texts: pa.Array) -> pa.Array:
             words, offsets = _cut_at_spaces(texts)
             distinct = pc.dictionary_encode(words)
             tokens = (_encode(encoding, word.decode(errors="replace")) for word in distinct.dictionary.to_numpy(False))
@@ -82,18 +84,21 @@ class Tokenizer:
 
         @F.arrow_udf(result_type)
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+            @cache
+            def encoding(pattern: str) -> tiktoken.Encoding:
+                return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks.value, special_tokens={})
+
             for texts in batches:
                 yield pa.concat_arrays([encode_chunk(encoding, chunk) for chunk in in_chunks(texts, _CHUNK_BYTES)])
 
         return encode(text.cast("binary"))
 
 
-def _encode(encoding: tiktoken.Encoding, word: str) -> list[int]:
-    if len(word) <= MAX_WORD_CHARS:
-        return encoding.encode_ordinary(word)
-    slices = (word[start : start + MAX_WORD_CHARS] for start in range(0, len(word), MAX_WORD_CHARS))
-    return [token for part in slices for token in encoding.encode_ordinary(part)]
+def _encode(encoding: Callable[[str], tiktoken.Encoding], word: str) -> list[int]:
+    if len(word) <= _MATCHED_CHARS:
+        return encoding(SPLIT_PATTERN).encode_ordinary(word)
+    unsplit = encoding("(?s).+")
+    return [token for piece in regex.findall(SPLIT_PATTERN, word) for token in unsplit.encode_ordinary(piece)]
 
 
 def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -107,5 +112,4 @@ def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     visible = (data > 32) & (data < 127)
     is_cut[1:-2] |= (data[1:-1] == 32) & (visible[:-2] | (visible[2:] & ~is_cut[2:-1]))
     cuts = np.flatnonzero(is_cut)
-    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    return words, np.searchsorted(cuts, offsets)
+    return byte_strings(data, cuts), np.searchsorted(cuts, offsets)

@@ -8,10 +8,11 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from skylag.llm import queries
 from skylag.llm.packing import best_fit, fill_sequences, plan_sequences, training_costs
 from skylag.llm.tokens import DEFAULT_VOCABULARY, SPLIT_PATTERN, Tokenizer
 from skylag.session import materialize
-from tests.llm.corpus import documents, numbered, odd_rows, prose
+from tests.llm.corpus import documents, numbered, odd_rows, prose, stored
 
 
 @pytest.fixture(scope="module")
@@ -30,12 +31,18 @@ def test_word_by_word_encoding_equals_encoding_the_whole_text(spark, tokenizer,
     random = Random(0)
     parts = (" ", " ", "  ", "\n", "\xa0", "a", "é", "'s", "1", "🙂", ".", "<|endoftext|>")
     texts = ["".join(random.choices(parts, k=random.randrange(12))) for _ in range(600)]
+    texts += ["abc" * 40_000, "漢字" * 20_000, "\n" * 90_000 + "x", base64.b64encode(random.randbytes(9000)).decode()]
     text = F.col("text")
     for row in documents(spark, numbered(texts)).select(text, tokenizer.tokens(text), tokenizer.count(text)).collect():
         assert row[1] == [*encoding.encode_ordinary(row[0]), tokenizer.end_of_text]
         assert row[2] == len(row[1])
 
 
+def test_a_run_of_white_space_beyond_the_librarys_own_matcher(spark, tokenizer, encoding):
+    (tokens,) = spark.range(1).select(tokenizer.tokens(F.repeat(F.lit("\n"), 1_200_000))).first()
+    assert tokens == [*encoding.encode_ordinary("\n" * 1000) * 1200, tokenizer.end_of_text]
+
+
 def test_the_tightest_sequence_is_used_the_cheapest_opens_and_all_are_downsized():
     assert best_fit([7, 5, 4, 1, 1], {10: 10}) == [(0, 0, 10), (1, 0, 10), (1, 5, 10), (1, 9, 10), (0, 7, 10)]
     assert best_fit([6, 3, 3], {4: 4, 8: 100}) == [(0, 0, 8), (1, 0, 4), (2, 0, 4)]
@@ -72,6 +79,25 @@ def test_every_token_is_packed_once_and_comes_back(spark, tokenizer, encoding):
     assert Counter(again.collect()) == Counter(pieces)
 
 
+def test_the_query_packs_the_stored_documents_as_a_plain_best_fit_does(spark, encoding, small_data):
+    totals = [len(encoding.encode_ordinary(row["text"])) + 1 for row in stored(small_data, "documents")]
+    sizes = sorted((min(total - start, 8192) for total in totals for start in range(0, total, 8192)), reverse=True)
+    costs, opened = training_costs(), []
+    for number, size in enumerate(sizes):
+        if roomy := [(length, held) for length, held in opened if sum(held) + size <= length]:
+            min(roomy, key=lambda sequence: sequence[0] - sum(sequence[1]))[1].append(size)
+        else:
+            left = sum(sizes[number:])
+            prices = {length: cost / min(length, left) for length, cost in costs.items() if length >= size}
+            opened.append((min(prices, key=prices.get), [size]))
+
+    packed = defaultdict(list)
+    for piece in queries.packed_sequences(spark, small_data).orderBy("sequence_id", "offset").collect():
+        packed[piece["sequence_id"], piece["capacity"]].append(piece["n_tokens"])
+    downsized = [(min(length for length in costs if length >= sum(held)), held) for _, held in opened]
+    assert [(capacity, held) for (_, capacity), held in packed.items()] == downsized
+
+
 def test_an_empty_table(spark, tokenizer):
     nothing = documents(spark, [])
     assert fill_sequences(nothing, plan_sequences(nothing, tokenizer), tokenizer).collect() == []
