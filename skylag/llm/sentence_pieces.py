@@ -8,7 +8,7 @@ the markers before it, that are segmented independently. So each distinct chunk
 3. The ids return to their blocks in the order in which they were asked for, and are joined to the words by position.
 
 A frequent word leaves a block once however often it occurs there, so no key is hot. Nothing but the model is broadcast.
-Chunks, positions and ids travel as compressed lists, which take a fraction of the space of one row for each.
+The blocks stay where they were written. Chunks and ids travel as compressed lists, at a fraction of the size of rows.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +29,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from skylag.llm.arrays import as_lists, byte_strings, flattened, raw_bytes, starts_run
+from skylag.llm.arrays import as_lists, byte_strings, flattened, in_chunks, offsets_of, raw_bytes, starts_run
 from skylag.llm.documents import named_columns, numbered_columns, whole_text
+from skylag.llm.tables import materialize_by_key
 from skylag.llm.tokens import read_vocabulary
-from skylag.session import materialize, prepare_session
+from skylag.session import prepare_session
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -42,6 +43,7 @@ WITHOUT_NORMALIZER = bytes.fromhex("1a06 1200 1800 2000")
 # No valid UTF-8 holds this byte, and no piece has this id.
 _BETWEEN_CHUNKS, _END_OF_CHUNK = b"\xff", -1
 _BLOCK = "documents binary, chunks binary, chunk_bytes bigint, counts binary, ranks binary"
+_WORDS_AT_ONCE = 1 << 16
 
 
 class SentencePieces:
@@ -62,18 +64,19 @@ class SentencePieces:
         self._cuts_lines = spells_breaks_out and not any("\n" in piece[:-1] for piece in pieces)
         self._model = spark.sparkContext.broadcast(model)
 
-    def encode(self, docs: DataFrame, block_bytes: int = 12 << 20, bucket_bytes: int = 4 << 20) -> DataFrame:
+    def encode(self, docs: DataFrame, block_bytes: int = 10 << 20, bucket_bytes: int = 2 << 20) -> DataFrame:
         """Replace ``text`` by its ``ids``.
 
-        A block ends with the Arrow batch that fills ``block_bytes``. The number of buckets follows from the measured
-        size of all blocks' chunks, so that a bucket's table holds ``bucket_bytes`` of them at most, on average.
+        A block holds whole documents of about ``block_bytes``. The number of buckets follows from the measured size of
+        all blocks' chunks, so that a bucket's table holds ``bucket_bytes`` of them at most, on average.
 
         A null or empty text has no ids. Texts and words of any length are encoded whole. Repeated rows each get their
         ids. An empty table gives an empty table. Other columns pass through, except one named ``ids``.
         """
         replaced = [f"column_{number}" for number, name in enumerate(docs.columns) if name.lower() in ("text", "ids")]
         rows = numbered_columns(docs, text=whole_text().cast("binary")).drop(*replaced)
-        blocks = materialize(self._cut(rows, block_bytes).withColumn("block", F.monotonically_increasing_id()))
+        numbered = self._cut(rows, block_bytes).withColumn("block", F.monotonically_increasing_id())
+        blocks = materialize_by_key(numbered, "block")
         n_buckets = math.ceil((blocks.agg(F.sum("chunk_bytes")).first()[0] or 1) / bucket_bytes)
         answers = self._segment(_deal(blocks, max(n_buckets, docs.sparkSession.sparkContext.defaultParallelism)))
         schema = StructType(list(rows.drop("text").schema)).add("ids", ArrayType(IntegerType()))
@@ -100,22 +103,8 @@ class SentencePieces:
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             processor = _processor(model.value)
             for block in _gathered(batches, block_bytes):
-                texts = (processor.normalize(text.as_py()).replace(MARKER.encode(), b" ") for text in block["text"])
-                words, offsets = cut_into_chunks(pa.array(texts, pa.large_binary(), size=len(block)), cuts_lines)
-                coded = pc.dictionary_encode(words)
-                uses, by_hash = coded.indices.to_numpy(), np.argsort(_hashes(coded.dictionary.to_numpy(False)))
-                counts, ranks = np.bincount(uses)[by_hash], np.empty(len(by_hash), np.int32)
-                ranks[by_hash[_most_used_first(counts)]] = np.arange(len(by_hash))
-                chunks = _BETWEEN_CHUNKS.join(coded.dictionary.take(by_hash).to_numpy(False))
-                documents = block.drop_columns("text").append_column("words_end", pa.array(offsets[1:]))
-                packed = {
-                    "documents": _packed_table(documents),
-                    "chunks": zstandard.compress(chunks),
-                    "chunk_bytes": len(chunks),
-                    "counts": _packed(counts),
-                    "ranks": _packed(ranks[uses]),
-                }
-                yield pa.RecordBatch.from_pylist([packed])
+                yield pa.RecordBatch.from_pylist([_cut_block(block, processor, cuts_lines)])
+                pa.default_memory_pool().release_unused()
 
         return rows.mapInArrow(cut, _BLOCK)
 
@@ -153,6 +142,28 @@ def cut_into_chunks(texts: pa.Array, cuts_lines: bool) -> tuple[pa.Array, np.nda
     return byte_strings(data, cuts), np.searchsorted(cuts, offsets)
 
 
+def _cut_block(block: pa.Table, processor: sentencepiece.SentencePieceProcessor, cuts_lines: bool) -> dict:
+    def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        marked = [processor.normalize(text).replace(MARKER.encode(), b" ") for text in texts.to_pylist()]
+        words, offsets = cut_into_chunks(pa.array(marked, pa.large_binary()), cuts_lines)
+        return words.cast(pa.binary()), np.diff(offsets)
+
+    words, n_words = zip(*map(words_of, block["text"].chunks))
+    coded = pc.dictionary_encode(pa.chunked_array(words)).combine_chunks()
+    uses, by_hash = coded.indices.to_numpy(), np.argsort(_hashes(coded.dictionary.to_numpy(False)))
+    counts, ranks = np.bincount(uses)[by_hash], np.empty(len(by_hash), np.int32)
+    ranks[by_hash[_most_used_first(counts)]] = np.arange(len(by_hash))
+    chunks = _BETWEEN_CHUNKS.join(coded.dictionary.take(by_hash).to_numpy(False))
+    documents = block.drop_columns("text").append_column("words_end", pa.array(np.cumsum(np.concatenate(n_words))))
+    return {
+        "documents": _packed_table(documents.combine_chunks()),
+        "chunks": zstandard.compress(chunks),
+        "chunk_bytes": len(chunks),
+        "counts": _packed(counts),
+        "ranks": _packed(ranks[uses]),
+    }
+
+
 def _deal(blocks: DataFrame, n_buckets: int) -> DataFrame:
     """Each block's ``chunks`` by ``bucket``. Buckets are ranges of the hash, so their order is that of the chunks."""
 
@@ -173,10 +184,17 @@ def _join_by_position(blocks: pa.Table, answers: pa.Table) -> pa.Table:
     marked = np.concatenate([np.empty(0, np.int32), *map(_unpacked, answers.sort_by("bucket")["ids"].to_pylist())])
     ends = np.flatnonzero(marked == _END_OF_CHUNK)
     by_hash = as_lists(np.append(0, ends - np.arange(len(ends))), marked[marked != _END_OF_CHUNK])
-    by_word = by_hash.take(_most_used_first(_unpacked(block["counts"]))).take(_unpacked(block["ranks"]))
+    by_rank, ranks = by_hash.take(_most_used_first(_unpacked(block["counts"]))), _unpacked(block["ranks"])
     documents = pa.ipc.open_stream(block["documents"]).read_all()
-    offsets = by_word.offsets.to_numpy()[np.append(0, documents["words_end"].to_numpy())]
-    return documents.drop_columns("words_end").append_column("ids", as_lists(offsets, by_word.values))
+    words = np.append(0, documents["words_end"].to_numpy())
+
+    def ids_of(first: int, end: int) -> pa.Array:
+        by_word = by_rank.take(ranks[words[first] : words[end]])
+        return as_lists(by_word.offsets.to_numpy()[words[first : end + 1] - words[first]], by_word.values)
+
+    parts = pairwise([*np.flatnonzero(starts_run(words[:-1] // _WORDS_AT_ONCE)), len(documents)])
+    pa.default_memory_pool().release_unused()
+    return documents.drop_columns("words_end").append_column("ids", pa.chunked_array(starmap(ids_of, parts)))
 
 
 def _processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
@@ -185,12 +203,13 @@ def _processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
 
 def _gathered(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
     held, size = [], 0
-    for batch in filter(len, batches):
-        held.append(batch)
-        size += batch.nbytes
-        if size >= block_bytes:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
+    for batch in batches:
+        for start, end in pairwise(offsets_of([len(texts) for texts in in_chunks(batch["text"])])):
+            held.append(batch.slice(start, end - start))
+            size += held[-1].nbytes
+            if size >= block_bytes:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
     if held:
         yield pa.Table.from_batches(held)
 

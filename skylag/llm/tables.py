@@ -1,11 +1,13 @@
-"""The corpus tables of a data folder."""
+"""The corpus tables of a data folder, and working tables that are stored ready for a join."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skylag.files import locate
-from skylag.session import prepare_session
+from skylag.session import prepare_session, scratch_path
 
 _BYTES_PER_CORE = 4 << 20
 
@@ -21,3 +23,15 @@ def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     files, path = locate(spark, f"{data_dir}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
     return rows.repartition(cores) if files.getContentSummary(path).getLength() < cores * _BYTES_PER_CORE else rows
+
+
+def materialize_by_key(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, but bucketed, so that joining or grouping the copy by ``key`` does not shuffle it."""
+    spark, name = rows.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    try:
+        writer.saveAsTable(name, format="parquet", path=scratch_path(spark, "buckets"))
+        return spark.table(name)
+    finally:
+        # Spark knows of buckets only through its catalog. The entry is external, so dropping it keeps the files.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
