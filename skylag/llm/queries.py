@@ -75,13 +75,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in strings of 400 bytes that occur twice or more, and a digest of the rest."""
+    """What each document keeps if repeated 400-byte strings go, and whether another has 50 of its words in a row."""
     return dedup_substrings(read_texts(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "shares_passage",
     )
 
 

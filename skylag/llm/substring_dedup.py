@@ -7,14 +7,19 @@ anchor each, and shards that are dealt by anchor can be sorted independently wit
 Three exact steps keep the shards small. A segment whose anchor occurs once in the corpus cannot hold a repeat and is
 never cut out. Equal texts and equal segments are counted instead of being sorted side by side. The segments of a hot
 anchor are cut again with longer anchors, at last with whole windows, so no shard has to be large.
+
+Every text goes through these steps in two *spellings* at once: as its bytes, to find what is to be removed, and as two
+bytes for each word, to find the passages that it shares with other documents however short their words are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,25 +29,36 @@ from skylag.llm.arrays import (
     MIX_2,
     as_lists,
     as_structs,
+    byte_strings,
     counting,
     in_blocks,
+    in_chunks,
     raw_bytes,
     run_bounds,
     starts_run,
 )
 from skylag.llm.documents import ROW_KEY, attach, join_by_row, keyed, let, whole_text
 from skylag.llm.induced_sorting import descending_suffixes
+from skylag.llm.shingles import hash_words
 from skylag.llm.spill_queue import SpillFolder
 from skylag.operators.columns import union_all
 from skylag.operators.joins import lookup
 from skylag.session import materialize, materialize_result, release_shuffle_files, scratch_path
 
 MAX_SEGMENT_WINDOWS = 1024
+SPELLINGS = IN_BYTES, IN_WORDS = range(2)
 _WINDOWS_AT_ONCE = 1 << 15
+_SEGMENTS = "segments array<struct<anchor: bigint, start: int, length: int, recurs: boolean>>"
+# In place of the one text that a segment belongs to, if a repeat within that text is to count as well.
+_ANY_TEXT = -1
 
 
 def dedup_substrings(
-    docs: DataFrame, min_bytes: int = 400, block_bytes: int = 2 << 20, page_tuples: int = 1 << 20
+    docs: DataFrame,
+    min_bytes: int = 400,
+    passage_words: int = 50,
+    block_bytes: int = 2 << 20,
+    page_tuples: int = 1 << 20,
 ) -> DataFrame:
     """Remove each byte of UTF-8 that is covered by a string of ``min_bytes`` that also starts anywhere else.
 
@@ -50,15 +66,19 @@ def dedup_substrings(
     ``n_bytes`` (before), ``removed_spans`` (the maximal removed runs: start, exclusive end) and ``kept_bytes``.
     ``text`` becomes the kept bytes, with U+FFFD where a cut divides a character.
 
+    ``shares_passage`` tells whether another row has ``passage_words`` consecutive words of this one, be they too short
+    to be removed. Words are compared by 16-bit hashes, so one in 65,536 passages that differ in one word counts too.
+
     A shard of any size streams through its task in blocks of about ``block_bytes``. A queue keeps ``page_tuples`` in
     memory and spills the rest to the shared folder, which PyArrow must be able to reach.
 
     A null text is empty. Texts of any length are taken whole. A repeated row is another occurrence. An empty table
     gives an empty table. Other columns pass through, except those named like the added ones, which are replaced.
     """
-    if min_bytes < 2:
-        raise ValueError("min_bytes must be at least 2.")
-    spans = materialize_result(docs.sparkSession, lambda: _removed_spans(docs, min_bytes, block_bytes, page_tuples))
+    if min_bytes < 2 or passage_words < 5:
+        raise ValueError("min_bytes must be at least 2, and passage_words at least 5.")
+    windows = (min_bytes, 2 * passage_words)
+    spans = materialize_result(docs.sparkSession, lambda: _repeats(docs, windows, block_bytes, page_tuples))
     release_shuffle_files(docs.sparkSession)
     removed = F.coalesce("removed_spans", F.array())
 
@@ -70,6 +90,7 @@ def dedup_substrings(
         "n_bytes": F.octet_length(whole_text()).cast("bigint"),
         "removed_spans": removed,
         "kept_bytes": let(whole_text().cast("binary"), remaining).cast("binary"),
+        "shares_passage": F.coalesce("shares_passage", F.lit(False)),
     }
     kept_text = F.make_valid_utf8(F.col("kept_bytes").cast("string"))
     return attach(docs, spans).withColumns(outcome).withColumn("text", kept_text)
@@ -107,17 +128,26 @@ def find_segments(texts: pa.Array, min_bytes: int, anchor_bytes: int) -> pa.List
     return as_lists(np.searchsorted(starts, offsets), segments)
 
 
-def find_repeats(segments: pa.Array, copies: np.ndarray, min_bytes: int, folder: SpillFolder) -> pa.ListArray:
-    """Per segment, the byte ranges of its runs of repeated windows. Each segment stands for ``copies`` equal ones."""
+def find_repeats(
+    segments: pa.Array, is_copied: np.ndarray, owners: np.ndarray, min_bytes: int, folder: SpillFolder
+) -> pa.ListArray:
+    """Per segment, the byte ranges of its runs of repeated windows; all of it if it ``is_copied`` as a whole.
+
+    Equal windows of the same owner do not count. An owner that shares a window still gets one of its occurrences.
+    """
     data, offsets = raw_bytes(segments)
     lengths, firsts = np.diff(offsets), offsets + np.arange(len(offsets))
     # A separator follows each segment. No window holds one, so whatever shares a window's bytes is a window too.
     text = np.append(np.insert(data.astype(np.int16) + 2, offsets[1:], 1), np.int16(0))
-    repeated = np.append(np.repeat(copies > 1, lengths + 1), False)
-    previous = [0]
+    repeated = np.append(np.repeat(is_copied, lengths + 1), False)
+    previous, has_owners = [0], (owners != _ANY_TEXT).any()
     for positions, common in descending_suffixes(text, folder):
         alike = np.flatnonzero(common >= min_bytes)
-        repeated[positions[alike]] = repeated[np.concatenate([previous, positions])[alike]] = True
+        pairs = np.stack([positions[alike], np.concatenate([previous, positions])[alike]])
+        if has_owners:
+            this, other = owners[np.searchsorted(firsts, pairs, "right") - 1]
+            pairs = pairs[:, (this != other) | (this == _ANY_TEXT)]
+        repeated[pairs] = True
         previous = positions[-1:]
     repeated[firsts[1:, None] - np.arange(1, min_bytes + 1)] = False
 
@@ -141,12 +171,45 @@ def _anchors(data: np.ndarray, min_bytes: int, anchor_bytes: int) -> tuple[np.nd
     return hashes, least
 
 
-def _segments_of(data: Column, min_bytes: int, anchor_bytes: int) -> Column:
-    @F.arrow_udf("array<struct<anchor: bigint, start: int, length: int, recurs: boolean>>")
-    def segments(texts: pa.Array) -> pa.Array:
-        return find_segments(texts, min_bytes, anchor_bytes)
+def _in_words(texts: pa.Array) -> pa.Array:
+    def spelled(chunk: pa.Array) -> pa.Array:
+        words = hash_words(chunk, normalize=False)
+        return byte_strings(words.hashes.astype("<u2"), 2 * words.offsets).cast(pa.binary())
+
+    return pa.concat_arrays([spelled(chunk) for chunk in in_chunks(texts)])
+
+
+def _by_spelling(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
+    for spelling in pc.unique(rows["spelling"]).to_pylist():
+        yield spelling, rows.filter(pc.equal(rows["spelling"], spelling))
+
+
+def _outlines(rows: DataFrame, windows: Sequence[int], anchors: Sequence[int]) -> DataFrame:
+    """For each spelling of each row that fills a window: its ``md5``, its ``end`` and its ``segments``."""
 
-    return segments(data)
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            for spelling, spelled in zip(SPELLINGS, (batch["bytes"], _in_words(batch["bytes"]))):
+                is_long = pc.greater_equal(pc.binary_length(spelled), windows[spelling])
+                if len(texts := spelled.filter(is_long)):
+                    outlined = {
+                        "spelling": np.full(len(texts), spelling),
+                        "md5": [md5(text.as_buffer()).digest() for text in texts],
+                        "end": pc.binary_length(texts).cast(pa.int32()),
+                        "segments": find_segments(texts, windows[spelling], anchors[spelling]),
+                    }
+                    yield pa.record_batch({**{name: batch[name].filter(is_long) for name in ROW_KEY}, **outlined})
+
+    key = rows.select(*ROW_KEY).schema.toDDL()
+    return rows.mapInArrow(outline, f"{key}, spelling bigint, md5 binary, end int, {_SEGMENTS}")
+
+
+def _segments_of(pieces: DataFrame, windows: Sequence[int], anchors: Sequence[int]) -> DataFrame:
+    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for spelling, own in (part for batch in batches for part in _by_spelling(batch)):
+            yield own.append_column("segments", find_segments(own["bytes"], windows[spelling], anchors[spelling]))
+
+    return pieces.mapInArrow(segment, f"{pieces.schema.toDDL()}, {_SEGMENTS}")
 
 
 def _cut_out(rows: DataFrame, origin: Column) -> DataFrame:
@@ -156,48 +219,56 @@ def _cut_out(rows: DataFrame, origin: Column) -> DataFrame:
         data = F.substring("bytes", segment["start"] + 1, segment["length"]).alias("bytes")
         return F.struct(segment["anchor"].alias("anchor"), (origin + segment["start"]).alias("start"), data)
 
-    pieces = rows.select("text_id", F.inline(F.transform("segments", cut)))
+    pieces = rows.select("text_id", "spelling", F.inline(F.transform("segments", cut)))
     return pieces.withColumns({"digest": F.unhex(F.md5("bytes")), "length": F.length("bytes")})
 
 
-def _without_hot_anchors(segments: DataFrame, min_bytes: int, anchor_bytes: int, block_bytes: int) -> DataFrame:
+def _without_hot_anchors(
+    segments: DataFrame, windows: Sequence[int], anchors: Sequence[int], block_bytes: int
+) -> DataFrame:
     """Cut the segments of an anchor again for as long as the distinct ones would overfill a block."""
     sizes = segments.select("anchor", "digest", "length").distinct().groupBy("anchor").agg(F.sum("length").alias("n"))
     hot = materialize(sizes.where(F.col("n") > block_bytes).select("anchor"))
-    if anchor_bytes == min_bytes or hot.isEmpty():
+    if anchors == windows or hot.isEmpty():
         return segments
-    longer = min_bytes - (min_bytes - anchor_bytes) // 8
+    longer = tuple(window - (window - anchor) // 8 for window, anchor in zip(windows, anchors))
     crowded = lookup(segments, hot, ["anchor"], "left_semi")
-    finer = _cut_out(crowded.withColumn("segments", _segments_of(F.col("bytes"), min_bytes, longer)), F.col("start"))
-    settled = _without_hot_anchors(materialize(finer), min_bytes, longer, block_bytes)
+    finer = _cut_out(_segments_of(crowded, windows, longer), F.col("start"))
+    settled = _without_hot_anchors(materialize(finer), windows, longer, block_bytes)
     return union_all(lookup(segments, hot, ["anchor"], "left_anti"), settled)
 
 
-def _sorted_in_shards(segments: DataFrame, min_bytes: int, block_bytes: int, page_tuples: int) -> DataFrame:
+def _sorted_in_shards(segments: DataFrame, windows: Sequence[int], block_bytes: int, page_tuples: int) -> DataFrame:
     """(``text_id``, ``start``, ``end``) of every run of repeated windows in ``segments``."""
     folder = SpillFolder(scratch_path(segments.sparkSession, "queues"), page_tuples)
+    identity = ["anchor", "digest", "spelling"]
 
     def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, "anchor", block_bytes):
-            repeats = find_repeats(block["bytes"].combine_chunks(), block["count"].to_numpy(), min_bytes, folder)
-            yield from block.select(["anchor", "digest"]).append_column("repeats", repeats).to_batches()
-
-    shards = segments.groupBy("anchor", "digest", "bytes").count().repartition("anchor").sortWithinPartitions("anchor")
-    found = shards.mapInArrow(sort_shard, "anchor bigint, digest binary, repeats array<struct<start: int, end: int>>")
+            for spelling, own in _by_spelling(block):
+                is_copied, owners = own["is_copied"].to_numpy(), own["owner"].to_numpy()
+                repeats = find_repeats(own["bytes"].combine_chunks(), is_copied, owners, windows[spelling], folder)
+                yield from own.select(identity).append_column("repeats", repeats).to_batches()
+
+    is_copied = F.expr(f"if(spelling = {IN_WORDS}, min(text_id) < max(text_id), count(*) > 1)")
+    owner = F.when((F.col("spelling") == IN_WORDS) & ~is_copied, F.min("text_id")).otherwise(_ANY_TEXT)
+    distinct = segments.groupBy(*identity, "bytes").agg(is_copied.alias("is_copied"), owner.alias("owner"))
+    shards = distinct.repartition("anchor").sortWithinPartitions("spelling", "anchor")
+    schema = "anchor bigint, digest binary, spelling bigint, repeats array<struct<start: int, end: int>>"
     return (
-        lookup(segments, found.where(F.size("repeats") > 0), ["anchor", "digest"], "inner")
+        lookup(segments, shards.mapInArrow(sort_shard, schema).where(F.size("repeats") > 0), identity, "inner")
         .withColumn("repeat", F.explode("repeats"))
         .selectExpr("text_id", "start + repeat.start AS start", "start + repeat.end AS end")
     )
 
 
-def _removed_spans(docs: DataFrame, min_bytes: int, block_bytes: int, page_tuples: int) -> DataFrame:
-    spark, anchor_bytes = docs.sparkSession, max(min_bytes // 3, 1)
-    rows = keyed(docs).withColumn("bytes", F.col("text").cast("binary")).where(F.length("bytes") >= min_bytes)
-    outline = _segments_of(F.col("bytes"), min_bytes, anchor_bytes).alias("segments")
-    outlines = materialize(rows.select(*ROW_KEY, F.md5("bytes").alias("md5"), F.length("bytes").alias("end"), outline))
+def _repeats(docs: DataFrame, windows: Sequence[int], block_bytes: int, page_tuples: int) -> DataFrame:
+    """``removed_spans`` and ``shares_passage`` of the rows that have either."""
+    spark, anchor_bytes = docs.sparkSession, tuple(max(window // 3, 1) for window in windows)
+    rows = keyed(docs).select(*ROW_KEY, F.col("text").cast("binary").alias("bytes"))
+    outlines, in_words = materialize(_outlines(rows, windows, anchor_bytes)), F.col("spelling") == IN_WORDS
     texts = materialize(
-        outlines.groupBy("md5", "end")
+        outlines.groupBy("md5", "spelling", "end")
         .agg(F.count("*").alias("copies"), F.min(F.struct(*ROW_KEY)).alias("row"), F.first("segments").alias("parts"))
         .withColumn("text_id", F.monotonically_increasing_id())
     )
@@ -206,18 +277,25 @@ def _removed_spans(docs: DataFrame, min_bytes: int, block_bytes: int, page_tuple
     anchors = everywhere.groupBy("anchor").agg(((F.count("*") > 1) | F.bool_or("recurs")).alias("is_shared"))
     suspects = lookup(everywhere, anchors.where("is_shared"), ["anchor"], "left_semi")
     by_text = suspects.groupBy("text_id").agg(F.collect_list(F.struct("anchor", "start", "length")).alias("segments"))
-    wanted = materialize(by_text.join(texts.select("text_id", "row.*"), "text_id"))
+    wanted = materialize(by_text.join(texts.select("text_id", "spelling", "row.*"), "text_id"))
     release_shuffle_files(spark)
-    segments = materialize(_cut_out(join_by_row(rows, wanted, "inner"), F.lit(0)))
+    words = F.arrow_udf(_in_words, "binary")(F.when(in_words, F.col("bytes")).otherwise(b""))
+    spelled = join_by_row(rows, wanted, "inner").withColumn("bytes", F.when(in_words, words).otherwise(F.col("bytes")))
+    segments = materialize(_cut_out(spelled, F.lit(0)))
     release_shuffle_files(spark)
 
-    segments = _without_hot_anchors(segments, min_bytes, anchor_bytes, block_bytes)
-    runs = _sorted_in_shards(segments, min_bytes, block_bytes, page_tuples)
+    segments = _without_hot_anchors(segments, windows, anchor_bytes, block_bytes)
+    runs = _sorted_in_shards(segments, windows, block_bytes, page_tuples)
     by_text = runs.groupBy("text_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("runs"))
     everything = F.array(F.struct(F.lit(0).alias("start"), "end"))
-    removed = F.when(F.col("copies") > 1, everything).otherwise(_merged(F.col("runs"))).alias("removed_spans")
-    touched = texts.join(by_text, "text_id", "left").where("copies > 1 OR runs IS NOT NULL").select("md5", removed)
-    return lookup(outlines.select(*ROW_KEY, "md5").distinct(), touched, ["md5"], "inner").drop("md5")
+    removed = F.when(in_words, None).when(F.col("copies") > 1, everything).otherwise(_merged(F.col("runs")))
+    touched = texts.join(by_text, "text_id", "left").where("copies > 1 OR runs IS NOT NULL")
+    spans = touched.select("md5", "spelling", removed.alias("spans"))
+    return (
+        lookup(outlines, spans, ["md5", "spelling"], "inner")
+        .groupBy(*ROW_KEY)
+        .agg(F.first("spans", ignorenulls=True).alias("removed_spans"), F.bool_or(in_words).alias("shares_passage"))
+    )
 
 
 def _merged(runs: Column) -> Column:

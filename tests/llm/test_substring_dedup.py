@@ -29,6 +29,14 @@ def by_brute_force(texts, length):
         yield list(zip(*run_bounds(removed))), np.frombuffer(data, np.uint8)[~removed].tobytes()
 
 
+def sharing_a_passage(texts, n_words=50):
+    """Per text, whether another has so many of its words in a row."""
+    split = [(text or "").encode().split() for text in texts]
+    passages = [set(map(hash, zip(*(words[shift:] for shift in range(n_words))))) for words in split]
+    holders = Counter(passage for own in passages for passage in own)
+    return [any(holders[passage] > 1 for passage in own) for own in passages]
+
+
 def assert_sorted(symbols, folder):
     positions, common = map(np.concatenate, zip(*descending_suffixes(np.array([*symbols, 0], np.int32), folder)))
     suffixes = sorted((bytes(symbols)[start:] for start in range(len(symbols) + 1)), reverse=True)
@@ -44,6 +52,8 @@ def assert_as_brute_force(spark, rows, min_bytes, **limits):
         for row in found
     ) == Counter((row[0], tuple(spans), kept) for row, (spans, kept) in zip(rows, expected))
     assert all(row["text"] == row["kept_bytes"].decode(errors="replace") for row in found)
+    flags = zip((row[0] for row in rows), sharing_a_passage([row[1] for row in rows]))
+    assert Counter((row["doc_id"], row["shares_passage"]) for row in found) == Counter(flags)
 
 
 @settings(max_examples=60, deadline=None, database=None)
@@ -76,13 +86,16 @@ def test_every_occurrence_of_a_long_string_goes(spark):
         prose("across", 200)[:300],
         prose("across", 200)[300:600],
         prose("across", 200),
+        "one " + " ".join(map(str, range(50))),
+        "\n".join(map(str, range(50))) + " other",
+        "almost " + " ".join(map(str, range(49))) + " there",
     ]
     assert_as_brute_force(spark, [*numbered(texts), *odd_rows()], 400)
 
 
 def test_hot_anchors_are_cut_again_and_queues_spill(spark, monkeypatch):
-    anchor_lengths, segments_of = [], substring_dedup._segments_of
-    monkeypatch.setattr(substring_dedup, "_segments_of", lambda *a: anchor_lengths.append(a[2]) or segments_of(*a))
+    anchor_lengths, cool = [], substring_dedup._without_hot_anchors
+    monkeypatch.setattr(substring_dedup, "_without_hot_anchors", lambda *a: anchor_lengths.append(a[2][0]) or cool(*a))
     texts = [f"{prose(number, 8)} {prose('hot', 6 + number % 3)} {prose(-number - 1000, 8)}" for number in range(300)]
     assert_as_brute_force(spark, numbered(texts), 40, block_bytes=2000, page_tuples=1000)
     assert anchor_lengths == [13, 37, 40]
@@ -95,8 +108,9 @@ def test_tables_without_any_window(spark, texts):
 
 def test_the_query_equals_brute_force(spark, small_data):
     texts = {row["doc_id"]: row["text"] for row in stored(small_data, "documents")}
+    outcomes = zip(texts.items(), by_brute_force(texts.values(), 400), sharing_a_passage(texts.values()))
     expected = {
-        (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
-        for (doc_id, text), (spans, kept) in zip(texts.items(), by_brute_force(texts.values(), 400))
+        (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest(), shares)
+        for (doc_id, text), (spans, kept), shares in outcomes
     }
     assert set(map(tuple, queries.substring_dedup(spark, small_data).collect())) == expected
