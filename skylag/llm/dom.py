@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -35,17 +36,23 @@ ENDS = {
 # Words in class, id and role attributes, by what they suggest.
 CUES = {
     "content": "article content main post entry story body text prose",
-    "menu": "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar topbar links",
-    "header": "header masthead banner logo hdr head top",
-    "footer": "footer foot ftr contentinfo copyright legal bottom colophon",
-    "sidebar": "sidebar side aside complementary widget rail related recommended popular trending teaser more",
-    "notice": "cookie cookies consent gdpr notice alert popup modal dialog overlay disclaimer paywall",
+    "menu": "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar topbar",
+    "header": "header masthead banner logo hdr",
+    "footer": "footer ftr contentinfo copyright colophon",
+    "sidebar": "sidebar aside complementary widget rail related recommended trending teaser",
+    "notice": "cookie cookies consent gdpr notice popup modal dialog overlay disclaimer paywall",
     "advert": "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion",
-    "comment": "comment comments reply replies discussion respond responses thread feedback reviews",
-    "tool": "share sharing social newsletter subscribe signup login search form tags meta byline",
+    "comment": "comment comments reply replies respond",
+    "tool": "share sharing social newsletter subscribe signup login tags meta byline",
+    # These name a part of an article as readily as a part of its surroundings.
+    "vague": "links head top foot legal bottom side popular more alert discussion responses thread feedback reviews "
+    "commentary search form",
 }
 _ROLE_OF = {tag: number for number, tags in enumerate(ROLES.values()) for tag in tags.split()}
 _CUE_OF = {word: 1 << number for number, words in enumerate(CUES.values()) for word in words.split()}
+_FRINGE_CUES = sum(1 << number for number, part in enumerate(CUES) if part not in ("content", "vague"))
+# A cue of at least this many letters also counts at either end of a longer word, as in "commentlist".
+_STEM_LETTERS = 6
 _TEXT, _PAGE = 0, 1
 _ENDED_BY_ANY_BLOCK = ("p", "h1", "h2", "h3", "h4", "h5", "h6")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -58,8 +65,9 @@ class Pages:
     def __init__(self, htmls: Iterable[str]):
         nodes: list[list[int]] = []
         self.blocks: dict[int, str] = {}
+        cues_of = cache(_cues_of)
         for html in htmls:
-            _TreeBuilder(nodes, self.blocks).build(html)
+            _TreeBuilder(nodes, self.blocks, cues_of).build(html)
         parent, self._end, depth, self._role, self._cues, self._name, self._chars, self._linked = np.array(nodes).T
         self._parent, self._roots = parent, np.flatnonzero(parent < 0)
         self.page = np.cumsum(parent < 0) - 1
@@ -91,7 +99,7 @@ class Pages:
         link_density = self.sum_below(self._linked) / np.maximum(chars, 1)
 
         # Prose is text outside links. It counts for less under each ancestor that is marked as part of the fringe.
-        is_fringe = np.any([role[name] for name in FRINGE_ROLES], axis=0) | (self._cues > 1)
+        is_fringe = np.any([role[name] for name in FRINGE_ROLES], axis=0) | (self._cues & _FRINGE_CUES > 0)
         fringes = self._count_above(is_fringe)
         prose = (self._chars - self._linked) * 64 ** np.maximum(3 - fringes, 0)
         prose_share = self._share_of_page(prose)
@@ -110,6 +118,14 @@ class Pages:
         has_copyright = np.zeros(len(numbers), bool)
         has_copyright[[number for number, text in self.blocks.items() if "©" in text]] = True
         is_minor = prose_share < 0.5
+        # An article's sections open with a heading that is no link, and go on in plain paragraphs.
+        following = np.minimum(numbers + 1, numbers[-1])
+        paragraph_share = np.bincount(parent, chars * role["p"], len(chars)) / np.maximum(chars, 1)
+        is_section = is_box & role["heading"][following] & (link_density[following] < 0.5) & (paragraph_share > 0.5)
+        is_story = self._is_best_of_page(role["article"] * (has_headline + prose_share))
+        in_story, holds_story = self._count_above(is_story) > 0, self.sum_below(is_story) > 0
+        is_remark = (is_twin | role["item"]) & (n_blocks > 1) & ~is_section
+        remark_share = self.sum_below(self._chars * (self._count_above(is_remark) > 0)) / np.maximum(chars, 1)
         return [
             *role.values(),
             *cues,
@@ -124,11 +140,15 @@ class Pages:
             is_box & is_minor,
             is_box & (link_density > 0.5),
             is_box & (link_density > 0.95),
-            is_twin,
-            is_box * np.bincount(parent, chars * (is_twin & (n_blocks > 1)), len(chars)) / np.maximum(chars, 1),
-            is_box * np.bincount(parent, chars * role["p"], len(chars)) / np.maximum(chars, 1),
+            is_twin & ~is_section,
+            is_box * remark_share,
+            is_box * paragraph_share,
+            is_section & ~is_fringe,
+            is_section & has_headline[parent],
+            is_box & in_story & ~is_fringe,
+            holds_story[parent] & ~holds_story & ~in_story & ~has_headline,
             is_box & (n_blocks == 1),
-            is_box & role["heading"][np.minimum(numbers + 1, numbers[-1])],
+            is_box & role["heading"][following],
             is_box & is_densest[parent],
             is_box & ~has_headline & has_headline[parent] & ~is_densest[parent],
             numbers == headline + 1,
@@ -146,18 +166,31 @@ class Pages:
         ]
 
 
+def _cues_of(label: str) -> int:
+    """One bit for each kind of ``CUES`` among the words of an element's names."""
+    cues = set()
+    for word in map(str.lower, _NAME_WORD.findall(label)):
+        stems = (cue for cue in _CUE_OF if len(cue) >= _STEM_LETTERS and (word.startswith(cue) or word.endswith(cue)))
+        cues.update(map(_CUE_OF.get, [word] if word in _CUE_OF else stems))
+    return sum(cues)
+
+
 class _TreeBuilder(HTMLParser):
-    """Appends one page's nodes: parent, end of subtree, depth, role, cues, name, characters and linked characters."""
+    """Appends one page's nodes: parent, end of subtree, depth, role, cues, name, characters and linked characters.
 
-    def __init__(self, nodes: list[list[int]], blocks: dict[int, str]):
+    Inline elements whose names mark all of a block's text as fringe count as a box around that block.
+    """
+
+    def __init__(self, nodes: list[list[int]], blocks: dict[int, str], cues_of: Callable[[str], int]):
         super().__init__()
-        self._nodes, self._blocks, self._names = nodes, blocks, {}
-        self._open: list[tuple[str, bool, bool]] = []
+        self._nodes, self._blocks, self._names, self._cues_of = nodes, blocks, {}, cues_of
+        self._open: list[tuple[str, bool, bool, int]] = []
+        self._inline_cues = _FRINGE_CUES
         self._path: list[tuple[str, int]] = []
         self._n_open, self._n_unseen, self._pieces, self._linked = Counter(), 0, [], 0
 
     def build(self, html: str) -> None:
-        self._open.append(("", True, False))
+        self._open.append(("", True, False, 0))
         self._path.append(("", self._add_node(_PAGE)))
         self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
         self.close()
@@ -176,12 +209,11 @@ class _TreeBuilder(HTMLParser):
         values = dict(attrs)
         is_unseen = tag in UNSEEN or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style") or ""))
         is_block = is_block and not self._n_unseen
+        cues = self._cues_of(" ".join(values.get(name) or "" for name in ("class", "id", "role"))) if values else 0
         if is_block:
-            label = " ".join(values.get(name) or "" for name in ("class", "id", "role")) if values else ""
-            cues = sum({_CUE_OF.get(word.lower(), 0) for word in _NAME_WORD.findall(label)})
             name = self._names.setdefault((tag, values.get("class")), len(self._names) + 1)
             self._path.append((tag, self._add_node(_ROLE_OF.get(tag, _ROLE_OF["div"]), cues, name)))
-        self._open.append((tag, is_block, is_unseen))
+        self._open.append((tag, is_block, is_unseen, 0 if is_block else cues | self._open[-1][3]))
         self._n_open[tag] += 1
         self._n_unseen += is_unseen
 
@@ -193,6 +225,8 @@ class _TreeBuilder(HTMLParser):
         if not self._n_unseen:
             self._pieces.append(data)
             self._linked += len(data) if self._n_open["a"] else 0
+            if not data.isspace():
+                self._inline_cues &= self._open[-1][3]
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers take ``<![...>`` for a comment, where the base class would raise."""
@@ -207,7 +241,7 @@ class _TreeBuilder(HTMLParser):
     def _close_through(self, tag: str) -> None:
         closed = None
         while closed != tag:
-            closed, is_block, is_unseen = self._open.pop()
+            closed, is_block, is_unseen, _ = self._open.pop()
             self._n_open[closed] -= 1
             self._n_unseen -= is_unseen
             if is_block:
@@ -216,8 +250,12 @@ class _TreeBuilder(HTMLParser):
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
+            if self._inline_cues:
+                self._path.append(("", self._add_node(_ROLE_OF["div"], self._inline_cues)))
             self._blocks[self._add_node(_TEXT, chars=len(text), linked=min(self._linked, len(text)))] = text
-        self._pieces, self._linked = [], 0
+            if self._inline_cues:
+                self._nodes[self._path.pop()[1]][1] = len(self._nodes)
+        self._pieces, self._linked, self._inline_cues = [], 0, _FRINGE_CUES
 
     def _add_node(self, role: int, cues: int = 0, name: int = 0, chars: int = 0, linked: int = 0) -> int:
         number, parent = len(self._nodes), self._path[-1][1] if self._path else -1

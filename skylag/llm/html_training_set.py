@@ -1,7 +1,8 @@
 """Labelled pages to train the extractor on, for users who have none of their own.
 
 The model sees a page's structure and not its wording. So these pages hold made-up words, in layouts drawn at random
-from the common ones: semantic elements, named ``div`` boxes, boxes without telling names, and layout tables.
+from the common ones: semantic elements, named ``div`` boxes, boxes without telling names, and layout tables. Names
+are often missing, unknown or vague, inside the article as well as around it, so that the model cannot go by them alone.
 """
 
 from __future__ import annotations
@@ -35,10 +36,13 @@ class _Layout:
 
     def __init__(self, random: Random):
         self._random, self._content = random, []
-        self._semantic, self._named = random.choice(((0.9, 0.8), (0.9, 1), (0, 1), (0.3, 0.6), (0, 0), (0, 0)))
-        self._has_classes = self._chance(0.6)
+        self._semantic, self._named = random.choice(((0.9, 0.8), (0.9, 1), (0.9, 0.2), (0, 1), (0.3, 0.6), (0, 0), (0, 0)))
+        self._has_classes, self._writes_in_boxes = self._chance(0.6), self._chance(0.1)
 
     def page(self) -> tuple[str, str]:
+        if self._chance(0.06):
+            blocks = (self._block() for _ in range(self._random.randint(1, 4)))
+            return self._kept(5, 120) if self._chance(0.4) else "".join(blocks), "\n".join(self._content)
         above = self._parts(notice=0.3, header=0.6, menu=0.7, advert=0.4)
         columns = [self._parts(sidebar=0.2), self._main_column(), self._parts(sidebar=0.5)]
         if not self._semantic and self._chance(0.2):
@@ -53,10 +57,13 @@ class _Layout:
         title, article = f"<{headline}>{self._kept(2, 12)}</{headline}>" if headline else "", ""
         if headline == "h1" and self._chance(0.25):
             title = self._box("header", title + self._marked("tool", 0.5))
-        for _ in range(self._random.choice((1, 1, 1, 2, 4))):
+        is_sectioned = self._chance(0.3)
+        for _ in range(self._random.choice((0, 1) if is_sectioned else (1, 1, 1, 2, 2, 4))):
             blocks = "".join(self._block() for _ in range(self._random.choice((1, 1, 2, 3, 5, 8, 14))))
-            enclosed = (self._box("content", blocks), f"<section>{blocks}</section>")
-            article += self._random.choice((blocks, blocks, *enclosed))
+            vaguely_named = f'<div id="{self._random.choice(CUES["vague"].split())}">{blocks}</div>'
+            enclosed = (self._box("content", blocks), f"<section>{blocks}</section>", vaguely_named)
+            article += self._random.choice((blocks, blocks, blocks, *enclosed))
+        article += self._sections() if is_sectioned else ""
         article += self._marked("tool", 0.2) + self._marked("footer", 0.1) + self._marked("comment", 0.1)
         if self._chance(self._semantic):
             article = f"<article>{title}{article}</article>"
@@ -67,6 +74,17 @@ class _Layout:
         column = above + article + self._parts(advert=0.2, sidebar=0.2, comment=0.5, tool=0.2)
         return f"<main>{column}</main>" if self._chance(self._semantic / 2) else self._wrapped(column)
 
+    def _sections(self) -> str:
+        """Parts of the article that are built and named alike, as comments and teasers also are."""
+        tag, level = self._random.choice(("div", "section")), self._random.randint(2, 3)
+        n_blocks, sections = self._random.choice((1, 1, 2, 3)), ""
+        for _ in range(self._random.randint(2, 5)):
+            name = self._random.choice(CUES["vague"].split()) if self._chance(0.3) else ""
+            heading = f"<h{level}>{self._kept(1, 8)}</h{level}>"
+            blocks = (self._block() if self._chance(0.2) else f"<p>{self._kept(15, 120)}</p>" for _ in range(n_blocks))
+            sections += f'<{tag} class="part" id="{name}">{heading}{"".join(blocks)}</{tag}>'
+        return sections
+
     def _block(self) -> str:
         def several(tag: str, most_words: int) -> str:
             return "".join(f"<{tag}>{self._kept(1, most_words)}</{tag}>" for _ in range(self._random.randint(2, 4)))
@@ -75,7 +93,7 @@ class _Layout:
             lambda: f"<p>{self._kept(15, 120)}</p>": 50,
             lambda: f"<p>{self._kept(1, 12)}</p>": 20,
             lambda: f"<p>{self._kept(1, 40)}<br>{self._kept(1, 40)}</p>": 3,
-            lambda: f"<div>{self._kept(3, 80)}</div>": 5,
+            lambda: f"<div>{self._kept(3, 80)}</div>": 300 if self._writes_in_boxes else 5,
             lambda: f"{self._kept(5, 80)}<br>": 3,
             lambda: f"<h2>{self._kept(1, 8)}</h2><p>{self._kept(5, 80)}</p>": 6,
             lambda: f"<ul>{several('li', 15)}</ul>": 4,
@@ -87,7 +105,9 @@ class _Layout:
         (form,) = self._random.choices(list(forms), list(forms.values()))
         part = self._random.choice(("advert", "advert", "sidebar", "notice", "menu"))
         links = self._random.choice((f"<a>{self._words(2, 14)}</a>", self._filling("menu")))
-        return form() + self._marked(part, 0.08) + (self._box(part, links) if self._chance(0.05) else "")
+        tag, name = self._random.choice(("span", "a", "small")), self._random.choice(CUES[part].split())
+        inline = f'<{tag} class="{name}">{self._words(2, 35)}</{tag}><br>' if self._chance(0.03 * self._named) else ""
+        return form() + inline + self._marked(part, 0.08) + (self._box(part, links) if self._chance(0.05) else "")
 
     def _parts(self, **chances: float) -> str:
         return "".join(self._box(part, self._filling(part)) for part, chance in chances.items() if self._chance(chance))
@@ -107,8 +127,10 @@ class _Layout:
         heading = f"<h3>{self._words(1, 3)}</h3>" if self._chance(0.6) else ""
         teaser = "<div><a>{}</a><p>{}</p></div>"
         signed = self._random.choice(("<a>{}</a><p>", "<b>{}</b><p>", "<p>{}</p><p>", "<p>{}: ")) + "{}</p>"
-        tag = self._random.choice(("div", "div", "article" if self._semantic else "div"))
+        tag = self._random.choice(("div", "div", "li", "article" if self._semantic else "div"))
         remark = f"<{tag}>{signed}{self._random.choice(('', '<a>reply</a>'))}</{tag}>"
+        if self._semantic > 0.5 and self._chance(0.4):
+            tag, remark = "p", "<p>{} {}</p>"
         choices = {
             "menu": (links,),
             "header": (links, prose, f"<h1><a>{self._words(1, 3)}</a></h1>{links}", f"<h1>{self._words(1, 3)}</h1>"),
@@ -116,7 +138,7 @@ class _Layout:
             "sidebar": (heading + links, heading + prose + links, heading + repeated(teaser, 3, 25)),
             "notice": (prose,),
             "advert": (prose, f"<a>{self._words(2, 10)}</a>"),
-            "comment": (heading + repeated(remark, 5, 90),),
+            "comment": (heading + ("<ol>{}</ol>" if tag == "li" else "{}").format(repeated(remark, 5, 90)),),
             "tool": (links, f"{heading}<label>{self._words(1, 10)}</label><input>", prose),
         }
         return self._random.choice(choices[part])
@@ -124,8 +146,11 @@ class _Layout:
     def _box(self, part: str, inner: str, marked: bool = False) -> str:
         tag = _ELEMENTS[part] if part in _ELEMENTS and self._chance(self._semantic) else "div"
         is_named = self._chance(0.3) if tag != "div" else marked or self._chance(self._named)
-        name = self._random.choice(CUES[part].split()) if is_named else f"x{self._random.randrange(1000)}"
+        names = CUES["vague" if part != "content" and not marked and self._chance(0.2) else part].split()
+        name = self._random.choice(names) if is_named else f"x{self._random.randrange(1000)}"
         name = name if is_named or self._has_classes else ""
+        if inner.startswith("<ol>") and self._chance(0.5):
+            tag, inner = "ol", inner.removeprefix("<ol>").removesuffix("</ol>")
         return f'<{tag} class="{name}{" post" if self._chance(0.1 * self._named) else ""}">{inner}</{tag}>'
 
     def _wrapped(self, inner: str) -> str:

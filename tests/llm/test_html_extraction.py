@@ -10,6 +10,7 @@ from skylag.llm.html_extraction import extract_main_text, train_extractor
 from skylag.llm.html_training_set import training_pages
 from skylag.llm.tree_model import Forest, TreeModel
 from tests.llm.corpus import prose, stored
+from tests.llm.unseen_pages import unseen_pages
 
 A, B, C = (prose(seed, 40) for seed in "abc")
 LINKS = '<a href="/">Home</a> <a href="/n">News</a> <a href="/c">Contact</a>'
@@ -28,6 +29,17 @@ PAGES = {
     f"<body><nav>{LINKS}</nav><h1>Title</h1><p>{A}</p><p>{B}</p><footer>{C}</footer>": f"Title\n{A}\n{B}",
     f"<nav>{LINKS}</nav><article>{'<p>No.</p>' * 20_000}</article>": "\n".join(["No."] * 20_000),
     f"{'<div>' * 3000}<p>{A}": A,
+    f"<div>{LINKS}</div><div><h1>Title</h1><div class=s><h2>One</h2><p>{A}</p></div><div class=s><h2>Two</h2><p>{B}</p>"
+    f"</div><div class=s><h2>Three</h2><p>{C}</p></div></div>": f"Title\nOne\n{A}\nTwo\n{B}\nThree\n{C}",
+    f"<nav>{LINKS}</nav><article><h1>Title</h1><section id=methods><h2>Methods</h2><p>{A}</p></section>"
+    f"<section id=discussion><h2>Discussion</h2><p>{B}</section></article>": f"Title\nMethods\n{A}\nDiscussion\n{B}",
+    f"<article><h1>Title</h1><p>{A}</p><div id=more><p>{B}</p><p>{C}</p></div></article>": f"Title\n{A}\n{B}\n{C}",
+    f"<article><h1>Title</h1><p>{A}</p></article><ol class=commentlist><li><p>{B}<li><p>{C}</ol>": f"Title\n{A}",
+    f"<div class=post><h1>Title</h1><p>{A}</p></div><ol class=commentlist><li>{B}<li>{C}</ol>": f"Title\n{A}",
+    f"<article><h1>Title</h1><p>{A}</p></article><div class=kommentare><p>{B}</p><p>{C}</p></div>": f"Title\n{A}",
+    f"<article><h1>Title</h1><p>{A}</p><span class=advert>{C}</span><p>{B}</p></article>": f"Title\n{A}\n{B}",
+    f"<article><h1>Title</h1><p>{A}</p> <a class=sponsored href=/>Buy <b>now</b></a><p>{B}": f"Title\n{A}\n{B}",
+    f"<article><h1>Title</h1><p>{A} <span class=promo>{B}</span></p></article>": f"Title\n{A} {B}",
     f"<nav>{LINKS}</nav><footer>&copy; Site</footer>": "",
     A: A,
     "": "",
@@ -76,13 +88,21 @@ def test_articles_of_unseen_and_odd_pages(spark, model):
         assert row["text"] == PAGES[row["html"]]
 
 
-def test_held_out_accuracy_by_block(spark, model):
-    held_out = training_pages(spark, 300, seed=1).withColumnRenamed("text", "wanted")
+def precision_and_recall(labelled, model):
     both = wanted = found = 0
-    for row in extract_main_text(held_out, model).collect():
+    for row in extract_main_text(labelled.withColumnRenamed("text", "wanted"), model).collect():
         truth, lines = (Counter(row[name].splitlines()) for name in ("wanted", "text"))
         both, wanted, found = both + (truth & lines).total(), wanted + truth.total(), found + lines.total()
-    assert both / wanted > 0.98 and both / found > 0.98
+    return both / found, both / wanted
+
+
+def test_held_out_accuracy_by_block(spark, model):
+    assert min(precision_and_recall(training_pages(spark, 300, seed=1), model)) > 0.98
+
+
+def test_accuracy_by_block_on_layouts_that_no_generator_made(spark, model):
+    precision, recall = precision_and_recall(spark.createDataFrame(unseen_pages(), "html string, text string"), model)
+    assert precision > 0.95 and recall > 0.8
 
 
 def test_the_stored_pages_give_exactly_their_article_elements(spark, model, medium_data):
