@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skylag.llm.decontamination import find_leaks
 from skylag.llm.jaccard_join import JaccardJoin
 from skylag.llm.line_dedup import dedup_lines
-from skylag.llm.packing import plan_sequences
+from skylag.llm.packing import fill_sequences, plan_sequences
 from skylag.llm.quality import judge_quality
 from skylag.llm.tables import read_table, read_texts
 from skylag.llm.tokens import Tokenizer
@@ -48,7 +48,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token of every row in a sequence; one row per piece. A null or empty text is a single end token."""
-    return plan_sequences(docs, Tokenizer(prepare_session(spark))).drop("row_hash")
+    return plan_sequences(docs, Tokenizer(prepare_session(spark)))
 
 
 STAGES = [
@@ -60,17 +60,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet to the shared folder and reading it back.
+def kept_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What all stages but the last leave of ``documents``. Each result is written to the shared folder and read back.
 
     In every stage, texts of any length are taken whole, extra columns are left out, and no rows give no rows.
     """
 
-    def through_all_stages() -> DataFrame:
+    def through_the_filters() -> DataFrame:
         docs = read_texts(spark, sf_dir)
-        for _, stage in STAGES[:-1]:
+        for _, stage in STAGES[:-2]:
             docs = materialize(stage(spark, docs, sf_dir))
             release_shuffle_files(spark)
-        return STAGES[-1][1](spark, docs, sf_dir)
+        return STAGES[-2][1](spark, docs, sf_dir)
+
+    return materialize_result(spark, through_the_filters)
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages. ``doc_id`` and ``row_hash`` tie each packed piece to its row of :func:`kept_documents`."""
+    return STAGES[-1][1](spark, kept_documents(spark, sf_dir), sf_dir)
+
+
+def write_training_set(spark: SparkSession, sf_dir: str, folder: str) -> None:
+    """Apply all stages, and write the kept ``documents``, their ``pieces`` and the token ``sequences``."""
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}.parquet")
+        return read_table(spark, folder, name)
 
-    return materialize_result(spark, through_all_stages)
+    docs = written(kept_documents(spark, sf_dir), "documents")
+    written(fill_sequences(docs, written(pack(spark, docs, sf_dir), "pieces"), Tokenizer(spark)), "sequences")
