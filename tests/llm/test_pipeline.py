@@ -1,10 +1,12 @@
+import os
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from skylag.session import materialize
-from tests.llm.corpus import documents, edited, numbered, odd_rows, prose
+from tests.llm.corpus import documents, edited, numbered, odd_rows, prose, stored
 
 ITEM = prose("item", 30)
 
@@ -51,5 +53,19 @@ def test_later_stages_take_the_odd_rows_that_the_first_would_have_removed(spark,
     assert kept + Counter(gone) == Counter(row[0] for row in odd_rows())
 
 
+def test_the_written_sequences_decode_to_the_kept_texts(spark, tmp_path):
+    bodies = [prose(seed, 100 + seed) for seed in range(12)]
+    folder = data_folder(spark, tmp_path, numbered(f"All rights reserved\n{body}" for body in (*bodies, bodies[0])))
+    corpus_pipeline.write_training_set(spark, folder, f"{tmp_path}/out")
+    vocabulary = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    decoded = [
+        piece
+        for row in stored(tmp_path / "out", "sequences")
+        for piece in zip(row["doc_ids"], vocabulary.decode(row["tokens"], False).split("<|endoftext|>"))
+    ]
+    kept = [(row["doc_id"], row["text"]) for row in stored(tmp_path / "out", "documents")]
+    assert sorted(decoded) == sorted(kept) == list(enumerate(bodies))
+
+
 def test_an_empty_corpus_goes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []
