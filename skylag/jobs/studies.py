@@ -86,8 +86,8 @@ def train_with_gaps(
     registry = ModelRegistry(matrix.sparkSession, model_folder)
     registry.register(name, fitted, run_date, errors)
     model = registry.load(name)
-    both = model.predict(impute(model.predict(rows), model.means), "filled_prediction")
-    return both.withColumnRenamed("n_imputed", "n_missing")
+    both = model.predict(impute(model.predict(rows, "with_gaps"), model.means), "filled_prediction")
+    return both.withColumnsRenamed({"with_gaps": "prediction", "n_imputed": "n_missing"})
 
 
 def top_features(matrix: DataFrame, features: Sequence[str], n: int = 10) -> DataFrame:

@@ -60,3 +60,14 @@ def test_a_dataset_saved_as_csv_trains_the_same_model(spark, small_data, store,
     direct, from_csv = (spark.read.parquet(run(*training, *source)) for source in ([], ["--dataset", saved]))
     expected = pytest.approx(column_of(direct, "prediction", "ingest_seq"), rel=1e-3, abs=0.1)
     assert column_of(from_csv, "prediction", "ingest_seq") == expected
+
+
+def test_a_store_is_set_up_from_the_feeds_and_then_consulted(spark, small_data, store, capsys):
+    def run(*arguments):
+        main([*arguments, "--data", small_data, "--store", store, "--run-time", "2026-01-11T06:00"])
+        return capsys.readouterr().out
+
+    assert "board_rank" in run("cold-start", "--start", "2025-01-11", "--end", "2026-01-07")
+    assert "weather_minutes" in run("weather-impact", "--horizon-hours", "24")
+    one_day = run("read", "weather", "--since", "2026-01-07", "--before", "2026-01-08")
+    assert "2026-01-07" in one_day and "2026-01-06" not in one_day
