@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from skylag.operators.joins import lookup
 
 ROW_KEY = ("doc_id", "row_hash")
+HASHED_PARTITION_BYTES = 128 << 20
 
 
 def whole_text() -> Column:
@@ -27,11 +28,14 @@ def keyed(docs: DataFrame, *columns: Column | str, by: Sequence[str] = ()) -> Da
 
 
 def join_by_row(rows: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
-    """Join on ``ROW_KEY``, of which ``results`` holds each once at most.
+    """Join on ``ROW_KEY``, of which ``results`` holds each once, or a few times, at most.
 
-    Results grow with the corpus, so they are never broadcast. Being narrow, they are hashed, and no text is sorted.
+    Results grow with the corpus, so they are never broadcast. They are hashed, so that no text is sorted, if the size
+    of the corpus's files shows that a partition is small. A hash table cannot spill, so otherwise the sides are merged.
     """
-    return lookup(rows, results.hint("shuffle_hash"), ROW_KEY, how, match_nulls=True)
+    n_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    is_small = n_bytes <= HASHED_PARTITION_BYTES * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lookup(rows, results.hint("shuffle_hash" if is_small else "merge"), ROW_KEY, how, match_nulls=True)
 
 
 def attach(docs: DataFrame, results: DataFrame, by: Sequence[str] = ()) -> DataFrame:

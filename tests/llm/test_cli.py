@@ -61,3 +61,13 @@ def test_the_line_index_lasts_between_calls_and_no_output_is_overwritten(spark,
     assert texts(run("lines-batch", "tuesday", "second", *options, 2)) == ["second"]
     with pytest.raises(AnalysisException, match="already exists"):
         run("lines-batch", "tuesday", "first", *options, 2)
+
+
+def test_loops_are_cut_texts_survive_encoding_and_negatives_are_mined(spark, tmp_path, run):
+    documents(spark, numbered(["Go on" + " and on" * 9])).write.parquet(f"{tmp_path}/in")
+    run("loops", "in", "short")
+    assert "text" not in run("encode", "short", "ids")[0]
+    assert texts(run("decode", "ids", "back")) == ["Go on and"]
+    rows = [(0, [1.0], "a"), (1, [1.0], "a"), (2, [0.5], "b")]
+    spark.createDataFrame(rows, "vec_id int, embedding array<float>, label string").write.parquet(f"{tmp_path}/vectors")
+    assert [row["negative_id"] for row in run("negatives", "vectors", "triples", "--anchors", "vec_id = 0")] == [2]
