@@ -36,7 +36,8 @@ class _Layout:
 
     def __init__(self, random: Random):
         self._random, self._content = random, []
-        self._semantic, self._named = random.choice(((0.9, 0.8), (0.9, 1), (0.9, 0.2), (0, 1), (0.3, 0.6), (0, 0), (0, 0)))
+        styles = ((0.9, 0.8), (0.9, 1), (0.9, 0.2), (0, 1), (0.3, 0.6), (0, 0), (0, 0))
+        self._semantic, self._named = random.choice(styles)
         self._has_classes, self._writes_in_boxes = self._chance(0.6), self._chance(0.1)
 
     def page(self) -> tuple[str, str]:
