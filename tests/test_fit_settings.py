@@ -16,7 +16,8 @@ def test_the_known_weather_reaches_the_learners_unrounded(spark, make_inputs):
     inputs = make_inputs(flights=flights, weather=weather)
     with recorded_fits() as fits:
         experiments.point_in_time_training(spark, inputs.folder)
-    assert [{row["features"][0] for row in rows.collect()} for _, rows in fits] == [{3.2, 3.4}] * 2
+    # One boosted fit, and the forest's two groves.
+    assert [{row["features"][0] for row in rows.collect()} for _, rows in fits] == [{3.2, 3.4}] * 3
 
 
 def settings_of(fits):
