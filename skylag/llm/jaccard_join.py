@@ -4,7 +4,9 @@
 2. Chosen-path runs split the sets into buckets, on min-hashes alone (:mod:`~skylag.llm.chosen_path`).
 3. Each bucket is compared by brute force, on sketches first and then exactly (:mod:`~skylag.llm.tiles`). Shingles are
    computed anew for the sets that get this far, and are never stored for the others.
-4. The links are joined up into classes.
+4. In a large bucket, each set is first measured against a pivot. The links that follow from that alone are counted
+   without comparing their pairs (:mod:`~skylag.llm.rings`).
+5. The links are joined up into classes.
 """
 
 from __future__ import annotations
@@ -20,8 +22,9 @@ from skylag.llm.arrays import as_lists, as_structs, in_chunks, mixed
 from skylag.llm.chosen_path import N_TOKENS, leaf_buckets
 from skylag.llm.components import connected_components
 from skylag.llm.documents import ROW_KEY, attach, join_by_row, keep_once, keyed
+from skylag.llm.rings import OUTSIDE, links_within_rings, place_in_rings
 from skylag.llm.shingles import shingle_sets
-from skylag.llm.tiles import deal_tiles, verify, with_candidates
+from skylag.llm.tiles import bucket_members, deal_tiles, deal_tiles_by_ring, verify, with_candidates
 from skylag.operators.joins import lookup
 from skylag.session import materialize, materialize_result, release_shuffle_files
 
@@ -32,8 +35,9 @@ class JaccardJoin:
 
     Every link is verified exactly. One at the very threshold is found with a probability of at least ``recall``, and
     closer ones far more surely. Words are separated by ASCII white space; ``normalize`` also disregards case and
-    punctuation. Buckets of up to ``bucket_limit`` sets are split no further. A group of different texts that are all
-    alike costs work in the square of its size, which is spread over tiles of ``block_sets`` a side.
+    punctuation. Buckets of up to ``bucket_limit`` sets are split no further. Texts that are all close to one template
+    cost work in proportion to their number. Pairs that the template does not prove linked are compared, in tiles of
+    ``block_sets`` a side.
 
     A text of fewer words than a shingle has one shingle of all of them, so null, empty and blank texts are copies of
     each other. Texts of any length are taken whole. A repeated row is one more copy. An empty table gives an empty
@@ -71,14 +75,33 @@ class JaccardJoin:
             profiles = materialize(profiled.select(*ROW_KEY, "profile.*"))
             sets = materialize(_distinct_sets(profiles))
             buckets = materialize(leaf_buckets(sets, self.threshold, self.recall, self.bucket_limit, self.seed))
-            tiles = materialize(with_candidates(deal_tiles(buckets, sets, self.block_sets), self.threshold))
-            release_shuffle_files(spark)
-            links = materialize(verify(tiles.join(self._shingles_for(tiles, sets, docs), "set_id"), self.threshold))
+            links = materialize(self._links(materialize(bucket_members(buckets, sets)), sets, docs))
             release_shuffle_files(spark)
             return _classes_of_rows(profiles, sets, links)
 
         return materialize_result(spark, classes)
 
+    def _links(self, members: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+        """(``set_id``, ``root``, ``n_links``), whose counts add up over the rows of a set."""
+        crowded, sparse = members.where(F.col("n") > self.block_sets), members.where(F.col("n") <= self.block_sets)
+        tiles = materialize(with_candidates(deal_tiles(sparse), self.threshold))
+        release_shuffle_files(docs.sparkSession)
+        shingles = self._shingles_for(tiles.select("set_id").union(crowded.select("set_id")), sets, docs)
+        if crowded.isEmpty():
+            return verify(tiles.join(shingles, "set_id"), self.threshold)
+
+        shingles = materialize(shingles)
+        homes = crowded.groupBy("bucket", "home").count()
+        usual_homes = homes.groupBy("bucket").agg(F.max(F.struct("count", "home"))["home"].alias("home"))
+        usual = materialize(lookup(crowded, materialize(usual_homes), ["bucket", "home"], "left_semi"))
+        rings = materialize(place_in_rings(usual.where("home = bucket").join(shingles, "set_id"), self.threshold))
+        # Sets that have their home in the same other bucket have all met there.
+        visitors = usual.where("home != bucket").selectExpr("bucket", "set_id", "0 AS ring")
+        placed = crowded.join(rings.drop("copies").union(visitors), ["bucket", "set_id"], "left")
+        undecided = deal_tiles_by_ring(materialize(placed.fillna({"ring": OUTSIDE})), self.block_sets)
+        tiles = tiles.union(with_candidates(undecided, self.threshold))
+        return verify(tiles.join(shingles, "set_id"), self.threshold).union(links_within_rings(rings))
+
     def _profile(self, text: Column) -> Column:
         """The shingle set's 128-bit ``digest``, its ``size``, its min-hash ``tokens`` and one bit of each."""
         size, normalize = self.shingle_words, self.normalize
@@ -106,8 +129,8 @@ class JaccardJoin:
 
         return profile(text.cast("binary"))
 
-    def _shingles_for(self, tiles: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-        """``copies`` and ``shingles`` of the sets in ``tiles``, each from the text of its first document."""
+    def _shingles_for(self, set_ids: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+        """``copies`` and ``shingles`` of the sets in ``set_ids``, each from the text of its first document."""
         size, normalize = self.shingle_words, self.normalize
 
         @F.arrow_udf("array<bigint>")
@@ -115,7 +138,7 @@ class JaccardJoin:
             chunks = (shingle_sets(chunk, size, normalize) for chunk in in_chunks(texts))
             return pa.concat_arrays([as_lists(offsets, values.view(np.int64)) for values, offsets in chunks])
 
-        wanted = materialize(sets.join(tiles, "set_id", "left_semi").select("set_id", "copies", "first.*"))
+        wanted = materialize(sets.join(set_ids, "set_id", "left_semi").select("set_id", "copies", "first.*"))
         texts = join_by_row(keyed(docs), wanted, "inner").dropDuplicates(["set_id"])
         return texts.select("set_id", "copies", shingles(F.col("text").cast("binary")).alias("shingles"))
 

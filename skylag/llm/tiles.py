@@ -1,7 +1,8 @@
 """Comparing all sets of a bucket with each other, in tiles of bounded size and without listing pairs.
 
 A bucket is dealt into blocks, and a tile holds one block or two. Two sets can share many buckets, but only the first of
-them, largest first, compares the pair. So tiles can report counts per set, and these add up exactly.
+them, largest first, compares the pair. So tiles can report counts per set, and these add up exactly. They
+leave out the pairs that are counted by their rings (:mod:`~skylag.llm.rings`).
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from skylag.llm.arrays import flattened, in_blocks, starts_run
 from skylag.llm.chosen_path import N_TOKENS
+from skylag.llm.rings import OUTSIDE, RINGS, totals_up_to_each_ring
 from skylag.operators.joins import lookup
 
 BLOCK_SHINGLES = 1 << 20
@@ -24,24 +26,58 @@ _MATRIX_CELLS = 1 << 22
 _BYTES_AT_ONCE = 1 << 22
 
 
-def deal_tiles(buckets: DataFrame, sets: DataFrame, block_sets: int) -> DataFrame:
-    """A row for each set in each of its tiles, with its ``sketch`` and the ``earlier`` buckets that it is in."""
-    n_blocks = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("size") / BLOCK_SHINGLES)).cast("int")
-    measured = buckets.groupBy("bucket").agg(F.count("*").alias("n"), n_blocks.alias("n_blocks"))
-    largest_first = F.sort_array(F.collect_list(F.struct("n", "bucket", "n_blocks")), asc=False).alias("buckets")
+def bucket_members(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+    """A row for each set in each of its buckets, with its ``size``, its ``sketch`` and its ``earlier`` buckets.
+
+    ``n`` and ``n_shingles`` are the bucket's totals, and ``home`` is the set's first bucket.
+    """
+    measured = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("size").alias("n_shingles"))
+    largest_first = F.sort_array(F.collect_list(F.struct("n", "bucket", "n_shingles")), asc=False).alias("buckets")
     by_set = lookup(buckets, measured, ["bucket"]).groupBy("set_id").agg(largest_first)
     return (
-        by_set.join(sets.select("set_id", "sketch"), "set_id")
+        by_set.join(sets.select("set_id", "size", "sketch"), "set_id")
         .select("*", F.col("buckets.bucket").alias("names"), F.posexplode("buckets").alias("rank", "own"))
-        .withColumn("block", F.pmod(F.hash("set_id"), "own.n_blocks"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("own.n_blocks") - 1)))
-        .select(
-            F.xxhash64("own.bucket", F.least("block", "facing"), F.greatest("block", "facing")).alias("tile"),
-            F.signum(F.col("block") - F.col("facing")).cast("byte").alias("side"),
-            "set_id",
-            "sketch",
-            F.slice("names", 1, F.col("rank")).alias("earlier"),
-        )
+        .selectExpr("own.*", "set_id", "size", "sketch", "slice(names, 1, rank) AS earlier", "names[0] AS home")
+    )
+
+
+def deal_tiles(members: DataFrame) -> DataFrame:
+    """A row for each set in each of its tiles, for buckets of so few sets that only long texts make several blocks."""
+    n_blocks = F.ceil(F.col("n_shingles") / BLOCK_SHINGLES)
+    dealt = members.withColumns({"ring": F.lit(OUTSIDE), "block": F.pmod(F.xxhash64("set_id"), n_blocks)})
+    return _facing_blocks(dealt, F.lit(0), n_blocks - 1)
+
+
+def deal_tiles_by_ring(members: DataFrame, block_sets: int) -> DataFrame:
+    """Like :func:`deal_tiles` for buckets of any size, but without the tiles of which ``ring`` settles every pair.
+
+    The rings of a bucket are laid end to end, innermost first, and a set takes a hashed place within its own. Blocks
+    are equal stretches of that line, so each need face only the blocks from the first ring that is out of its reach.
+    """
+    weighed = members.withColumn("weight", F.greatest("size", F.lit(BLOCK_SHINGLES // block_sets)))
+    lines = (
+        weighed.groupBy("bucket")
+        .agg(totals_up_to_each_ring("weight").alias("ends"), F.sum("weight").alias("total"))
+        .withColumn("width", F.ceil(F.col("total") / F.ceil(F.col("total") / BLOCK_SHINGLES)))
+    )
+    dealt = (
+        lookup(members, lines, ["bucket"])
+        .withColumn("start", F.expr("coalesce(get(ends, ring - 1), 0)"))
+        .withColumn("block", F.expr("(start + pmod(xxhash64(set_id), ends[ring] - start)) div width"))
+        .withColumn("outermost", F.expr("size(filter(ends, edge -> edge < least((block + 1) * width, total)))"))
+        .withColumn("reach", F.expr(f"coalesce(get(ends, {RINGS} - outermost), 0)"))
+    )
+    return _facing_blocks(dealt.where("reach < total"), F.expr("reach div width"), F.expr("(total - 1) div width"))
+
+
+def _facing_blocks(dealt: DataFrame, first: Column, last: Column) -> DataFrame:
+    return dealt.withColumn("facing", F.explode(F.sequence(first, last))).select(
+        F.xxhash64("bucket", F.least("block", "facing"), F.greatest("block", "facing")).alias("tile"),
+        F.signum(F.col("block") - F.col("facing")).cast("byte").alias("side"),
+        "set_id",
+        "sketch",
+        "earlier",
+        "ring",
     )
 
 
@@ -81,17 +117,18 @@ def _by_tile(tiles: DataFrame) -> DataFrame:
 
 
 def _candidate_pairs(rows: pa.Table, threshold: float) -> Iterator[tuple[slice, np.ndarray]]:
-    """Each tile's rows, and which of them face each other, have close sketches and share no earlier bucket."""
+    """Each tile's rows, and which of them face each other, have close sketches and are counted nowhere else."""
     # A pair at the threshold exceeds this distance, five standard deviations above its mean, once in a million.
     differing = (1 - threshold) / 2
     max_distance = math.ceil(N_TOKENS * differing + 5 * math.sqrt(N_TOKENS * differing * (1 - differing)))
     sketches = flattened(rows["sketch"])[0].view(np.uint64).reshape(len(rows), -1).T
     earlier, offsets = flattened(rows["earlier"])
-    sides = rows["side"].to_numpy()
+    sides, rings = rows["side"].to_numpy(), rows["ring"].to_numpy()
     for start, end in pairwise([*np.flatnonzero(starts_run(rows["tile"].to_numpy())).tolist(), len(rows)]):
         tile = slice(start, end)
         distances = sum(np.bitwise_count(bits[tile, None] ^ bits[tile]) for bits in sketches)
         pairs = (distances <= max_distance) & (sides[tile, None] == -sides[tile])
+        pairs &= rings[tile, None] > RINGS - rings[tile]
         np.fill_diagonal(pairs, False)
         if offsets[end] > offsets[start] and pairs.any():
             pairs &= _overlaps(earlier, offsets[start : end + 1]) == 0

@@ -5,7 +5,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from skylag.llm import queries
+from skylag.llm import jaccard_join, queries
 from skylag.llm.arrays import in_blocks
 from skylag.llm.chosen_path import runs_for_recall
 from skylag.llm.components import connected_components
@@ -55,6 +55,31 @@ def test_dense_groups_and_shared_passages_are_split_and_tiled_without_losing_a_l
     assert classes_of(collected(join.with_classes(documents(spark, rows)))) == by_brute_force(rows)
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.7])
+def test_copies_at_every_distance_from_two_close_templates_keep_their_exact_links(spark, threshold):
+    templates = [prose("template", 300), edited(prose("template", 300), 90)]
+    texts = [edited(templates[seed % 3 == 0], 25 + seed, seed) + " more" * (seed % 4) for seed in range(260)]
+    rows = numbered([*texts, *texts[::7], templates[0]])
+    join = JaccardJoin(threshold, bucket_limit=16, block_sets=16)
+    assert classes_of(collected(join.with_classes(documents(spark, rows)))) == by_brute_force(rows, threshold)
+
+
+def test_tile_rows_grow_in_proportion_to_a_group_of_near_copies(spark, monkeypatch):
+    tile_rows, sift, template = Counter(), jaccard_join.with_candidates, prose("template", 150)
+
+    def counted(tiles, threshold):
+        tile_rows[n] += tiles.count()
+        return sift(tiles, threshold)
+
+    monkeypatch.setattr(jaccard_join, "with_candidates", counted)
+    for n in (1000, 4000):
+        texts = [*(f"{template} page {number}" for number in range(n)), f"{template} {prose('stray', 40)}"]
+        join = JaccardJoin(bucket_limit=32, block_sets=32)
+        found = classes_of(collected(join.with_classes(documents(spark, numbered(texts)))))
+        assert found == Counter([*((number, 0, n - 1, n) for number in range(n)), (n, n, 0, 1)])
+    assert tile_rows[4000] <= min(5 * tile_rows[1000], 4 * 4000)
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = [*numbered(TEXTS), *odd_rows(), (9004, prose("repeated", 120), "de", "web")]
     kept = collected(JaccardJoin().deduplicate(documents(spark, rows)))
