@@ -96,12 +96,29 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def zoneless(rows: DataFrame) -> DataFrame:
     """``rows`` as they are written to Parquet: with timestamps in zoneless UTC microseconds, like the inputs.
 
-    Spark's default, INT96, is slower. Spark skips no row groups by either, so tables prune by their period folders.
+    Spark's default, INT96, is slower. It skips no row groups by either; see :func:`with_skippable_times`.
     """
     times = [name for name, data_type in rows.dtypes if data_type == "timestamp"]
     return rows.withColumns({name: F.expr(f"CAST(`{name}` AS timestamp_ntz)") for name in times})
 
 
+def with_skippable_times(rows: DataFrame) -> DataFrame:
+    """``rows`` as they are written to Parquet that is later filtered by time.
+
+    Spark skips row groups and pages only by timestamps that are stored as UTC instants. That form is a setting of the
+    session, so the rows move to a copy of theirs, and what the caller writes meanwhile keeps the caller's form.
+    """
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    rows.createTempView(view)
+    try:
+        writing = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        writing.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        writing.conf.set("spark.sql.parquet.datetimeRebaseModeInWrite", "CORRECTED")
+        return writing.table(view)
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a scan of the result.
 

@@ -19,7 +19,7 @@ from skylag.functions.times import as_utc, instant
 from skylag.operators.columns import conform, union_all
 from skylag.operators.dedup import last_per_key, winner_per_key
 from skylag.operators.joins import lookup, without_keys
-from skylag.session import materialize, prepare_session, summary_frame, zoneless
+from skylag.session import materialize, prepare_session, summary_frame, with_skippable_times
 from skylag.sources.journal import Journal, attempt_name
 
 DAILY, MONTHLY = "yyyy-MM-dd", "yyyy-MM"
@@ -98,7 +98,11 @@ class KeyedTable:
         return not self._state().folders
 
     def read(self) -> DataFrame:
-        """All rows. Later writes do not change a DataFrame that was read before them."""
+        """All rows. Later writes do not change a DataFrame that was read before them.
+
+        A filter on the event time skips the rows of other periods by their files' footers, and within a file by its
+        pages, which are in order of time. :meth:`read_between` does not even list those files.
+        """
         return self._read_folders(self._state().names())
 
     def read_between(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
@@ -265,7 +269,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, state: _State, gather: bool = False) -> dict[str, list[str]]:
         attempt = attempt_name(state.commit + 1)
-        rows = zoneless(rows.withColumn("period", self._period()))
+        rows = with_skippable_times(rows).withColumn("period", self._period())
         if gather or self.spec.event_time is not None:
             # Instead of a small file per task and period, a quiet period gets one file and a busy one is split.
             rows = rows.hint("rebalance", "period")

@@ -8,6 +8,7 @@ import pytest
 
 from skylag.errors import ConcurrentWriteError, NoDataError
 from skylag.files import Folder
+from skylag.session import zoneless
 from skylag.sources import exports, keyed_table
 from skylag.sources.journal import Journal
 from skylag.sources.keyed_table import DAILY, MONTHLY, KeyedTable, TableSpec, load_outcome
@@ -115,6 +116,18 @@ def test_a_range_read_equals_a_filter_on_the_whole_table(spark, store, batch, pe
         KeyedTable(spark, store, replace(SPEC, event_time=None)).read_between(MONDAY)
 
 
+def test_time_filters_are_exact_over_zoneless_files_and_far_years(spark, table, batch, monkeypatch):
+    form = spark.conf.get("spark.sql.parquet.outputTimestampType")
+    with monkeypatch.context() as patch:
+        patch.setattr(keyed_table, "with_skippable_times", zoneless)
+        table.append(batch(("zoneless", MONDAY, 1)))
+    notes = "VALUES ('far', TIMESTAMP '1000-01-01', 1), ('near', TIMESTAMP '2026-01-05', 1) t(id, time, run)"
+    table.append(spark.sql(notes))
+    assert rows_of(table.read().where("time >= '2026-01-05'"), "id") == [("near",), ("zoneless",)]
+    assert rows_of(table.read().where("time = '1000-01-01'"), "id") == [("far",)]
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == form
+
+
 def test_a_writer_removes_only_the_superseded_folders_that_it_wrote(spark, store, table, batch, monkeypatch):
     monkeypatch.setattr(keyed_table, "READABLE_COMMITS", 2)
     KeyedTable(spark, store, SPEC).upsert(batch(("a", MONDAY, 0)))

@@ -135,6 +135,15 @@ def test_a_day_of_a_years_table_scans_one_day(spark, store):
     table = KeyedTable(spark, store, FLIGHTS).adopt(year)
     day = (datetime(1970, 6, 1), datetime(1970, 6, 2))
     assert rows_moved(spark, lambda: table.read_between(*day).collect()) == (100, 0)
+    filtered = table.read().where("dep_time_sched >= '1970-06-01' AND dep_time_sched < '1970-06-02'")
+    assert rows_moved(spark, filtered.collect) == (100, 0)
+
+
+def test_an_hour_of_a_busy_day_scans_only_its_pages(spark, store):
+    day = spark.range(172_800).selectExpr("string(id) AS flight_iata", "timestamp_millis(id * 500) AS dep_time_sched")
+    hour = KeyedTable(spark, store, FLIGHTS).adopt(day).read().where("dep_time_sched < '1970-01-01 01:00'")
+    scanned, _ = rows_moved(spark, hour.collect)
+    assert hour.count() == 7200 and scanned < 172_800 / 4
 
 
 def test_a_first_upsert_scans_and_writes_the_history_once_and_aggregates_nothing(spark, tmp_path, store):
