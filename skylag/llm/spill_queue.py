@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 import uuid
 from collections import defaultdict
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 
 
@@ -15,6 +17,8 @@ class SpillFolder:
 
     def __init__(self, uri: str, page_tuples: int):
         self.uri, self.page_tuples, self.n_written = re.sub("^s3[an]:", "s3:", uri), page_tuples, 0
+        # A row that carries its own symbols is about eight times as large as a bare tuple.
+        self.page_rows = max(page_tuples // 8, 4)
 
     def write(self, values: np.ndarray) -> str:
         files, folder = fs.FileSystem.from_uri(self.uri)
@@ -32,6 +36,11 @@ class SpillFolder:
         files.delete_file(path)
         return values
 
+    def store(self, rows: pa.RecordBatch) -> Callable[[], pa.RecordBatch]:
+        """Write ``rows``, and return the function that takes them back."""
+        path, schema = self.write(np.frombuffer(rows.serialize(), np.int64)), rows.schema
+        return lambda: pa.ipc.read_record_batch(pa.py_buffer(self.take(path)), schema)
+
 
 class SuffixQueue:
     """Tuples (position, common prefix) under the priorities ``0 .. size - 1``, each pushed before it is popped.

@@ -38,7 +38,7 @@ from skylag.llm.arrays import (
     starts_run,
 )
 from skylag.llm.documents import ROW_KEY, attach, join_by_row, keyed, let, whole_text
-from skylag.llm.induced_sorting import descending_suffixes
+from skylag.llm.paged_sorting import paged_suffixes
 from skylag.llm.shingles import hash_words
 from skylag.llm.spill_queue import SpillFolder
 from skylag.operators.columns import union_all
@@ -70,7 +70,8 @@ def dedup_substrings(
     to be removed. Words are compared by 16-bit hashes, so one in 65,536 passages that differ in one word counts too.
 
     A shard of any size streams through its task in blocks of about ``block_bytes``. A queue keeps ``page_tuples`` in
-    memory and spills the rest to the shared folder, which PyArrow must be able to reach.
+    memory and spills the rest to the shared folder, which PyArrow must be able to reach. A block of more than eight
+    such pages is sorted wholly on disk, to the same result; only its bytes and a flag for each then stay in memory.
 
     A null text is empty. Texts of any length are taken whole. A repeated row is another occurrence. An empty table
     gives an empty table. Other columns pass through, except those named like the added ones, which are replaced.
@@ -141,7 +142,7 @@ def find_repeats(
     text = np.append(np.insert(data.astype(np.int16) + 2, offsets[1:], 1), np.int16(0))
     repeated = np.append(np.repeat(is_copied, lengths + 1), False)
     previous, has_owners = [0], (owners != _ANY_TEXT).any()
-    for positions, common in descending_suffixes(text, folder):
+    for positions, common in paged_suffixes([text], len(text), folder):
         alike = np.flatnonzero(common >= min_bytes)
         pairs = np.stack([positions[alike], np.concatenate([previous, positions])[alike]])
         if has_owners:
