@@ -105,7 +105,7 @@ def run_track_dataset(inputs: Inputs, args: Arguments) -> DataFrame:
 
 def run_track_training(inputs: Inputs, args: Arguments) -> DataFrame:
     """Train and register a model of flight-time deviation."""
-    dataset = read_track_dataset_csv(inputs.spark, args.dataset) if args.dataset else run_track_dataset(inputs, args)
+    dataset = _given_or_built_dataset(inputs, args)
     models, learner = f"{args.store}/models", track_models.track_learner(args.kind, args.depth)
     return track_models.train_track_model(dataset, models, args.run_time.date(), learner, args.test_share, args.seed)
 
@@ -115,6 +115,11 @@ def run_depth_study(inputs: Inputs, args: Arguments) -> DataFrame:
     return track_studies.forest_depth_study(run_track_dataset(inputs, args), args.store, args.depths, args.trees)
 
 
+def run_variable_importance(inputs: Inputs, args: Arguments) -> DataFrame:
+    """Rank the weather variables by how much the latest track model needs them on the tracks that it held out."""
+    return track_studies.variable_importance(_given_or_built_dataset(inputs, args), f"{args.store}/models")
+
+
 def run_early_stop_report(inputs: Inputs, args: Arguments) -> DataFrame:
     """Show the validation curve of the latest boosted track model, and where it stopped."""
     return track_studies.early_stop_report(inputs.spark, f"{args.store}/models")
@@ -172,6 +177,10 @@ def run_compaction(inputs: Inputs, args: Arguments) -> None:
             print(folder)
 
 
+def _given_or_built_dataset(inputs: Inputs, args: Arguments) -> DataFrame:
+    return read_track_dataset_csv(inputs.spark, args.dataset) if args.dataset else run_track_dataset(inputs, args)
+
+
 def _cycle(inputs: Inputs, args: Arguments) -> daily.DailyCycle:
     return daily.DailyCycle(inputs, args.store, args.hubs, args.home, model_name=args.model, keeps_gaps=args.keep_gaps)
 
@@ -236,16 +245,17 @@ def build_parser() -> argparse.ArgumentParser:
     for options in (training, workflow):
         options.add_argument("--kind", choices=list(track_models.TRACK_LEARNERS), default="forest")
         options.add_argument("--depth", type=int, help="of the trees; default: 10 for a forest, 7 for boosting")
-    study = command("forest-depths", run_depth_study)
+    study, ranking = command("forest-depths", run_depth_study), command("track-importance", run_variable_importance)
+    ranking.add_argument("--dataset", help="the CSV files that the model was trained on, if it was")
     study.add_argument("--depths", type=int, nargs="+", default=track_studies.STUDIED_DEPTHS)
     study.add_argument("--trees", type=int, default=track_models.TRACK_LEARNERS["forest"].trees)
-    for options in (training, workflow, dataset, study):
+    for options in (training, workflow, dataset, study, ranking):
         options.add_argument("--variables", nargs="+", default=TRACK_WEATHER_VARIABLES, metavar="NAME")
         options.add_argument("--baseline-flights", type=int, default=BASELINE_FLIGHTS)
     training.add_argument("--dataset", help="CSV files to train on instead of building the dataset")
-    training.add_argument("--test-share", type=float, default=0.2)
+    training.add_argument("--test-share", type=float, default=track_models.TEST_SHARE)
     training.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    for options in (training, dataset, study):
+    for options in (training, dataset, study, ranking):
         options.add_argument("--airports", nargs="+", metavar="ICAO", help="default: all with scheduled service")
         options.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
         options.add_argument("--departures-only", action="store_true", help="leave out sightings of arrivals")

@@ -11,7 +11,7 @@ from skylag.plans import tracks
 from skylag.plans.dashboard import destination_report
 from skylag.queries.feeds import airport_selection, scenario_load, track_weather_hours
 from skylag.queries.settings import RUN_DATE, RUN_TIME
-from skylag.session import new_workspace
+from skylag.session import materialize, new_workspace
 from skylag.sources.exports import export_csv
 from skylag.sources.inputs import Inputs
 from skylag.sources.landing import read_track_dataset_csv
@@ -84,6 +84,13 @@ def track_boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_studies.early_stop_report(spark, model_folder)
 
 
+def track_variable_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the linear track model's held-out error rises without each weather variable at each end, ranked."""
+    dataset, model_folder = materialize(track_dataset(spark, data_dir)), new_workspace(spark, "models")
+    track_models.train_track_model(dataset, model_folder, RUN_DATE, "linear")
+    return track_studies.variable_importance(dataset, model_folder)
+
+
 def scenario_weather_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid what-if flight with the 60 weather snapshots that it is scored on."""
     return tracks.scenario_snapshots(scenario_load(spark, data_dir), track_weather_hours(spark, data_dir))
