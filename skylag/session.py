@@ -42,9 +42,12 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A stream's batch generates more than the default of 100 classes, and would compile them all anew each time.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Streams and table writes run in copies of the session. Isolated, each copy would compile its classes anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scratch_paths: ContextVar[list[str] | None] = ContextVar("scratch_paths", default=None)
 
@@ -143,6 +146,24 @@ def release_shuffle_files(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
+@contextmanager
+def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Inside, Spark frees an action's shuffle files when the action ends, and not at some later garbage collection.
+
+    A chain of materialized steps then needs the disk of its largest step instead of that of all. It applies to all
+    writes, and to the other actions of DataFrames that the session makes meanwhile. Results do not change. A session
+    that sets ``SHUFFLE_CLEANUP`` itself keeps its choice.
+    """
+    is_unset = spark.conf.get(SHUFFLE_CLEANUP, None) is None
+    if is_unset:
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the scratch folders that were made inside, such as materialized copies, and nothing else.
