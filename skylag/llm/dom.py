@@ -14,9 +14,9 @@ from skylag.llm.tree_model import Forest
 
 # Block elements by the role that the model knows them under. All other elements run on within a block.
 ROLES = {
-    "text": "", "page": "", "p": "p", "h1": "h1", "heading": "h2 h3 h4 h5 h6", "list": "ul ol dl", "item": "li dt dd",
-    "quote": "blockquote pre", "table": "table thead tbody tfoot tr", "cell": "td th caption",
-    "figure": "figure figcaption", "div": "div center details summary hgroup hr", "section": "section",
+    "text": "", "page": "", "p": "p", "h1": "h1", "heading": "h2 h3 h4 h5 h6 summary", "list": "ul ol dl",
+    "item": "li dt dd", "quote": "blockquote pre", "table": "table thead tbody tfoot tr", "cell": "td th caption",
+    "figure": "figure figcaption", "div": "div center hgroup hr", "section": "section details",
     "article": "article", "main": "main", "nav": "nav menu", "header": "header", "footer": "footer address",
     "aside": "aside dialog", "form": "form fieldset",
 }
@@ -51,6 +51,7 @@ CUES = {
 _ROLE_OF = {tag: number for number, tags in enumerate(ROLES.values()) for tag in tags.split()}
 _CUE_OF = {word: 1 << number for number, words in enumerate(CUES.values()) for word in words.split()}
 _FRINGE_CUES = sum(1 << number for number, part in enumerate(CUES) if part not in ("content", "vague"))
+_COMMENT_CUE = _CUE_OF["comment"]
 # A cue of at least this many letters also counts at either end of a longer word, as in "commentlist".
 _STEM_LETTERS = 6
 _TEXT, _PAGE = 0, 1
@@ -94,12 +95,17 @@ class Pages:
         numbers = np.arange(len(self.page))
         parent = np.where(self._parent < 0, numbers, self._parent)
         role = {name: self._role == number for number, name in enumerate(ROLES)}
-        cues = [self._cues >> number & 1 for number in range(len(CUES))]
+        is_box = role["div"] | role["section"] | role["article"] | role["list"]
+        # A box that holds nothing but comments and their heading counts as named after them.
+        in_comment = self._count_above(self._cues & _COMMENT_CUE > 0) > 0
+        holds_more = self.sum_below(role["h1"] | role["text"] & ~in_comment & ~role["heading"][parent]) > 0
+        names = self._cues | _COMMENT_CUE * (is_box & ~in_comment & ~holds_more & (self.sum_below(in_comment) > 0))
+        cues, is_comment = [names >> number & 1 for number in range(len(CUES))], names & _COMMENT_CUE > 0
         chars = self.sum_below(self._chars)
         link_density = self.sum_below(self._linked) / np.maximum(chars, 1)
 
         # Prose is text outside links. It counts for less under each ancestor that is marked as part of the fringe.
-        is_fringe = np.any([role[name] for name in FRINGE_ROLES], axis=0) | (self._cues & _FRINGE_CUES > 0)
+        is_fringe = np.any([role[name] for name in FRINGE_ROLES], axis=0) | (names & _FRINGE_CUES > 0)
         fringes = self._count_above(is_fringe)
         prose = (self._chars - self._linked) * 64 ** np.maximum(3 - fringes, 0)
         prose_share = self._share_of_page(prose)
@@ -108,7 +114,6 @@ class Pages:
         headline = np.maximum.reduceat(numbers * is_headline, self._roots)[self.page]
         is_densest = self._is_best_of_page(np.bincount(parent[parent], prose, len(prose)))
         holds_densest = self.sum_below(is_densest) > 0
-        is_box = role["div"] | role["section"] | role["article"] | role["list"]
         # Comments and teasers come as siblings with one name and one build.
         build = (self._name * 1021 + self.sum_below(self._role**2)) % (1 << 24)
         _, kind, twins = np.unique(parent << 24 | build, return_inverse=True, return_counts=True)
@@ -118,14 +123,26 @@ class Pages:
         has_copyright = np.zeros(len(numbers), bool)
         has_copyright[[number for number, text in self.blocks.items() if "©" in text]] = True
         is_minor = prose_share < 0.5
-        # An article's sections open with a heading that is no link, and go on in plain paragraphs.
+
+        def share_in_children(flags: np.ndarray) -> np.ndarray:
+            return np.bincount(parent, chars * flags, len(chars)) / np.maximum(chars, 1)
+
+        def share_under(flags: np.ndarray) -> np.ndarray:
+            return self.sum_below(self._chars * (self._count_above(flags) > 0)) / np.maximum(chars, 1)
+
+        # An article's sections open with a heading that is no link, and go on in running text or in sections.
         following = np.minimum(numbers + 1, numbers[-1])
-        paragraph_share = np.bincount(parent, chars * role["p"], len(chars)) / np.maximum(chars, 1)
-        is_section = is_box & role["heading"][following] & (link_density[following] < 0.5) & (paragraph_share > 0.5)
+        is_plain_list = role["list"] & (share_under(role["item"] & (n_blocks > 1)) < 0.5)
+        is_running = (role["p"] | role["quote"] | role["table"] | role["figure"] | is_plain_list) & (link_density < 0.5)
+        is_headed = is_box & role["heading"][following] & (link_density[following] < 0.5)
+        is_section = is_headed & (share_in_children(is_running) > 0.4)
+        is_section = is_headed & (share_in_children(is_running | is_section) > 0.4)
+        _, namesakes = np.unique(parent << 24 | self._name, return_inverse=True)
+        is_one_of_the_sections = is_section & (np.bincount(namesakes, is_section & ~is_fringe)[namesakes] > 0)
+        paragraph_share = share_in_children(role["p"])
         is_story = self._is_best_of_page(role["article"] * (has_headline + prose_share))
         in_story, holds_story = self._count_above(is_story) > 0, self.sum_below(is_story) > 0
         is_remark = (is_twin | role["item"]) & (n_blocks > 1) & ~is_section
-        remark_share = self.sum_below(self._chars * (self._count_above(is_remark) > 0)) / np.maximum(chars, 1)
         return [
             *role.values(),
             *cues,
@@ -141,7 +158,11 @@ class Pages:
             is_box & (link_density > 0.5),
             is_box & (link_density > 0.95),
             is_twin & ~is_section,
-            is_box * remark_share,
+            is_box * share_under(is_remark),
+            is_headed * share_under(is_remark),
+            is_one_of_the_sections & is_fringe & ~is_comment,
+            role["heading"] & is_fringe & ~is_comment,
+            has_headline & (share_in_children(role["p"] | is_section & ~is_fringe) > 0),
             is_box * paragraph_share,
             is_section & ~is_fringe,
             is_section & has_headline[parent],

@@ -32,6 +32,8 @@ def extract_main_text(pages: DataFrame, model: TreeModel, min_probability: float
     and pages of any length or depth are taken whole. Repeated rows each get their text. An empty table gives an empty
     table. Other columns pass through, except one named ``text``, which is replaced.
     """
+    if len(model.weights) != Pages([""]).forest.features.shape[1]:
+        raise ValueError("This model was trained on other features of a page; train it again.")
 
     def extract(htmls: pa.Array) -> list[str]:
         parsed = _parsed(htmls)

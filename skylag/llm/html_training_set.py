@@ -66,6 +66,11 @@ class _Layout:
             article += self._random.choice((blocks, blocks, blocks, *enclosed))
         article += self._sections() if is_sectioned else ""
         article += self._marked("tool", 0.2) + self._marked("footer", 0.1) + self._marked("comment", 0.1)
+        article += self._thread() if self._chance(0.15) else ""
+        if self._chance(0.2):
+            # Nothing but the column holds the article together, so what follows it is its sibling.
+            column = above + title + article + self._marked("advert", 0.2) + self._marked("comment", 0.3)
+            return f"<main>{column}</main>" if self._chance(self._semantic) else f"<div>{column}</div>"
         if self._chance(self._semantic):
             article = f"<article>{title}{article}</article>"
         elif headline == "h1" and self._chance(0.25):
@@ -75,17 +80,39 @@ class _Layout:
         column = above + article + self._parts(advert=0.2, sidebar=0.2, comment=0.5, tool=0.2)
         return f"<main>{column}</main>" if self._chance(self._semantic / 2) else self._wrapped(column)
 
-    def _sections(self) -> str:
+    def _sections(self, may_nest: bool = True) -> str:
         """Parts of the article that are built and named alike, as comments and teasers also are."""
         tag, level = self._random.choice(("div", "section")), self._random.randint(2, 3)
-        n_blocks, sections = self._random.choice((1, 1, 2, 3)), ""
-        for _ in range(self._random.randint(2, 5)):
-            name = self._random.choice(CUES["vague"].split()) if self._chance(0.3) else ""
-            heading = f"<h{level}>{self._kept(1, 8)}</h{level}>"
-            blocks = (self._block() if self._chance(0.2) else f"<p>{self._kept(15, 120)}</p>" for _ in range(n_blocks))
-            sections += f'<{tag} class="part" id="{name}">{heading}{"".join(blocks)}</{tag}>'
+        n_blocks, mixed, sections = self._random.choice((1, 1, 2, 3)), self._random.choice((0.1, 0.2, 1)), ""
+        for _ in range(self._random.randint(2, 5 if may_nest else 2)):
+            heading = f'<h{level} id="{self._slug()}">{self._kept(1, 8)}</h{level}>'
+            body = (self._block() if self._chance(mixed) else f"<p>{self._kept(15, 120)}</p>" for _ in range(n_blocks))
+            if may_nest and self._chance(0.25):
+                body = [self._sections(may_nest=False) if self._chance(0.3) else self._list()]
+            sections += f'<{tag} class="part" id="{self._slug()}">{heading}{"".join(body)}</{tag}>'
+        if may_nest and self._chance(0.2 * self._named):
+            sections += f'<{tag} class="part" id="comments">{self._filling("comment")}</{tag}>'
         return sections
 
+    def _thread(self) -> str:
+        """Comments that follow the article's last block, and that only their build or their own names give away."""
+        tag, is_named = self._random.choice(("div", "section")), self._chance(0.4 * self._named)
+        signed = self._random.choice(("<a>{}</a>", "<b>{}</b>", "<p>{}</p>", "" if is_named else "<p>{}</p>"))
+        box, name = self._random.choice(("div", "div", "article")), "comment" if is_named else "x"
+        remark = f'<{box} class="{name}">{signed.format(self._words(1, 4))}<p>{{}}</p></{box}>'
+        remarks = "".join(remark.format(self._words(3, 90)) for _ in range(self._random.randint(2, 5)))
+        label = self._random.choice(("", self._random.choice(CUES["vague"].split())))
+        return f'<{tag} class="{label}"><h2>{self._words(1, 3)}</h2>{remarks}</{tag}>'
+
+    def _slug(self) -> str:
+        """An anchor that is made from a heading's words, which may happen to be the name of some other part."""
+        part = self._random.choice(("vague", "vague", "vague", "sidebar", "sidebar", "header", "menu", "tool"))
+        return self._random.choice(CUES[part].split()) if self._chance(0.3) else ""
+
+    def _list(self) -> str:
+        most_words = self._random.choice((6, 15, 60))
+        return f"<ol>{''.join(f'<li>{self._kept(1, most_words)}' for _ in range(self._random.randint(2, 6)))}</ol>"
+
     def _block(self) -> str:
         def several(tag: str, most_words: int) -> str:
             return "".join(f"<{tag}>{self._kept(1, most_words)}</{tag}>" for _ in range(self._random.randint(2, 4)))
@@ -97,7 +124,7 @@ class _Layout:
             lambda: f"<div>{self._kept(3, 80)}</div>": 300 if self._writes_in_boxes else 5,
             lambda: f"{self._kept(5, 80)}<br>": 3,
             lambda: f"<h2>{self._kept(1, 8)}</h2><p>{self._kept(5, 80)}</p>": 6,
-            lambda: f"<ul>{several('li', 15)}</ul>": 4,
+            self._list: 5,
             lambda: f"<blockquote>{several('p', 30)}</blockquote>": 2,
             lambda: f"<pre>{self._kept(2, 30)}</pre>": 2,
             lambda: f"<table><tr>{several('th', 2)}</tr><tr>{several('td', 4)}</tr></table>": 2,
@@ -129,7 +156,8 @@ class _Layout:
         teaser = "<div><a>{}</a><p>{}</p></div>"
         signed = self._random.choice(("<a>{}</a><p>", "<b>{}</b><p>", "<p>{}</p><p>", "<p>{}: ")) + "{}</p>"
         tag = self._random.choice(("div", "div", "li", "article" if self._semantic else "div"))
-        remark = f"<{tag}>{signed}{self._random.choice(('', '<a>reply</a>'))}</{tag}>"
+        name = "comment" if self._chance(0.4 * self._named) else ""
+        remark = f"<{tag} class='{name}'>{signed}{self._random.choice(('', '<a>reply</a>'))}</{tag}>"
         if self._semantic > 0.5 and self._chance(0.4):
             tag, remark = "p", "<p>{} {}</p>"
         choices = {

@@ -10,7 +10,8 @@ from skylag.llm.html_extraction import extract_main_text, train_extractor
 from skylag.llm.html_training_set import training_pages
 from skylag.llm.tree_model import Forest, TreeModel
 from tests.llm.corpus import prose, stored
-from tests.llm.unseen_pages import unseen_pages
+from tests.llm.site_layouts import SITE_LAYOUTS, pages_of
+from tests.llm.unseen_pages import UNSEEN_LAYOUTS
 
 A, B, C = (prose(seed, 40) for seed in "abc")
 LINKS = '<a href="/">Home</a> <a href="/n">News</a> <a href="/c">Contact</a>'
@@ -100,8 +101,19 @@ def test_held_out_accuracy_by_block(spark, model):
     assert min(precision_and_recall(training_pages(spark, 300, seed=1), model)) > 0.98
 
 
+def test_common_site_layouts_give_exactly_their_article(spark, model):
+    found = extract_main_text(spark.createDataFrame(pages_of(SITE_LAYOUTS), "html string, wanted string"), model)
+    assert [row["html"] for row in found.collect() if row["text"] != row["wanted"]] == []
+
+
+def test_a_model_of_other_features_is_refused(spark, model):
+    with pytest.raises(ValueError, match="train it again"):
+        extract_main_text(spark.createDataFrame([], "html string"), TreeModel(model.weights[1:]))
+
+
 def test_accuracy_by_block_on_layouts_that_no_generator_made(spark, model):
-    precision, recall = precision_and_recall(spark.createDataFrame(unseen_pages(), "html string, text string"), model)
+    labelled = spark.createDataFrame(pages_of(UNSEEN_LAYOUTS), "html string, text string")
+    precision, recall = precision_and_recall(labelled, model)
     assert precision > 0.95 and recall > 0.8
 
 

@@ -1,58 +1,30 @@
-"""Made-up pages in the manner of common site builders, written by hand. The extractor is not tuned on them.
-
-``{a}`` stands for a paragraph of the article and ``{t}`` for a short block of it, ``{x}`` and ``{y}`` for the same
-outside it.
-"""
-
-import re
-
-from tests.llm.corpus import prose
-
-MENU = "<ul><li><a href=/>{y}</a><li><a href=/>{y}</a><li><a href=/>{y}</a></ul>"
-LAYOUTS = [
-    "<div id=page class=site><header id=masthead><p class=site-title><a>{y}</a></p><nav>MENU</nav></header>"
-    "<div id=primary><main><article class='post hentry'><header class=entry-header><h1>{t}</h1></header>"
-    "<div class=entry-content><p>{a}<h2>{t}</h2><p>{a}<p>{a}</div><footer class=entry-footer>{y}</footer></article>"
-    "<div id=comments><h2>{y}</h2><ol><li><article><footer>{y}</footer><p>{x}</article></ol></div></main></div>"
-    "<div id=secondary class=widget-area><section><h2>{y}</h2>MENU</section></div></div>",
-    "<div class=wy-grid><nav class=wy-nav-side>MENU</nav><section class=wy-wrap><div role=navigation>MENU</div>"
-    "<div role=main class=document><section id=install><h1>{t}</h1><p>{a}<section id=linux><h2>{t}</h2><p>{a}"
-    "<div class=highlight><pre>{t}</pre></div></section><section id=search><h2>{t}</h2><p>{a}</section></section></div>"
-    "<footer><p>&copy; {y}</footer></section></div>",
-    "<div id=kopf>MENU</div><div id=inhalt><div class=beitrag><h1>{t}</h1><p>{a}<p>{a}<p>{a}</div>"
-    "<div class=leserbriefe><div class=brief><b>{y}</b><p>{x}</div><div class=brief><b>{y}</b><p>{x}</div></div></div>"
-    "<div id=rechts><h3>{y}</h3>MENU</div><div id=fuss>&copy; {y}</div>",
-    "<div id=content><h1>{t}</h1><div id=bodyContent><p>{a}<div id=toc role=navigation>MENU</div><h2>{t}</h2><p>{a}"
-    "<ul><li>{t}<li>{t}</ul><h2>{t}</h2><p>{a}<div id=catlinks>MENU</div></div></div><div id=panel>MENU</div>",
-    "<div class=cookiebar>{x}</div><div class=mainmenu>MENU</div><article><h1>{t}</h1><p class=standfirst>{a}"
-    "<div class=c1><p>{a}<div class=advertbox>{y}</div><p>{a}<aside><h3>{y}</h3>MENU</aside><blockquote><p>{a}"
-    "</blockquote></div></article><section><h2>{y}</h2><article><h3><a>{y}</a></h3><p>{x}</article>"
-    "<article><h3><a>{y}</a></h3><p>{x}</article></section><div class=pagefooter>{y}</div>",
-    "<center><table><tr><td colspan=2><a>{y}</a> | <a>{y}</a><tr><td>MENU<td><h2>{t}</h2>{a}<br><br>{a}<br><br>{a}"
-    "</table>&copy; {y}</center>",
-    "<div id=root><div class=css-1x9><div class=css-77q>MENU</div><div class=css-k2p><div class=css-0ab><h1>{t}</h1>"
-    "</div><div class=css-9zz><p>{a}</div><div class=css-9zz><p>{a}</div><div class=css-9zz><p>{a}</div></div>"
-    "<div class=css-5tt>MENU<p>{y}</div></div></div>",
-    "<header>MENU</header><main><h1>{t}</h1><p>{a}<section class=ingredients><h2>{t}</h2><ul><li>{t}<li>{t}<li>{t}</ul>"
-    "</section><section class=steps><h2>{t}</h2><ol><li>{a}<li>{a}</ol></section><section class=reviews><h2>{y}</h2>"
-    "<div class=r><p>{y}<p>{x}</div><div class=r><p>{y}<p>{x}</div></section></main><footer>MENU</footer>",
-    "<nav>MENU</nav><div class=container><div class=row><div class=col-8><h1>{t}</h1><dl><dt>{t}<dd>{a}<dt>{t}<dd>{a}"
-    "</dl><table><tr><th>{t}<td>{t}</table></div><div class=col-4><div class=card><h4>{y}</h4><p>{x}</div>MENU</div>"
-    "</div></div>",
-    "<site-top>MENU</site-top><article><hgroup><h1>{t}</h1><p>{t}</hgroup><figure><img><figcaption>{t}</figure><p>{a}"
-    "<p><small class=sponsor-note>{y}</small><p>{a}<div class=newsletterbox><p>{x}<form><input></form></div></article>"
-    "<div id=disqus_thread><p>{x}</div>",
+"""More made-up pages in the notation of ``site_layouts``. They only measure the extractor, which is not tuned on them."""
+
+UNSEEN_LAYOUTS = [
+    "<div class=skip><a>{y}</a></div><header><div class=brand>{y}</div>MENU</header><main><div class=hero><h1>{t}</h1>"
+    "<p>{a}</div><div class=rich><p>{a}<figure><img><figcaption>{t}</figure><p>{a}<h3>{t}</h3><p>{a}</div>"
+    "<div class=share-row>MENU</div></main><footer><p>{x}</footer>",
+    "<div id=entete>MENU</div><div id=corps><h1>{t}</h1><p>{a}<h2>{t}</h2><ul><li>{t}<li>{t}<li>{t}</ul><p>{a}</div>"
+    "<div id=avis><h2>{y}</h2><ul><li><b>{y}</b><p>{x}<li><b>{y}</b><p>{x}</ul></div><div id=pied>&copy; {y}</div>",
+    "<nav>MENU</nav><main><h1>{t}</h1><section><h2>{t}</h2><ul><li>{t}<li>{a}</ul></section><section><h2>{t}</h2><ul>"
+    "<li>{a}<li>{t}<li>{t}</ul></section><section><h2>{t}</h2><ul><li>{t}</ul></section></main><footer>{y}</footer>",
+    "<div class=gdpr-wall><p>{x}</div><div class=shell><div class=rail>MENU</div><div class=pane><div class=crumbs>MENU"
+    "</div><h1>{t}</h1><p>{a}<div class=note><p>{t}<p>{a}</div><pre>{a}</pre><p>{a}<div class=pager>MENU</div></div></div>",
+    "<header><h1><a>{y}</a></h1></header><div class=wrap><article><h2>{t}</h2><p>{a}<blockquote>{a}</blockquote><p>{a}"
+    "</article><div class=replies><div><p>{y}<p>{x}<div><p>{y}<p>{x}</div></div></div></div>",
+    "<div class=bar>MENU</div><main><article><h1>{t}</h1><div><div><p>{a}</div></div><div class=ad-unit>{y}</div><div>"
+    "<div><p>{a}</div></div><div><div><h2>{t}</h2></div></div><div><div><p>{a}</div></div></article></main>",
+    "<nav>MENU</nav><main><h1>{t}</h1><div class=about><p>{a}<ul><li>{t}<li>{t}</ul></div><div class=specs><h2>{t}</h2>"
+    "<dl><dt>{t}<dd>{t}<dt>{t}<dd>{t}</dl></div><div class=ratings><h2>{y}</h2><div class=one><span>{y}</span><p>{x}"
+    "</div><div class=one><span>{y}</span><p>{x}</div><div class=one><span>{y}</span><p>{x}</div></div></main>",
+    "<p><a>{y}</a> | <a>{y}</a> | <a>{y}</a><hr><h1>{t}</h1><p>{a}<p>{a}<pre>{a}</pre><hr><address>{y}</address>",
+    "<form id=aspnetForm><div id=ctl00_hdr>MENU</div><div id=ctl00_ph><h1>{t}</h1><span>{a}<br><br>{a}</span></div>"
+    "<div id=ctl00_ftr>{y}</div></form>",
+    "<header>MENU</header><main><article><h1>{t}</h1><p>{a}<aside class=pull><p>{y}</aside><p>{a}<ol><li><p>{a}<pre>{t}"
+    "</pre><li><p>{a}<pre>{t}</pre></ol></article><nav>MENU</nav></main><dialog open><p>{x}</dialog>",
+    "<div class=a1><div class=a2>MENU</div><div class=a3><div class=a4><h1>{t}</h1><p>{a}<p>{a}<p>{a}</div>"
+    "<div class=a5><div class=a6><a>{y}</a><p>{x}</div><div class=a6><a>{y}</a><p>{x}</div></div></div></div>",
+    "<nav>MENU</nav><div role=main><h1>{t}</h1><div class=chapter><h2>{t}</h2><div class=para>{a}</div><div class=para>"
+    "{a}</div></div><div class=chapter><h2>{t}</h2><div class=para>{a}</div><div class=para>{a}</div></div></div>"
+    "<div role=contentinfo>{y}</div>",
 ]
-
-
-def unseen_pages():
-    """Each page's HTML with the blocks of its article."""
-    for number, layout in enumerate(LAYOUTS):
-        blocks = []
-
-        def fill(place):
-            text = prose(f"{number} {place.start()}", 45 if place[1] in "ax" else 4)
-            blocks.extend([text] * (place[1] in "at"))
-            return text
-
-        yield re.sub(r"\{([atxy])}", fill, layout.replace("MENU", MENU)), "\n".join(blocks)
