@@ -43,7 +43,7 @@ from skylag.llm.shingles import hash_words
 from skylag.llm.spill_queue import SpillFolder
 from skylag.operators.columns import union_all
 from skylag.operators.joins import lookup
-from skylag.session import materialize, materialize_result, release_shuffle_files, scratch_path
+from skylag.session import freeing_shuffle_files, materialize, materialize_result, scratch_path
 
 MAX_SEGMENT_WINDOWS = 1024
 SPELLINGS = IN_BYTES, IN_WORDS = range(2)
@@ -79,8 +79,8 @@ def dedup_substrings(
     if min_bytes < 2 or passage_words < 5:
         raise ValueError("min_bytes must be at least 2, and passage_words at least 5.")
     windows = (min_bytes, 2 * passage_words)
-    spans = materialize_result(docs.sparkSession, lambda: _repeats(docs, windows, block_bytes, page_tuples))
-    release_shuffle_files(docs.sparkSession)
+    with freeing_shuffle_files(docs.sparkSession):
+        spans = materialize_result(docs.sparkSession, lambda: _repeats(docs, windows, block_bytes, page_tuples))
     removed = F.coalesce("removed_spans", F.array())
 
     def remaining(data: Column) -> Column:
@@ -265,7 +265,7 @@ def _sorted_in_shards(segments: DataFrame, windows: Sequence[int], block_bytes:
 
 def _repeats(docs: DataFrame, windows: Sequence[int], block_bytes: int, page_tuples: int) -> DataFrame:
     """``removed_spans`` and ``shares_passage`` of the rows that have either."""
-    spark, anchor_bytes = docs.sparkSession, tuple(max(window // 3, 1) for window in windows)
+    anchor_bytes = tuple(max(window // 3, 1) for window in windows)
     rows = keyed(docs).select(*ROW_KEY, F.col("text").cast("binary").alias("bytes"))
     outlines, in_words = materialize(_outlines(rows, windows, anchor_bytes)), F.col("spelling") == IN_WORDS
     texts = materialize(
@@ -279,11 +279,9 @@ def _repeats(docs: DataFrame, windows: Sequence[int], block_bytes: int, page_tup
     suspects = lookup(everywhere, anchors.where("is_shared"), ["anchor"], "left_semi")
     by_text = suspects.groupBy("text_id").agg(F.collect_list(F.struct("anchor", "start", "length")).alias("segments"))
     wanted = materialize(by_text.join(texts.select("text_id", "spelling", "row.*"), "text_id"))
-    release_shuffle_files(spark)
     words = F.arrow_udf(_in_words, "binary")(F.when(in_words, F.col("bytes")).otherwise(b""))
     spelled = join_by_row(rows, wanted, "inner").withColumn("bytes", F.when(in_words, words).otherwise(F.col("bytes")))
     segments = materialize(_cut_out(spelled, F.lit(0)))
-    release_shuffle_files(spark)
 
     segments = _without_hot_anchors(segments, windows, anchor_bytes, block_bytes)
     runs = _sorted_in_shards(segments, windows, block_bytes, page_tuples)
