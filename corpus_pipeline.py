@@ -16,7 +16,7 @@ from skylag.llm.packing import fill_sequences, plan_sequences
 from skylag.llm.quality import judge_quality
 from skylag.llm.tables import read_table, read_texts
 from skylag.llm.tokens import Tokenizer
-from skylag.session import materialize, materialize_result, prepare_session, release_shuffle_files
+from skylag.session import freeing_shuffle_files, materialize, materialize_result, prepare_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -70,10 +70,10 @@ def kept_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = read_texts(spark, sf_dir)
         for _, stage in STAGES[:-2]:
             docs = materialize(stage(spark, docs, sf_dir))
-            release_shuffle_files(spark)
         return STAGES[-2][1](spark, docs, sf_dir)
 
-    return materialize_result(spark, through_the_filters)
+    with freeing_shuffle_files(spark):
+        return materialize_result(spark, through_the_filters)
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:

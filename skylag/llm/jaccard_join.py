@@ -26,7 +26,7 @@ from skylag.llm.rings import OUTSIDE, links_within_rings, place_in_rings
 from skylag.llm.shingles import shingle_sets
 from skylag.llm.tiles import bucket_members, deal_tiles, deal_tiles_by_ring, verify, with_candidates
 from skylag.operators.joins import lookup
-from skylag.session import materialize, materialize_result, release_shuffle_files
+from skylag.session import freeing_shuffle_files, materialize, materialize_result
 
 
 @dataclass(frozen=True)
@@ -76,16 +76,15 @@ class JaccardJoin:
             sets = materialize(_distinct_sets(profiles))
             buckets = materialize(leaf_buckets(sets, self.threshold, self.recall, self.bucket_limit, self.seed))
             links = materialize(self._links(materialize(bucket_members(buckets, sets)), sets, docs))
-            release_shuffle_files(spark)
             return _classes_of_rows(profiles, sets, links)
 
-        return materialize_result(spark, classes)
+        with freeing_shuffle_files(spark):
+            return materialize_result(spark, classes)
 
     def _links(self, members: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
         """(``set_id``, ``root``, ``n_links``), whose counts add up over the rows of a set."""
         crowded, sparse = members.where(F.col("n") > self.block_sets), members.where(F.col("n") <= self.block_sets)
         tiles = materialize(with_candidates(deal_tiles(sparse), self.threshold))
-        release_shuffle_files(docs.sparkSession)
         shingles = self._shingles_for(tiles.select("set_id").union(crowded.select("set_id")), sets, docs)
         if crowded.isEmpty():
             return verify(tiles.join(shingles, "set_id"), self.threshold)
