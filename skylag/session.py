@@ -141,11 +141,6 @@ def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> D
         return outside.run(materialize, build())
 
 
-def release_shuffle_files(spark: SparkSession) -> None:
-    """Let Spark free the shuffle files of finished jobs now, instead of at its next periodic garbage collection."""
-    spark._jvm.System.gc()
-
-
 @contextmanager
 def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Inside, Spark frees an action's shuffle files when the action ends, and not at some later garbage collection.
