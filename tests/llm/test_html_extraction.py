@@ -114,7 +114,7 @@ def test_a_model_of_other_features_is_refused(spark, model):
 def test_accuracy_by_block_on_layouts_that_no_generator_made(spark, model):
     labelled = spark.createDataFrame(pages_of(UNSEEN_LAYOUTS), "html string, text string")
     precision, recall = precision_and_recall(labelled, model)
-    assert precision > 0.95 and recall > 0.8
+    assert precision > 0.95 and recall > 0.85
 
 
 def test_the_stored_pages_give_exactly_their_article_elements(spark, model, medium_data):
