@@ -60,7 +60,8 @@ SITE_LAYOUTS = [
     "<nav>MENU</nav><article><h1>{t}</h1><p>{t}</p><section><h2>{y}</h2><article class=comment><p>{x}</article>"
     "<article class=comment><p>{x}</article><article class=comment><p>{x}</article></section></article>",
     "<div>MENU</div><div><h2>{t}</h2><p>{t}<br>{t}<br>{t}<br>{t}<p>{t}<br>{t}<br>{t}<br>{t}</div><div>&copy; {y}</div>",
-    "<nav>MENU</nav><main><section><h1>{t}</h1><p>{a}</section><section><h2>{t}</h2><table><tr><td>{t}<td>{t}<tr><td>{t}"
+    "<nav>MENU</nav><main><section><h1>{t}</h1><p>{a}</section><section><h2>{t}"
+    "</h2><table><tr><td>{t}<td>{t}<tr><td>{t}"
     "<td>{t}</table></section><section><h2>{t}</h2><section><h3>{t}</h3><p>{a}</section><section><h3>{t}</h3>"
     "<pre>{a}</pre></section></section></main><footer>MENU</footer>",
     "<header>MENU</header><article><h1>{t}</h1><section><header><h2>{t}</h2></header><p>{a}</section><section><header>"
@@ -68,7 +69,8 @@ SITE_LAYOUTS = [
     "<nav>MENU</nav><article><h1>{t}</h1><p>{a}<ul><li>{t}<ul><li>{t}<li>{t}</ul><li>{t}<ul><li>{t}<li>{t}</ul></ul>"
     "<div class=scroll><table><tr><td>{t}<td>{t}</table></div><p>{a}</article>",
     "<nav>MENU</nav><article><h1>{t}</h1><section id=intro><h2>{t}</h2><p>{a}</section><section id=related-work>"
-    "<h2>{t}</h2><p>{a}<p>{a}</section><section id=results><h2>{t}</h2><p>{a}</section><section id=comments><h2>{y}</h2>"
+    "<h2>{t}</h2><p>{a}<p>{a}</section><section id=results><h2>{t}</h2><p>{a}"
+    "</section><section id=comments><h2>{y}</h2>"
     "<p>{x}</section></article>",
 ]
 

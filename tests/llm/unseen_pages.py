@@ -1,4 +1,4 @@
-"""More made-up pages in the notation of ``site_layouts``. They only measure the extractor, which is not tuned on them."""
+"""More made-up pages in the notation of ``site_layouts``. The extractor is measured on them, and not tuned."""
 
 UNSEEN_LAYOUTS = [
     "<div class=skip><a>{y}</a></div><header><div class=brand>{y}</div>MENU</header><main><div class=hero><h1>{t}</h1>"
@@ -9,7 +9,8 @@ UNSEEN_LAYOUTS = [
     "<nav>MENU</nav><main><h1>{t}</h1><section><h2>{t}</h2><ul><li>{t}<li>{a}</ul></section><section><h2>{t}</h2><ul>"
     "<li>{a}<li>{t}<li>{t}</ul></section><section><h2>{t}</h2><ul><li>{t}</ul></section></main><footer>{y}</footer>",
     "<div class=gdpr-wall><p>{x}</div><div class=shell><div class=rail>MENU</div><div class=pane><div class=crumbs>MENU"
-    "</div><h1>{t}</h1><p>{a}<div class=note><p>{t}<p>{a}</div><pre>{a}</pre><p>{a}<div class=pager>MENU</div></div></div>",
+    "</div><h1>{t}</h1><p>{a}<div class=note><p>{t}<p>{a}</div><pre>{a}</pre>"
+    "<p>{a}<div class=pager>MENU</div></div></div>",
     "<header><h1><a>{y}</a></h1></header><div class=wrap><article><h2>{t}</h2><p>{a}<blockquote>{a}</blockquote><p>{a}"
     "</article><div class=replies><div><p>{y}<p>{x}<div><p>{y}<p>{x}</div></div></div></div>",
     "<div class=bar>MENU</div><main><article><h1>{t}</h1><div><div><p>{a}</div></div><div class=ad-unit>{y}</div><div>"
