@@ -27,11 +27,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skylag.files import locate
+from skylag.models.deep_forest import bootstrap_weights
 from skylag.models.examples import MIN_VALUES_PER_TASK, Examples
 from skylag.models.flat_trees import FlatTrees, descend
 from skylag.models.splitting import BIN_SAMPLE_ROWS, MAX_BINS, binned
 from skylag.operators.splits import in_random_share
-from skylag.session import shared_folder
+from skylag.session import map_concurrently, shared_folder
 
 # Up to this many rows MLlib's copies are small, and its passes start sooner than ones that run Python.
 MLLIB_ROWS = 250_000
@@ -98,6 +99,22 @@ def boost(
     return model, np.sqrt(errors).T.tolist()
 
 
+def grow_forest(
+    examples: Examples, trees: int, depth: int, n_bins: int, min_leaf_rows: int, bootstrap: bool, seed: int
+) -> FlatTrees:
+    """A forest of the labels' deviation from their mean, with every feature eligible at every split."""
+    cuts = _cuts(examples, n_bins)
+    draws = (partial(bootstrap_weights, tree=tree, seed=seed) if bootstrap else np.ones_like for tree in range(trees))
+    grown = [_Tree(depth, len(cuts), draw) for draw in draws]
+    with _in_blocks(examples, cuts, F.col("example")) as blocks:
+        # While the splits of one half are chosen, the tasks count for the other.
+        halves = [grown[::2], grown[1::2]]
+        map_concurrently(examples.rows.sparkSession, lambda half: blocks.grow(half, min_leaf_rows), halves)
+    model = _flattened(grown, cuts)
+    leaves = model.leaves.clip(*np.subtract(examples.label_range, examples.label_mean)) / trees
+    return replace(model, leaves=leaves, gains=np.array([own / (own.sum() or 1) for own in model.gains]))
+
+
 class _Tree:
     """A growing tree, laid out as in :class:`FlatTrees`. ``weigh`` turns the rows' tags into their weights.
 

@@ -51,6 +51,9 @@ _HISTOGRAM_LOTS = 64
 _CACHED_VALUES = 16_000
 # How often a row is drawn into a bootstrap sample: the cumulative Poisson distribution with mean 1.
 _DRAWN_AT_MOST = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(16)])
+# The leading bits of a draw nearly always decide that: these are the fewest and the most times that they leave open.
+_LEADING_BITS = 12
+_DRAWN_BETWEEN = np.searchsorted(_DRAWN_AT_MOST, np.linspace(0, 1, 2**_LEADING_BITS + 1)).astype(np.int8)
 
 
 @dataclass(frozen=True)
@@ -145,7 +148,13 @@ def bootstrap_weights(examples: np.ndarray, tree: int, seed: int) -> np.ndarray:
     """How often a tree's sample holds each row. It follows from the row's hash, so a retried task draws the same."""
     multipliers = np.random.default_rng([seed % 2**64, tree]).integers(2**64, size=2, dtype=np.uint64) | 1
     stirred = examples.view(np.uint64) * multipliers[0]
-    return np.searchsorted(_DRAWN_AT_MOST, (stirred ^ stirred >> 32) * multipliers[1] / 2.0**64)
+    stirred ^= stirred >> 32
+    stirred *= multipliers[1]
+    decided = np.where(np.diff(_DRAWN_BETWEEN), -1, _DRAWN_BETWEEN[1:])
+    weights = decided.take((stirred >> 64 - _LEADING_BITS).view(np.int64))
+    undecided = np.flatnonzero(weights < 0)
+    weights[undecided] = np.searchsorted(_DRAWN_AT_MOST, stirred[undecided] / 2.0**64)
+    return weights
 
 
 def _bootstrap(rows: DataFrame, cuts: list[list[float]], record: np.dtype, trees: int, seed: int) -> DataFrame:

@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from skylag.models import block_trees
+from skylag.models.deep_forest import bootstrap_weights
 from skylag.models.flat_trees import FlatTrees
-from skylag.models.regressors import Boosted, FittedModel, fit
+from skylag.models.regressors import Boosted, FittedModel, Forest, fit
 from skylag.models.trials import staged_rmse
 from skylag.session import materialize
 from tests.support import assert_same_rows, recorded_fits, rows_of
+from tests.test_deep_forest import plain_tree
 
 FEATURES = ["gusts", "rain", "noise", "constant"]
 
@@ -77,6 +79,34 @@ def test_equal_labels_end_as_one_leaf(rows):
     assert not model.regressor.gains.any()
 
 
+def test_many_rows_are_all_in_a_forest_without_mllibs_copies(many_rows):
+    with recorded_fits() as fits:
+        model = fit(Forest(trees=2, depth=1, bootstrap=False), many_rows, ["x"])
+    assert not fits
+    assert dict(rows_of(model.predict(many_rows.limit(2)), "x", "prediction")) == pytest.approx({0: 0, 1: 2}, abs=1e-4)
+
+
+def test_a_forest_without_sampling_is_mllibs(rows):
+    learner = Forest(trees=2, depth=6, min_leaf_rows=20, bootstrap=False)
+    assert_same_model(fit_on_blocks(learner, rows), fit(learner, rows, FEATURES), rows)
+
+
+def test_a_forest_equals_plain_trees_on_its_bootstrap_samples(rows):
+    coarse = rows.selectExpr("ingest_seq", "label", "nvl(gusts, 0) AS a", "int(rain) AS b", "int(noise / 9) AS c")
+    scored = fit_on_blocks(Forest(trees=5, depth=4), coarse, list("abc")).predict(coarse)
+    table = scored.withColumn("example", F.xxhash64("ingest_seq")).toArrow().to_pandas()
+    samples = [bootstrap_weights(table["example"].to_numpy(), tree, 42) for tree in range(5)]
+    votes = [plain_tree(table[list("abc")].to_numpy(), table["label"].to_numpy(), sample, 4) for sample in samples]
+    np.testing.assert_allclose(table["prediction"], np.mean(votes, axis=0), rtol=0, atol=1e-6)
+
+
+def test_tasks_blocks_and_passes_change_no_tree(rows):
+    learner = Forest(trees=4, depth=3)
+    bounds = {"MIN_VALUES_PER_TASK": 5000, "BLOCK_ROWS": 1024, "PASS_CELLS": 200, "UNSUMMED_CELLS": 0}
+    plain, bounded = fit_on_blocks(learner, rows), fit_on_blocks(learner, rows.repartition(7, "noise"), **bounds)
+    np.testing.assert_equal(vars(bounded.regressor), vars(plain.regressor))
+
+
 def test_boosting_stops_where_mllib_does_and_leaves_no_checkpoint(spark, rows):
     learner = Boosted(trees=30, depth=3, rate=1.0, bins=255, min_leaf_rows=20, validation_share=0.2)
     expected = fit(learner, rows, FEATURES)

@@ -10,6 +10,7 @@ from skylag.models.examples import Examples
 
 QUERIES = [
     "daily_retraining_backtest",
+    "model_tournament",
 ]
 
 
@@ -20,7 +21,7 @@ def all_fits_are_large():
     def as_stump(grow):
         return lambda examples, trees, depth, *settings: grow(examples, 1, 1, *settings)
 
-    stumps = {"boost": as_stump(block_trees.boost)}
+    stumps = {"boost": as_stump(block_trees.boost), "grow_forest": as_stump(block_trees.grow_forest)}
     with mock.patch.multiple(block_trees, MLLIB_ROWS=0, **stumps):
         with mock.patch.object(Examples, "for_trees", side_effect=AssertionError("The rows were copied for MLlib.")):
             yield
