@@ -17,6 +17,7 @@ QUERIES = [
     "feature_set_ablation",
     "model_tournament_chronological",
     "point_in_time_training",
+    "track_boosting_curve",
 ]
 
 
