@@ -1,9 +1,12 @@
 """Forests that are kept as tables, against a plain recursive tree on the same samples."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skylag.models import deep_forest
 from skylag.models.deep_forest import bootstrap_weights
 from skylag.models.regressors import DeepForest, Forest, fit, forest_of_depth
 from tests.support import assert_same_rows
@@ -67,6 +70,16 @@ def test_rows_that_cannot_be_told_apart_end_as_a_leaf_without_meeting_in_a_task(
     assert scored[0]["prediction"] < 300 < scored[1]["prediction"]
 
 
+def test_large_nodes_are_not_sorted_and_split_all_the_same():
+    random, sizes = np.random.default_rng(0), np.array([3, 900, 256, 2, 257, 40])
+    bins, weights = random.integers(256, size=(70, sizes.sum()), dtype=np.uint8), random.choice([1.0, 2.0], sizes.sum())
+    totals = weights * random.integers(2**22, size=sizes.sum())
+    with mock.patch.object(np, "sort", side_effect=np.sort) as spy:
+        found = deep_forest._split_rows(sizes, bins, weights, totals)
+    assert sum(call.args[0].size for call in spy.call_args_list) == 70 * (3 + 256 + 2 + 40)
+    np.testing.assert_array_equal(found, deep_forest._split_by_sorting(sizes, bins, weights, totals))
+
+
 def test_bootstrap_samples_are_poisson_and_independent():
     examples = np.random.default_rng(0).integers(-(2**63), 2**63, 500_000)
     first, second = (bootstrap_weights(examples, tree, 42) for tree in (0, 1))
