@@ -18,6 +18,7 @@ QUERIES = [
     "model_tournament_chronological",
     "point_in_time_training",
     "track_boosting_curve",
+    "model_registry_latest",
 ]
 
 
