@@ -127,7 +127,7 @@ def test_the_errors_after_each_tree_are_mllibs(rows):
     assert staged_rmse(model, rows.where("label < 0")) == (0, [None] * 4)
 
 
-@pytest.mark.parametrize("learner", [Boosted(2, 2, keeps_gaps=True)], ids=repr)
+@pytest.mark.parametrize("learner", [Boosted(2, 2, keeps_gaps=True), Forest(3, 2)], ids=repr)
 def test_a_loaded_model_has_the_very_same_trees(spark, store, rows, learner):
     saved = fit_on_blocks(learner, rows).save(spark, store)
     loaded = FittedModel.load(spark, saved.path)
