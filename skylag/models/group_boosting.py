@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skylag.models.encoding import finite_values
+from skylag.models.flat_trees import descend
 from skylag.models.regressors import Boosted
 from skylag.models.splitting import (
     BIN_SAMPLE_ROWS,
@@ -35,6 +36,8 @@ from skylag.operators.splits import DEFAULT_SEED, uniform_draw
 from skylag.session import materialize
 
 TASK_ROWS = 100_000
+_LOT_ROWS = 25_000
+_SHARD = "member bigint, labels binary, bins binary"
 _MODEL = "member bigint, ensemble binary"
 _CELL = "member bigint, cell bigint, weight double, total double"
 
@@ -107,15 +110,18 @@ def fit_per_group(
     def boost(own: pa.Table) -> pa.Table:
         ensemble = _Ensemble.start(own, *shape, rate)
         bins, labels = ensemble.bins_of(as_matrix(own["values"])), own["label"].to_numpy()
-        for _ in range(shape[0] * shape[1]):
-            ensemble.extend(*ensemble.histograms(bins, labels))
+        for level in range(shape[0] * shape[1]):
+            # The residuals change when a tree is finished, and once the very first level has found the group's mean.
+            if level == 1 or level % shape[1] == 0:
+                residuals = ensemble.residuals(bins, labels)
+            ensemble.extend(*ensemble.histograms(bins, residuals))
         return ensemble.as_row(own)
 
     models = rows_of(members.where(~is_large)).groupBy("member").applyInArrow(boost, _MODEL)
     if not members.where(is_large).isEmpty():
         large = rows_of(members.where(is_large))
         growing = materialize(large.where("places_bins").groupBy("member").applyInArrow(start, _MODEL))
-        shards = materialize(_in_shards(large, task_rows))
+        shards = materialize(_in_shards(large, lookup(growing, members, ["member"]), task_rows))
         for _ in range(learner.trees * learner.depth):
             growing = materialize(_extended(growing, shards))
         models = models.unionByName(growing)
@@ -123,24 +129,35 @@ def fit_per_group(
     return GroupModels(group, tuple(features), materialize(named))
 
 
-def _in_shards(rows: DataFrame, task_rows: int) -> DataFrame:
-    """One row for each lot of a group's rows, so that its model has to be joined to the lot and not to every row."""
-    lot_rows = min(task_rows, 4096)
-    lots = rows.groupBy("member", F.floor(F.col("draw") * F.ceil(F.col("n_rows") / lot_rows)).alias("lot"))
-    listed = lots.agg(F.collect_list(F.struct("label", "values")).alias("rows"))
-    return listed.selectExpr("member", "rows.label AS labels", "rows.values AS values")
+def _in_shards(rows: DataFrame, models: DataFrame, task_rows: int) -> DataFrame:
+    """One row for each lot of a group's rows, so that its model has to be joined to the lot and not to every row.
+
+    The rows are binned here, once for all passes. Both they and the ``models`` have their group's ``n_rows``.
+    """
+
+    def pack(lot: pa.Table, model: pa.Table) -> pa.Table:
+        ensemble = _Ensemble.unpacked(model["ensemble"][0].as_py())
+        bins = ensemble.bins_of(as_matrix(lot["values"])).tobytes("F") if len(lot) else b""
+        shard = pa.table({"member": model["member"], "labels": [lot["label"].to_numpy().tobytes()], "bins": [bins]})
+        return shard.slice(0, len(lot))
+
+    n_lots = F.ceil(F.col("n_rows") / min(task_rows, _LOT_ROWS))
+    lots = rows.select("member", F.floor(F.col("draw") * n_lots).alias("lot"), "label", "values")
+    copies = models.select("member", F.explode(F.sequence(F.lit(0), n_lots - 1)).alias("lot"), "ensemble")
+    return lots.groupBy("member", "lot").cogroup(copies.groupBy("member", "lot")).applyInArrow(pack, _SHARD)
 
 
 def _extended(models: DataFrame, shards: DataFrame) -> DataFrame:
     """Add one level to every model. Tasks count their own shards, and only the filled cells are shuffled."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for member, labels, values, packed in (row for batch in batches for row in zip(*batch.columns)):
-            ensemble = _Ensemble.unpacked(packed.as_py())
-            weights, totals = ensemble.histograms(ensemble.bins_of(as_matrix(values.values)), labels.values.to_numpy())
+        for shard in (row for batch in batches for row in batch.to_pylist()):
+            ensemble, labels = _Ensemble.unpacked(shard["ensemble"]), np.frombuffer(shard["labels"])
+            bins = np.frombuffer(shard["bins"], np.uint8).reshape(-1, len(labels)).T
+            weights, totals = ensemble.histograms(bins, ensemble.residuals(bins, labels))
             cells = np.flatnonzero(weights)
             sums = {"cell": cells, "weight": weights.flat[cells], "total": totals.flat[cells]}
-            yield pa.record_batch({"member": np.full(len(cells), member.as_py()), **sums})
+            yield pa.record_batch({"member": np.full(len(cells), shard["member"]), **sums})
 
     def extend(model: pa.Table, cells: pa.Table) -> pa.Table:
         ensemble = _Ensemble.unpacked(model["ensemble"][0].as_py())
@@ -200,18 +217,21 @@ class _Ensemble:
 
     def bins_of(self, values: np.ndarray) -> np.ndarray:
         bins, is_gap = binned(values, self.cuts) + 1, np.isnan(values)
-        return np.hstack([np.where(is_gap, 0, bins), np.where(is_gap, self.cuts.shape[1] + 2, bins)])
+        return np.asfortranarray(np.hstack([np.where(is_gap, end, bins) for end in (0, self.cuts.shape[1] + 2)]))
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         """By the finished trees."""
         steps = (self.leaves[tree, self._nodes(bins, tree, self.depth)] for tree in range(self.n_levels // self.depth))
         return self.lowest + self.unit * sum(steps, np.full(len(bins), self.base))
 
-    def histograms(self, bins: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    def residuals(self, bins: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """What the finished trees leave of the labels, in whole units."""
+        return np.rint((labels - self.predict(bins)) / self.unit)
+
+    def histograms(self, bins: np.ndarray, residuals: np.ndarray) -> list[np.ndarray]:
         """The rows' number and residuals in the nodes that are to be split next."""
         nodes = self._nodes(bins, *divmod(self.n_levels, self.depth))
-        residuals = np.rint((labels - self.predict(bins)) / self.unit)
-        return histograms(nodes, bins, self.histogram_shape(), np.ones(len(bins)), residuals)
+        return histograms(nodes, bins, self.histogram_shape(), None, residuals)
 
     def extend(self, weights: np.ndarray, totals: np.ndarray) -> None:
         """Split those nodes, given the histograms of all the group's rows."""
@@ -231,7 +251,4 @@ class _Ensemble:
 
     def _nodes(self, bins: np.ndarray, tree: int, levels: int) -> np.ndarray:
         """Where each row lies after so many levels of a tree, counted from the left."""
-        rows, nodes = np.arange(len(bins)), np.ones(len(bins), np.intp)
-        for _ in range(levels):
-            nodes = 2 * nodes + (bins[rows, self.columns[tree, nodes]] > self.last_bins[tree, nodes])
-        return nodes - 2**levels
+        return descend(bins.T, np.arange(len(bins)), self.columns[tree], self.last_bins[tree], levels) - 2**levels

@@ -1,9 +1,12 @@
 """Boosted models per group, against plain boosting of each group alone."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
 from skylag.jobs.airport_models import AIRPORT_MODEL_ERRORS, airport_errors
+from skylag.models import group_boosting
 from skylag.models.group_boosting import fit_per_group
 from skylag.models.regressors import Boosted
 from tests.builders import frame
@@ -43,6 +46,13 @@ def test_each_group_gets_what_plain_boosting_gives_it_alone(scored):
     assert table["prediction"].isna().equals(table["airport"].isna())
 
 
+def test_the_passes_over_a_large_group_read_bins_and_not_values(rows):
+    with mock.patch.object(group_boosting, "_extended", side_effect=lambda models, shards: models) as spy:
+        fit_per_group(Boosted(trees=1, depth=1), rows, "airport", FEATURES, task_rows=250)
+    shards = spy.call_args.args[1]
+    assert shards.selectExpr("sum(length(bins))", "sum(length(labels))").first() == (300 * 2 * len(FEATURES), 300 * 8)
+
+
 def test_a_group_too_large_for_a_task_gets_the_same_model_in_shards(spark, rows, scored):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         models = fit_per_group(LEARNER, rows.repartition(2), "airport", FEATURES, task_rows=250)
