@@ -21,6 +21,7 @@ QUERIES = [
     "model_registry_latest",
     "boosting_round_curve",
     "sequence_tournament",
+    "weather_delay_impact",
 ]
 
 
