@@ -22,6 +22,7 @@ QUERIES = [
     "boosting_round_curve",
     "sequence_tournament",
     "weather_delay_impact",
+    "stream_scoring",
 ]
 
 
