@@ -45,11 +45,13 @@ def permutation_importance(
     """Per ``group``, numbered from 0, the ``IMPORTANCE_FIELDS`` over those ``rows`` that have a ``label``.
 
     ``mse_increase`` is the mean rise of a row's squared error, and ``standard_error`` that of this mean. Gaps move
-    like other values. All groups share one shuffle and one scoring pass. Without rows there are no groups.
+    like other values. All groups share one permutation and one scoring pass. Without rows there are no groups.
     """
     features = model.features
     labelled = materialize(align_features(rows.where(F.isnotnull("label")), features).select(*key, "label", *features))
-    intact = model.predict(with_donors(labelled, features, key, seed), "intact")
+    # Blocks are few and fall unevenly on the tasks, while each of their rows is about to be scored once per group.
+    spread = with_donors(labelled, features, key, seed).repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    intact = model.predict(spread, "intact")
     holders = {name: [number for number, group in enumerate(groups) if name in group] for name in features}
     swapped = {
         name: F.when(F.col("group").isin(numbers), F.col("donor")[name]).otherwise(F.col(name))

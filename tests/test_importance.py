@@ -1,5 +1,7 @@
 """Permutation importance against NumPy, and on rows whose causes are known."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
@@ -8,7 +10,7 @@ from skylag.errors import NoDataError
 from skylag.jobs.track_models import train_track_model
 from skylag.jobs.track_studies import variable_importance
 from skylag.models.importance import permutation_importance, with_donors
-from skylag.models.regressors import DeepForest, Forest, Linear, fit
+from skylag.models.regressors import DeepForest, FittedModel, Forest, Linear, fit
 from skylag.queries.settings import RUN_DATE
 from tests.support import rows_of
 
@@ -39,6 +41,14 @@ def test_every_row_is_a_donor_once_under_any_partitioning(rows):
     assert donors(rows.repartition(5)) == pairs
 
 
+def test_the_variants_of_one_block_are_scored_on_all_cores(spark, rows):
+    model = fit(Linear(), rows, FEATURES)
+    with mock.patch.object(FittedModel, "predict", autospec=True, side_effect=FittedModel.predict) as spy:
+        permutation_importance(model, rows, GROUPS)
+    sizes, cores = spy.call_args.args[1].rdd.glom().map(len).collect(), spark.sparkContext.defaultParallelism
+    assert sum(sizes) == 600 * len(GROUPS) and max(sizes) <= (600 // cores + 1) * len(GROUPS)
+
+
 def test_the_figures_equal_a_plain_computation(rows):
     model = fit(Linear(), rows, FEATURES)
     paired = with_donors(rows, ["ingest_seq"], ["ingest_seq"]).selectExpr("*", "donor.ingest_seq AS giver")
