@@ -1,10 +1,10 @@
 """Boosted trees and forests of limited depth on many rows.
 
 MLlib caches several objects for every row, some hundred bytes in all, and reads them once per tree level. When they
-outgrow the executors' memory, each of those passes comes from disk. Here a row is one byte per feature and its label,
-and rows are cached in *blocks* of columns. Tasks count histograms of their own blocks, Spark adds them up, and the
-splits are chosen from the sums, whose size depends on the trees alone. Of two siblings only the smaller is counted:
-the other is what remains of their parent.
+outgrow the executors' memory, each of those passes comes from disk. Here a row is its label and at most one byte per
+feature, and rows are cached in *blocks* of :mod:`~skylag.models.bundles`. Tasks count histograms of their own blocks,
+Spark adds them up, and the splits are chosen from the sums, whose size depends on the trees alone. Of two siblings
+only the smaller is counted: the other is what remains of their parent.
 
 Bins, splits and early stopping follow MLlib's rules, so the same samples give the same trees. Labels are counted in
 whole multiples of a tiny unit, which makes all sums exact and the trees independent of the partitioning.
@@ -27,9 +27,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skylag.files import locate
+from skylag.models.bundles import MAX_CODES, NO_SPLIT, Bundle, BundledRows, bundled, feature_groups
 from skylag.models.deep_forest import bootstrap_weights
 from skylag.models.examples import MIN_VALUES_PER_TASK, Examples
-from skylag.models.flat_trees import FlatTrees, descend
+from skylag.models.flat_trees import FlatTrees
 from skylag.models.splitting import BIN_SAMPLE_ROWS, MAX_BINS, binned
 from skylag.operators.splits import in_random_share
 from skylag.session import map_concurrently, shared_folder
@@ -38,20 +39,19 @@ from skylag.session import map_concurrently, shared_folder
 MLLIB_ROWS = 250_000
 # Trees are held as full arrays, which double with every level.
 MAX_DEPTH = 10
-BLOCK_ROWS, TASK_BYTES = 1 << 16, 128 << 20
+BLOCK_ROWS, TASK_BYTES = 1 << 19, 128 << 20
 # The histogram cells that one pass fills, and the most that all its tasks together may send to the driver unsummed.
 PASS_CELLS, UNSUMMED_CELLS = 2_000_000, 8_000_000
 CHECKPOINT_TREES = 25
-# A cell is one integer: the rows' weight in the lowest bits and their total above. It has room for one lot of rows.
-_WEIGHT_BITS, _TOTAL_BITS, _LOT_ROWS = 20, 42, 1 << 19
+# A cell is one integer: the rows' weight in the lowest bits and their total above. It has room for a block's rows.
+_WEIGHT_BITS, _TOTAL_BITS, _CELL_ROWS = 20, 42, 1 << 19
 _PIECE_ROWS, _CACHED_CELLS = 1024, 8000
-_NO_SPLIT = MAX_BINS - 1
 _CACHED = StorageLevel.MEMORY_AND_DISK_DESER
 # One fit occupies all cores, and a second fills the pauses between its passes. More would only take memory.
 _RUNNING_FITS = BoundedSemaphore(2)
 
-# The bins with a row per feature, the labels still to be explained, and the tags from which a tree weighs the rows.
-Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+# The bundled bins, the labels still to be explained, and the tags from which a tree weighs the rows.
+Block = tuple[list[Bundle], np.ndarray, np.ndarray]
 
 
 def suits(examples: Examples, depth: int, n_bins: int) -> bool:
@@ -78,8 +78,11 @@ def boost(
     if trees < 1 or not 0 < rate <= 2:
         raise ValueError("Boosting takes at least one tree, and a rate above 0 and at most 2.")
     is_fitted, grown, errors = F.lit(True) if validates is None else ~validates, [], []
-    cuts = _cuts(replace(examples, rows=examples.rows.where(is_fitted)), n_bins)
-    with _in_blocks(examples, cuts, is_fitted) as blocks, closing(_Residuals(blocks.rdd, examples)) as residuals:
+    cuts, sample = _cuts(replace(examples, rows=examples.rows.where(is_fitted)), n_bins)
+    with (
+        _in_blocks(examples, cuts, sample, depth, is_fitted) as blocks,
+        closing(_Residuals(blocks, examples)) as residuals,
+    ):
         for number in range(trees):
             tree = _Tree(depth, len(cuts), np.asarray)
             replace(blocks, rdd=residuals.rdd).grow([tree], min_leaf_rows)
@@ -103,10 +106,10 @@ def grow_forest(
     examples: Examples, trees: int, depth: int, n_bins: int, min_leaf_rows: int, bootstrap: bool, seed: int
 ) -> FlatTrees:
     """A forest of the labels' deviation from their mean, with every feature eligible at every split."""
-    cuts = _cuts(examples, n_bins)
+    cuts, sample = _cuts(examples, n_bins)
     draws = (partial(bootstrap_weights, tree=tree, seed=seed) if bootstrap else np.ones_like for tree in range(trees))
     grown = [_Tree(depth, len(cuts), draw) for draw in draws]
-    with _in_blocks(examples, cuts, F.col("example")) as blocks:
+    with _in_blocks(examples, cuts, sample, depth, F.col("example")) as blocks:
         # While the splits of one half are chosen, the tasks count for the other.
         halves = [grown[::2], grown[1::2]]
         map_concurrently(examples.rows.sparkSession, lambda half: blocks.grow(half, min_leaf_rows), halves)
@@ -123,13 +126,13 @@ class _Tree:
 
     def __init__(self, depth: int, n_features: int, weigh: Callable[[np.ndarray], np.ndarray]):
         self.depth, self.weigh, self.level = depth, weigh, 0
-        self.features, self.last_bins = np.zeros(2**depth, np.int32), np.full(2**depth, _NO_SPLIT, np.uint8)
+        self.features, self.last_bins = np.zeros(2**depth, np.int32), np.full(2**depth, NO_SPLIT, np.uint8)
         self.leaves, self.gains = np.zeros(2**depth), np.zeros(n_features)
         self.counted, self.parents = np.array([1]), None
 
     def request(self) -> tuple:
         """What a task has to know to count the next level."""
-        return self.weigh, self.features[: 2**self.level], self.last_bins[: 2**self.level], self.level, self.counted
+        return self.weigh, self.features[: 2**self.level], self.last_bins[: 2**self.level], self.counted
 
     def split(self, sums: np.ndarray, widths: np.ndarray, unit: float, min_leaf_rows: int) -> None:
         """Add a level, given the weights and the totals in the cells of the ``counted`` nodes."""
@@ -179,7 +182,7 @@ class _Blocks:
     def _histograms(self, trees: Sequence[_Tree], cells: int) -> Iterable[tuple[int, np.ndarray]]:
         requests, tasks = [tree.request() for tree in trees], self.rdd.getNumPartitions()
         parts = self.rdd.mapPartitions(partial(_count, requests=requests, widths=self.widths, unit=self.unit))
-        if cells * tasks * math.ceil(self.n_rows / tasks / _LOT_ROWS) <= UNSUMMED_CELLS:
+        if cells * tasks * math.ceil(self.n_rows / tasks / BLOCK_ROWS) <= UNSUMMED_CELLS:
             return _add_up(parts.collect())
         shuffled = parts.partitionBy(min(tasks, len(trees)), int)
         try:
@@ -191,19 +194,18 @@ class _Blocks:
 class _Residuals:
     """Blocks whose labels are what the trees so far leave unexplained. Each version is freed once the next is made."""
 
-    def __init__(self, rdd: RDD, examples: Examples):
-        self.rdd, self._spark, self._trees = rdd, examples.rows.sparkSession, 0
+    def __init__(self, blocks: _Blocks, examples: Examples):
+        self.rdd, self._widths, self._spark, self._trees = blocks.rdd, blocks.widths, examples.rows.sparkSession, 0
         self._earlier: RDD | None = None
         self._checkpoints: list[RDD] = []
 
     def subtract(self, tree: _Tree) -> None:
         """Take off the predictions of a ``tree`` that was grown on the present version."""
-        features, last_bins, leaves, depth = tree.features, tree.last_bins, tree.leaves, tree.depth
+        features, last_bins, leaves, widths = tree.features, tree.last_bins, tree.leaves, self._widths
 
         def remainder(block: Block) -> Block:
-            bins, labels, tags = block
-            nodes = descend(bins, np.arange(len(labels)), features, last_bins, depth)
-            return bins, labels - leaves.take(nodes - len(leaves)), tags
+            bundles, labels, tags = block
+            return bundles, labels - BundledRows(bundles, widths).leaf_values(features, last_bins, leaves), tags
 
         self._free(kept_checkpoints=1)
         self._earlier, self.rdd = self.rdd, self.rdd.map(remainder).persist(_CACHED)
@@ -235,11 +237,13 @@ class _Residuals:
                 files.delete(folder, True)
 
 
-def _cuts(examples: Examples, n_bins: int) -> list[np.ndarray]:
-    """For each element of the encoding, the thresholds between up to ``n_bins`` equally full bins of a sample."""
+def _cuts(examples: Examples, n_bins: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Per encoded feature: the thresholds between up to ``n_bins`` equally full bins of a sample, and its bins."""
     share = min(max(n_bins**2, BIN_SAMPLE_ROWS) / examples.n_rows, 1)
     sample = examples.rows.where(in_random_share(["example"], share, seed=0)).select(examples.encoding.given())
-    return [_thresholds(own, n_bins) for own in examples.encoding.encoder()(sample.toArrow()[0].combine_chunks())]
+    values = examples.encoding.encoder()(sample.toArrow()[0].combine_chunks())
+    cuts = [_thresholds(own, n_bins) for own in values]
+    return cuts, np.ascontiguousarray(binned(values.T, cuts).T)
 
 
 def _thresholds(values: np.ndarray, n_bins: int) -> np.ndarray:
@@ -255,7 +259,9 @@ def _thresholds(values: np.ndarray, n_bins: int) -> np.ndarray:
 
 
 @contextmanager
-def _in_blocks(examples: Examples, cuts: Sequence[np.ndarray], tag: Column) -> Iterator[_Blocks]:
+def _in_blocks(
+    examples: Examples, cuts: Sequence[np.ndarray], sample: np.ndarray, depth: int, tag: Column
+) -> Iterator[_Blocks]:
     """All rows with their label's deviation from the mean, dealt evenly to the tasks and cached while inside."""
     deviation = (F.col("label") - examples.label_mean).alias("label")
     rows = examples.rows.select(examples.encoding.given().alias("given"), deviation, tag.alias("tag"))
@@ -273,14 +279,19 @@ def _in_blocks(examples: Examples, cuts: Sequence[np.ndarray], tag: Column) -> I
     def assemble(pieces: Iterator[tuple[bytes]]) -> Iterator[Block]:
         while some := list(islice(pieces, BLOCK_ROWS // _PIECE_ROWS)):
             records = np.frombuffer(b"".join(piece for (piece,) in some), record)
-            yield tuple(np.ascontiguousarray(records[name].T) for name in record.names)
+            bins, labels, tags = (np.ascontiguousarray(records[name].T) for name in record.names)
+            # The groups were chosen on a sample, so they get some leeway.
+            yield list(bundled(bins, groups, 2 * most_codes)), labels, tags
 
     n_rows, cores = examples.n_rows, rows.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(n_rows * record.itemsize / TASK_BYTES / cores)
     tasks = min(math.ceil(n_rows * len(cuts) / MIN_VALUES_PER_TASK), waves * cores)
-    # By Cauchy-Schwarz, a lot's total is bounded by its squared weights and all squared labels, which boosting lowers.
+    # Bundles pay for as long as the cells that a tree's nodes have for their codes are fewer than a block's rows.
+    most_codes = min(min(n_rows // tasks, BLOCK_ROWS) >> depth, MAX_CODES)
+    groups = feature_groups(sample, most_codes)
+    # By Cauchy-Schwarz, a cell's total is bounded by its squared weights and all squared labels, which boosting lowers.
     spread = math.hypot(examples.label_std, 1e-11 * examples.label_mean)
-    unit = 2.0 ** (math.frexp(math.sqrt(4 * _LOT_ROWS * n_rows) * spread)[1] - _TOTAL_BITS)
+    unit = 2.0 ** (math.frexp(math.sqrt(4 * _CELL_ROWS * n_rows) * spread)[1] - _TOTAL_BITS)
     with _RUNNING_FITS:
         rdd = rows.mapInArrow(pack, "records binary").repartition(tasks).rdd.mapPartitions(assemble).persist(_CACHED)
         try:
@@ -292,28 +303,25 @@ def _in_blocks(examples: Examples, cuts: Sequence[np.ndarray], tag: Column) -> I
 def _count(
     blocks: Iterator[Block], requests: Sequence[tuple], widths: np.ndarray, unit: float
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """For every lot of the blocks and every request, its number and the cells of its counted nodes."""
-    starts, n_cells = np.cumsum(widths) - widths, widths.sum()
-    in_units = ((bins, np.rint(labels / unit).astype(np.int64), tags) for bins, labels, tags in blocks)
-    as_cells = ((bins, labels << _WEIGHT_BITS | 1, tags) for bins, labels, tags in in_units)
-    while lot := list(islice(as_cells, _LOT_ROWS // BLOCK_ROWS)):
-        for number, (weigh, features, last_bins, level, counted) in enumerate(requests):
-            cells, first_cells = np.zeros(len(counted) * n_cells, np.int64), np.full(2 << level, -1)
-            first_cells[counted] = np.arange(len(counted)) * n_cells
-            for bins, amounts, tags in lot:
-                weights = weigh(tags)
-                rows = np.flatnonzero(weights != 0)
-                firsts = first_cells.take(descend(bins, rows, features, last_bins, level))
-                kept = np.flatnonzero(firsts >= 0)
-                rows, firsts = rows.take(kept), firsts.take(kept)
-                weighted = amounts.take(rows) * weights.take(rows)
-                for start, own in zip(starts, bins):
-                    np.add.at(cells[start:], firsts + own.take(rows), weighted)
-            yield number, cells.reshape(-1, n_cells)
+    """For every block and every request, its number and the cells of its counted nodes."""
+    for bundles, labels, tags in blocks:
+        block = BundledRows(bundles, widths)
+        for number, (weigh, features, last_bins, counted) in enumerate(requests):
+            rows, nodes = block.rows_in(features, last_bins, counted)
+            weights = weigh(tags.take(rows))
+            if not weights.all():
+                drawn = np.flatnonzero(weights != 0)
+                rows, nodes, weights = rows.take(drawn), nodes.take(drawn), weights.take(drawn)
+            yield number, block.histograms(rows, nodes, _as_cells(labels.take(rows), unit) * weights, len(counted))
+
+
+def _as_cells(labels: np.ndarray, unit: float) -> np.ndarray:
+    """What each row adds to a cell at a weight of 1."""
+    return np.rint(labels / unit).astype(np.int64) << _WEIGHT_BITS | 1
 
 
 def _add_up(parts: Iterable[tuple[int, np.ndarray]]) -> Iterable[tuple[int, np.ndarray]]:
-    """Per request, the weights and the totals of the cells of all lots."""
+    """Per request, the weights and the totals of the cells of all blocks."""
     sums = {}
     for number, cells in parts:
         if number not in sums:
