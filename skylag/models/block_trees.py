@@ -37,6 +37,8 @@ from skylag.session import map_concurrently, shared_folder
 
 # Up to this many rows MLlib's copies are small, and its passes start sooner than ones that run Python.
 MLLIB_ROWS = 250_000
+# A forest's trees share their passes, so blocks pay sooner: above this many rows times features.
+MLLIB_FOREST_VALUES = 2_000_000
 # Trees are held as full arrays, which double with every level.
 MAX_DEPTH = 10
 BLOCK_ROWS, TASK_BYTES = 1 << 19, 128 << 20
@@ -54,10 +56,11 @@ _RUNNING_FITS = BoundedSemaphore(2)
 Block = tuple[list[Bundle], np.ndarray, np.ndarray]
 
 
-def suits(examples: Examples, depth: int, n_bins: int) -> bool:
+def suits(examples: Examples, depth: int, n_bins: int, is_forest: bool = False) -> bool:
     """Whether such trees can be grown on blocks, and the rows are many enough for that to pay."""
     is_possible = 1 <= depth <= MAX_DEPTH and 2 <= n_bins <= MAX_BINS and math.isfinite(examples.label_std)
-    return is_possible and examples.n_rows > MLLIB_ROWS
+    is_wide_forest = is_forest and examples.n_rows * len(examples.encoding.slots) > MLLIB_FOREST_VALUES
+    return is_possible and (examples.n_rows > MLLIB_ROWS or is_wide_forest)
 
 
 def boost(

@@ -111,7 +111,7 @@ class Forest:
     bootstrap: bool = True
 
     def fit(self, examples: Examples, seed: int) -> FittedModel:
-        if self.features_per_split == "all" and block_trees.suits(examples, self.depth, FOREST_BINS):
+        if self.features_per_split == "all" and block_trees.suits(examples, self.depth, FOREST_BINS, is_forest=True):
             settings = (self.trees, self.depth, FOREST_BINS, self.min_leaf_rows, self.bootstrap)
             return FittedModel.of(self.kind, examples, block_trees.grow_forest(examples, *settings, seed))
         deviation = F.col("label") - examples.label_mean

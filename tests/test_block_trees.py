@@ -133,3 +133,12 @@ def test_a_loaded_model_has_the_very_same_trees(spark, store, rows, learner):
     loaded = FittedModel.load(spark, saved.path)
     np.testing.assert_equal(vars(loaded.regressor), vars(saved.regressor))
     assert_same_rows(loaded.predict(rows), saved.predict(rows))
+
+
+def test_a_forest_on_fewer_but_wide_rows_needs_no_copy_for_mllib(many_rows):
+    features = {f"x{number}": F.col("x") * number for number in range(30)}
+    wide = many_rows.where("ingest_seq >= 225000").withColumns(features)
+    with recorded_fits() as fits:
+        model = fit(Forest(trees=2, depth=1, bootstrap=False), wide, list(features))
+    assert not fits
+    assert dict(rows_of(model.predict(wide.limit(2)), "x", "prediction")) == pytest.approx({0: 0, 1: 5}, abs=1e-4)
