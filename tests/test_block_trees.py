@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from skylag.models import block_trees
@@ -48,6 +49,12 @@ def fit_on_blocks(learner, rows, features=FEATURES, **bounds):
     return model
 
 
+def passes_of(learner, rows, features=FEATURES):
+    with mock.patch.object(RDD, "collect", autospec=True, side_effect=RDD.collect) as passes:
+        fit_on_blocks(learner, rows, features)
+    return passes.call_count
+
+
 def assert_same_model(model, expected, rows):
     both = expected.predict(model.predict(rows, "actual"), "expected")
     assert both.selectExpr("max(abs(actual - expected))").first()[0] < 1e-6
@@ -142,3 +149,7 @@ def test_a_forest_on_fewer_but_wide_rows_needs_no_copy_for_mllib(many_rows):
         model = fit(Forest(trees=2, depth=1, bootstrap=False), wide, list(features))
     assert not fits
     assert dict(rows_of(model.predict(wide.limit(2)), "x", "prediction")) == pytest.approx({0: 0, 1: 5}, abs=1e-4)
+
+
+def test_watching_the_validation_slice_costs_no_pass_per_round(rows):
+    assert passes_of(Boosted(trees=4, depth=2, validation_share=0.2), rows) == 4 * 2 + 1
