@@ -4,7 +4,8 @@ MLlib caches several objects for every row, some hundred bytes in all, and reads
 outgrow the executors' memory, each of those passes comes from disk. Here a row is its label and at most one byte per
 feature, and rows are cached in *blocks* of :mod:`~skylag.models.bundles`. Tasks count histograms of their own blocks,
 Spark adds them up, and the splits are chosen from the sums, whose size depends on the trees alone. Of two siblings
-only the smaller is counted: the other is what remains of their parent.
+only the smaller is counted: the other is what remains of their parent. With very few features, a single pass counts
+the *joint* histogram of all combinations of bins, from which the histograms of every node follow.
 
 Bins, splits and early stopping follow MLlib's rules, so the same samples give the same trees. Labels are counted in
 whole multiples of a tiny unit, which makes all sums exact and the trees independent of the partitioning.
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice
@@ -30,7 +31,7 @@ from skylag.files import locate
 from skylag.models.bundles import MAX_CODES, NO_SPLIT, Bundle, BundledRows, bundled, feature_groups
 from skylag.models.deep_forest import bootstrap_weights
 from skylag.models.examples import MIN_VALUES_PER_TASK, Examples
-from skylag.models.flat_trees import FlatTrees
+from skylag.models.flat_trees import GRID_CELLS, FlatTrees, grid_bins, grid_cells
 from skylag.models.splitting import BIN_SAMPLE_ROWS, MAX_BINS, binned
 from skylag.operators.splits import in_random_share
 from skylag.session import map_concurrently, shared_folder
@@ -82,9 +83,10 @@ def boost(
         raise ValueError("Boosting takes at least one tree, and a rate above 0 and at most 2.")
     is_fitted, grown, errors = F.lit(True) if validates is None else ~validates, [], []
     cuts, sample = _cuts(replace(examples, rows=examples.rows.where(is_fitted)), n_bins)
+    is_joint = validates is None and _has_small_grid(examples, cuts)
     with (
         _in_blocks(examples, cuts, sample, depth, is_fitted) as blocks,
-        closing(_Residuals(blocks, examples)) as residuals,
+        nullcontext(_JointResiduals(blocks)) if is_joint else closing(_Residuals(blocks, examples)) as residuals,
     ):
         following = _Tree(depth, len(cuts), np.asarray)
         for number in range(trees):
@@ -114,9 +116,10 @@ def grow_forest(
     draws = (partial(bootstrap_weights, tree=tree, seed=seed) if bootstrap else np.ones_like for tree in range(trees))
     grown = [_Tree(depth, len(cuts), draw) for draw in draws]
     with _in_blocks(examples, cuts, sample, depth, F.col("example")) as blocks:
+        grow = blocks.grow_jointly if _has_small_grid(examples, cuts) else blocks.grow
         # While the splits of one half are chosen, the tasks count for the other.
         halves = [grown[::2], grown[1::2]]
-        map_concurrently(examples.rows.sparkSession, lambda half: blocks.grow(half, min_leaf_rows), halves)
+        map_concurrently(examples.rows.sparkSession, lambda half: grow(half, min_leaf_rows), halves)
     model = _flattened(grown, cuts)
     leaves = model.leaves.clip(*np.subtract(examples.label_range, examples.label_mean)) / trees
     return replace(model, leaves=leaves, gains=np.array([own / (own.sum() or 1) for own in model.gains]))
@@ -180,15 +183,27 @@ class _Blocks:
             if cells > PASS_CELLS and len(trees) > 1:
                 self.grow(trees[: len(trees) // 2], min_leaf_rows)
                 continue
-            for number, sums in self._histograms(trees, cells):
+            for number, sums in self._histograms(_count, [tree.request() for tree in trees], cells):
                 trees[number].split(sums, self.widths, self.unit, min_leaf_rows)
 
-    def _histograms(self, trees: Sequence[_Tree], cells: int) -> Iterable[tuple[int, np.ndarray]]:
-        requests, tasks = [tree.request() for tree in trees], self.rdd.getNumPartitions()
-        parts = self.rdd.mapPartitions(partial(_count, requests=requests, widths=self.widths, unit=self.unit))
+    def grow_jointly(self, trees: Sequence[_Tree], min_leaf_rows: int) -> None:
+        """Grow each of the ``trees`` from its joint histogram."""
+        grid = _Grid(self.widths, self.unit)
+        at_once = max(PASS_CELLS // grid.cells.n_rows, 1)
+        for some in (trees[first : first + at_once] for first in range(0, len(trees), at_once)):
+            for number, joint in self.joint_histograms([tree.weigh for tree in some]):
+                grid.grow(some[number], joint, min_leaf_rows)
+
+    def joint_histograms(self, weighings: Sequence[Callable]) -> Iterable[tuple[int, np.ndarray]]:
+        """For each way to weigh the rows, its number and the weights and totals of every combination of bins."""
+        return self._histograms(_count_jointly, weighings, len(weighings) * self.widths.prod())
+
+    def _histograms(self, count: Callable, requests: Sequence, cells: int) -> Iterable[tuple[int, np.ndarray]]:
+        tasks = self.rdd.getNumPartitions()
+        parts = self.rdd.mapPartitions(partial(count, requests=requests, widths=self.widths, unit=self.unit))
         if cells * tasks * math.ceil(self.n_rows / tasks / BLOCK_ROWS) <= UNSUMMED_CELLS:
             return _add_up(parts.collect())
-        shuffled = parts.partitionBy(min(tasks, len(trees)), int)
+        shuffled = parts.partitionBy(min(tasks, len(requests)), int)
         try:
             return shuffled.mapPartitions(_add_up).collect()
         finally:
@@ -248,6 +263,42 @@ class _Residuals:
                 files.delete(folder, True)
 
 
+class _Grid:
+    """Every combination of the features' bins. Each of these ``cells`` stands for all rows that fall into it."""
+
+    def __init__(self, widths: np.ndarray, unit: float):
+        alone = [[feature] for feature in range(len(widths))]
+        self.cells = BundledRows(list(bundled(grid_bins(widths).astype(np.uint8), alone, MAX_BINS)), widths)
+        self.widths, self.unit = widths, unit
+
+    def grow(self, tree: _Tree, joint: Sequence[np.ndarray], min_leaf_rows: int) -> None:
+        """Finish the ``tree``, given the cells' weights and totals."""
+        while len(tree.counted):
+            cells, nodes = self.cells.rows_in(tree.features, tree.last_bins, tree.counted)
+            sums = [self.cells.histograms(cells, nodes, amounts.take(cells), len(tree.counted)) for amounts in joint]
+            tree.split(np.array(sums), self.widths, self.unit, min_leaf_rows)
+
+
+class _JointResiduals:
+    """What the trees so far leave unexplained of a joint histogram. All rows of a cell get the same prediction."""
+
+    def __init__(self, blocks: _Blocks):
+        ((_, (self._weights, self._totals)),) = blocks.joint_histograms([np.asarray])
+        self._grid, self._explained = _Grid(blocks.widths, blocks.unit), np.zeros(len(self._weights))
+
+    def grow(self, tree: _Tree, min_leaf_rows: int) -> None:
+        explained = np.rint(self._weights * self._explained / self._grid.unit).astype(np.int64)
+        self._grid.grow(tree, (self._weights, self._totals - explained), min_leaf_rows)
+
+    def subtract(self, tree: _Tree) -> None:
+        self._explained += self._grid.cells.leaf_values(tree.features, tree.last_bins, tree.leaves)
+
+
+def _has_small_grid(examples: Examples, cuts: Sequence[np.ndarray]) -> bool:
+    """Whether the combinations of all features' bins are few, and fewer than the rows."""
+    return math.prod(len(own) + 1 for own in cuts) <= min(GRID_CELLS, examples.n_rows)
+
+
 def _cuts(examples: Examples, n_bins: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Per encoded feature: the thresholds between up to ``n_bins`` equally full bins of a sample, and its bins."""
     share = min(max(n_bins**2, BIN_SAMPLE_ROWS) / examples.n_rows, 1)
@@ -326,6 +377,19 @@ def _count(
             yield number, block.histograms(rows, nodes, _as_cells(labels.take(rows), unit) * weights, len(counted))
 
 
+def _count_jointly(
+    blocks: Iterable[Block], requests: Sequence[Callable], widths: np.ndarray, unit: float
+) -> Iterator[tuple[int, np.ndarray]]:
+    """For every block and every way to weigh its rows, that way's number and a cell per combination of bins."""
+    for bundles, labels, tags in blocks:
+        places = grid_cells(map(BundledRows(bundles, widths).bins, range(len(widths))), widths)
+        amounts = _as_cells(labels, unit)
+        for number, weigh in enumerate(requests):
+            cells = np.zeros(widths.prod(), np.int64)
+            np.add.at(cells, places, amounts * weigh(tags))
+            yield number, cells
+
+
 def _as_cells(labels: np.ndarray, unit: float) -> np.ndarray:
     """What each row adds to a cell at a weight of 1."""
     return np.rint(labels / unit).astype(np.int64) << _WEIGHT_BITS | 1

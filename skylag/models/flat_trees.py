@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -15,9 +16,21 @@ from skylag.files import Folder
 from skylag.models.encoding import Encoding
 from skylag.models.splitting import as_matrix
 
+# Up to this many combinations of the features' bins, work is done once per combination instead of once per row.
+GRID_CELLS = 1 << 16
 _TABLE = "flat_trees"
 
 
+def grid_bins(widths: Sequence[int]) -> np.ndarray:
+    """Every combination of bins of features that have ``widths`` of them, with a row per feature."""
+    return np.arange(np.prod(widths)) // np.cumprod([1, *widths[:-1]])[:, None] % np.array(widths)[:, None]
+
+
+def grid_cells(bins: Iterable[np.ndarray], widths: Sequence[int]) -> np.ndarray:
+    """For each row's ``bins``, their column in :func:`grid_bins`."""
+    return sum(own * step for own, step in zip(bins, np.cumprod([1, *widths[:-1]])))
+
+
 def descend(values: np.ndarray, rows: np.ndarray, features: np.ndarray, limits: np.ndarray, levels: int) -> np.ndarray:
     """The node in which each of ``rows`` lies after so many ``levels``. ``values`` has a row per feature."""
     flat, starts, nodes = values.ravel(), features.astype(np.intp) * values.shape[1], np.ones(len(rows), np.intp)
@@ -43,10 +56,10 @@ class FlatTrees:
 
     def predictions(self, encoding: Encoding) -> Column:
         """The prediction for each row's features."""
-        steps, encode = self._steps(), encoding.encoder()
+        score, encode = self._scorer(len(encoding.slots)), encoding.encoder()
 
         def predict(given: pa.Array) -> pa.Array:
-            return pa.array(sum(steps(encode(given))))
+            return pa.array(score(encode(given)))
 
         return F.arrow_udf(predict, "double")(encoding.given())
 
@@ -81,6 +94,16 @@ class FlatTrees:
         table = spark.read.parquet(f"{path}/{_TABLE}").toArrow().sort_by("tree").drop_columns("tree")
         return cls(**{name: as_matrix(table[name]) for name in table.column_names})
 
+    def _scorer(self, n_features: int) -> Callable[[np.ndarray], np.ndarray]:
+        """Gives the predictions for encoded rows. Where the thresholds leave few cases, it looks them up in a table."""
+        steps, is_split = self._steps(), np.isfinite(self.thresholds)
+        cuts = [np.unique(self.thresholds[is_split & (self.features == number)]) for number in range(n_features)]
+        widths = [len(own) + 1 for own in cuts]
+        if math.prod(widths) > GRID_CELLS:
+            return lambda values: sum(steps(values))
+        table = sum(steps(np.array([np.append(own, np.inf)[bins] for own, bins in zip(cuts, grid_bins(widths))])))
+        return lambda values: table.take(grid_cells(map(np.searchsorted, cuts, values), widths))
+
     def _steps(self) -> Callable[[np.ndarray], Iterator[np.ndarray]]:
         """Gives what each tree adds to the predictions for encoded rows. It holds arrays only, so tasks can take it."""
         trees, depth = list(zip(self.features, self.thresholds, self.leaves)), self.leaves.shape[1].bit_length() - 1

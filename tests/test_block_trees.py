@@ -9,7 +9,7 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
-from skylag.models import block_trees
+from skylag.models import block_trees, flat_trees
 from skylag.models.deep_forest import bootstrap_weights
 from skylag.models.flat_trees import FlatTrees
 from skylag.models.regressors import Boosted, FittedModel, Forest, fit
@@ -153,3 +153,19 @@ def test_a_forest_on_fewer_but_wide_rows_needs_no_copy_for_mllib(many_rows):
 
 def test_watching_the_validation_slice_costs_no_pass_per_round(rows):
     assert passes_of(Boosted(trees=4, depth=2, validation_share=0.2), rows) == 4 * 2 + 1
+
+
+@pytest.mark.parametrize(("learner", "passes"), [(Boosted(4, 3, min_leaf_rows=9), 1), (Forest(3, 4), 2)], ids=repr)
+def test_few_features_give_the_same_model_without_a_pass_per_level(rows, learner, passes):
+    few = ["gusts", "rain", "constant"]
+    assert passes_of(learner, rows, few) == passes
+    assert_same_model(fit_on_blocks(learner, rows, few), fit_on_blocks(learner, rows, few, GRID_CELLS=0), rows)
+
+
+def test_predictions_from_a_table_are_those_of_the_trees(spark, rows):
+    model = fit_on_blocks(Forest(trees=3, depth=4), rows, ["gusts", "rain"])
+    edges = F.explode(F.lit([None, -1e9, 1e9, *np.unique(model.regressor.thresholds).tolist()]))
+    cases = spark.range(1).withColumn("gusts", edges).withColumn("rain", edges)
+    with mock.patch.object(flat_trees, "GRID_CELLS", 0):
+        descended = model.predict(cases, "expected")
+    assert model.predict(descended).selectExpr("every(prediction <=> expected)").first()[0]
