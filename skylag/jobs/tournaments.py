@@ -15,7 +15,7 @@ from skylag.operators.splits import in_leading_percent, in_random_share
 from skylag.plans import features
 from skylag.plans.flights import delay_momentum, in_time_order
 from skylag.plans.weather import is_extreme, stored_readings
-from skylag.session import materialize
+from skylag.session import materialize_step
 from skylag.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ def subset_tournament(
     inputs: Inputs, store: str, hubs: Sequence[str], contests: Sequence[tuple[Subset, str]]
 ) -> DataFrame:
     """Hold the contest of :func:`model_tournament` within each subset alone, under the split paired with it."""
-    matrix = materialize(_matrix(inputs, hubs, also=("dep_airport", "arr_airport", "dep_delay")))
+    matrix = materialize_step(_matrix(inputs, hubs, also=("dep_airport", "arr_airport", "dep_delay")))
     trials = [
         trial
         for subset, split in contests
@@ -95,7 +95,7 @@ def sequence_tournament(inputs: Inputs, store: str, airport: str) -> DataFrame:
     Each feature set trains on the first 80% of its own rows in time.
     """
     code = airport.strip().lower()
-    momentum = materialize(delay_momentum(inputs.flights.where(F.col("dep_airport") == code)))
+    momentum = materialize_step(delay_momentum(inputs.flights.where(F.col("dep_airport") == code)))
     readings = stored_readings(inputs.weather.where(F.col("airport_iata") == code))
     plain, weathered = (
         _hold_out_latest(matrix.where(F.isnotnull("label")), train_percent=80)
@@ -122,7 +122,7 @@ def _contest(rows: DataFrame, hubs: Sequence[str], split: str, subset: str = "al
 
 
 def _matrix(inputs: Inputs, hubs: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
-    return features.tournament_matrix(inputs.flights, stored_readings(inputs.weather), hubs, also)
+    return features.tournament_matrix(inputs.flights, materialize_step(stored_readings(inputs.weather)), hubs, also)
 
 
 def _split(matrix: DataFrame, split: str) -> DataFrame:
@@ -130,7 +130,7 @@ def _split(matrix: DataFrame, split: str) -> DataFrame:
         raise ValueError(f"Unknown split strategy {split!r}; choose one of {', '.join(SPLIT_STRATEGIES)}.")
     if split == "chronological":
         return _hold_out_latest(matrix, train_percent=95)
-    return materialize(matrix.withColumn("is_test", in_random_share(["ingest_seq"], 0.2)))
+    return materialize_step(matrix.withColumn("is_test", in_random_share(["ingest_seq"], 0.2)))
 
 
 def _hold_out_latest(rows: DataFrame, train_percent: int) -> DataFrame:

@@ -134,6 +134,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_step(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows`` and free the shuffle files behind them, so that the steps that follow have the disk."""
+    with freeing_shuffle_files(rows.sparkSession):
+        return materialize(rows)
+
+
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``build`` returns, and remove the intermediate copies that it made on the way."""
     outside = copy_context()
