@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from skylag.models.regressors import Boosted, Forest
 from skylag.models.trials import Trial, rank_runs, run_trials
-from skylag.operators.splits import in_leading_percent, in_random_share
+from skylag.operators.splits import in_random_share
 from skylag.plans import features
-from skylag.plans.flights import delay_momentum, in_time_order
+from skylag.plans.flights import delay_momentum, hold_out_latest
 from skylag.plans.weather import is_extreme, stored_readings
 from skylag.session import materialize_step
 from skylag.sources.inputs import Inputs
@@ -98,7 +98,7 @@ def sequence_tournament(inputs: Inputs, store: str, airport: str) -> DataFrame:
     momentum = materialize_step(delay_momentum(inputs.flights.where(F.col("dep_airport") == code)))
     readings = stored_readings(inputs.weather.where(F.col("airport_iata") == code))
     plain, weathered = (
-        _hold_out_latest(matrix.where(F.isnotnull("label")), train_percent=80)
+        hold_out_latest(matrix.where(F.isnotnull("label")), train_percent=80)
         for matrix in (features.momentum_matrix(momentum), features.sequence_matrix(momentum, readings))
     )
     with_weather = [*features.SEQUENCE_WEATHER_FEATURES, *features.MOMENTUM_FEATURES]
@@ -129,9 +129,5 @@ def _split(matrix: DataFrame, split: str) -> DataFrame:
     if split not in SPLIT_STRATEGIES:
         raise ValueError(f"Unknown split strategy {split!r}; choose one of {', '.join(SPLIT_STRATEGIES)}.")
     if split == "chronological":
-        return _hold_out_latest(matrix, train_percent=95)
+        return hold_out_latest(matrix, train_percent=95)
     return materialize_step(matrix.withColumn("is_test", in_random_share(["ingest_seq"], 0.2)))
-
-
-def _hold_out_latest(rows: DataFrame, train_percent: int) -> DataFrame:
-    return in_time_order(rows).withColumn("is_test", ~in_leading_percent(train_percent))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.functions import ColumnLike
-from skylag.operators.ordering import POSITION, ROW_COUNT
+from skylag.operators.ordering import POSITION, ROW_COUNT, with_position
+from skylag.session import freeing_shuffle_files, materialize, materialize_result
 
 DEFAULT_SEED = 42
 
@@ -28,3 +29,25 @@ def in_random_share(key: Sequence[ColumnLike], share: float, seed: int = DEFAULT
 def in_leading_percent(percent: int) -> Column:
     """Whether a row numbered by ``with_position`` is among the first ``floor(n * percent / 100)``."""
     return F.col(POSITION) * 100 <= F.col(ROW_COUNT) * percent
+
+
+def hold_out_last(rows: DataFrame, order: Sequence[str], train_percent: int) -> DataFrame:
+    """Materialized ``rows``, with ``is_test`` on all but the first ``floor(n * train_percent / 100)`` in ``order``.
+
+    Only the ``order`` columns are sorted, to find the first test row; the others are compared with it. Whole rows
+    are sorted only if the border runs between two that are equal in ``order``.
+    """
+
+    def beside_border() -> DataFrame:
+        beyond = F.col(POSITION) - F.expr(f"{ROW_COUNT} * {train_percent} DIV 100")
+        keys = with_position(stored.select(*order), order).where(beyond.isin(0, 1))
+        return keys.select(*order, is_test.alias("is_test"))
+
+    is_test = ~in_leading_percent(train_percent)
+    with freeing_shuffle_files(rows.sparkSession):
+        stored = materialize(rows)
+        border = materialize_result(rows.sparkSession, beside_border)
+        if not border.groupBy(*order).count().where("count > 1").isEmpty():
+            return with_position(stored, order).withColumn("is_test", is_test).drop(POSITION, ROW_COUNT)
+    first_test = border.where("is_test").select(F.struct(*order)).scalar()
+    return stored.withColumn("is_test", F.coalesce(F.struct(*order) >= first_test, F.lit(False)))

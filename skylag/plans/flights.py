@@ -13,6 +13,7 @@ from skylag.functions.times import instant
 from skylag.operators.dedup import first_per_key
 from skylag.operators.joins import lookup
 from skylag.operators.ordering import with_position, with_trailing
+from skylag.operators.splits import hold_out_last
 from skylag.sources.schedule_feed import timetable_flights
 from skylag.sources.schemas import DEPARTURE_KEY, NUMBER_AND_TIME_KEY, PHYSICAL_FLIGHT_KEY
 
@@ -46,6 +47,11 @@ def in_time_order(flights: DataFrame) -> DataFrame:
     return with_position(flights.where(F.isnotnull("dep_time_sched")), TIME_ORDER)
 
 
+def hold_out_latest(flights: DataFrame, train_percent: int) -> DataFrame:
+    """The flights of :func:`in_time_order`, materialized, with ``is_test`` on those after the first so many percent."""
+    return hold_out_last(flights.where(F.isnotnull("dep_time_sched")), TIME_ORDER, train_percent)
+
+
 def delay_momentum(flights: DataFrame) -> DataFrame:
     """Physical flights with ``prev_10_avg_delay``, the mean delay of the ten before them at their airport.
 

@@ -8,7 +8,10 @@ import pytest
 from pyspark.testing.utils import eventually
 
 from skylag.jobs import tournaments
+from skylag.operators.splits import hold_out_last
+from skylag.plans.flights import TIME_ORDER
 from skylag.queries import experiments
+from tests.support import rows_of
 
 
 def shuffle_files(spark):
@@ -23,8 +26,35 @@ def until_fitting(owner, method):
         yield
 
 
+@contextmanager
+def sorted_columns(spark):
+    """Gathers the columns of all that is sorted by range inside."""
+    frame, columns = type(spark.range(0)), set()
+    by_range = frame.repartitionByRange
+
+    def record(rows, *order):
+        columns.update(rows.columns)
+        return by_range(rows, *order)
+
+    with mock.patch.object(frame, "repartitionByRange", record):
+        yield columns
+
+
 def test_the_joins_leave_no_shuffle_files_beside_the_fits(spark, small_data):
     before = shuffle_files(spark)
     with until_fitting(tournaments, "run_trials"):
         experiments.feature_set_ablation(spark, small_data)
     eventually(timeout=3.0)(lambda: shuffle_files(spark) <= before)()
+
+
+def test_a_chronological_tournament_sorts_no_features(spark, small_data):
+    with sorted_columns(spark) as columns, until_fitting(tournaments, "run_trials"):
+        experiments.model_tournament_chronological(spark, small_data)
+    assert columns == set(TIME_ORDER)
+
+
+@pytest.mark.parametrize("percent", [0, 19, 30, 50, 100])
+def test_the_last_rows_are_held_out_exactly_despite_null_and_equal_keys(spark, percent):
+    keys = [(None, None), (None, 4), (1, None), (1, 2), (1, 3), (1, 3), (2, 0), (2, 1), (3, 9), (4, 0)]
+    split = hold_out_last(spark.createDataFrame(keys[::-1], "time int, seq int"), ["time", "seq"], percent)
+    assert rows_of(split) == [(*key, number >= percent // 10) for number, key in enumerate(keys)]
