@@ -17,8 +17,8 @@ from skylag.models.registry import ModelRegistry
 from skylag.models.regressors import Boosted, FittedModel, Forest, fit
 from skylag.models.trials import staged_rmse
 from skylag.operators.encoding import impute, one_hot
-from skylag.operators.splits import in_leading_percent, in_random_share
-from skylag.plans.flights import in_time_order
+from skylag.operators.splits import in_random_share
+from skylag.plans.flights import hold_out_latest
 from skylag.plans.weather import BASIC_VARIABLES, point_in_time_view, stored_readings, with_hour_slot
 from skylag.session import map_concurrently, materialize, summary_frame
 
@@ -104,8 +104,8 @@ def boosting_curve(matrix: DataFrame, features: Sequence[str], trees: int = 100)
 
     ``is_best`` marks the fewest steps that reach the lowest test error.
     """
-    spark, ordered = matrix.sparkSession, in_time_order(matrix)
-    sides = [ordered.where(in_leading_percent(80)), ordered.where(~in_leading_percent(80))]
+    spark, rows = matrix.sparkSession, hold_out_latest(matrix, train_percent=80)
+    sides = [rows.where("NOT is_test"), rows.where("is_test")]
     model = fit(Boosted(trees=trees), sides[0], features)
     (n_train, train), (n_test, test) = map_concurrently(spark, lambda side: staged_rmse(model, side), sides)
     best = test.index(min(test))

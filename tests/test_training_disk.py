@@ -7,7 +7,7 @@ from unittest import mock
 import pytest
 from pyspark.testing.utils import eventually
 
-from skylag.jobs import tournaments
+from skylag.jobs import studies, tournaments
 from skylag.operators.splits import hold_out_last
 from skylag.plans.flights import TIME_ORDER
 from skylag.queries import experiments
@@ -58,3 +58,9 @@ def test_the_last_rows_are_held_out_exactly_despite_null_and_equal_keys(spark, p
     keys = [(None, None), (None, 4), (1, None), (1, 2), (1, 3), (1, 3), (2, 0), (2, 1), (3, 9), (4, 0)]
     split = hold_out_last(spark.createDataFrame(keys[::-1], "time int, seq int"), ["time", "seq"], percent)
     assert rows_of(split) == [(*key, number >= percent // 10) for number, key in enumerate(keys)]
+
+
+def test_the_boosting_curve_sorts_no_features(spark, small_data):
+    with sorted_columns(spark) as columns, until_fitting(studies, "fit"):
+        experiments.boosting_round_curve(spark, small_data)
+    assert columns == set(TIME_ORDER)
