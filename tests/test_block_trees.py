@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skylag.models import block_trees, flat_trees
 from skylag.models.deep_forest import bootstrap_weights
+from skylag.models.examples import Examples
 from skylag.models.flat_trees import FlatTrees
 from skylag.models.regressors import Boosted, FittedModel, Forest, fit
 from skylag.models.trials import staged_rmse
@@ -169,3 +170,13 @@ def test_predictions_from_a_table_are_those_of_the_trees(spark, rows):
     with mock.patch.object(flat_trees, "GRID_CELLS", 0):
         descended = model.predict(cases, "expected")
     assert model.predict(descended).selectExpr("every(prediction <=> expected)").first()[0]
+
+
+def test_the_curves_are_the_errors_of_the_model_after_every_round_up_to_the_last(rows):
+    examples = Examples.profile(rows, FEATURES, "label", ["ingest_seq"], drop_empty_features=False)
+    validates = F.col("example") % 5 == 0
+    with mock.patch.multiple(block_trees, MIN_VALUES_PER_TASK=6000, BLOCK_ROWS=1024):
+        model, curves = block_trees.boost(examples, 3, 2, 0.3, 32, 1, validates)
+    squares = [model.staged_errors(examples.rows.where(side), examples.encoding) for side in (~validates, validates)]
+    assert np.shape(curves) == (2, 3)
+    np.testing.assert_allclose(curves, np.sqrt(squares), rtol=1e-9)
