@@ -160,15 +160,21 @@ def register_model_history(
     fitted = map_concurrently(spark, lambda cutoff: _fit_until(rows, features, cutoff), cutoffs)
     saved = [registry.register(name, model, cutoff) for model, cutoff in zip(fitted, cutoffs) if model]
     latest = registry.latest(name)
+    checks = [
+        {"model_path": model.path, "is_latest": model.path == latest["model_path"], "max_abs_diff": difference}
+        for model, difference in zip(saved, _changes_by_loading(rows, saved))
+    ]
+    schema = "model_path string, is_latest boolean, max_abs_diff double"
+    return registry.versions(name).join(summary_frame(spark, checks, schema), "model_path")
 
-    def verify(model: FittedModel) -> dict:
-        both = FittedModel.load(spark, model.path).predict(model.predict(rows, "before"), "after")
-        difference = both.selectExpr("max(abs(before - after))").first()[0]
-        return {"model_path": model.path, "is_latest": model.path == latest["model_path"], "max_abs_diff": difference}
 
-    schema = "model_path string, is_latest boolean, max_abs_diff double"
-    checks = summary_frame(spark, map_concurrently(spark, verify, saved), schema)
-    return registry.versions(name).join(checks, "model_path")
+def _changes_by_loading(rows: DataFrame, saved: Sequence[FittedModel]) -> list[float | None]:
+    """Per model, the largest difference between its predictions and those of its saved copy. All share one pass."""
+    differences = [f"max(abs(before_{number} - after_{number}))" for number in range(len(saved))]
+    for number, model in enumerate(saved):
+        loaded = FittedModel.load(rows.sparkSession, model.path)
+        rows = loaded.predict(model.predict(rows, f"before_{number}"), f"after_{number}")
+    return list(rows.selectExpr(*differences).first()) if saved else []
 
 
 def _fit_until(rows: DataFrame, features: Sequence[str], last_day: date) -> FittedModel | None:

@@ -1,5 +1,6 @@
 """Trees that are grown on blocks of binned rows, against those that MLlib grows on the same rows."""
 
+from dataclasses import replace
 from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
@@ -9,6 +10,7 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
+from skylag.jobs import studies
 from skylag.models import block_trees, flat_trees
 from skylag.models.deep_forest import bootstrap_weights
 from skylag.models.examples import Examples
@@ -16,7 +18,7 @@ from skylag.models.flat_trees import FlatTrees
 from skylag.models.regressors import Boosted, FittedModel, Forest, fit
 from skylag.models.trials import staged_rmse
 from skylag.session import materialize
-from tests.support import assert_same_rows, recorded_fits, rows_of
+from tests.support import assert_same_rows, recorded_fits, rows_moved, rows_of
 from tests.test_deep_forest import plain_tree
 
 FEATURES = ["gusts", "rain", "noise", "constant"]
@@ -180,3 +182,11 @@ def test_the_curves_are_the_errors_of_the_model_after_every_round_up_to_the_last
     squares = [model.staged_errors(examples.rows.where(side), examples.encoding) for side in (~validates, validates)]
     assert np.shape(curves) == (2, 3)
     np.testing.assert_allclose(curves, np.sqrt(squares), rtol=1e-9)
+
+
+def test_saved_models_are_all_verified_in_one_pass(spark, store, rows):
+    saved = fit_on_blocks(Forest(2, 2), rows).save(spark, store)
+    models, changes = [saved, replace(saved, label_mean=saved.label_mean + 3), saved], []
+    read, _ = rows_moved(spark, lambda: changes.extend(studies._changes_by_loading(rows, models)))
+    assert changes == pytest.approx([0, 3, 0]) and read < 2 * rows.count()
+    assert studies._changes_by_loading(rows, []) == []
