@@ -64,3 +64,9 @@ def test_the_boosting_curve_sorts_no_features(spark, small_data):
     with sorted_columns(spark) as columns, until_fitting(studies, "fit"):
         experiments.boosting_round_curve(spark, small_data)
     assert columns == set(TIME_ORDER)
+
+
+def test_the_sequence_tournament_sorts_only_what_its_momentum_needs(spark, small_data):
+    with sorted_columns(spark) as columns, until_fitting(tournaments, "run_trials"):
+        experiments.sequence_tournament(spark, small_data)
+    assert columns == {*TIME_ORDER, "dep_airport", "dep_delay"}
