@@ -13,11 +13,12 @@ whole multiples of a tiny unit, which makes all sums exact and the trees indepen
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager, nullcontext
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 from itertools import islice
 from threading import BoundedSemaphore
 
@@ -200,7 +201,8 @@ class _Blocks:
 
     def _histograms(self, count: Callable, requests: Sequence, cells: int) -> Iterable[tuple[int, np.ndarray]]:
         tasks = self.rdd.getNumPartitions()
-        parts = self.rdd.mapPartitions(partial(count, requests=requests, widths=self.widths, unit=self.unit))
+        counting = partial(count, requests=requests, widths=self.widths, unit=self.unit)
+        parts = self.rdd.mapPartitions(_reassembled).mapPartitions(counting)
         if cells * tasks * math.ceil(self.n_rows / tasks / BLOCK_ROWS) <= UNSUMMED_CELLS:
             return _add_up(parts.collect())
         shuffled = parts.partitionBy(min(tasks, len(requests)), int)
@@ -230,7 +232,7 @@ class _Residuals:
             return bundles, labels - BundledRows(bundles, widths).leaf_values(features, last_bins, leaves), tags
 
         self._free(kept_checkpoints=1)
-        self._earlier, self.rdd = self.rdd, self.rdd.map(remainder).persist(_CACHED)
+        self._earlier, self.rdd = self.rdd, _cached(self.rdd.mapPartitions(_reassembled).map(remainder))
         self._trees += 1
         if self._trees % CHECKPOINT_TREES == 0:
             shared_folder(self._spark)
@@ -246,7 +248,8 @@ class _Residuals:
             ((_, root),) = _add_up(_count([block], requests, widths, unit))
             return np.array([np.bincount(~tags, amounts, 2) for amounts in (np.square(labels), None)]), root
 
-        squares, sums = self.rdd.map(measure).reduce(lambda one, other: tuple(map(np.add, one, other)))
+        measured = self.rdd.mapPartitions(_reassembled).map(measure)
+        squares, sums = measured.reduce(lambda one, other: tuple(map(np.add, one, other)))
         tree.split(sums, widths, unit, min_leaf_rows)
         return np.divide(*squares).tolist()
 
@@ -355,13 +358,40 @@ def _in_blocks(
     spread = math.hypot(examples.label_std, 1e-11 * examples.label_mean)
     unit = 2.0 ** (math.frexp(math.sqrt(4 * _CELL_ROWS * n_rows) * spread)[1] - _TOTAL_BITS)
     with _RUNNING_FITS:
-        rdd = rows.mapInArrow(pack, "records binary").repartition(tasks).rdd.mapPartitions(assemble).persist(_CACHED)
+        rdd = _cached(rows.mapInArrow(pack, "records binary").repartition(tasks).rdd.mapPartitions(assemble))
         try:
             yield _Blocks(rdd, n_rows, np.array([len(own) + 1 for own in cuts]), unit)
         finally:
             rdd.unpersist().cleanShuffleDependencies()
 
 
+def _cached(blocks: RDD) -> RDD:
+    """Cache ``blocks`` with a record per bundle; :func:`_reassembled` reads them.
+
+    On its way to Python a record is copied through several buffers of its own size. Small ones are used again, while
+    those for a whole block would be allocated anew in every pass.
+    """
+    return blocks.flatMap(lambda block: [len(block[0]), *block[0], *block[1:]]).persist(_CACHED)
+
+
+def _reassembled(records: Iterable) -> Iterator[Block]:
+    _freeze_imports()
+    records = iter(records)
+    for n_bundles in records:
+        *bundles, labels, tags = islice(records, n_bundles + 2)
+        yield bundles, labels, tags
+
+
+@cache
+def _freeze_imports() -> None:
+    """Once per Python worker, exempt what it has loaded from the garbage collection that Spark runs after every task.
+
+    Walking the objects of NumPy, pandas and PySpark takes longer than counting a level of a tree.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def _count(
     blocks: Iterable[Block], requests: Sequence[tuple], widths: np.ndarray, unit: float
 ) -> Iterator[tuple[int, np.ndarray]]:

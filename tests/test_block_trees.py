@@ -1,5 +1,7 @@
 """Trees that are grown on blocks of binned rows, against those that MLlib grows on the same rows."""
 
+import gc
+import pickle
 from dataclasses import replace
 from pathlib import Path
 from unittest import mock
@@ -45,6 +47,13 @@ def many_rows(spark):
     return spark.range(300_000, numPartitions=2).selectExpr("id AS ingest_seq", "id % 2 AS x", label)
 
 
+@pytest.fixture
+def blocks(rows):
+    examples = Examples.profile(rows, FEATURES, "label", ["ingest_seq"], drop_empty_features=False)
+    with block_trees._in_blocks(examples, *block_trees._cuts(examples, 32), 7, F.lit(True)) as cached:
+        yield cached
+
+
 def fit_on_blocks(learner, rows, features=FEATURES, **bounds):
     with mock.patch.multiple(block_trees, MLLIB_ROWS=0, **bounds):
         model = fit(learner, rows, features)
@@ -190,3 +199,17 @@ def test_saved_models_are_all_verified_in_one_pass(spark, store, rows):
     read, _ = rows_moved(spark, lambda: changes.extend(studies._changes_by_loading(rows, models)))
     assert changes == pytest.approx([0, 3, 0]) and read < 2 * rows.count()
     assert studies._changes_by_loading(rows, []) == []
+
+
+def test_no_cached_record_is_larger_than_one_column_of_its_block(blocks):
+    assert blocks.rdd.map(lambda record: len(pickle.dumps(record))).max() < 9 * blocks.n_rows
+
+
+def test_a_counting_task_spares_the_garbage_collector_its_libraries(blocks):
+    def weigh(tags):
+        assert not any(walked is vars(np) for walked in gc.get_objects())
+        return tags
+
+    tree = block_trees._Tree(1, len(FEATURES), weigh)
+    blocks.grow([tree], min_leaf_rows=1)
+    assert tree.gains.any()
