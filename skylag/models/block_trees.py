@@ -49,13 +49,16 @@ PASS_CELLS, UNSUMMED_CELLS = 2_000_000, 8_000_000
 CHECKPOINT_TREES = 25
 # A cell is one integer: the rows' weight in the lowest bits and their total above. It has room for a block's rows.
 _WEIGHT_BITS, _TOTAL_BITS, _CELL_ROWS = 20, 42, 1 << 19
-_PIECE_ROWS, _CACHED_CELLS = 1024, 8000
+_WEIGHT_MASK = (1 << _WEIGHT_BITS) - 1
+_PIECE_ROWS, _CACHED_CELLS, _LISTED_SHARE = 1024, 8000, 0.4
 _CACHED = StorageLevel.MEMORY_AND_DISK_DESER
 # One fit occupies all cores, and a second fills the pauses between its passes. More would only take memory.
 _RUNNING_FITS = BoundedSemaphore(2)
 
 # The bundled bins, the labels still to be explained, and the tags from which a tree weighs the rows.
 Block = tuple[list[Bundle], np.ndarray, np.ndarray]
+# A block's histograms: their shape, the nodes that are given in full and their cells, and further places and theirs.
+Cells = tuple[tuple[int, ...], np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def suits(examples: Examples, depth: int, n_bins: int, is_forest: bool = False) -> bool:
@@ -394,7 +397,7 @@ def _freeze_imports() -> None:
 
 def _count(
     blocks: Iterable[Block], requests: Sequence[tuple], widths: np.ndarray, unit: float
-) -> Iterator[tuple[int, np.ndarray]]:
+) -> Iterator[tuple[int, Cells]]:
     """For every block and every request, its number and the cells of its counted nodes."""
     for bundles, labels, tags in blocks:
         block = BundledRows(bundles, widths)
@@ -404,12 +407,13 @@ def _count(
             if not weights.all():
                 drawn = np.flatnonzero(weights != 0)
                 rows, nodes, weights = rows.take(drawn), nodes.take(drawn), weights.take(drawn)
-            yield number, block.histograms(rows, nodes, _as_cells(labels.take(rows), unit) * weights, len(counted))
+            cells = block.histograms(rows, nodes, _as_cells(labels.take(rows), unit) * weights, len(counted))
+            yield number, _compacted(cells)
 
 
 def _count_jointly(
     blocks: Iterable[Block], requests: Sequence[Callable], widths: np.ndarray, unit: float
-) -> Iterator[tuple[int, np.ndarray]]:
+) -> Iterator[tuple[int, Cells]]:
     """For every block and every way to weigh its rows, that way's number and a cell per combination of bins."""
     for bundles, labels, tags in blocks:
         places = grid_cells(map(BundledRows(bundles, widths).bins, range(len(widths))), widths)
@@ -417,7 +421,7 @@ def _count_jointly(
         for number, weigh in enumerate(requests):
             cells = np.zeros(widths.prod(), np.int64)
             np.add.at(cells, places, amounts * weigh(tags))
-            yield number, cells
+            yield number, _compacted(cells)
 
 
 def _as_cells(labels: np.ndarray, unit: float) -> np.ndarray:
@@ -425,14 +429,29 @@ def _as_cells(labels: np.ndarray, unit: float) -> np.ndarray:
     return np.rint(labels / unit).astype(np.int64) << _WEIGHT_BITS | 1
 
 
-def _add_up(parts: Iterable[tuple[int, np.ndarray]]) -> Iterable[tuple[int, np.ndarray]]:
+def _compacted(cells: np.ndarray) -> Cells:
+    """``cells`` as a task sends them. Of a node with so few rows that most are empty, only the others are listed."""
+    by_node = np.atleast_2d(cells)
+    is_listed = by_node != 0
+    is_full = is_listed.sum(axis=1, dtype=np.int32) > _LISTED_SHARE * cells.shape[-1]
+    is_listed[is_full] = False
+    places = np.flatnonzero(is_listed).astype(np.min_scalar_type(cells.size))
+    return cells.shape, np.flatnonzero(is_full), by_node[is_full], places, by_node[is_listed]
+
+
+def _add_up(parts: Iterable[tuple[int, Cells]]) -> Iterable[tuple[int, np.ndarray]]:
     """Per request, the weights and the totals of the cells of all blocks."""
     sums = {}
-    for number, cells in parts:
+    for number, (shape, nodes, full, places, listed) in parts:
         if number not in sums:
-            sums[number] = np.zeros((2, *cells.shape), np.int64)
-        sums[number][0] += cells & ((1 << _WEIGHT_BITS) - 1)
-        sums[number][1] += cells >> _WEIGHT_BITS
+            sums[number] = np.zeros((2, *shape), np.int64)
+        weights, totals = sums[number].reshape(2, -1, shape[-1])
+        weights[nodes] += full & _WEIGHT_MASK
+        totals[nodes] += full >> _WEIGHT_BITS
+        # An unpickled array has its own copy of its type, for which ``add.at`` takes a far slower loop.
+        places, listed = places.astype(np.intp), listed.view(np.int64)
+        np.add.at(weights.ravel(), places, listed & _WEIGHT_MASK)
+        np.add.at(totals.ravel(), places, listed >> _WEIGHT_BITS)
     return iter(sums.items())
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skylag.jobs import studies
 from skylag.models import block_trees, flat_trees
+from skylag.models.bundles import bundled
 from skylag.models.deep_forest import bootstrap_weights
 from skylag.models.examples import Examples
 from skylag.models.flat_trees import FlatTrees
@@ -213,3 +214,19 @@ def test_a_counting_task_spares_the_garbage_collector_its_libraries(blocks):
     tree = block_trees._Tree(1, len(FEATURES), weigh)
     blocks.grow([tree], min_leaf_rows=1)
     assert tree.gains.any()
+
+
+def test_a_deep_level_sends_few_empty_cells_and_loses_no_row():
+    random, widths = np.random.default_rng(0), np.full(6, 32)
+    bins, labels = random.integers(32, size=(6, 4000), dtype=np.uint8), random.integers(-99, 99, 4000).astype(float)
+    features, last_bins = random.integers(6, size=512), random.integers(31, size=512, dtype=np.uint8)
+    weights, counted = random.integers(3, size=4000), np.arange(512, 1024, 2)
+    block = list(bundled(bins, [[0, 1], [2], [3], [4], [5]], 1024)), labels, weights
+    sent = pickle.dumps(list(block_trees._count([block], [(np.asarray, features, last_bins, counted)], widths, 1.0)))
+    assert len(sent) < 8 * len(counted) * widths.sum() / 3
+
+    expected, reached = np.zeros((2, 1024, 6, 32)), flat_trees.descend(bins, np.arange(4000), features, last_bins, 9)
+    for own, amounts in zip(expected, (weights, weights * labels)):
+        np.add.at(own, (reached, np.arange(6)[:, None], bins), amounts)
+    ((_, sums),) = block_trees._add_up(pickle.loads(sent) * 2)
+    np.testing.assert_equal(sums, 2 * expected[:, counted].reshape(sums.shape))
