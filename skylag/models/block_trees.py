@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from skylag.files import locate
 from skylag.models.bundles import MAX_CODES, NO_SPLIT, Bundle, BundledRows, bundled, feature_groups
 from skylag.models.deep_forest import bootstrap_weights
-from skylag.models.examples import MIN_VALUES_PER_TASK, Examples
+from skylag.models.examples import Examples
 from skylag.models.flat_trees import GRID_CELLS, FlatTrees, grid_bins, grid_cells
 from skylag.models.splitting import BIN_SAMPLE_ROWS, MAX_BINS, binned
 from skylag.operators.splits import in_random_share
@@ -44,6 +44,9 @@ MLLIB_FOREST_VALUES = 2_000_000
 # Trees are held as full arrays, which double with every level.
 MAX_DEPTH = 10
 BLOCK_ROWS, TASK_BYTES = 1 << 19, 128 << 20
+# Starting a task costs about as much as counting this many feature values for one tree. Up to ``_SHARING_TREES`` in
+# one pass pay for smaller tasks; beyond that, the histograms that each task sends outweigh its rows.
+MIN_VALUES_PER_TASK, _SHARING_TREES = 4_000_000, 8
 # The histogram cells that one pass fills, and the most that all its tasks together may send to the driver unsummed.
 PASS_CELLS, UNSUMMED_CELLS = 2_000_000, 8_000_000
 CHECKPOINT_TREES = 25
@@ -119,7 +122,7 @@ def grow_forest(
     cuts, sample = _cuts(examples, n_bins)
     draws = (partial(bootstrap_weights, tree=tree, seed=seed) if bootstrap else np.ones_like for tree in range(trees))
     grown = [_Tree(depth, len(cuts), draw) for draw in draws]
-    with _in_blocks(examples, cuts, sample, depth, F.col("example")) as blocks:
+    with _in_blocks(examples, cuts, sample, depth, F.col("example"), trees) as blocks:
         grow = blocks.grow_jointly if _has_small_grid(examples, cuts) else blocks.grow
         # While the splits of one half are chosen, the tasks count for the other.
         halves = [grown[::2], grown[1::2]]
@@ -328,7 +331,7 @@ def _thresholds(values: np.ndarray, n_bins: int) -> np.ndarray:
 
 @contextmanager
 def _in_blocks(
-    examples: Examples, cuts: Sequence[np.ndarray], sample: np.ndarray, depth: int, tag: Column
+    examples: Examples, cuts: Sequence[np.ndarray], sample: np.ndarray, depth: int, tag: Column, trees_at_once: int = 1
 ) -> Iterator[_Blocks]:
     """All rows with their label's deviation from the mean, dealt evenly to the tasks and cached while inside."""
     deviation = (F.col("label") - examples.label_mean).alias("label")
@@ -353,7 +356,8 @@ def _in_blocks(
 
     n_rows, cores = examples.n_rows, rows.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(n_rows * record.itemsize / TASK_BYTES / cores)
-    tasks = min(math.ceil(n_rows * len(cuts) / MIN_VALUES_PER_TASK), waves * cores)
+    n_values = n_rows * len(cuts) * min(trees_at_once, _SHARING_TREES)
+    tasks = min(math.ceil(n_values / MIN_VALUES_PER_TASK), waves * cores)
     # Bundles pay for as long as the cells that a tree's nodes have for their codes are fewer than a block's rows.
     most_codes = min(min(n_rows // tasks, BLOCK_ROWS) >> depth, MAX_CODES)
     groups = feature_groups(sample, most_codes)

@@ -230,3 +230,11 @@ def test_a_deep_level_sends_few_empty_cells_and_loses_no_row():
         np.add.at(own, (reached, np.arange(6)[:, None], bins), amounts)
     ((_, sums),) = block_trees._add_up(pickle.loads(sent) * 2)
     np.testing.assert_equal(sums, 2 * expected[:, counted].reshape(sums.shape))
+
+
+@pytest.mark.parametrize(("learner", "tasks"), [(Boosted(8, depth=1), 1), (Forest(8, depth=1), 2)], ids=repr)
+def test_passes_for_one_tree_take_fewer_tasks_than_shared_ones(spark, many_rows, learner, tasks):
+    with mock.patch.object(RDD, "collect", autospec=True, side_effect=RDD.collect) as passes:
+        fit(learner, many_rows.withColumn("y", -F.col("x")), ["x", "y"])
+    used = {call.args[0].getNumPartitions() for call in passes.call_args_list}
+    assert used == {min(tasks, spark.sparkContext.defaultParallelism)}
