@@ -19,7 +19,7 @@ from skylag.operators.columns import conform
 from skylag.operators.dedup import first_per_key
 from skylag.operators.joins import with_keys, without_keys
 from skylag.operators.splits import in_random_share
-from skylag.plans.attribution import IMPACT_FIELDS, with_weather_minutes
+from skylag.plans.attribution import IMPACT_FIELDS, comparable_weather, with_weather_minutes
 from skylag.plans.coverage import departure_dates
 from skylag.plans.dashboard import board_rows, with_board_rank
 from skylag.plans.features import departure_features, training_matrix
@@ -165,7 +165,8 @@ class DailyCycle:
         model = self.current_model(as_utc(run_time).date())
         scored = score_departures(departures, model, instant(run_time))
         publishable = materialize(conform(scored, tables.PREDICTIONS.schema, required=DEPARTURE_KEY))
-        return with_weather_minutes(publishable, stored_readings(self.weather.read()), model)
+        readings = stored_readings(comparable_weather(self.weather.read(), publishable))
+        return with_weather_minutes(publishable, readings, model)
 
     def board(self, run_time: datetime, horizon_hours: int = HORIZON_HOURS) -> DataFrame:
         """The published predictions within the horizon, as ranked departure boards. No other day is read."""

@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from skylag.functions.times import HOUR_SECONDS, hour_floor
 from skylag.models.regressors import FittedModel
 from skylag.operators.columns import in_role
-from skylag.operators.joins import lookup
+from skylag.operators.joins import lookup, with_keys
 from skylag.plans.features import with_scoring_features
 from skylag.sources.schemas import WEATHER_VARIABLES
 
 IMPACT_FIELDS = "n_readings bigint, usual_dep_delay double, weather_minutes double"
 
 
+def comparable_weather(weather: DataFrame, departures: DataFrame) -> DataFrame:
+    """The ``weather`` rows at an airport and hour of the day of any of the ``departures``, with all their repeats."""
+    hours = departures.select("dep_airport", F.hour("dep_time_sched").alias("dep_hour"))
+    return with_keys(weather, hours, {"dep_airport": "airport_iata", "dep_hour": F.hour("weather_timestamp")})
+
+
 def usual_delays(slots: DataFrame, readings: DataFrame, model: FittedModel) -> DataFrame:
     """Per slot with ``n_readings`` on its hour, the mean ``usual_dep_delay`` in minutes that the model gives them.
 

@@ -32,6 +32,8 @@ TUNING_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows differ too much in size for a row count alone to bound what a Python worker is handed.
     "spark.sql.execution.arrow.maxBytesPerBatch": "16MB",
+    # A table has a folder per day, and Spark would start a task to list each one whenever the table is read.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 SESSION_DEFAULTS = {
     **TUNING_DEFAULTS,

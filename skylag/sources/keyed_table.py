@@ -25,6 +25,8 @@ from skylag.sources.journal import Journal, attempt_name
 DAILY, MONTHLY = "yyyy-MM-dd", "yyyy-MM"
 # A reader can go on with the rows of a commit until this many more have followed.
 READABLE_COMMITS = 20
+# The period of rows without an event time, and the name that Spark gives their folder.
+_UNDATED, _NULL_PARTITION = "undated", "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -255,12 +257,14 @@ class KeyedTable:
         return as_utc(moment).date().isoformat()[: len(self.spec.period)]
 
     def _period(self) -> Column:
-        if self.spec.event_time is None:
+        """A value whose text names the row's period. A day stays a date, which is far cheaper to make and to sort."""
+        if (time := self.spec.event_time) is None:
             return F.lit("all")
-        return F.coalesce(F.date_format(self.spec.event_time, self.spec.period), F.lit("undated"))
+        return F.to_date(time) if self.spec.period == DAILY else F.date_format(time, self.spec.period)
 
     def _periods_of(self, batch: DataFrame) -> set[str]:
-        return {period for (period,) in batch.select(self._period()).distinct().collect()}
+        periods = batch.select(self._period().alias("period")).distinct()
+        return {name or _UNDATED for (name,) in periods.selectExpr("string(period)").collect()}
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -277,7 +281,7 @@ class KeyedTable:
             rows = rows.sortWithinPartitions("period", self.spec.event_time)
         target = Folder(self.spark, f"{self.path}/{attempt}")
         rows.write.partitionBy("period").parquet(target.path)
-        written = {name.removeprefix("period="): [f"{attempt}/{name}"] for name in _partitions(target)}
+        written = {_period_of(name): [f"{attempt}/{name}"] for name in _partitions(target)}
         self._last_named_in.update({name: state.commit + 1 for (name,) in written.values()})
         return written
 
@@ -302,6 +306,10 @@ def _partitions(attempt: Folder) -> list[str]:
     return [name for name in attempt.names() if name.startswith("period=")]
 
 
+def _period_of(partition: str) -> str:
+    return partition.removeprefix("period=").replace(_NULL_PARTITION, _UNDATED)
+
+
 def _commit_of(folder: str) -> int:
     """The commit that a data folder was written for; 0 for any other name."""
     number = folder.partition("-")[0]

@@ -12,7 +12,7 @@ from skylag.models.regressors import Linear, fit
 from skylag.queries.settings import HOME_AIRPORT, HUBS, RUN_DATE, RUN_TIME
 from skylag.sources.inputs import Feeds
 from tests.builders import DAY, land, reading, record, response, timetable_row, weather_response
-from tests.support import assert_same_rows, defined, rows_of, stopping
+from tests.support import assert_same_rows, defined, rows_moved, rows_of, stopping
 
 EARLIER = date(2026, 1, 6)
 LANDED = {
@@ -91,3 +91,15 @@ def test_the_usual_delay_averages_minutes_over_past_readings(spark, make_inputs,
     ]
     assert rows_of(cycle.weather_impact(RUN_TIME, horizon_hours=1), "weather_minutes") == []
     assert cycle.predictions.last_commit() == 0
+
+
+def test_readings_that_no_departure_is_compared_with_are_not_shuffled(spark, make_inputs, store):
+    weather = [reading(0, time=f"{DAY} 08:00"), *(reading(number, f"x{number}") for number in range(1, 200))]
+    timetable = [timetable_row(1, "ab1", "2026-01-11T08:30")]
+    inputs = make_inputs(weather=weather, timetable=timetable, weather_responses=LANDED["weather_responses"])
+    cycle = DailyCycle(inputs, store, HUBS, HOME_AIRPORT)
+    rows = spark.range(5).selectExpr("id AS ingest_seq", "id AS temperature_2m_dep", "id AS label")
+    cycle.registry.register(DEPARTURE_MODEL, fit(Linear(), rows, ["temperature_2m_dep"]), RUN_DATE)
+    impact, counts = cycle.weather_impact(RUN_TIME), []
+    _, shuffled = rows_moved(spark, lambda: counts.extend(rows_of(impact, "n_readings")))
+    assert counts == [(1,)] and shuffled < 20

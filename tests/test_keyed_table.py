@@ -128,6 +128,16 @@ def test_time_filters_are_exact_over_zoneless_files_and_far_years(spark, table,
     assert spark.conf.get("spark.sql.parquet.outputTimestampType") == form
 
 
+@pytest.mark.parametrize("period", [DAILY, MONTHLY])
+def test_periods_are_named_alike_for_far_years_and_missing_times(spark, store, period):
+    times = "explode(array(NULL, TIMESTAMP '-0001-01-01', TIMESTAMP '1000-01-01', TIMESTAMP '+10000-01-01')) AS time"
+    notes = spark.range(1).selectExpr("'a' AS id", times, "1 AS run")
+    table = KeyedTable(spark, store, replace(SPEC, period=period)).adopt(notes)
+    names = {f"{year}-01{'-01' if period == DAILY else ''}" for year in ("-0001", "1000", "+10000")}
+    assert set(Journal(spark, f"{table.path}/_journal").latest()[1]["folders"]) == {*names, "undated"}
+    assert len(table.read_around(notes).inputFiles()) == 4
+
+
 def test_a_writer_removes_only_the_superseded_folders_that_it_wrote(spark, store, table, batch, monkeypatch):
     monkeypatch.setattr(keyed_table, "READABLE_COMMITS", 2)
     KeyedTable(spark, store, SPEC).upsert(batch(("a", MONDAY, 0)))

@@ -139,6 +139,20 @@ def test_a_day_of_a_years_table_scans_one_day(spark, store):
     assert rows_moved(spark, filtered.collect) == (100, 0)
 
 
+def test_the_folders_of_many_days_are_listed_by_few_tasks(spark, store):
+    days = spark.range(50).selectExpr("string(id) AS flight_iata", "timestamp_seconds(id * 86400) AS dep_time_sched")
+    table, context = KeyedTable(spark, store, FLIGHTS).adopt(days), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", store)
+    try:
+        assert len(table.read().inputFiles()) == 50
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(store) for stage in tracker.getJobInfo(job).stageIds]
+    assert sum(tracker.getStageInfo(stage).numTasks for stage in stages) <= 32
+
+
 def test_an_hour_of_a_busy_day_scans_only_its_pages(spark, store):
     day = spark.range(172_800).selectExpr("string(id) AS flight_iata", "timestamp_millis(id * 500) AS dep_time_sched")
     hour = KeyedTable(spark, store, FLIGHTS).adopt(day).read().where("dep_time_sched < '1970-01-01 01:00'")
