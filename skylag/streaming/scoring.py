@@ -77,8 +77,9 @@ class SnapshotScoring:
         departures = materialize(ahead.where(F.isnotnull("dep_airport")))
         if departures.isEmpty():
             return
-        self.scored.insert_new(self._score(departures))
-        rivals = with_keys(self.scored.read_around(departures), departures, ["dep_airport", "dep_time_sched"])
+        # Every row that the batch adds belongs to a departure that it touches, so only earlier rows are searched.
+        earlier = with_keys(self.scored.read_around(departures), departures, ["dep_airport", "dep_time_sched"])
+        rivals = earlier.unionByName(self.scored.insert_new(self._score(departures)))
         physical = first_per_key(rivals, ["airport_iata", "inference_timestamp", *PHYSICAL_FLIGHT_KEY], ["ingest_seq"])
         chosen = last_per_key(physical, DEPARTURE_KEY, ["inference_timestamp", F.bitwise_not("ingest_seq")])
         earlier_choices = rivals.select(*DEPARTURE_KEY, "inference_timestamp", "ingest_seq")

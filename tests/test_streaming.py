@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skylag.jobs.daily import DEPARTURE_MODEL, DailyCycle
 from skylag.models.regressors import FittedModel, Linear, fit
+from skylag.operators.joins import with_keys
 from skylag.queries import loads, streams
 from skylag.queries.settings import HOME_AIRPORT, HUBS, RUN_DATE
 from skylag.sources import tables
@@ -136,6 +137,19 @@ def test_later_batches_use_the_newest_model_and_forecast(make_inputs, store):
     assert published == [("AB1", first, None), ("AB2", second, 2.0)]
 
 
+def test_only_the_rows_of_earlier_batches_are_searched_for_codeshares(make_inputs, store):
+    inputs = make_inputs(timetable=[timetable_row(n, f"ab{n}", "2026-01-11T08:30") for n in (1, 2, 3)])
+    cycle = DailyCycle(inputs, store, HUBS, HOME_AIRPORT)
+    scoring = SnapshotScoring(cycle, RUN_DATE)
+    register_constant_model(cycle, 1)
+    with mock.patch("skylag.streaming.scoring.with_keys", side_effect=with_keys) as searches:
+        for batch in ("ingest_seq = 2", "ingest_seq != 2"):
+            scoring.update(inputs.read("timetable").where(batch))
+    searched = [call.args[0] for call in searches.call_args_list if "predicted_dep_delay" in call.args[0].columns]
+    assert [rows_of(rows, "ingest_seq") for rows in searched] == [[], [(2,)]]
+    assert rows_of(cycle.predictions.read(), "flight_iata") == [("AB1",)]
+
+
 def test_a_batch_rereads_neither_the_model_nor_earlier_forecast_responses(make_inputs, store):
     forecast = weather_response(1, ["2026-01-11T08:00"], [2.0], feed="forecast")
     inputs = make_inputs(timetable=[timetable_row(1, "ab1", "2026-01-11T08:30")], weather_responses=[forecast])
